@@ -48,6 +48,12 @@ def scan_values(frame: DataFrame) -> DataFrame:
     return frame.withColumns(tests).agg(F.array(*summaries).cast(_SUMMARIES).alias("all")).select(F.inline("all"))
 
 
+def may_name_personal_data(name: Column) -> Column:
+    """A single quick test that every name with a label passes, and few others do."""
+    first_words = [option.partition(".?")[0] for words in NAME_PATTERNS.values() for option in words.split("|")]
+    return name.rlike(unicode_pattern("|".join(first_words), ignore_case=True))
+
+
 def strict_name_label(name: Column) -> Column:
     """The kind of personal data that a whole word of a column name points to. An underscore joins words."""
     patterns = {label: unicode_pattern(rf"\b(?s:{words})\b", ignore_case=True) for label, words in NAME_PATTERNS.items()}

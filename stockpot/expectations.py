@@ -10,12 +10,14 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_files(extra_folders: Sequence[Path] = ()) -> dict[str, Path]:
+    """The file of every statement in the library and in the extra folders, by name."""
+    return {path.stem: path for folder in (Path(__file__).parent, *extra_folders) for path in folder.rglob("*.sql")}
+
+
 def expected_sql(name: str, extra_folders: Sequence[Path] = ()) -> str:
     """The named statement, made self-contained. It reads the source tables by their names."""
-    found = [path for folder in (Path(__file__).parent, *extra_folders) for path in folder.rglob(f"{name}.sql")]
-    if len(found) != 1:
-        raise LookupError(f"found {len(found)} statements named {name!r}")
-    statement = found[0].read_text(encoding="utf-8")
+    statement = statement_files(extra_folders)[name].read_text(encoding="utf-8")
     used = [other for line in _USES.findall(statement) for other in line.split(", ")]
     if not used:
         return statement

@@ -1,7 +1,7 @@
 """Building blocks for column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -30,6 +30,11 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def record(**fields: Any) -> Column:
+    """A struct of the named columns and constants."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def type_of(frame: DataFrame, name: str) -> DataType:
     """The type of a column, found by the session's rules for matching names."""
     return frame.select(column(name)).schema[0].dataType
@@ -77,6 +82,16 @@ def or_zero(*names: str) -> dict[str, Column]:
     return {name: F.coalesce(column(name), F.lit(0)) for name in names}
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing a costly value once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def content_hash(**parts: Column) -> Column:
+    """The SHA-256 of the named values in hexadecimal digits. Null, empty text and empty lists all differ."""
+    return F.sha2(F.to_json(F.struct(*named(parts)), {"ignoreNullFields": "true"}), 256)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole`, 0 if the whole is 0."""
     return F.coalesce(F.try_divide(part * 100.0, whole), F.lit(0.0))

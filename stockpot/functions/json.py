@@ -33,6 +33,11 @@ def with_json_fields(frame: DataFrame, text: Column, fields: Mapping[str, str],
     )
 
 
+def json_quoted(text: Column) -> Column:
+    """Text as a JSON string, quotes included; null for null."""
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+
 def json_at(value: Column, path: str) -> Column:
     """The variant at a path such as '$.promo.code', like PostgreSQL's `->` and `#>`; null if there is none."""
     return F.try_variant_get(value, path, "variant")

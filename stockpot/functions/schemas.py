@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import or_empty
+from stockpot.functions.columns import evaluated_once, or_empty
 
 
 def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Column:
@@ -36,5 +36,4 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
 
         return F.array_compact(F.transform(ordered, pair))
 
-    # Passing the sorted list through a one-element array sorts it once instead of once per entry.
-    return F.transform(F.array(F.sort_array(F.concat(places(old, False), places(new, True)))), pair_up)[0]
+    return evaluated_once(F.sort_array(F.concat(places(old, False), places(new, True))), pair_up)

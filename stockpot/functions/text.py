@@ -58,6 +58,21 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*(values[piece] if index % 2 else F.lit(piece) for index, piece in enumerate(pieces)))
 
 
+def strip(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
+
+
+def in_backticks(name: Column) -> Column:
+    """A name as a Spark SQL identifier."""
+    return fill("`{name}`", name=F.replace(name, F.lit("`"), F.lit("``")))
+
+
+def in_brackets(name: Column) -> Column:
+    """A name as a T-SQL identifier."""
+    return fill("[{name}]", name=F.replace(name, F.lit("]"), F.lit("]]")))
+
+
 def or_blank(text: Column | str) -> Column:
     """Text, with the empty string in place of null."""
     return F.coalesce(text, F.lit(""))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from stockpot.errors import VerificationError
 from stockpot.functions.columns import all_labels, column, columns, named
 from stockpot.functions.parsing import parse_text
-from stockpot.runtime import concurrently, materialize_measured
+from stockpot.runtime import materialize_measured
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.types import MAX_LENGTH, conform
 
@@ -53,7 +53,7 @@ def load_typed(
     parsed = parse_rows(raw, schema, source_columns).withColumn("raw", F.when(~fits, F.col("raw")))
     parsed, found = materialize_measured(parsed, rows=F.count("*"))
     outputs = {target: conform(parsed.where(fits), schema), rejects: parsed.where(~fits)}
-    accepted, rejected = concurrently(catalog.spark, lambda name: catalog.write(name, outputs[name]), outputs)
+    accepted, rejected = catalog.write_all(**outputs)
     expected = found["rows"] if expected_rows is None else expected_rows
     if accepted + rejected != expected:
         raise VerificationError(f"{accepted} accepted and {rejected} rejected rows do not add up to {expected}")

@@ -1,0 +1,22 @@
+"""Pieces of patterns that find things in SQL text."""
+
+TEXT_LITERAL = r"'(?:[^']|'')*+'"
+QUOTED_NAME = r'"[^"]*+"|`[^`]*+`'
+COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
+
+# How deep parentheses may nest inside one argument. Calls with deeper ones are left as they are, and flagged.
+_NESTING = 8
+
+
+def _inside_parentheses(depth: int) -> str:
+    deeper = rf"|\({_inside_parentheses(depth - 1)}\)" if depth else ""
+    return rf"(?:[^'()]++|'[^']*+'{deeper})*+"
+
+
+PARENTHESES = rf"\({_inside_parentheses(_NESTING)}\)"
+ARGUMENT = rf"(?:[^'(),]++|'[^']*+'|{PARENTHESES})++"
+
+
+def call(name: str, *arguments: str) -> str:
+    """A call of the function `name` with these arguments, each captured as a group."""
+    return rf"\b(?:{name})\s*\(" + ",".join(rf"\s*({argument})\s*" for argument in arguments) + r"\s*\)"

@@ -1,0 +1,234 @@
+"""The rules that translate Oracle, PostgreSQL, MySQL and Hive SQL into T-SQL or Spark SQL."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stockpot.functions.columns import evaluated_once, lookup
+from stockpot.functions.dialect import DATE_FORMAT_ELEMENTS
+from stockpot.functions.text import fill, find_all, replace_each, strip, unicode_pattern
+from stockpot.migration.conversion.sql_fixes import TSQL_TYPES
+from stockpot.migration.conversion.sql_patterns import ARGUMENT, PARENTHESES, call
+from stockpot.operators.rewriting import Rule
+
+# While rules run, each literal, quoted name and comment is hidden as its number between two private-use characters.
+VALUE_MARK = "\ue000"
+COMMENT_MARK = "\ue001"
+
+# Date formats, each with the number of its T-SQL style.
+TSQL_DATE_STYLES = {"YYYY-MM-DD": "23", "DD-MON-YYYY": "106", "MM/DD/YYYY": "101", "YYYY/MM/DD": "111"}
+# Oracle and PostgreSQL type names, each with its Spark SQL type.
+SPARK_TYPES = {
+    "NUMBER": "DECIMAL",
+    "VARCHAR2": "VARCHAR",
+    "CLOB": "STRING",
+    "BLOB": "BINARY",
+    "LONG RAW": "BINARY",
+    "TEXT": "STRING",
+    "JSON": "STRING",
+    "JSONB": "STRING",
+    "UUID": "STRING",
+    "BYTEA": "BINARY",
+    "TIMESTAMPTZ": "TIMESTAMP",
+}
+
+# A rule does not look inside what it has replaced, so one that can nest is applied this many times.
+_PASSES = 3
+_OPERAND = rf"(?:[\w.{VALUE_MARK}]*+{PARENTHESES}|[\w.{VALUE_MARK}]++)"
+# The operand before an operator, and the one after it. Parts of a CASE or of a window function are not operands.
+_LEFT = rf"(?<![\w.{VALUE_MARK}):])(?<!OVER\s)(?!END\b){_OPERAND}"
+_RIGHT = rf"(?!CASE\b){_OPERAND}(?!\s*OVER\b)"
+_FORMAT_ELEMENT = "YYYY|YY|MONTH|MON|MM|DD|HH24|HH12|HH|MI|SS"
+_DATE_FORMAT = rf"'(?:{_FORMAT_ELEMENT}|[-/:., ])++'"
+_TYPE_SIZE = r"(?:\s*\([\d\s,]+\))?"
+_IS_ORACLE = "source_dialect = 'oracle'"
+
+
+@dataclass(frozen=True)
+class Target:
+    """How to reach a dialect.
+
+    `literal_rules` have to read a literal and run first. `code_rules` run with literals and comments hidden.
+    `leftovers` are constructs that the dialect does not have, by the flag that each raises if it is still there.
+    """
+
+    literal_rules: Sequence[Rule]
+    code_rules: Sequence[Rule]
+    leftovers: Mapping[str, str]
+
+
+def _pattern(found: str) -> str:
+    return unicode_pattern(found, ignore_case=True)
+
+
+def _rule(name: str, found: str, replacement: str | Callable[[Column], Column], only_if: str | None = None) -> Rule:
+    return Rule(name, _pattern(found), replacement, only_if)
+
+
+def _with_date_format(function: str, template: str) -> Rule:
+    """Rewrite `function(value, 'format')`, with the format in the letters that Spark and T-SQL both use."""
+    found = call(function, ARGUMENT, _DATE_FORMAT)
+
+    def rewritten(match: Column) -> Column:
+        value, date_format = (F.regexp_extract(match, _pattern(found), group) for group in (1, 2))
+        letters = replace_each(F.upper(date_format), _FORMAT_ELEMENT, lambda part: lookup(part, DATE_FORMAT_ELEMENTS))
+        return fill(template, value=value, format=letters)
+
+    return _rule(function.lower(), found, rewritten)
+
+
+def _to_date_with_style() -> Rule:
+    found = call("TO_DATE", ARGUMENT, f"'({'|'.join(TSQL_DATE_STYLES)})'")
+
+    def rewritten(match: Column) -> Column:
+        value, date_format = (F.regexp_extract(match, _pattern(found), group) for group in (1, 3))
+        return fill("CONVERT(DATE, {value}, {style})", value=value, style=lookup(F.upper(date_format), TSQL_DATE_STYLES))
+
+    return _rule("to_date", found, rewritten)
+
+
+def _decode_as_case(match: Column) -> Column:
+    """DECODE with any number of arguments. A search for NULL matches null, as it does in Oracle."""
+
+    def case(arguments: Column) -> Column:
+        def piece(argument: Column, index: Column) -> Column:
+            test = F.when(F.upper(argument) == "NULL", "IS NULL").otherwise(F.concat(F.lit("= "), argument))
+            return (
+                F.when(index == 0, "CASE")
+                .when(index % 2 == 0, F.concat(F.lit("THEN "), argument))
+                .when(index == F.size(arguments) - 1, F.concat(F.lit("ELSE "), argument))
+                .otherwise(F.concat_ws(" ", F.lit("WHEN"), arguments[0], test))
+            )
+
+        return F.concat_ws(" ", F.transform(arguments, piece), F.lit("END"))
+
+    return evaluated_once(F.transform(find_all(F.regexp_extract(match, r"(?s)\((.*)\)", 1), ARGUMENT), strip), case)
+
+
+def _oracle_concat(template: str) -> Rule:
+    """Oracle's `||` skips nulls, so a chain of them becomes one call of a function that does."""
+
+    def rewritten(chain: Column) -> Column:
+        return fill(template, parts=F.array_join(find_all(chain, _pattern(_OPERAND)), ", "))
+
+    return _rule("concat", rf"{_LEFT}(?:\s*\|\|\s*{_RIGHT})++", rewritten, _IS_ORACLE)
+
+
+def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str]) -> list[Rule]:
+    """Rename types only where a type can stand, since the same words also serve as column names."""
+
+    def renamed(text: Column, types: Mapping[str, str]) -> Column:
+        final_name = _pattern(rf"\b(?:{'|'.join(types)})\z")
+        return replace_each(text, final_name, lambda name: lookup(F.upper(name), types, otherwise=name))
+
+    gap = rf"(?:\s|{COMMENT_MARK}\d+{COMMENT_MARK})*+"
+    column_and_type = _pattern(rf"[(,]{gap}[\w{VALUE_MARK}]+\s+(?:{'|'.join(column_types)})\b")
+    return [
+        _rule(
+            "column_types",
+            rf"\bCREATE\s+(?:\w+\s+){{0,2}}TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?[\w.{VALUE_MARK}]+\s*{PARENTHESES}",
+            lambda table: replace_each(table, column_and_type, lambda column: renamed(column, column_types)),
+        ),
+        _rule(
+            "cast_types",
+            rf"\bAS\s+(?:{'|'.join(cast_types)})(?={_TYPE_SIZE}\s*\))",
+            lambda cast: renamed(cast, cast_types),
+        ),
+    ]
+
+
+_JSON_FIELD = rf"({_LEFT})\s*->>\s*'(\w+)'"
+_FROM_DUAL = _rule("dual", r"\s+FROM\s+DUAL\b", "")
+_SHARED_LEFTOVERS = {
+    "outer_join": r"\(\+\)",
+    "connect_by": r"\bCONNECT\s+BY\b",
+    "merge": r"\bMERGE\s+INTO\b",
+    "pseudo_column": r"\b(?:ROWID|ROWNUM|CURRVAL|NEXTVAL)\b",
+    "procedural_code": r"\b(?:BEGIN|DECLARE|EXCEPTION|FUNCTION|DBMS_\w+)\b",
+    "database_link": r"\w@\w",
+    "materialized_view": r"\bMATERIALIZED\s+VIEW\b",
+    "on_conflict": r"\bON\s+CONFLICT\b",
+    "returning": r"\bRETURNING\b",
+    "generate_series": r"\bGENERATE_SERIES\b",
+    "json_operator": r"->|#>|@>",
+    "xml": r"\bXMLTABLE\b",
+    "extension": r"\b(?:pg_trgm|hstore|ltree|citext|pgcrypto|postgis)\b",
+}
+
+TSQL = Target(
+    literal_rules=[
+        _to_date_with_style(),
+        _with_date_format("TO_CHAR", "FORMAT({value}, {format})"),
+        _rule("date_trunc", call("DATE_TRUNC", r"'(\w+)'", ARGUMENT), "DATETRUNC($2, $3)"),
+        _rule("json_field", _JSON_FIELD, r"JSON_VALUE($1, '\$.$2')"),
+        _rule(
+            "interval",
+            rf"({_LEFT})\s*(?:\+|(-))\s*INTERVAL\s+'(\d+)\s*(second|minute|hour|day|week|month|year)s?'",
+            "DATEADD($4, $2$3, $1)",
+        ),
+    ],
+    code_rules=[
+        *[_rule("cast", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")] * _PASSES,
+        *[_oracle_concat("CONCAT({parts})")] * _PASSES,
+        _rule("ilike", rf"(?!NOT\s)({_LEFT})\s+(NOT\s+)?ILIKE\s+({_RIGHT})(?!\s*\|)", "LOWER($1) $2LIKE LOWER($3)"),
+        _rule("concat", r"\|\|", "+", "source_dialect NOT IN ('oracle', 'mysql')"),
+        *[_rule("decode", rf"\bDECODE\s*\({ARGUMENT}(?:,{ARGUMENT}){{2,}}+\)", _decode_as_case)] * _PASSES,
+        *[_rule("nvl2", call("NVL2", *[ARGUMENT] * 3), "IIF($1 IS NOT NULL, $2, $3)")] * _PASSES,
+        _rule("nvl", r"\b(?:NVL|IFNULL)\s*\(", "COALESCE("),
+        _rule("now", r"\b(?:SYSDATE\b|NOW\s*\(\s*\))", "GETDATE()"),
+        _rule("add_months", call("ADD_MONTHS", ARGUMENT, ARGUMENT), "DATEADD(month, $2, $1)"),
+        _rule("extract", r"\bEXTRACT\s*\(\s*(YEAR|QUARTER|MONTH|DAY|HOUR|MINUTE|SECOND)\s+FROM\s+", "DATEPART($1, "),
+        _rule("to_number", call("TO_NUMBER", ARGUMENT), "CAST($1 AS FLOAT)"),
+        _rule("listagg", r"\bLISTAGG\s*\(", "STRING_AGG("),
+        _rule("minus", r"\bMINUS\b", "EXCEPT"),
+        _rule("nextval", r"\b([\w.]+)\.NEXTVAL\b", "NEXT VALUE FOR $1"),
+        _rule("page", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
+        _rule("limit", r"\bLIMIT\s+(\d++)(?!\s*,)", "OFFSET 0 ROWS FETCH NEXT $1 ROWS ONLY"),
+        _rule("true", r"\b(?<!IS\s|NOT\s)TRUE\b", "1"),
+        _rule("false", r"\b(?<!IS\s|NOT\s)FALSE\b", "0"),
+        _rule("lateral", r"(?:,|\sCROSS\s+JOIN)\s*LATERAL\s*\(", " CROSS APPLY ("),
+        _FROM_DUAL,
+        # A column of Oracle's DATE holds a time, while a cast to DATE is meant to drop it.
+        *_type_rules(TSQL_TYPES, {name: kind for name, kind in TSQL_TYPES.items() if name != "DATE"}),
+    ],
+    leftovers={
+        **_SHARED_LEFTOVERS,
+        "untranslated_function": r"\b(?:DECODE|NVL2|TO_DATE|TO_CHAR|TO_NUMBER|ADD_MONTHS|EXTRACT|DATE_TRUNC)\s*\(",
+        "untranslated_operator": r"::|\|\||\b(?:ILIKE|TRUE|FALSE)\b",
+        "interval": r"\bINTERVAL\b",
+        "array": r"\bARRAY\s*\[",
+        "lateral": r"\bLATERAL\b",
+        "pivot": r"\b(?:UN)?PIVOT\b",
+        "paging_needs_order": r"\b(?:LIMIT|FETCH\s+NEXT)\b",
+    },
+)
+
+SPARK_SQL = Target(
+    literal_rules=[
+        _with_date_format("TO_DATE", "CAST(to_timestamp({value}, {format}) AS DATE)"),
+        _with_date_format("TO_CHAR", "date_format({value}, {format})"),
+        _rule("json_field", _JSON_FIELD, r"get_json_object($1, '\$.$2')"),
+    ],
+    code_rules=[
+        _rule("array", r"\bARRAY\s*\[([^\[\]]*)\]", "array($1)"),
+        *[_rule("cast", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")] * _PASSES,
+        *[_oracle_concat("concat_ws('', {parts})")] * _PASSES,
+        _rule("now", r"\bSYSDATE\b", "current_timestamp()"),
+        _rule("day_of_week", rf"\bEXTRACT\s*\(\s*DOW\s+FROM\s+({ARGUMENT})\)", "(dayofweek($1) - 1)"),
+        _rule("to_number", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
+        _FROM_DUAL,
+        *_type_rules(SPARK_TYPES, SPARK_TYPES),
+    ],
+    leftovers={
+        **_SHARED_LEFTOVERS,
+        "untranslated_function": r"\b(?:TO_DATE|TO_CHAR|TO_NUMBER)\s*\(",
+        "array": r"\bARRAY\s*\[",
+        "distinct_on": r"\bDISTINCT\s+ON\b",
+        "identity": r"\b(?:BIG)?SERIAL\b",
+        "xml": r"\b(?:XMLTABLE|FOR\s+XML)\b",
+    },
+)
+
+TARGETS = {"tsql": TSQL, "spark": SPARK_SQL}

@@ -6,7 +6,7 @@ from itertools import batched
 
 import pyarrow as pa
 
-type Node = Hashable
+Node = Hashable
 
 _ROWS_PER_BATCH = 50_000
 

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every column expression makes building large plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockpot.errors import DefinitionError
+from stockpot.runtime import concurrently
 from stockpot.sources import filesystem
 from stockpot.sources.datasets import Dataset
 from stockpot.sources.tables import StoredTable
@@ -71,6 +72,10 @@ class Catalog:
         self._record(name, frame.schema, rows)
         return rows
 
+    def write_all(self, **frames: DataFrame) -> list[int]:
+        """Overwrite several built datasets side by side and return their numbers of rows."""
+        return concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
+
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Overwrite a built dataset and return it as read back."""
         self.write(name, frame)
