@@ -56,8 +56,8 @@ def may_name_personal_data(name: Column) -> Column:
 
 def strict_name_label(name: Column) -> Column:
     """The kind of personal data that a whole word of a column name points to. An underscore joins words."""
-    patterns = {label: unicode_pattern(rf"\b(?s:{words})\b", ignore_case=True) for label, words in NAME_PATTERNS.items()}
-    return first_label({label: name.rlike(pattern) for label, pattern in patterns.items()})
+    patterns = [unicode_pattern(rf"\b(?s:{words})\b", ignore_case=True) for words in NAME_PATTERNS.values()]
+    return first_label(dict(zip(NAME_PATTERNS, map(name.rlike, patterns))))
 
 
 def name_label(name: Column) -> Column:

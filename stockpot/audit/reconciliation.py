@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import all_of, column, first_label, named, or_zero
+from stockpot.operators.sets import stack
 
 
 def count_severity(source_rows: Column, target_rows: Column, tolerance_percent: float = 0) -> Column:
@@ -31,7 +32,10 @@ def reconcile(
 
     names = [f"{side}_{name}" for name in measures for side in ("source", "target")]
     both = measured("source", source).join(measured("target", target), "period", "full")
-    return both.select("period", *named(or_zero(*names))).withColumns(
+    # Two empty tables have no period of their own, but still get their row for the whole.
+    whole = source.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("period"))
+    periods = stack([both, whole]).groupBy("period").agg(*(F.max(column(name)).alias(name) for name in names))
+    return periods.withColumns(or_zero(*names)).withColumns(
         {
             "severity": count_severity(F.col("source_rows"), F.col("target_rows"), tolerance_percent),
             "totals_match": all_of(column(f"source_{name}") == column(f"target_{name}") for name in totals),

@@ -1,7 +1,8 @@
 """Building blocks for column expressions."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -52,19 +53,39 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_label(conditions: Mapping[Any, Column], otherwise: Any = None) -> Column:
     """The key of the first condition that holds. A null condition does not hold."""
-    return F.coalesce(*(F.when(holds, F.lit(label)) for label, holds in conditions.items()), F.lit(otherwise))
+    (label, holds), *others = conditions.items()
+    result = F.when(holds, label)
+    for label, holds in others:
+        result = result.when(holds, label)
+    return result.otherwise(otherwise)
 
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The keys of all conditions that hold, in order, as an array."""
-    labels = F.array(*(F.when(holds, F.lit(label)) for label, holds in conditions.items()))
+    labels = F.array(*(F.when(holds, label) for label, holds in conditions.items()))
     return F.array_compact(labels.cast("array<string>"))
 
 
+def constant(value: str | int | Sequence | Mapping) -> Column:
+    """A text, an integer, or a list or dictionary of such. Unlike `lit`, it reaches Spark in one call at any size."""
+
+    def as_sql(item: str | int | Sequence | Mapping) -> str:
+        match item:
+            case str():
+                return "'" + re.sub(r"['\\{]", r"\\\g<0>", item) + "'"
+            case int():
+                return str(item)
+            case Mapping():
+                return f"map({', '.join(as_sql(part) for entry in item.items() for part in entry)})"
+        return f"array({', '.join(map(as_sql, item))})"
+
+    return F.expr(as_sql(value))
+
+
 def lookup(key: Column, table: Mapping[Any, Any], otherwise: Any = None) -> Column:
     """The value that a small fixed table has for `key`."""
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    return F.coalesce(F.try_element_at(entries, key), F.lit(otherwise))
+    found = F.try_element_at(constant(table), key)
+    return found if otherwise is None else F.coalesce(found, F.lit(otherwise))
 
 
 def or_empty(items: Column | str) -> Column:

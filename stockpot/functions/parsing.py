@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpot.functions.columns import lookup
+from stockpot.functions.columns import constant, lookup
 
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 # The layouts in which a date is accepted, each at exactly this width.
@@ -26,7 +26,7 @@ def _date_in_layout(text: Column, layout: str) -> Column:
         return F.substring(text, layout.index(name) + 1, len(name))
 
     year = F.nullif(element("YYYY"), F.lit("0000"))
-    month = F.array_position(F.lit(list(MONTHS)), F.upper(element("MON"))) if "MON" in layout else element("MM")
+    month = F.array_position(constant(MONTHS), F.upper(element("MON"))) if "MON" in layout else element("MM")
     iso_text = F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), element("DD"))
     shape = re.sub("[YMD]", "[0-9]", layout.replace("MON", "[A-Za-z]{3}"))
     return F.when(_is_exactly(text, shape), iso_text.try_cast("date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import evaluated_once, or_empty
+from stockpot.functions.columns import evaluated_once, or_empty, record
 
 
 def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Column:
@@ -18,7 +18,7 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
             name = F.lower(entry["name"]) if ignore_case else entry["name"]
             # Sorted like this, the last old entry of a name is directly followed by its last new entry.
             turn = -index if is_new else index
-            return F.struct(name.alias("name"), F.lit(is_new).alias("is_new"), turn.alias("turn"))
+            return record(name=name, is_new=is_new, turn=turn)
 
         return F.filter(F.transform(or_empty(entries), place), lambda entry: entry["name"].isNotNull())
 
@@ -31,8 +31,7 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
             only_new = here["is_new"] & ~before["name"].eqNullSafe(here["name"])
             old_entry = F.when(~here["is_new"], F.get(old, here["turn"]))
             new_entry = F.get(new, -F.when(in_both, after["turn"]).when(only_new, here["turn"]))
-            aligned = F.struct(here["name"].alias("name"), old_entry.alias("old"), new_entry.alias("new"))
-            return F.when(in_both | only_old | only_new, aligned)
+            return F.when(in_both | only_old | only_new, record(name=here["name"], old=old_entry, new=new_entry))
 
         return F.array_compact(F.transform(ordered, pair))
 

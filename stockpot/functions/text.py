@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 _ESCAPE = re.compile(r"\\.")
+_KEYWORD = re.compile(r"\\b([A-Za-z])\w")
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -16,6 +17,7 @@ def unicode_pattern(pattern: str, ignore_case: bool = False) -> str:
     r"""A pattern in which `\w` and `\b` mean Unicode letters, digits and the underscore on every JVM.
 
     A `\b` that opens the pattern or one of its groups is the start of a word; any other is the end of one.
+    `ignore_case` applies to the letters of ASCII.
     """
 
     def spell_out(escape: re.Match) -> str:
@@ -27,7 +29,10 @@ def unicode_pattern(pattern: str, ignore_case: bool = False) -> str:
         opens = not before or before.endswith(("(", "(?:", "|"))
         return f"(?<!{WORD_CHARACTER})" if opens else f"(?!{WORD_CHARACTER})"
 
-    return ("(?iU)" if ignore_case else "(?U)") + _ESCAPE.sub(spell_out, pattern)
+    # Looking for the first letter before looking behind makes the search for a keyword several times faster.
+    keyword = _KEYWORD.match(pattern)
+    shortcut = f"(?={keyword[1]})" if keyword else ""
+    return ("(?iU-u)" if ignore_case else "(?U)") + shortcut + _ESCAPE.sub(spell_out, pattern)
 
 
 def literal_pattern(text: str) -> str:
@@ -54,8 +59,8 @@ def replace_each(text: Column, pattern: str, rewrite: Callable[..., Column]) ->
 
 def fill(template: str, **values: Column) -> Column:
     """The template with each `{name}` replaced by that column's value; null if one of those values is."""
-    pieces = _PLACEHOLDER.split(template)
-    return F.concat(*(values[piece] if index % 2 else F.lit(piece) for index, piece in enumerate(pieces)))
+    pieces = enumerate(_PLACEHOLDER.split(template))
+    return F.concat(*(values[piece] if index % 2 else F.lit(piece) for index, piece in pieces if piece))
 
 
 def strip(text: Column) -> Column:

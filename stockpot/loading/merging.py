@@ -64,7 +64,7 @@ def _files_holding(table: StoredTable, files: Sequence[str], wanted_keys: DataFr
     """The files with a row that has one of the keys. Only key columns are read, and only file names collected."""
     if not files:
         return []
-    stored_keys = table.read_files(files).select(*columns(wanted_keys.columns), F.col("_metadata.file_name").alias("_file"))
-    holding = attach(stored_keys, wanted_keys, wanted_keys.columns, "left_semi").select("_file").distinct()
+    stored = table.read_files(files).withColumn("_file", F.col("_metadata.file_name"))
+    holding = attach(stored, wanted_keys, wanted_keys.columns, "left_semi").select("_file").distinct()
     names = {row["_file"] for row in holding.collect()}
     return [file for file in files if file.rpartition("/")[2] in names]

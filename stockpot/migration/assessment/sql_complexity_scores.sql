@@ -1,7 +1,8 @@
 -- uses: current_assets
 WITH spaced AS (
     SELECT *, asset_type = 'recipe.sql' AS is_sql,
-           ' ' || regexp_replace(regexp_replace(upper(payload), '[^\pL\pN_\s]', ' # ', 'g'), '\s+', ' ', 'g') || ' ' AS words
+           ' ' || regexp_replace(regexp_replace(upper(payload), '[^\pL\pN_\s]', ' # ', 'g'), '\s+', ' ', 'g') || ' '
+               AS words
     FROM current_assets
 ),
 penalties AS (

@@ -1,6 +1,7 @@
 -- uses: current_assets
 WITH entries AS (
-    SELECT project_key, asset_id, generate_subscripts(source_columns, 1)::INT AS ordinal, unnest(source_columns) AS entry
+    SELECT project_key, asset_id, generate_subscripts(source_columns, 1)::INT AS ordinal,
+           unnest(source_columns) AS entry
     FROM current_assets
     WHERE asset_type = 'dataset'
 ),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, first_label, length_of, lookup, or_empty
+from stockpot.functions.columns import all_labels, constant, first_label, length_of, lookup, or_empty, record
 from stockpot.functions.text import fill, in_backticks, in_brackets, strip
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
 
@@ -39,14 +39,12 @@ def mapped_column(entry: Column) -> Column:
     hinted_length = fill("({length})", length=F.nullif(entry["max_length"], F.lit(0)).cast("string"))
     length = F.when(base == "string", F.coalesce(F.nullif(suffix, F.lit("")), hinted_length, F.lit("(MAX)")))
     digits = F.when(base == "decimal", suffix)
-    lakehouse, warehouse = (
-        lookup(base, {name: targets[side] for name, targets in TARGET_TYPES.items()}, OTHER_TYPES[side]) for side in (0, 1)
-    )
-    return F.struct(
-        entry["name"].alias("column_name"),
-        F.concat_ws("", lakehouse, digits).alias("lakehouse_type"),
-        F.concat_ws("", warehouse, digits, length).alias("warehouse_type"),
-        entry["nullable"].eqNullSafe(False).alias("not_null"),
+    targets = lookup(base, TARGET_TYPES, otherwise=constant(OTHER_TYPES))
+    return record(
+        column_name=entry["name"],
+        lakehouse_type=F.concat_ws("", targets[0], digits),
+        warehouse_type=F.concat_ws("", targets[1], digits, length),
+        not_null=entry["nullable"].eqNullSafe(False),
     )
 
 

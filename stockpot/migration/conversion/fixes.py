@@ -18,5 +18,6 @@ def store_fixes(fixed: DataFrame, other_assets: DataFrame, outputs: Catalog) ->
     """Store the registry with each recipe's `fixed_payload`, and its `changes` as `fix_log`; return the recipes."""
     fixed = materialize(fixed)
     updated = fixed.withColumn("payload", F.col("fixed_payload")).select(other_assets.columns)
-    outputs.write_all(registry_assets=other_assets.union(updated), fix_log=fixed.select(*ASSET_KEY, F.inline("changes")))
+    fix_log = fixed.select(*ASSET_KEY, F.inline("changes"))
+    outputs.write_all(registry_assets=other_assets.union(updated), fix_log=fix_log)
     return fixed

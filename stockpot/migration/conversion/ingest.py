@@ -103,7 +103,8 @@ def ingest_tables(
         due = standing().where((F.col("status") != "verified") & F.col("jdbc_url").isin(*credentials))
         work = materialize(due.select(*(field.name for field in dataclasses.fields(DatabaseTable))))
         for rows in batched(work.toLocalIterator(), TABLES_PER_BATCH):
-            copies = copy_tables(spark, [DatabaseTable(*row) for row in rows], outputs.folder("lake"), credentials, read)
+            tables = [DatabaseTable(*row) for row in rows]
+            copies = copy_tables(spark, tables, outputs.folder("lake"), credentials, read)
             results = [(row.target_path, copy.source_rows, copy.loaded_rows) for row, copy in zip(rows, copies)]
             replace_into(copy_log, spark.createDataFrame(results, _COPY_LOG), ["target_path"])
     return standing()

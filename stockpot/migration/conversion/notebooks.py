@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, named, or_empty
+from stockpot.functions.columns import all_labels, constant, or_empty
 from stockpot.functions.json import json_quoted
 from stockpot.functions.text import fill, unicode_pattern
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
@@ -71,7 +71,8 @@ def _notebook(code: Column, flags: Column) -> Column:
 
     def cell(kind: str, source: Column) -> Column:
         results = ', "execution_count": null, "outputs": []' if kind == "code" else ""
-        return fill(f'{{"cell_type": "{kind}", "metadata": {{}}, "source": {{source}}{results}}}', source=json_quoted(source))
+        template = f'{{"cell_type": "{kind}", "metadata": {{}}, "source": {{source}}{results}}}'
+        return fill(template, source=json_quoted(source))
 
     title = fill("# {recipe} ({project})", recipe=F.col("asset_name"), project=F.col("project_key"))
     facts = [listed("Reads", "inputs"), listed("Writes", "outputs"), listed("To review", flags)]
@@ -92,11 +93,12 @@ def convert_python_recipes(recipes: DataFrame) -> DataFrame:
     that need work by hand, and recipes that are written in R.
     """
     source, code = F.col("_source"), F.col("_code")
-    rewritten = rewrite_logged(recipes.withColumn("_source", F.nullif("payload", F.lit(""))), "_source", "_code", _RULES)
+    with_source = recipes.withColumn("_source", F.nullif("payload", F.lit("")))
+    rewritten = rewrite_logged(with_source, "_source", "_code", _RULES)
     doubts = {f"uses_{marker}": source.contains(marker) for marker in python_code.MARKERS["review"]}
     doubts["platform_call_left"] = code.rlike(unicode_pattern(r"(?m)^[^#\n]*(?:\bsdk\b)"))
     doubts["written_in_r"] = source.isNotNull() & (F.lower("source_type") == "r")
-    replaced_pandas = F.array_intersect("changes.rule", F.lit(list(PANDAS_CALLS)))
+    replaced_pandas = F.array_intersect("changes.rule", constant(list(PANDAS_CALLS)))
     flagged = rewritten.withColumn("flags", F.concat(or_empty(replaced_pandas), all_labels(doubts)))
     converted = flagged.withColumns(
         {

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import first_label, lookup, named, or_empty
+from stockpot.functions.columns import first_label, lookup, named, or_empty, record
 from stockpot.functions.text import fill, or_blank
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_exports
 from stockpot.migration.conversion.visual_scripts import SCRIPT_WRITERS
@@ -19,7 +19,7 @@ RETRY_INTERVAL_SECONDS = 30
 # Nodes of these types hold data; all others are recipes.
 DATA_NODES = ("dataset", "folder", "managed_folder", "model", "saved_model")
 
-# The target's trigger for each type of the source platform, and its word for each frequency.
+# The target's trigger for each type of the source platform, and its words for frequencies and steps.
 TRIGGER_TYPES = {
     "temporal": "ScheduleTrigger",
     "sql_query": "ScheduleTrigger",
@@ -28,6 +28,7 @@ TRIGGER_TYPES = {
     "api": "Manual",
 }
 FREQUENCIES = {"minutely": "Minute", "hourly": "Hour", "daily": "Day", "weekly": "Week", "monthly": "Month"}
+STEP_TYPES = {"build_flowitem": "Build", "exec_sql": "Script"}
 
 _TRIGGER_SETTINGS = """
     frequency: string, interval: int, startTime: string, hour: int, minute: int, timezone: string,
@@ -43,7 +44,7 @@ _SCENARIO = f"""
 
 def _element(kind: str, name: Column, target_type: Column, review_flag: Column, **details: Column) -> list[Column]:
     """The columns of one activity, trigger or step. Its `definition` is JSON that leaves out what is null."""
-    definition = F.to_json(F.struct(*named({"name": name, "type": target_type, **details})), {"ignoreNullFields": "true"})
+    definition = F.to_json(record(name=name, type=target_type, **details), {"ignoreNullFields": "true"})
     described = {"element": F.lit(kind), "name": name, "target_type": target_type}
     return [*map(F.col, ASSET_KEY), *named(described | {"definition": definition, "review_flag": review_flag})]
 
@@ -68,7 +69,7 @@ def flow_activities(flows: DataFrame) -> DataFrame:
         return F.concat(F.lit("run_"), recipe)
 
     def dependency(recipe: Column) -> Column:
-        return F.struct(activity_name(recipe).alias("activity"), F.lit(["Succeeded"]).alias("dependencyConditions"))
+        return record(activity=activity_name(recipe), dependencyConditions=["Succeeded"])
 
     recipe, recipe_type = F.col("node_name"), F.lower(F.coalesce("recipe_type", "node_type"))
     activity_type = lookup(recipe_type, ACTIVITY_TYPES, otherwise="Placeholder")
@@ -77,7 +78,10 @@ def flow_activities(flows: DataFrame) -> DataFrame:
         "retry": (activity_type != "Placeholder").cast("int"),
         "retryIntervalInSeconds": F.lit(RETRY_INTERVAL_SECONDS),
     }
-    doubts = {"unsupported_recipe": activity_type == "Placeholder", "reads_own_output": F.array_contains("awaited", recipe)}
+    doubts = {
+        "unsupported_recipe": activity_type == "Placeholder",
+        "reads_own_output": F.array_contains("awaited", recipe),
+    }
     recipes = graphs.nodes.where(is_recipe).withColumn("asset_id", F.concat(F.lit("flow_"), "project_key"))
     return recipes.join(waits, ["project_key", "node_name"], "left").select(
         _element(
@@ -88,7 +92,7 @@ def flow_activities(flows: DataFrame) -> DataFrame:
             artifact=F.concat(F.lit("recipe_"), recipe),
             recipeType=recipe_type,
             dependsOn=F.transform(F.array_remove(or_empty("awaited"), recipe), dependency),
-            policy=F.struct(*named(policy)),
+            policy=record(**policy),
         )
     )
 
@@ -124,7 +128,7 @@ def scenario_triggers(scenarios: DataFrame) -> DataFrame:
             fill("trigger_{number}_{kind}", number=F.col("number"), kind=kind),
             F.coalesce(target_type, F.lit("Manual")),
             first_label(doubts),
-            recurrence=F.when(target_type == "ScheduleTrigger", F.struct(*named(recurrence))),
+            recurrence=F.when(target_type == "ScheduleTrigger", record(**recurrence)),
             dataset=setting("dataset"),
             query=setting("query"),
         )
@@ -133,7 +137,7 @@ def scenario_triggers(scenarios: DataFrame) -> DataFrame:
 
 def scenario_steps(scenarios: DataFrame) -> DataFrame:
     """One step per step of each scenario, with its `order`: a build of datasets, a script, or a placeholder."""
-    target_type = lookup(F.col("entry.type"), {"build_flowitem": "Build", "exec_sql": "Script"}, otherwise="Placeholder")
+    target_type = lookup(F.col("entry.type"), STEP_TYPES, otherwise="Placeholder")
     datasets, sql = F.col("entry.params.builds.itemId"), F.col("entry.params.sql")
     doubts = {"unsupported_step": target_type == "Placeholder", "nothing_to_run": datasets.isNull() & sql.isNull()}
     return _entries(scenarios, "steps").select(
@@ -153,8 +157,8 @@ def scenario_steps(scenarios: DataFrame) -> DataFrame:
 
 def orchestration_elements(assets: DataFrame) -> DataFrame:
     """All activities, triggers and steps of the flows and scenarios among `assets`, which need their `definition`."""
-    scenarios = assets.where(has_type("scenario"))
-    return stack([flow_activities(assets.where(has_type("flow"))), scenario_triggers(scenarios), scenario_steps(scenarios)])
+    flows, scenarios = assets.where(has_type("flow")), assets.where(has_type("scenario"))
+    return stack([flow_activities(flows), scenario_triggers(scenarios), scenario_steps(scenarios)])
 
 
 def convert_flows_and_scenarios(assets: DataFrame) -> DataFrame:

@@ -13,19 +13,21 @@ from stockpot.operators.rewriting import Rule, rewrite_logged
 _ARGUMENT = r"(?!,)\s*+([^,]*?)\s*,"
 _LAST_ARGUMENT = r"(?!\))\s*+([^)]*?)\s*\)"
 
+
+def _fix(name: str, found: str, replacement: str, clue: str | None = None) -> Rule:
+    return Rule(name, unicode_pattern(found, ignore_case=True), replacement, clue=clue)
+
+
 # The fixes in the order in which they apply: name, what to find, and what it becomes.
 SQL_FIXES = [
-    Rule(name, unicode_pattern(found, ignore_case=True), replacement)
-    for name, found, replacement in [
-        ("nvl", r"\bNVL\s*\(", "ISNULL("),
-        ("sysdate", r"\bSYSDATE\b", "GETDATE()"),
-        ("decode", rf"\bDECODE\s*\({_ARGUMENT * 3}{_LAST_ARGUMENT}", "CASE $1 WHEN $2 THEN $3 ELSE $4 END"),
-        ("cast", r"(\b\w+)::(\w+)", "CAST($1 AS $2)"),
-        ("ilike", r"(?<!\S)(\S++)\s+ILIKE\s+(\S+)", "LOWER($1) LIKE LOWER($2)"),
-        ("concat", r"(?<!\S)(\S+)\s*\|\|\s*(\S+)", "CONCAT($1, $2)"),
-        ("rownum", r"\bROWNUM\b", "ROW_NUMBER() OVER (ORDER BY (SELECT NULL))"),
-        ("nvl2", rf"\bNVL2\s*\({_ARGUMENT * 2}{_LAST_ARGUMENT}", "CASE WHEN $1 IS NOT NULL THEN $2 ELSE $3 END"),
-    ]
+    _fix("nvl", r"\bNVL\s*\(", "ISNULL("),
+    _fix("sysdate", r"\bSYSDATE\b", "GETDATE()"),
+    _fix("decode", rf"\bDECODE\s*\({_ARGUMENT * 3}{_LAST_ARGUMENT}", "CASE $1 WHEN $2 THEN $3 ELSE $4 END"),
+    _fix("cast", r"(\b\w++)::(\w+)", "CAST($1 AS $2)", clue="::"),
+    _fix("ilike", r"(?<!\S)(\S++)\s+ILIKE\s+(\S+)", "LOWER($1) LIKE LOWER($2)", clue="(?i)ILIKE"),
+    _fix("concat", r"(?<!\S)(\S+)\s*\|\|\s*(\S+)", "CONCAT($1, $2)", clue=r"\|\|"),
+    _fix("rownum", r"\bROWNUM\b", "ROW_NUMBER() OVER (ORDER BY (SELECT NULL))"),
+    _fix("nvl2", rf"\bNVL2\s*\({_ARGUMENT * 2}{_LAST_ARGUMENT}", "CASE WHEN $1 IS NOT NULL THEN $2 ELSE $3 END"),
 ]
 
 # Oracle and PostgreSQL type names, each with its T-SQL type.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import evaluated_once, lookup
 from stockpot.functions.dialect import DATE_FORMAT_ELEMENTS
-from stockpot.functions.text import fill, find_all, replace_each, strip, unicode_pattern
+from stockpot.functions.text import fill, find_all, literal_pattern, replace_each, strip, unicode_pattern
 from stockpot.migration.conversion.sql_fixes import TSQL_TYPES
 from stockpot.migration.conversion.sql_patterns import ARGUMENT, PARENTHESES, call
 from stockpot.operators.rewriting import Rule
@@ -63,8 +63,9 @@ def _pattern(found: str) -> str:
     return unicode_pattern(found, ignore_case=True)
 
 
-def _rule(name: str, found: str, replacement: str | Callable[[Column], Column], only_if: str | None = None) -> Rule:
-    return Rule(name, _pattern(found), replacement, only_if)
+def _rule(construct: str, found: str, replacement: str | Callable[[Column], Column], only_if: str = "") -> Rule:
+    """A rule that is named for its `construct`: a piece of text, in any case, without which it cannot apply."""
+    return Rule(construct, _pattern(found), replacement, only_if, clue=f"(?i){literal_pattern(construct)}")
 
 
 def _with_date_format(function: str, template: str) -> Rule:
@@ -76,7 +77,7 @@ def _with_date_format(function: str, template: str) -> Rule:
         letters = replace_each(F.upper(date_format), _FORMAT_ELEMENT, lambda part: lookup(part, DATE_FORMAT_ELEMENTS))
         return fill(template, value=value, format=letters)
 
-    return _rule(function.lower(), found, rewritten)
+    return _rule(function, found, rewritten)
 
 
 def _to_date_with_style() -> Rule:
@@ -84,9 +85,10 @@ def _to_date_with_style() -> Rule:
 
     def rewritten(match: Column) -> Column:
         value, date_format = (F.regexp_extract(match, _pattern(found), group) for group in (1, 3))
-        return fill("CONVERT(DATE, {value}, {style})", value=value, style=lookup(F.upper(date_format), TSQL_DATE_STYLES))
+        style = lookup(F.upper(date_format), TSQL_DATE_STYLES)
+        return fill("CONVERT(DATE, {value}, {style})", value=value, style=style)
 
-    return _rule("to_date", found, rewritten)
+    return _rule("TO_DATE", found, rewritten)
 
 
 def _decode_as_case(match: Column) -> Column:
@@ -113,7 +115,7 @@ def _oracle_concat(template: str) -> Rule:
     def rewritten(chain: Column) -> Column:
         return fill(template, parts=F.array_join(find_all(chain, _pattern(_OPERAND)), ", "))
 
-    return _rule("concat", rf"{_LEFT}(?:\s*\|\|\s*{_RIGHT})++", rewritten, _IS_ORACLE)
+    return _rule("||", rf"{_LEFT}(?:\s*\|\|\s*{_RIGHT})++", rewritten, _IS_ORACLE)
 
 
 def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str]) -> list[Rule]:
@@ -127,12 +129,12 @@ def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str])
     column_and_type = _pattern(rf"[(,]{gap}[\w{VALUE_MARK}]+\s+(?:{'|'.join(column_types)})\b")
     return [
         _rule(
-            "column_types",
+            "TABLE",
             rf"\bCREATE\s+(?:\w+\s+){{0,2}}TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?[\w.{VALUE_MARK}]+\s*{PARENTHESES}",
             lambda table: replace_each(table, column_and_type, lambda column: renamed(column, column_types)),
         ),
         _rule(
-            "cast_types",
+            "CAST",
             rf"\bAS\s+(?:{'|'.join(cast_types)})(?={_TYPE_SIZE}\s*\))",
             lambda cast: renamed(cast, cast_types),
         ),
@@ -140,7 +142,8 @@ def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str])
 
 
 _JSON_FIELD = rf"({_LEFT})\s*->>\s*'(\w+)'"
-_FROM_DUAL = _rule("dual", r"\s+FROM\s+DUAL\b", "")
+_CAST = _rule("::", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")
+_FROM_DUAL = _rule("DUAL", r"\s+FROM\s+DUAL\b", "")
 _SHARED_LEFTOVERS = {
     "outer_join": r"\(\+\)",
     "connect_by": r"\bCONNECT\s+BY\b",
@@ -161,34 +164,36 @@ TSQL = Target(
     literal_rules=[
         _to_date_with_style(),
         _with_date_format("TO_CHAR", "FORMAT({value}, {format})"),
-        _rule("date_trunc", call("DATE_TRUNC", r"'(\w+)'", ARGUMENT), "DATETRUNC($2, $3)"),
-        _rule("json_field", _JSON_FIELD, r"JSON_VALUE($1, '\$.$2')"),
+        _rule("DATE_TRUNC", call("DATE_TRUNC", r"'(\w+)'", ARGUMENT), "DATETRUNC($2, $3)"),
+        _rule("->>", _JSON_FIELD, r"JSON_VALUE($1, '\$.$2')"),
         _rule(
-            "interval",
+            "INTERVAL",
             rf"({_LEFT})\s*(?:\+|(-))\s*INTERVAL\s+'(\d+)\s*(second|minute|hour|day|week|month|year)s?'",
             "DATEADD($4, $2$3, $1)",
         ),
     ],
     code_rules=[
-        *[_rule("cast", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")] * _PASSES,
+        *[_CAST] * _PASSES,
         *[_oracle_concat("CONCAT({parts})")] * _PASSES,
-        _rule("ilike", rf"(?!NOT\s)({_LEFT})\s+(NOT\s+)?ILIKE\s+({_RIGHT})(?!\s*\|)", "LOWER($1) $2LIKE LOWER($3)"),
-        _rule("concat", r"\|\|", "+", "source_dialect NOT IN ('oracle', 'mysql')"),
-        *[_rule("decode", rf"\bDECODE\s*\({ARGUMENT}(?:,{ARGUMENT}){{2,}}+\)", _decode_as_case)] * _PASSES,
-        *[_rule("nvl2", call("NVL2", *[ARGUMENT] * 3), "IIF($1 IS NOT NULL, $2, $3)")] * _PASSES,
-        _rule("nvl", r"\b(?:NVL|IFNULL)\s*\(", "COALESCE("),
-        _rule("now", r"\b(?:SYSDATE\b|NOW\s*\(\s*\))", "GETDATE()"),
-        _rule("add_months", call("ADD_MONTHS", ARGUMENT, ARGUMENT), "DATEADD(month, $2, $1)"),
-        _rule("extract", r"\bEXTRACT\s*\(\s*(YEAR|QUARTER|MONTH|DAY|HOUR|MINUTE|SECOND)\s+FROM\s+", "DATEPART($1, "),
-        _rule("to_number", call("TO_NUMBER", ARGUMENT), "CAST($1 AS FLOAT)"),
-        _rule("listagg", r"\bLISTAGG\s*\(", "STRING_AGG("),
-        _rule("minus", r"\bMINUS\b", "EXCEPT"),
-        _rule("nextval", r"\b([\w.]+)\.NEXTVAL\b", "NEXT VALUE FOR $1"),
-        _rule("page", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
-        _rule("limit", r"\bLIMIT\s+(\d++)(?!\s*,)", "OFFSET 0 ROWS FETCH NEXT $1 ROWS ONLY"),
-        _rule("true", r"\b(?<!IS\s|NOT\s)TRUE\b", "1"),
-        _rule("false", r"\b(?<!IS\s|NOT\s)FALSE\b", "0"),
-        _rule("lateral", r"(?:,|\sCROSS\s+JOIN)\s*LATERAL\s*\(", " CROSS APPLY ("),
+        _rule("ILIKE", rf"(?!NOT\s)({_LEFT})\s+(NOT\s+)?ILIKE\s+({_RIGHT})(?!\s*\|)", "LOWER($1) $2LIKE LOWER($3)"),
+        _rule("||", r"\|\|", "+", "source_dialect NOT IN ('oracle', 'mysql')"),
+        *[_rule("DECODE", rf"\bDECODE\s*\({ARGUMENT}(?:,{ARGUMENT}){{2,}}+\)", _decode_as_case)] * _PASSES,
+        *[_rule("NVL2", call("NVL2", *[ARGUMENT] * 3), "IIF($1 IS NOT NULL, $2, $3)")] * _PASSES,
+        _rule("NVL", r"\bNVL\s*\(", "COALESCE("),
+        _rule("IFNULL", r"\bIFNULL\s*\(", "COALESCE("),
+        _rule("SYSDATE", r"\bSYSDATE\b", "GETDATE()"),
+        _rule("NOW", r"\bNOW\s*\(\s*\)", "GETDATE()"),
+        _rule("ADD_MONTHS", call("ADD_MONTHS", ARGUMENT, ARGUMENT), "DATEADD(month, $2, $1)"),
+        _rule("EXTRACT", r"\bEXTRACT\s*\(\s*(YEAR|QUARTER|MONTH|DAY|HOUR|MINUTE|SECOND)\s+FROM\s+", "DATEPART($1, "),
+        _rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS FLOAT)"),
+        _rule("LISTAGG", r"\bLISTAGG\s*\(", "STRING_AGG("),
+        _rule("MINUS", r"\bMINUS\b", "EXCEPT"),
+        _rule("NEXTVAL", r"\b([\w.]+)\.NEXTVAL\b", "NEXT VALUE FOR $1"),
+        _rule("OFFSET", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
+        _rule("LIMIT", r"\bLIMIT\s+(\d++)(?!\s*,)", "OFFSET 0 ROWS FETCH NEXT $1 ROWS ONLY"),
+        _rule("TRUE", r"\b(?<!IS\s|NOT\s)TRUE\b", "1"),
+        _rule("FALSE", r"\b(?<!IS\s|NOT\s)FALSE\b", "0"),
+        _rule("LATERAL", r"(?:,|\sCROSS\s+JOIN)\s*LATERAL\s*\(", " CROSS APPLY ("),
         _FROM_DUAL,
         # A column of Oracle's DATE holds a time, while a cast to DATE is meant to drop it.
         *_type_rules(TSQL_TYPES, {name: kind for name, kind in TSQL_TYPES.items() if name != "DATE"}),
@@ -209,15 +214,15 @@ SPARK_SQL = Target(
     literal_rules=[
         _with_date_format("TO_DATE", "CAST(to_timestamp({value}, {format}) AS DATE)"),
         _with_date_format("TO_CHAR", "date_format({value}, {format})"),
-        _rule("json_field", _JSON_FIELD, r"get_json_object($1, '\$.$2')"),
+        _rule("->>", _JSON_FIELD, r"get_json_object($1, '\$.$2')"),
     ],
     code_rules=[
-        _rule("array", r"\bARRAY\s*\[([^\[\]]*)\]", "array($1)"),
-        *[_rule("cast", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")] * _PASSES,
+        _rule("ARRAY", r"\bARRAY\s*\[([^\[\]]*)\]", "array($1)"),
+        *[_CAST] * _PASSES,
         *[_oracle_concat("concat_ws('', {parts})")] * _PASSES,
-        _rule("now", r"\bSYSDATE\b", "current_timestamp()"),
-        _rule("day_of_week", rf"\bEXTRACT\s*\(\s*DOW\s+FROM\s+({ARGUMENT})\)", "(dayofweek($1) - 1)"),
-        _rule("to_number", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
+        _rule("SYSDATE", r"\bSYSDATE\b", "current_timestamp()"),
+        _rule("DOW", rf"\bEXTRACT\s*\(\s*DOW\s+FROM\s+({ARGUMENT})\)", "(dayofweek($1) - 1)"),
+        _rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
         _FROM_DUAL,
         *_type_rules(SPARK_TYPES, SPARK_TYPES),
     ],

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import first_label, lookup
+from stockpot.functions.columns import constant, first_label, lookup
 from stockpot.functions.text import count_matches, or_blank, unicode_pattern
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, read_assets
 
@@ -69,9 +69,10 @@ def sql_dialect_detection(spark: SparkSession, source_dir: str, projects: Projec
 def sql_construct_flags(spark: SparkSession, source_dir: str, projects: Projects = ()) -> DataFrame:
     """How often each Oracle or PostgreSQL recipe holds each of its dialect's `CONSTRUCTS`, comments included."""
 
-    def counts(patterns: dict[str, str]) -> Column:
-        hits = [count_matches(F.col("payload"), unicode_pattern(found, ignore_case=True)) for found in patterns.values()]
-        return F.map_from_arrays(F.lit(list(patterns)), F.array(*hits))
+    def counts(constructs: dict[str, str]) -> Column:
+        patterns = [unicode_pattern(found, ignore_case=True) for found in constructs.values()]
+        hits = F.array(*(count_matches(F.col("payload"), pattern) for pattern in patterns))
+        return F.map_from_arrays(constant(list(constructs)), hits)
 
     recipes = with_dialect(read_assets(spark, source_dir, projects).where(has_type("recipe.sql")))
     found = F.coalesce(*(F.when(F.col("source_dialect") == name, counts(CONSTRUCTS[name])) for name in CONSTRUCTS))

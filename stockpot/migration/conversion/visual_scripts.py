@@ -79,8 +79,8 @@ def _join(params: Column) -> Column:
         return fill("l.{left} = r.{right}", left=_name(pair["leftColumn"]), right=_name(pair["rightColumn"]))
 
     def selected(side: str) -> Column:
-        prefix = f"{side[0]}."
-        return _each(params["selectedColumns"][side], lambda name: F.concat(F.lit(prefix), _name(name)), empty=f"{prefix}*")
+        prefix, names = f"{side[0]}.", params["selectedColumns"][side]
+        return _each(names, lambda name: F.concat(F.lit(prefix), _name(name)), empty=f"{prefix}*")
 
     return fill(
         "SELECT {left_columns}, {right_columns}\nFROM {left} AS l\n{how} JOIN {right} AS r ON {keys}",
@@ -101,8 +101,9 @@ def _group(params: Column) -> Column:
         return fill("{function}({argument}) AS {alias}", function=function, argument=argument, alias=alias)
 
     keys, aggregations = or_empty(params["groupColumns"]), or_empty(params["aggregations"])
-    results = _each(F.concat(F.transform(keys, in_backticks), F.transform(aggregations, aggregation)), lambda item: item)
-    return _from_input(params, "SELECT {results}\nFROM {input}{keys}", results=results, keys=_clause("\nGROUP BY ", keys))
+    selected = F.concat(F.transform(keys, in_backticks), F.transform(aggregations, aggregation))
+    pieces = {"results": _each(selected, lambda result: result), "grouping": _clause("\nGROUP BY ", keys)}
+    return _from_input(params, "SELECT {results}\nFROM {input}{grouping}", **pieces)
 
 
 def _window(params: Column) -> Column:
@@ -158,28 +159,36 @@ _STEPS = {
 }
 
 
-def _prepare_step(step: Column) -> Column:
+def _retyped(step: Column) -> Column:
     name, new_type = _name(step["column"]), F.upper(F.coalesce(step["newType"], F.lit("STRING")))
-    length = F.nullif(F.regexp_extract(new_type, r"\((\d+)\)", 1), F.lit(""))
     as_text = fill("CAST({name} AS STRING)", name=name)
-    retyped = F.when(
-        new_type.rlike("CHAR|STRING|TEXT"), F.coalesce(fill("left({text}, {length})", text=as_text, length=length), as_text)
-    ).when(new_type.rlike(r"\A\w+(\([\d, ]+\))?\z"), fill("TRY_CAST({name} AS {kind})", name=name, kind=new_type))
+    length = F.nullif(F.regexp_extract(new_type, r"\((\d+)\)", 1), F.lit(""))
+    cut_to_length = F.coalesce(fill("left({text}, {length})", text=as_text, length=length), as_text)
+    is_type_name = new_type.rlike(r"\A\w+(\([\d, ]+\))?\z")
+    as_other = F.when(is_type_name, fill("TRY_CAST({name} AS {kind})", name=name, kind=new_type))
+    return F.when(new_type.rlike("CHAR|STRING|TEXT"), cut_to_length).otherwise(as_other)
+
 
+def _formula(step: Column) -> Column:
     output = F.coalesce(step["outputColumn"], step["column"], F.lit("computed"))
-    formula = {"output": _name(output), "formula": F.regexp_replace(step["expression"], r"(?<![\w\])])\[([^\]`]+)\]", "`$1`")}
-    in_place, as_new = fill("SET {output} = ({formula})", **formula), fill("EXTEND ({formula}) AS {output}", **formula)
+    expression = F.regexp_replace(step["expression"], r"(?<![\w\])])\[([^\]`]+)\]", "`$1`")
+    in_place = fill("SET {name} = ({expression})", name=_name(output), expression=expression)
+    as_new = fill("EXTEND ({expression}) AS {name}", name=_name(output), expression=expression)
+    return F.when(output == step["column"], in_place).otherwise(as_new)
+
+
+def _prepare_step(step: Column) -> Column:
     pieces = {
-        "column": name,
+        "column": _name(step["column"]),
         "new_name": _name(step["newName"]),
         "test": _test(step),
         "value": _text(step["value"]),
         "find": _text(step["find"]),
         "replacement": _text(step["replace"]),
-        "retyped": retyped,
+        "retyped": _retyped(step),
         "delimiter": _text(F.regexp_replace(F.coalesce(step["delimiter"], F.lit(",")), r"\p{Punct}", r"\\$0")),
         "parts": _name(F.coalesce(step["outputColumn"], F.concat(step["column"], F.lit("_parts")))),
-        "formula": F.when(output == step["column"], in_place).otherwise(as_new),
+        "formula": _formula(step),
     }
     kind = F.lower(step["type"])
     return F.coalesce(*(F.when(kind.isin(*names), fill(f"\n|> {text}", **pieces)) for names, text in _STEPS.items()))

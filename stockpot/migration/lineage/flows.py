@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import or_empty
+from stockpot.functions.columns import named, or_empty
 from stockpot.functions.json import with_json_fields
 from stockpot.migration.assets import Projects, open_outputs, read_exports
 from stockpot.operators.ordering import desc, first_per_group
@@ -30,10 +30,10 @@ def read_flow_graphs(flows: DataFrame) -> FlowGraphs:
             F.from_json("graph.edges", "array<struct<from: string, to: string>>").alias("edges"),
         )
     )
-    described = unpacked.select("project_key", F.inline("nodes")).withColumn(
-        "node", F.from_json("value", "type string, recipeType string")
+    node = F.from_json("value", "type string, recipeType string")
+    nodes = unpacked.select("project_key", F.inline("nodes")).select(
+        "project_key", *named({"node_name": F.col("key"), "node_type": node["type"], "recipe_type": node["recipeType"]})
     )
-    nodes = described.select("project_key", "key", "node.*").toDF("project_key", "node_name", "node_type", "recipe_type")
     edges = unpacked.select("project_key", F.inline("edges")).where((F.col("from") != "") & (F.col("to") != ""))
     return FlowGraphs(nodes, edges)
 

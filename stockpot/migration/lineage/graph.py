@@ -24,10 +24,7 @@ def edge_mentions(assets: DataFrame) -> DataFrame:
     """One row for each entry of a dependency, input or output list that links two assets of the same project."""
 
     def edges(ids: Column, edge_type: str, outgoing: bool = False) -> Column:
-        return F.transform(
-            or_empty(ids),
-            lambda other: F.struct(other.alias("other_id"), F.lit(edge_type).alias("edge_type"), F.lit(outgoing).alias("out")),
-        )
+        return F.transform(or_empty(ids), lambda other: record(other_id=other, edge_type=edge_type, outgoing=outgoing))
 
     is_recipe = has_type(*RECIPE_TYPES)
     listed = F.concat(
@@ -39,7 +36,7 @@ def edge_mentions(assets: DataFrame) -> DataFrame:
     linked = assets.select(*ASSET_KEY, "asset_type", F.inline(listed)).join(others, ["project_key", "other_id"])
 
     def by_direction(outgoing: str, incoming: str) -> Column:
-        return F.when(F.col("out"), F.col(outgoing)).otherwise(F.col(incoming))
+        return F.when(F.col("outgoing"), F.col(outgoing)).otherwise(F.col(incoming))
 
     return linked.select(
         "project_key",
@@ -51,13 +48,10 @@ def edge_mentions(assets: DataFrame) -> DataFrame:
     )
 
 
-def _graph(is_reversed: Column) -> Column:
-    return F.struct("project_key", is_reversed.alias("is_reversed")).alias("graph")
-
-
 def _in_both_directions(frame: DataFrame) -> DataFrame:
     """Each row for its project's graph and for the reversed one, so that one search looks both down and up."""
-    return frame.withColumn("graph", F.explode(F.array(_graph(F.lit(False)), _graph(F.lit(True)))))
+    graphs = (record(project_key=F.col("project_key"), is_reversed=is_reversed) for is_reversed in (False, True))
+    return frame.withColumn("graph", F.explode(F.array(*graphs)))
 
 
 def _two_way_edges(assets: DataFrame) -> DataFrame:
@@ -96,9 +90,9 @@ def lineage_reach_counts(spark: SparkSession, source_dir: str, projects: Project
 
 def impact(assets: DataFrame, analysed: DataFrame) -> DataFrame:
     """For each asset in `analysed`, the sorted ids of all that feeds it and of all that it affects."""
-    seeds = _in_both_directions(analysed).select("graph", F.col("asset_id").alias("origin"), F.col("asset_id").alias("node"))
-    looks_up, node = F.col("graph.is_reversed"), F.col("node")
-    lists = reachable(_two_way_edges(assets), seeds).groupBy("graph.project_key", F.col("origin").alias("asset_id")).agg(
+    seeds = _in_both_directions(analysed).withColumns({"origin": F.col("asset_id"), "node": F.col("asset_id")})
+    reached, looks_up, node = reachable(_two_way_edges(assets), seeds), F.col("graph.is_reversed"), F.col("node")
+    lists = reached.groupBy("graph.project_key", F.col("origin").alias("asset_id")).agg(
         F.sort_array(F.collect_list(F.when(looks_up, node))).alias("upstream_ids"),
         F.sort_array(F.collect_list(F.when(~looks_up, node))).alias("downstream_ids"),
     )
@@ -123,8 +117,8 @@ def execution_waves(spark: SparkSession, source_dir: str, projects: Projects = (
     """
     assets = read_assets(spark, source_dir, projects)
     edges = edge_mentions(assets).select("project_key", "source_id", "target_id").toDF("graph", "source", "target")
-    ordered = materialize(levels(edges).toDF(*ASSET_KEY, "level"))
-    placed = with_group_totals(ordered, ["project_key"], last_level=F.coalesce(F.max("level"), F.lit(1))).select(
-        *ASSET_KEY, F.coalesce("level", F.col("last_level") + 1).alias("wave"), F.col("level").isNull().alias("blocked")
-    )
-    return assets.select(ASSET_KEY).join(placed, ASSET_KEY, "left").fillna({"wave": 1, "blocked": False})
+    with_parents = levels(edges).toDF(*ASSET_KEY, "level").withColumn("blocked", F.col("level").isNull())
+    placed = materialize(assets.select(ASSET_KEY).join(with_parents, ASSET_KEY, "left").fillna({"blocked": False}))
+    own_wave = F.when(~F.col("blocked"), F.coalesce("level", F.lit(1)))
+    with_last = with_group_totals(placed, ["project_key"], last_wave=F.coalesce(F.max(own_wave), F.lit(0)) + 1)
+    return with_last.select(*ASSET_KEY, F.coalesce(own_wave, "last_wave").alias("wave"), "blocked")

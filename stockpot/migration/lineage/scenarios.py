@@ -19,9 +19,9 @@ def scenario_build_sets(spark: SparkSession, source_dir: str, projects: Projects
     """
     assets = read_assets(spark, source_dir, projects).withColumnRenamed("project_key", "graph")
     recipes = assets.where(has_type(*RECIPE_TYPES))
-    recipe, dataset = _node("r", "asset_id"), _node("d", "name")
-    made_by = recipes.withColumn("name", F.explode("outputs")).select("graph", dataset.alias("source"), recipe.alias("target"))
-    reads = recipes.withColumn("name", F.explode("inputs")).select("graph", recipe.alias("source"), dataset.alias("target"))
+    recipe, dataset, edge = _node("r", "asset_id"), _node("d", "name"), ("graph", "source", "target")
+    made_by = recipes.withColumn("name", F.explode("outputs")).select("graph", dataset, recipe).toDF(*edge)
+    reads = recipes.withColumn("name", F.explode("inputs")).select("graph", recipe, dataset).toDF(*edge)
 
     steps = assets.where(has_type("scenario")).select("graph", F.col("asset_id").alias("origin"), F.inline("steps"))
     builds = steps.where(F.col("type") == "build_flowitem").withColumn("node", _node("d", "item")).dropna(subset="node")
@@ -30,6 +30,10 @@ def scenario_build_sets(spark: SparkSession, source_dir: str, projects: Projects
     searched = reachable(made_by.union(reads).dropna(), builds.where(is_recursive)).where(F.col("distance") % 2 == 1)
     direct = builds.where(~is_recursive).join(made_by.withColumnRenamed("source", "node"), ["graph", "node"])
     needed = searched.union(direct.select("graph", "origin", "target", F.lit(1)))
-    return needed.groupBy(
-        F.col("graph").alias("project_key"), F.col("origin").alias("scenario_id"), F.substr("node", F.lit(2)).alias("recipe_id")
-    ).agg(((F.min("distance") + 1) / 2).cast("int").alias("distance"))
+    nearest = needed.groupBy("graph", "origin", "node").agg(F.min("distance").alias("steps"))
+    return nearest.select(
+        F.col("graph").alias("project_key"),
+        F.col("origin").alias("scenario_id"),
+        F.substr("node", F.lit(2)).alias("recipe_id"),
+        ((F.col("steps") + 1) / 2).cast("int").alias("distance"),
+    )

@@ -55,10 +55,7 @@ def profiles(assets: DataFrame) -> DataFrame:
 def memberships(profiled: DataFrame, *rules: str) -> DataFrame:
     """Each `asset` once per rule that applies to it. Columns that the rule does not go by are empty."""
     groups = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            *((F.col(name) if name in RULES[rule] else F.lit("")).alias(name) for name in RULES["both"]),
-        )
+        record(rule=rule, **{name: F.col(name) if name in RULES[rule] else "" for name in RULES["both"]})
         for rule in rules
     ]
     asset = F.struct("asset_id", "fingerprint", "content").alias("asset")
@@ -86,8 +83,9 @@ def _side(letter: str) -> dict[str, str]:
 def find_overlaps(assets: DataFrame, threshold: float = NAME_THRESHOLD) -> DataFrame:
     """Every pair of assets in different projects of a workspace that is 'exact', a 'schema_match' or a 'name_match'."""
     members = memberships(profiles(assets), "content", "name")
-    with_a = group_links(members, threshold).join(members.withColumnsRenamed(_side("a")), [*_SCOPE, "chars_a", "project_a"])
-    pairs = salted_join(with_a, members.withColumnsRenamed(_side("b")), [*_SCOPE, "chars_b", "project_b"])
+    members_a, members_b = (members.withColumnsRenamed(_side(letter)) for letter in "ab")
+    with_a = group_links(members, threshold).join(members_a, [*_SCOPE, "chars_a", "project_a"])
+    pairs = salted_join(with_a, members_b, [*_SCOPE, "chars_b", "project_b"])
     by_name, is_copy = F.col("rule") == "name", F.col("asset_a.fingerprint") == F.col("asset_b.fingerprint")
     same_content = (F.col("asset_a.content") == F.col("asset_b.content")).eqNullSafe(True)
     return pairs.where(~(by_name & same_content)).select(

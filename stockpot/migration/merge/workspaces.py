@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import lookup, or_zero, percentage
+from stockpot.functions.columns import lookup, or_zero, percentage, record
 from stockpot.migration.assets import ASSET_KEY, Projects, open_outputs, read_assets
 from stockpot.migration.merge.overlaps import NAME_THRESHOLD, RULES, find_overlaps, group_links, memberships, profiles
 from stockpot.operators.joins import attach, salted_join
@@ -66,9 +66,7 @@ def merge_projects(
         log.info("policy %s resolves %d conflicts and leaves %d pending", policy, conflicts - pending, pending)
 
     def role(side: str) -> Column:
-        return F.struct(
-            F.col(f"project_{side}").alias("project_key"), F.col(f"asset_{side}").alias("asset_id"), F.lit(side).alias("side")
-        )
+        return record(project_key=F.col(f"project_{side}"), asset_id=F.col(f"asset_{side}"), side=side)
 
     involved = outputs.read("merge_actions").select(F.inline(F.array(role("a"), role("b")))).groupBy(ASSET_KEY).agg(
         F.count_if(F.col("side") == "a").alias("as_a"), F.count_if(F.col("side") == "b").alias("as_b")

@@ -1,5 +1,5 @@
 -- uses: project_discovery, readable_exports
-WITH judged AS (
+WITH outcomes AS (
     SELECT d.*, lower(doc ->> '$.type') AS kind, coalesce(doc ->> '$.payload', '') AS code,
            CASE WHEN asset_type = 'recipe.sql' AND regexp_full_match(code, '[\s\pZ]*') THEN 'no_code'
                 WHEN asset_type = 'recipe.python' AND code = '' THEN 'no_code'
@@ -18,4 +18,4 @@ WITH judged AS (
 SELECT project_key, asset_id, asset_type,
        CASE WHEN failure IS NOT NULL THEN 'failed' WHEN target IS NULL THEN 'discovered' ELSE 'converted' END AS state,
        CASE WHEN failure IS NULL THEN target END AS target_kind, failure
-FROM judged
+FROM outcomes

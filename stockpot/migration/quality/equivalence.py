@@ -39,13 +39,13 @@ def equivalence_suite(spark: SparkSession, source_dir: str, projects: Projects =
     def columns_that_are(outcome: str) -> Column:
         return F.array_size(F.filter("outcomes", lambda found: found == outcome))
 
-    def judge(pair: Column) -> Column:
+    def compare(pair: Column) -> Column:
         source, target = pair["old"], pair["new"]
         mismatch = ~types_compatible(source["type"], target["type"])
         return first_label({"missing": target.isNull(), "extra": source.isNull(), "mismatched": mismatch})
 
     testable = F.col("target_type").isNotNull() & (length_of("source_columns") + length_of("target_columns") > 0)
-    outcomes = F.transform(aligned_columns(F.col("source_columns"), F.col("target_columns")), judge)
+    outcomes = F.transform(aligned_columns(F.col("source_columns"), F.col("target_columns")), compare)
     counts = {
         "missing_columns": columns_that_are("missing"),
         "extra_columns": columns_that_are("extra"),
@@ -55,6 +55,6 @@ def equivalence_suite(spark: SparkSession, source_dir: str, projects: Projects =
     status = first_label({"untestable": ~testable, "different": differs}, otherwise="equivalent")
     datasets = read_assets(spark, source_dir, projects).where(has_type("dataset"))
     counted = datasets.withColumn("outcomes", F.when(testable, outcomes)).withColumns(counts)
-    judged = counted.select(*ASSET_KEY, status.alias("status"), *counts)
+    tested = counted.select(*ASSET_KEY, status.alias("status"), *counts)
     pass_rate = percentage(F.count_if(F.col("status") == "equivalent"), F.count("*"))
-    return with_group_totals(judged, ["project_key"], pass_rate=pass_rate)
+    return with_group_totals(tested, ["project_key"], pass_rate=pass_rate)

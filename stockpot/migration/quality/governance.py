@@ -44,7 +44,7 @@ def asset_governance(spark: SparkSession, source_dir: str, projects: Projects =
         },
         otherwise="unendorsed",
     )
-    judged = read_assets(spark, source_dir, projects).select(
+    labelled = read_assets(spark, source_dir, projects).select(
         *ASSET_KEY, violations.alias("naming_violations"), endorsement.alias("endorsement")
     )
-    return with_group_totals(judged, ["project_key", "endorsement"], endorsement_count=F.count("*"))
+    return with_group_totals(labelled, ["project_key", "endorsement"], endorsement_count=F.count("*"))

@@ -43,8 +43,8 @@ def cross_findings(assets: DataFrame) -> DataFrame:
             "dataset_without_schema": has_type("dataset") & (_lacks_target() | (_should_have_target() & undescribed)),
         }
     )
-    dangling = dangling_dependencies(assets).select(*ASSET_KEY, F.lit("dangling_dependency").alias("finding"), "missing_id")
-    return stack([dangling, assets.select(*ASSET_KEY, F.explode(gaps).alias("finding"))])
+    dangling = dangling_dependencies(assets).withColumn("finding", F.lit("dangling_dependency"))
+    return stack([assets.select(*ASSET_KEY, F.explode(gaps).alias("finding")), dangling])
 
 
 def suite_findings(assets: DataFrame) -> DataFrame:
@@ -82,8 +82,7 @@ def qa_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None
 
     def stage(name: str, passed: Column, findings: Column, score: Column | None = None) -> Column:
         status = F.when(passed, "passed").otherwise("warning")
-        outcome = F.struct(F.lit(name), status, findings, F.lit(score))
-        return outcome.cast("struct<stage: string, status: string, findings: bigint, fidelity: double>")
+        return record(stage=name, status=status, findings=findings, fidelity=score)
 
     assets = read_assets(spark, source_dir, projects)
     findings = open_outputs(spark, output_dir).store("qa_findings", suite_findings(assets))

@@ -32,18 +32,16 @@ FINDINGS = {
 # The column of the report that counts each severity.
 OUTCOMES = {"passed": "info", "warnings": "warning", "failed": "error"}
 
-_FINDING = "struct<category: string, finding: string, severity: string, subject: string>"
-
 
 def _finding(kind: str, subject: Column | None = None) -> Column:
     category, severity = FINDINGS[kind]
-    return F.struct(*map(F.lit, (category, kind, severity, subject))).cast(_FINDING)
+    return record(category=category, finding=kind, severity=severity, subject=F.lit(subject).cast("string"))
 
 
 def schema_findings(source_columns: Column, target_columns: Column) -> Column:
     """The differences between two column lists, whatever the case of names and types, or else one 'schema_matches'."""
 
-    def judge(pair: Column) -> Column:
+    def compare(pair: Column) -> Column:
         declared, found = (F.nullif(F.lower(pair[side]["type"]), F.lit("")) for side in ("old", "new"))
         return (
             F.when(pair["new"].isNull(), _finding("missing_column", pair["name"]))
@@ -55,7 +53,7 @@ def schema_findings(source_columns: Column, target_columns: Column) -> Column:
         return F.when(F.size(differences) > 0, differences).otherwise(F.array(_finding("schema_matches")))
 
     aligned = aligned_columns(source_columns, target_columns, ignore_case=True)
-    return evaluated_once(F.array_compact(F.transform(aligned, judge)), or_match)
+    return evaluated_once(F.array_compact(F.transform(aligned, compare)), or_match)
 
 
 def with_findings(assets: DataFrame) -> DataFrame:

@@ -21,13 +21,14 @@ SEVERITIES = {
     "column_nullable_changed": "warning",
 }
 
-_DRIFT = "struct<drift_type: string, column_name: string, severity: string, old_value: string, new_value: string>"
 _SAME_PROJECT = [("project_key", "project_key")]
 
 
-def _drift(kind: str, happened: Column, column_name: Column | None = None, *values: Column) -> Column:
-    old_value, new_value = values or (None, None)
-    return F.when(happened, F.struct(*map(F.lit, (kind, column_name, SEVERITIES[kind], old_value, new_value))).cast(_DRIFT))
+def _drift(
+    kind: str, happened: Column, name: Column | None = None, old: Column | None = None, new: Column | None = None
+) -> Column:
+    drift = record(drift_type=kind, column_name=name, severity=SEVERITIES[kind], old_value=old, new_value=new)
+    return F.when(happened, drift)
 
 
 def _change(kind: str, old: Column, new: Column, column_name: Column | None = None) -> Column:
@@ -93,11 +94,11 @@ def drift_summary(spark: SparkSession, source_dir: str, projects: Projects = ())
     drifts = compare_snapshots(*snapshots).select(
         "project_key", "in_baseline", "in_current", F.posexplode_outer("drifts").alias("place", "drift")
     )
-    once_per_asset = F.coalesce("place", F.lit(0)) == 0
+    once_per_asset, severity = F.coalesce("place", F.lit(0)) == 0, F.col("drift.severity")
     summary = drifts.groupBy("project_key").agg(
         F.count_if(once_per_asset & F.col("in_baseline")).alias("baseline_assets"),
         F.count_if(once_per_asset & F.col("in_current")).alias("current_assets"),
         F.count("drift").alias("drift_count"),
-        *(F.count_if(F.col("drift.severity") == name).alias(f"{name}_count") for name in ("info", "warning", "breaking")),
+        *(F.count_if(severity == name).alias(f"{name}_count") for name in ("info", "warning", "breaking")),
     )
     return summary.where(F.col("baseline_assets") > 0).withColumn("has_breaking_changes", F.col("breaking_count") > 0)

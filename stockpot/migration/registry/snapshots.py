@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, content_hash, percentage
+from stockpot.functions.columns import all_labels, content_hash, or_empty, percentage, record
 from stockpot.functions.text import or_blank
 from stockpot.migration.assets import ASSET_KEY, METADATA_COLUMNS, Projects, now, open_outputs, read_assets
 from stockpot.migration.registry.status import problem_counts
@@ -15,18 +15,18 @@ SHORT_HASH_DIGITS = 16
 
 
 def take_snapshot(assets: DataFrame) -> DataFrame:
-    """What drift is judged by: each asset's type, state, `columns` with their defaults filled in, and `metadata_hash`."""
+    """What drift is measured by: each asset's type, state, `columns` with defaults filled in, and `metadata_hash`."""
 
     def with_defaults(entry: Column) -> Column:
         kind, nullable = F.coalesce(entry["type"], F.lit("unknown")), F.coalesce(entry["nullable"], F.lit(True))
-        return F.struct(entry["name"].alias("name"), kind.alias("type"), nullable.cast("string").alias("nullable"))
+        return record(name=entry["name"], type=kind, nullable=nullable.cast("string"))
 
     metadata = {name: F.col(name) for name in METADATA_COLUMNS} | {"params": F.sort_array(F.map_entries("params"))}
     return assets.select(
         *ASSET_KEY,
         "asset_type",
         "state",
-        F.coalesce(F.transform("source_columns", with_defaults), F.array()).alias("columns"),
+        or_empty(F.transform("source_columns", with_defaults)).alias("columns"),
         F.substring(content_hash(**metadata), 1, SHORT_HASH_DIGITS).alias("metadata_hash"),
     )
 
@@ -44,7 +44,7 @@ def registry_snapshot(
 
 
 def standing(assets: DataFrame) -> DataFrame:
-    """What regressions are judged by: each asset's state, target and numbers of errors and flags."""
+    """What regressions are measured by: each asset's state, target and numbers of errors and flags."""
     return assets.select(*ASSET_KEY, "state", "target_type", *problem_counts())
 
 
@@ -60,8 +60,9 @@ def find_regressions(baseline: DataFrame, current: DataFrame) -> DataFrame:
         }
     )
     paired = baseline.alias("old").join(current.alias("new"), ASSET_KEY, "left")
-    judged = paired.select(*ASSET_KEY, regressions.alias("regressions")).withColumn("passed", F.size("regressions") == 0)
-    return with_group_totals(judged, ["project_key"], pass_rate=percentage(F.count_if("passed"), F.count("*")))
+    compared = paired.select(*ASSET_KEY, regressions.alias("regressions"))
+    compared = compared.withColumn("passed", F.size("regressions") == 0)
+    return with_group_totals(compared, ["project_key"], pass_rate=percentage(F.count_if("passed"), F.count("*")))
 
 
 def regression_check(

@@ -93,10 +93,16 @@ def _run_wave(outputs: Catalog, names: Sequence[str], is_due: Column) -> None:
 
 
 def project_migration(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    projects: Projects = (),
+    asset_ids: Sequence[str] = (),
+    resume: bool = False,
+    rerun: Collection[str] = (),
 ) -> DataFrame:
-    """Migrate from raw definitions, and list what became of every asset. `migrate` has more options."""
-    registry = migrate(read_exports(spark, source_dir), open_outputs(spark, output_dir), projects)
-    return registry.select(
-        *ASSET_KEY, "asset_type", "state", F.col("target_type").alias("target_kind"), F.get("errors", 0).alias("failure")
-    )
+    """Migrate from raw definitions, and list what became of every asset; see `migrate`."""
+    exports, outputs = read_exports(spark, source_dir), open_outputs(spark, output_dir)
+    registry = migrate(exports, outputs, projects, asset_ids, resume, rerun)
+    outcome = {"target_kind": F.col("target_type"), "failure": F.get("errors", 0)}
+    return registry.select(*ASSET_KEY, "asset_type", "state", *named(outcome))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import length_of, named
+from stockpot.functions.columns import length_of, record
 from stockpot.migration.assets import Projects, has_type, in_state, open_outputs, read_assets
 from stockpot.migration.conversion.connections import convert_connections
 from stockpot.migration.conversion.datasets import convert_datasets
@@ -34,7 +34,9 @@ STAGES = {
     "python": Stage({"recipe.python": "notebook"}, convert_python_recipes),
     "visual": Stage({"recipe.visual": "sql_script"}, convert_visual_recipes),
     "flows": Stage(
-        {"flow": "activity_graph", "scenario": "trigger"}, convert_flows_and_scenarios, after=("sql", "python", "visual")
+        {"flow": "activity_graph", "scenario": "trigger"},
+        convert_flows_and_scenarios,
+        after=("sql", "python", "visual"),
     ),
 }
 
@@ -83,15 +85,14 @@ def migration_resume_rerun(
     def outlook(name: str) -> Column:
         owned, is_forced = owned_by([name]), F.lit(name in forced)
         pending, is_reset = F.count_if(owned & in_state("discovered")), owned & is_forced & ~in_state("discovered")
-        figures = {
-            "stage": F.lit(name),
-            "asset_count": F.count_if(owned),
-            "pending_count": pending,
-            "reset_count": F.count_if(is_reset),
-            "errors_cleared": F.sum(F.when(is_reset, length_of("errors")).otherwise(0)),
-            "decision": F.when(is_forced | (pending > 0), "run").otherwise("skip"),
-        }
-        return F.struct(*named(figures))
+        return record(
+            stage=name,
+            asset_count=F.count_if(owned),
+            pending_count=pending,
+            reset_count=F.count_if(is_reset),
+            errors_cleared=F.sum(F.when(is_reset, length_of("errors")).otherwise(0)),
+            decision=F.when(is_forced | (pending > 0), "run").otherwise("skip"),
+        )
 
     by_project = assets.groupBy("project_key").agg(F.array(*map(outlook, STAGES)).alias("stages"))
     return by_project.select("project_key", F.inline("stages"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import column, columns
+from stockpot.functions.columns import column, columns, constant
 from stockpot.runtime import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -99,7 +99,7 @@ def positioned(frame: DataFrame, order: Sequence[SortKey], name: str, start: int
     for index, first_id, size in extents:
         shifts[index] = start + total - first_id
         total += size
-    rows = ranges.withColumn(name, column(name) + F.lit(shifts)[F.col("_range")]).drop("_range")
+    rows = ranges.withColumn(name, column(name) + constant(shifts)[F.col("_range")]).drop("_range")
     return Positioned(rows, total, len(shifts))
 
 

@@ -14,28 +14,30 @@ from stockpot.functions.text import count_matches, replace_each
 class Rule:
     """Replace every match of `pattern`, in the rows that meet the SQL condition `only_if`.
 
-    The replacement is a text in which `$n` is a group, or a function from the matched text to a column.
+    The replacement is a text in which `$n` is a group, or a function from the matched text to a column. `clue` is
+    a simple pattern that every match holds; it spares all other texts a costly search.
     """
 
     name: str
     pattern: str
     replacement: str | Callable[[Column], Column]
     only_if: str | None = None
+    clue: str | None = None
 
     def apply(self, text: Column) -> Column:
         """The text after this rule."""
-        if isinstance(self.replacement, str):
-            rewritten = F.regexp_replace(text, self.pattern, self.replacement)
-        else:
-            rewritten = F.when(text.rlike(self.pattern), replace_each(text, self.pattern, self.replacement))
-            rewritten = rewritten.otherwise(text)
+        replace = F.regexp_replace if isinstance(self.replacement, str) else replace_each
+        rewritten = replace(text, self.pattern, self.replacement)
+        if self.clue:
+            rewritten = F.when(text.rlike(self.clue), rewritten).otherwise(text)
         return F.when(F.expr(self.only_if), rewritten).otherwise(text) if self.only_if else rewritten
 
 
 def rewrite(frame: DataFrame, name: str, rules: Sequence[Rule]) -> DataFrame:
     """Apply the rules in order to the column `name`, each to the result of the one before."""
+    rewritten = {rule: rule.apply(F.col(name)) for rule in set(rules)}
     for rule in rules:
-        frame = frame.withColumn(name, rule.apply(F.col(name)))
+        frame = frame.withColumn(name, rewritten[rule])
     return frame
 
 

@@ -28,6 +28,6 @@ def orders_reconciliation(spark: SparkSession, source_dir: str, tolerance_percen
 
 
 def orders_set_difference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The purchases that one side holds more often than the other, judged by content instead of by order id."""
+    """The purchases that one side holds more often than the other, compared by content instead of by order id."""
     content = ["customer_id", "order_date", "total_amount", "product_category"]
     return surplus_rows(*(orders.select(content) for orders in _source_and_copy(spark, source_dir)))

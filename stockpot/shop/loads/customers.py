@@ -63,6 +63,7 @@ def customers_upsert_on_conflict(spark: SparkSession, source_dir: str, output_di
     def upsert(policy: str) -> DataFrame:
         table = catalog.table(f"customers_{policy}", crm.schema).starting_as(crm)
         rows = merge_into(table, records, ["customer_id"], CONFLICT_POLICIES[policy]).rows
-        return rows.select(F.lit(policy).alias("conflict_policy"), *records.columns, F.col(ACTION).alias("upsert_action"))
+        action = F.col(ACTION).alias("upsert_action")
+        return rows.select(F.lit(policy).alias("conflict_policy"), *records.columns, action)
 
     return stack(concurrently(spark, upsert, CONFLICT_POLICIES))

@@ -16,7 +16,7 @@ typed AS (
            CASE WHEN regexp_full_match(points_text, '[+-]?\d+') THEN try_cast(points_text AS INT) END AS loyalty_points
     FROM texts
 ),
-judged AS (
+checked AS (
     SELECT internal_id, customer_id, created_date, credit_limit, is_vip, loyalty_points,
            [name FOR name IN [
                CASE WHEN customer_id IS NULL THEN 'customer_id' END,
@@ -27,4 +27,4 @@ judged AS (
            ] IF name IS NOT NULL] AS bad_columns
     FROM typed
 )
-SELECT *, len(bad_columns) = 0 AS accepted FROM judged
+SELECT *, len(bad_columns) = 0 AS accepted FROM checked

@@ -29,7 +29,8 @@ def approx_line_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def item_json_and_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order line: channel, promotion and handling from its JSON details, and tags and colour of its product."""
     items = read_source(spark, source_dir, "order_items")
-    details = with_json_fields(items, F.col("details"), dict.fromkeys(["channel", "promo", "labels"], "variant")).select(
+    fields = dict.fromkeys(["channel", "promo", "labels"], "variant")
+    details = with_json_fields(items, F.col("details"), fields).select(
         "item_id",
         "product_id",
         "is_object",

@@ -66,8 +66,8 @@ def orders_typed_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_sorted_ranked(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the orders sorted, largest first, and give each its overall position and its rank by amount alone."""
-    stored = SORTING.build(open_catalog(spark, source_dir, output_dir))
-    numbered = with_position(stored.select("order_id", "order_date", "total_amount"), sort_keys(LARGEST_FIRST), "row_no")
+    stored = SORTING.build(open_catalog(spark, source_dir, output_dir)).select("order_id", "order_date", "total_amount")
+    numbered = with_position(stored, sort_keys(LARGEST_FIRST), "row_no")
     return with_group_totals(numbered, ["total_amount"], amount_rank=F.min("row_no"))
 
 
@@ -131,9 +131,10 @@ def daily_category_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_sample(spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Two repeatable samples: one of single orders, and one of customers with all their orders."""
-    orders = read_source(spark, source_dir, "erp_orders").select("order_id", "customer_id", "order_date", "total_amount")
+    orders = read_source(spark, source_dir, "erp_orders")
+    shown = ["order_id", "customer_id", "order_date", "total_amount"]
     return stack(
-        sample(orders, fraction, seed, [key]).select(F.lit(kind).alias("sample_kind"), "*")
+        sample(orders, fraction, seed, [key]).select(F.lit(kind).alias("sample_kind"), *shown)
         for kind, key in (("rows", "order_id"), ("customers", "customer_id"))
     )
 

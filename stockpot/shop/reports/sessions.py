@@ -32,7 +32,7 @@ VIEWS_BY_DEVICE = visual_recipe(
 
 def session_window_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each session in its user's history: its number, its neighbours, and running and moving page views."""
-    sessions = read_source(spark, source_dir, "web_sessions").select("user_id", "session_id", "started_at", "page_views")
+    sessions = read_source(spark, source_dir, "web_sessions").dropna(subset=["user_id", "started_at"])
     history = [
         WindowColumn("previous_start", "lag", "started_at"),
         WindowColumn("next_start", "lead", "started_at"),
@@ -40,7 +40,7 @@ def session_window_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
         WindowColumn("moving_avg_views", "avg", "page_views", preceding=2),
     ]
     sequenced = with_window_columns(
-        sessions.where(F.col("user_id").isNotNull() & F.col("started_at").isNotNull()),
+        sessions.select("user_id", "session_id", "started_at", "page_views"),
         keys=["user_id"],
         order=[asc("started_at"), asc("session_id"), asc("page_views")],
         wanted=[WindowColumn("visit_no", "row_number"), *history],
@@ -80,9 +80,10 @@ def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct users and sessions per day and overall."""
     day = F.coalesce(F.col("session_date").cast("string"), F.lit("unknown"))
     sessions = read_source(spark, source_dir, "web_sessions")
-    estimates = estimate_distinct(sessions, "session_date", {"approx_users": "user_id", "approx_sessions": "session_id"})
+    counted = {"approx_users": "user_id", "approx_sessions": "session_id"}
+    estimates = estimate_distinct(sessions, "session_date", counted)
     period = F.when(F.col("is_total"), "all").otherwise(day)
-    return estimates.select(period.alias("period"), "row_count", "approx_users", "approx_sessions")
+    return estimates.select(period.alias("period"), "row_count", *counted)
 
 
 def classify_referrers(chunk: pd.DataFrame) -> pd.DataFrame:

@@ -75,15 +75,16 @@ def declared_schema(
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """The columns of `schema`, in its order and types. A null in a required column fails the job."""
-    fields = []
+    present, fields = dict(frame.dtypes), []
     for field in schema:
-        value = column(field.name).cast(field.dataType)
+        value = column(field.name)
         if not field.nullable:
             value = F.coalesce(value, F.raise_error(f"required column {field.name} holds a null"))
-        fields.append(value.alias(field.name, metadata=field.metadata))
+        fits = field.nullable and not field.metadata and present.get(field.name) == field.dataType.simpleString()
+        fields.append(value if fits else value.cast(field.dataType).alias(field.name, metadata=field.metadata))
     return frame.select(*fields)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from plans."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -8,7 +8,11 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockpot.runtime import build_session
 
@@ -40,6 +44,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def _arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame of the active session. A row given as a dictionary may leave out its nulls."""
+    declared = StructType.fromDDL(schema)
+    return SparkSession.active().createDataFrame(_arrow_table(declared, rows), declared)
+
+
+def write_table(folder: Path, name: str, schema: str, rows: Iterable[tuple | dict]) -> str:
+    """Store rows as the source table `name` and return the source folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(StructType.fromDDL(schema), rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def query_tables(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
@@ -57,7 +79,7 @@ def _plain(value: Any) -> Any:
 
 
 def _sort_key(row: tuple) -> tuple[str, str]:
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)]
+    exact = [item.normalize() if isinstance(item, Decimal) else item for item in row if not isinstance(item, float)]
     return repr(exact), repr([f"{value + 0:.7e}" if isinstance(value, float) else "" for value in row])
 
 
@@ -67,23 +89,23 @@ def _same(one: Any, other: Any) -> bool:
     return one == other
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Check that a DataFrame holds exactly these rows, in any order. Floats may differ by rounding error."""
-    found, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (frame.collect(), expected))
+    found, wanted = (sorted(map(_plain, rows), key=_sort_key) for rows in (result.collect(), expected))
     for found_row, wanted_row in zip(found, wanted):
         is_same = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
         assert is_same, f"{len(found)} rows, expected {len(wanted)}; first difference:\n{found_row}\n{wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Check a DataFrame's columns and rows against a DuckDB query over the tables in a folder."""
     names, rows = query_tables(folder, sql)
-    assert frame.columns == names, f"columns {frame.columns}, expected {names}"
-    assert_rows(frame, rows)
+    assert result.columns == names, f"columns {result.columns}, expected {names}"
+    assert_rows(result, rows)
 
 
-def final_plan(frame: DataFrame) -> str:
+def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark really ran for a DataFrame."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
