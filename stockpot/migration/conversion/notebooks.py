@@ -14,6 +14,7 @@ from stockpot.operators.rewriting import Rule, rewrite_logged
 _TEXT = r"""("[^"\n]*"|'[^'\n]*')"""
 # Unlike the quick fixes, a conversion also takes dataset names with blanks, dots or dashes.
 _DATASET = r"""sdk\.Dataset\(\s*["']([^"'\\\n]+)["']\s*\)"""
+_IMPORT = r"import[ \t]+sdk[ \t]*|from[ \t]+sdk\b[^(\\;\r\n]*"
 _JOIN = rf"\bpd\.merge\(\s*(\w+)\s*,\s*(\w+)\s*,\s*(on\s*=\s*{_TEXT}(?:\s*,\s*how\s*=\s*{_TEXT})?)\s*\)"
 
 # Calls of the source platform and of pandas, each with the PySpark code that takes its place.
@@ -35,7 +36,8 @@ PLATFORM_CALLS = {
     "sql_executor": (r"\bsdk\.SQLExecutor2\([^()]*\)", "spark"),
     "sql_query": (r"\.query_to_df\(", ".sql("),
     "import_among_others": (r"\bimport[ \t]+sdk[ \t]*,[ \t]*", "import "),
-    "import": (r"(?m)^(import[ \t]+sdk[ \t]*|from[ \t]+sdk\b[^(\;\r\n]*)$", "# $1"),
+    "import": (rf"(?m)(?:\A[ \t]+|^)({_IMPORT})$", "# $1"),
+    "import_in_block": (rf"(?m)^([ \t]+)({_IMPORT})$", "$1pass  # $2"),
 }
 PANDAS_CALLS = {
     "pandas_read_csv": (rf"\bpd\.read_csv\(\s*{_TEXT}\s*\)", "spark.read.csv($1, header=True, inferSchema=True)"),

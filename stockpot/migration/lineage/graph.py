@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import or_empty, or_zero
+from stockpot.functions.columns import or_empty, or_zero, record
 from stockpot.migration.assets import (
     ASSET_KEY,
     FAILED_STATES,

@@ -7,7 +7,7 @@ linked across the projects of a workspace; and only those links are expanded, ea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import content_hash, first_label, length_of, or_empty
+from stockpot.functions.columns import content_hash, first_label, length_of, or_empty, record
 from stockpot.functions.text import or_blank
 from stockpot.migration.assets import ASSET_KEY, Projects, read_assets
 from stockpot.operators.joins import salted_join

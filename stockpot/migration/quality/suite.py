@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, length_of
+from stockpot.functions.columns import all_labels, length_of, record
 from stockpot.functions.text import or_blank
 from stockpot.migration.assets import ASSET_KEY, RECIPE_TYPES, Projects, has_type, in_state, open_outputs, read_assets
 from stockpot.migration.quality.governance import personal_columns

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import evaluated_once, first_label, length_of, or_empty, percentage
+from stockpot.functions.columns import evaluated_once, first_label, length_of, or_empty, percentage, record
 from stockpot.functions.schemas import aligned_columns
 from stockpot.migration.assets import (
     ASSET_KEY,

@@ -16,10 +16,12 @@ from stockpot.migration.assets import (
     Projects,
     dataset_ids,
     has_type,
+    in_projects,
     open_outputs,
     read_exports,
 )
 from stockpot.migration.registry.status import dangling_dependencies
+from stockpot.operators.joins import unmatched
 from stockpot.operators.ordering import desc, first_per_group
 from stockpot.plans.recipes import SQL_KINDS
 from stockpot.plans.visual import KINDS
@@ -143,12 +145,13 @@ def discovered_registry(catalog: Catalog) -> StoredTable:
 
 
 def register_exports(exports: DataFrame, catalog: Catalog) -> DataFrame:
-    """Store the discovered assets as the registry and return them.
+    """Replace the exported projects in the stored registry by their discovered assets, and return the registry.
 
     Also stores `skipped_exports`, with the reason for each, and the `dangling_dependencies` that name no asset.
     """
     registry = discovered_registry(catalog)
-    registry.overwrite(discover(exports))
+    other_projects = unmatched(registry.read(), exports, [("project_key", "project_key")])
+    registry.overwrite(other_projects.union(discover(exports)))
     assets = registry.read()
     reason = F.coalesce("skip_reason", F.lit("superseded")).alias("reason")
     unused = classify(exports.join(assets, "export_id", "left_anti"))
@@ -164,5 +167,6 @@ def project_discovery(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
 ) -> DataFrame:
     """Build the registry from raw definitions, and list its assets with their dependencies."""
-    assets = register_exports(read_exports(spark, source_dir, projects), open_outputs(spark, output_dir))
+    registry = register_exports(read_exports(spark, source_dir, projects), open_outputs(spark, output_dir))
+    assets = registry.where(in_projects(projects))
     return assets.select(*ASSET_KEY, "asset_type", "asset_name", "state", "dependencies", "export_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import or_empty
+from stockpot.functions.columns import or_empty, record
 from stockpot.functions.schemas import aligned_columns
 from stockpot.migration.assets import ASSET_KEY, Projects, in_projects, open_outputs, read_assets
 from stockpot.migration.registry.snapshots import take_snapshot

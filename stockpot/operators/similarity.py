@@ -37,7 +37,7 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
         return F.floor(larger_size * (2 * (1 - threshold) / (1 + threshold)) + _EPSILON).cast("int")
 
     sets, size = frame.select(*columns(keys), "chars").distinct(), F.length("chars")
-    as_larger = _cores(sets.withColumn("_differences", most_differences(size)), F.col("_differences"))
+    as_larger = _cores(sets.withColumn("_differences", most_differences(size)), size * (1 - threshold) + _EPSILON)
     # The smaller set of a pair has at most half of the differing characters. It tries every size of partner.
     partner_sizes = F.sequence(most_differences(size), most_differences(F.floor(size / threshold + _EPSILON)))
     as_smaller = _cores(sets.withColumn("_differences", F.explode(partner_sizes)), F.col("_differences") / 2)

@@ -1,17 +1,18 @@
+-- Each table gets one more row, of nulls only, so that even an empty table shows its columns.
 WITH cells AS (
     SELECT 'crm_customers' AS table_name, column_name, cell
-    FROM crm_customers
+    FROM (FROM crm_customers UNION ALL BY NAME SELECT NULL AS status)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (first_name, last_name, email, phone, status, region, country_code))
     UNION ALL
     SELECT 'raw_customer_import', column_name, cell
-    FROM raw_customer_import
+    FROM (FROM raw_customer_import UNION ALL BY NAME SELECT NULL AS status)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         cust_nm, eml_addr, country_code, phone_number, address_line_1, zip_code, first_name, last_name, status,
         full_address, created_text, credit_text, vip_text, points_text
     ))
     UNION ALL
     SELECT 'web_sessions', column_name, cell
-    FROM web_sessions
+    FROM (FROM web_sessions UNION ALL BY NAME SELECT NULL AS browser)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (session_id, device_type, browser, referrer_url))
 ),
 tested AS (

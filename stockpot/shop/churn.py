@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 TEST_ONE_IN = 5
 REGULARIZATION = 0.02
 _NOT_FEATURES = ("customer_id", "data_split", "label")
+# Tells the model that there are two classes, even if the training rows show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "binary"}}
 
 
 def _log_scale(amount: Column | str) -> Column:
@@ -63,7 +65,7 @@ def churn_features(catalog: Catalog, as_of: datetime.date) -> DataFrame:
     return customers.select(
         "customer_id",
         split.alias("data_split"),
-        F.col("churned").cast("double").alias("label"),
+        F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES),
         *named({name: value.cast("double") for name, value in features.items()}),
     )
 
@@ -78,22 +80,25 @@ def train_churn_model(features: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(features.where(F.col("data_split") == "train"))
 
 
-def churn_prediction(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime.date = AS_OF
-) -> DataFrame:
-    """Train and save a new version of the churn model, log its quality on held-out rows, and score every customer."""
-    catalog = open_catalog(spark, source_dir, output_dir)
-    computed = churn_features(catalog, as_of)
-    training_data = Dataset(catalog.folder(f"{TRAINING_FOLDER}/churn_features"), computed.schema)
-    training_data.write(computed)
-    features = training_data.read(spark)
-
-    saved = SavedModel(spark, catalog.folder("models/churn"))
+def _churn_probabilities(features: DataFrame, saved: SavedModel) -> DataFrame:
+    if features.where(F.col("data_split") == "train").isEmpty():
+        log.warning("there are no labelled customers to learn from; everyone gets even odds")
+        return features.withColumn("churn_probability", F.lit(0.5))
     version = saved.save(train_churn_model(features))
     scored = saved.load(version).transform(features)
     quality = BinaryClassificationEvaluator().evaluate(scored.where(F.col("data_split") == "test"))
     log.info("churn model version %d has an area under the ROC curve of %.3f on the test rows", version, quality)
+    return scored.withColumn("churn_probability", vector_to_array(F.col("probability"))[1])
 
-    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    predictions = scored.select("customer_id", "data_split", probability)
-    return predictions.withColumn("predicted_churn", F.col("churn_probability") >= 0.5)
+
+def churn_prediction(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime.date = AS_OF
+) -> DataFrame:
+    """Train and save a new version of the churn model, log its quality on held-out rows, and score every customer."""
+    catalog = open_catalog(spark, source_dir, output_dir)
+    features = churn_features(catalog, as_of)
+    training_data = Dataset(catalog.folder(f"{TRAINING_FOLDER}/churn_features"), features.schema)
+    training_data.write(features)
+    scored = _churn_probabilities(training_data.read(spark), SavedModel(spark, catalog.folder("models/churn")))
+    will_leave = (F.col("churn_probability") >= 0.5).alias("predicted_churn")
+    return scored.select("customer_id", "data_split", "churn_probability", will_leave)

@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.errors import VerificationError
 from stockpot.runtime import materialize
 from stockpot.shop.customers import customer_activity
 from stockpot.shop.features import account_age_days
@@ -17,6 +18,8 @@ from stockpot.sources.models import SavedModel
 CLUSTERS = 5
 COORDINATES = ["account_age_days", "log_orders", "log_revenue"]
 
+_SEEDING_STEPS = (2, 10, 30)
+
 
 def customer_points(overview: DataFrame, as_of: datetime.date) -> DataFrame:
     """The customers whose account age is known, with their `COORDINATES`. Logarithms tame the few huge buyers."""
@@ -26,22 +29,36 @@ def customer_points(overview: DataFrame, as_of: datetime.date) -> DataFrame:
     )
 
 
-def train_cluster_model(points: DataFrame, seed: int = 1) -> PipelineModel:
-    """Fit k-means to the standardised coordinates. The scaling is part of the model."""
-    stages = [
-        VectorAssembler(inputCols=COORDINATES, outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=CLUSTERS, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_id"),
-    ]
-    return Pipeline(stages=stages).fit(points)
+def train_cluster_model(points: DataFrame, clusters: int = CLUSTERS) -> PipelineModel:
+    """Fit k-means to the standardised coordinates. The scaling is part of the model.
+
+    Where nearly all points coincide, a quick start can leave a cluster empty; a more thorough one is then tried.
+    """
+    for steps in _SEEDING_STEPS:
+        stages = [
+            VectorAssembler(inputCols=COORDINATES, outputCol="point"),
+            StandardScaler(inputCol="point", outputCol="features", withMean=True),
+            KMeans(k=clusters, initSteps=steps, seed=steps, tol=0.01, maxIter=50, predictionCol="cluster_id"),
+        ]
+        model = Pipeline(stages=stages).fit(points)
+        if sum(size > 0 for size in model.stages[-1].summary.clusterSizes) == clusters:
+            return model
+    raise VerificationError(f"k-means did not find {clusters} clusters")
 
 
 def customer_clusters(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime.date = AS_OF
 ) -> DataFrame:
-    """Train and save a new version of the cluster model, and assign the customers with it."""
+    """Train and save a new version of the cluster model, and assign the customers with it.
+
+    There are never more clusters than distinct points, and a single point needs no model.
+    """
     catalog = open_catalog(spark, source_dir, output_dir)
     points = materialize(customer_points(customer_activity(catalog, as_of), as_of))
-    saved = SavedModel(spark, catalog.folder("models/customer_clusters"))
-    assigned = saved.load(saved.save(train_cluster_model(points))).transform(points)
+    clusters = points.select(COORDINATES).distinct().limit(CLUSTERS).count()
+    if clusters < 2:
+        assigned = points.withColumn("cluster_id", F.lit(0))
+    else:
+        saved = SavedModel(spark, catalog.folder("models/customer_clusters"))
+        assigned = saved.load(saved.save(train_cluster_model(points, clusters))).transform(points)
     return assigned.select("customer_id", "account_age_days", "total_orders", "lifetime_revenue", "cluster_id")

@@ -7,7 +7,8 @@ WITH paired AS (
 ),
 decided AS (
     SELECT *,
-           CASE conflict_policy WHEN 'update' THEN coalesce(incoming, stored) ELSE coalesce(stored, incoming) END AS kept
+           CASE conflict_policy WHEN 'update' THEN coalesce(incoming, stored) ELSE coalesce(stored, incoming) END
+               AS kept
     FROM paired
 )
 SELECT conflict_policy, customer_id, kept[1] AS first_name, kept[2] AS last_name, kept[3] AS email, kept[4] AS phone,
