@@ -1,4 +1,4 @@
-"""Comparing tables row by row, by key."""
+"""Comparing tables: their columns, and their rows by key."""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import all_labels, column, columns, first_label
+from stockpot.functions.schemas import column_list, schema_differences
 from stockpot.operators.joins import attach
 from stockpot.operators.ordering import asc
 from stockpot.operators.sets import stack
 from stockpot.operators.windows import WindowColumn, with_window_columns
 
 
+def column_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The `schema_differences` between two tables, one row each. No row of either table is read."""
+    differences = schema_differences(column_list(source.schema), column_list(target.schema))
+    return source.sparkSession.range(1, numPartitions=1).select(F.inline(differences))
+
+
 def value_differences(
     source: DataFrame, target: DataFrame, keys: Sequence[str], tolerances: Mapping[str, Decimal] | None = None
 ) -> DataFrame:

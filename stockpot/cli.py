@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from stockpot.errors import StockpotError
 from stockpot.migration.assessment.readiness import readiness_assessment
 from stockpot.migration.assets import Projects, open_outputs, read_assets
+from stockpot.migration.conversion.python_code import python_auto_fix
+from stockpot.migration.conversion.sql_fixes import sql_auto_fix
 from stockpot.migration.lineage.graph import impact, lineage_edges
 from stockpot.migration.merge.workspaces import POLICY_ACTIONS, merge_assessment, merge_projects
 from stockpot.migration.quality.suite import qa_suite
@@ -21,10 +24,12 @@ from stockpot.migration.registry.drift import drift_check
 from stockpot.migration.registry.status import registry_statistics
 from stockpot.migration.runner import project_migration
 from stockpot.migration.stages import STAGES
-from stockpot.operators.sets import stack
+from stockpot.plans.project import load_project
 from stockpot.runtime import build_session
 from stockpot.shop.project import SCENARIOS, run_named_scenario
 from stockpot.shop.sources import open_catalog
+from stockpot.sources import filesystem
+from stockpot.sources.catalog import Catalog
 
 
 def _impact(spark: SparkSession, source_dir: str, asset_ids: Sequence[str], projects: Projects = ()) -> DataFrame:
@@ -40,13 +45,24 @@ def _merge(
     return merge_projects(read_assets(spark, source_dir, projects), open_outputs(spark, output_dir), [policy])
 
 
+def _row_counts(catalog: Catalog, datasets: Sequence[str]) -> DataFrame:
+    counts = [(dataset, catalog.read(dataset).count()) for dataset in datasets]
+    return catalog.spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
 def _scenario(spark: SparkSession, source_dir: str, output_dir: str, name: str, as_of: datetime.date) -> DataFrame:
     """Run one of the shop's scenarios and count the rows of what it built."""
     catalog = open_catalog(spark, source_dir, output_dir)
-    return stack(
-        catalog.read(dataset).agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"))
-        for dataset in run_named_scenario(catalog, name, as_of)
-    )
+    return _row_counts(catalog, run_named_scenario(catalog, name, as_of))
+
+
+def _build(
+    spark: SparkSession, source_dir: str, output_dir: str, definition: str, scenario_id: str | None = None
+) -> DataFrame:
+    """Build a project from its JSON definition and count the rows of what was built."""
+    project = load_project(json.loads(filesystem.read_text(spark, definition)), source_dir)
+    catalog = Catalog(spark, output_dir, project.sources)
+    return _row_counts(catalog, project.run(catalog, scenario_id))
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
@@ -62,7 +78,10 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "impact": _impact,
     "assess-merge": merge_assessment,
     "merge": _merge,
+    "fix-sql": sql_auto_fix,
+    "fix-python": python_auto_fix,
     "scenario": _scenario,
+    "build": _build,
 }
 
 # A command has the options that its function has as parameters.
@@ -74,6 +93,8 @@ OPTIONS = {
     "rerun": {"help": "stages to run again, with their downstream", "nargs": "+", "choices": list(STAGES)},
     "baseline_dir": {"help": "folder of the saved baselines"},
     "policy": {"help": "what to do about overlapping assets", "choices": list(POLICY_ACTIONS)},
+    "definition": {"help": "the project's JSON file"},
+    "scenario_id": {"help": "the scenario to run; without it, the whole flow is built"},
     "name": {"help": "the scenario to run", "choices": list(SCENARIOS)},
     "as_of": {"help": "the day to run for, as YYYY-MM-DD", "type": datetime.date.fromisoformat},
 }

@@ -2,8 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockpot.functions.columns import evaluated_once, or_empty, record
+from stockpot.functions.columns import evaluated_once, first_label, or_empty, record
+
+
+def column_list(schema: StructType) -> Column:
+    """A table's schema as a column list, with the `name`, `type` and `nullable` of each column."""
+    entries = (record(name=item.name, type=item.dataType.simpleString(), nullable=item.nullable) for item in schema)
+    return F.array(*entries)
 
 
 def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Column:
@@ -36,3 +43,22 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
         return F.array_compact(F.transform(ordered, pair))
 
     return evaluated_once(F.sort_array(F.concat(places(old, False), places(new, True))), pair_up)
+
+
+def schema_differences(source: Column, target: Column) -> Column:
+    """Each `name` that is a 'missing_column' or an 'extra_column' in the target, or a 'type_mismatch' (`finding`).
+
+    The case of names and types does not matter, and a type that is null or empty matches any other.
+    """
+
+    def compare(pair: Column) -> Column:
+        declared, found = (F.nullif(F.lower(pair[side]["type"]), F.lit("")) for side in ("old", "new"))
+        findings = {
+            "missing_column": pair["new"].isNull(),
+            "extra_column": pair["old"].isNull(),
+            "type_mismatch": declared != found,
+        }
+        return record(name=pair["name"], finding=first_label(findings))
+
+    compared = F.transform(aligned_columns(source, target, ignore_case=True), compare)
+    return F.filter(compared, lambda difference: difference["finding"].isNotNull())

@@ -1,6 +1,7 @@
 """Copying database tables into the lake over JDBC, each through several connections at once."""
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ type JdbcReader = Callable[[SparkSession, Mapping[str, str]], DataFrame]
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table to copy to `target_path` under the lake's root.
+    """A table to copy. Each copy gets a new folder in `target_path`, under the lake's root.
 
     `split_column` is an integer, date or timestamp column by whose ranges the table is read in parallel. `link`
     names the Oracle database link through which the table is reached.
@@ -79,7 +80,8 @@ def copy_tables(
         login = {"url": table.jdbc_url, **credentials[table.jdbc_url]}
         source_rows, ranges = _measure(table, lambda query: read(spark, {**login, "query": query}))
         rows = read(spark, {**login, "dbtable": table.sql_name, "fetchsize": str(FETCH_ROWS), **ranges})
-        return load_verified(table.table_name, rows, source_rows, Dataset(f"{lake}/{table.target_path}", rows.schema))
+        target = Dataset(f"{lake}/{table.target_path}/{uuid.uuid4().hex}", rows.schema)
+        return load_verified(table.table_name, rows, source_rows, target, "append")
 
     return concurrently(spark, copy, tables)
 

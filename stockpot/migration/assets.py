@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpot.operators.joins import unmatched
 from stockpot.runtime import new_folder
 from stockpot.sources.catalog import Catalog
+from stockpot.sources.tables import StoredTable
 
 type Projects = Sequence[str]
 
 ASSET_KEY = ["project_key", "asset_id"]
+SAME_PROJECT = [("project_key", "project_key")]
 RECIPE_TYPES = ("recipe.sql", "recipe.python", "recipe.visual")
 
 FINISHED_STATES = ("converted", "deployed", "validated")
@@ -41,7 +44,7 @@ ASSET_SCHEMA = f"""
     state string, {", ".join(f"{name} {kind}" for name, kind in METADATA_COLUMNS.items())},
     dependencies array<string>, target_type string, target_table string, target_row_count bigint,
     target_columns array<struct<name: string, type: string>>, errors array<string>, review_flags array<string>,
-    updated_at timestamp_ntz
+    updated_at timestamp_ntz, export_id bigint, definition string
 """
 EXPORT_SCHEMA = "export_id bigint, project_key string, item_kind string, definition string, fetched_at timestamp_ntz"
 
@@ -58,10 +61,26 @@ def in_projects(projects: Projects) -> Column:
     return F.col("project_key").isin(keys) if keys else F.lit(True)
 
 
+def registry_table(outputs: Catalog) -> StoredTable:
+    """The registry that jobs keep in an output folder."""
+    return outputs.table("registry", asset_schema())
+
+
+def save_projects(outputs: Catalog, assets: DataFrame) -> None:
+    """Let `assets` replace their projects in the stored registry, in one step. Other projects stay."""
+    registry = registry_table(outputs)
+    other_projects = unmatched(registry.read(), assets, SAME_PROJECT)
+    registry.overwrite(other_projects.union(assets.select(registry.schema.names)))
+
+
 def read_assets(spark: SparkSession, source_dir: str, projects: Projects = (), snapshot: str = "current") -> DataFrame:
-    """One saved state of the registry."""
-    saved = spark.read.schema(ASSET_SCHEMA).parquet(f"{source_dir}/registry_assets.parquet")
-    return saved.where((F.col("snapshot_id") == snapshot) & in_projects(projects))
+    """One state of the registry that jobs have stored in the folder, or else of its `registry_assets.parquet`."""
+    stored = registry_table(Catalog(spark, source_dir))
+    if stored.current().number:
+        assets = stored.read()
+    else:
+        assets = spark.read.schema(ASSET_SCHEMA).parquet(f"{source_dir}/registry_assets.parquet")
+    return assets.where((F.col("snapshot_id") == snapshot) & in_projects(projects))
 
 
 def read_exports(spark: SparkSession, source_dir: str, projects: Projects = ()) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.text import or_blank
-from stockpot.migration.assets import ASSET_KEY, has_type
-from stockpot.runtime import materialize
+from stockpot.migration.assets import ASSET_KEY, has_type, save_projects
+from stockpot.runtime import materialize, side_by_side
 from stockpot.sources.catalog import Catalog
 
 
@@ -18,6 +18,9 @@ def store_fixes(fixed: DataFrame, other_assets: DataFrame, outputs: Catalog) ->
     """Store the registry with each recipe's `fixed_payload`, and its `changes` as `fix_log`; return the recipes."""
     fixed = materialize(fixed)
     updated = fixed.withColumn("payload", F.col("fixed_payload")).select(other_assets.columns)
-    fix_log = fixed.select(*ASSET_KEY, F.inline("changes"))
-    outputs.write_all(registry_assets=other_assets.union(updated), fix_log=fix_log)
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.write("fix_log", fixed.select(*ASSET_KEY, F.inline("changes"))),
+        lambda: save_projects(outputs, other_assets.union(updated)),
+    )
     return fixed

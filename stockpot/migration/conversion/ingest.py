@@ -23,7 +23,7 @@ from stockpot.sources.connections import DEFAULT_PORTS, JDBC_URLS
 SPLIT_TYPES = ("int", "integer", "bigint", "serial", "bigserial", "date", "timestamp")
 TABLES_PER_BATCH = 100
 
-_COPY_LOG = "target_path string, counted_rows bigint, loaded_rows bigint"
+_COPY_LOG = "target_path string, counted_rows bigint, loaded_rows bigint, location string"
 _LINKED_TABLE = unicode_pattern(r"\b(?:(\w+)\.)?(\w+)@(\w+)")
 
 
@@ -88,8 +88,8 @@ def ingest_tables(
 ) -> DataFrame:
     """Copy the plan's unverified tables from the databases that `credentials` has a login for.
 
-    Returns the plan with its latest counts and each table's `status`. Counts are saved after every batch of tables,
-    so a run that stops goes on with the tables that are left.
+    Returns the plan with each table's latest counts, the `location` of its latest copy, and its `status`. Those
+    are saved after every batch of tables, so a run that stops goes on with the tables that are left.
     """
     spark, copy_log = outputs.spark, outputs.table("database_copies", StructType.fromDDL(_COPY_LOG))
 
@@ -97,7 +97,7 @@ def ingest_tables(
         counts = {"source_rows": F.coalesce("counted_rows", "source_rows")}
         counts |= {"target_rows": F.coalesce("loaded_rows", "target_rows")}
         logged = plan.join(copy_log.read(), "target_path", "left").withColumns(counts)
-        return logged.select(*plan.columns, _status().alias("status"))
+        return logged.select(*plan.columns, "location", _status().alias("status"))
 
     if credentials:
         due = standing().where((F.col("status") != "verified") & F.col("jdbc_url").isin(*credentials))
@@ -105,7 +105,10 @@ def ingest_tables(
         for rows in batched(work.toLocalIterator(), TABLES_PER_BATCH):
             tables = [DatabaseTable(*row) for row in rows]
             copies = copy_tables(spark, tables, outputs.folder("lake"), credentials, read)
-            results = [(row.target_path, copy.source_rows, copy.loaded_rows) for row, copy in zip(rows, copies)]
+            results = [
+                (table.target_path, copy.source_rows, copy.loaded_rows, copy.target.path)
+                for table, copy in zip(tables, copies)
+            ]
             replace_into(copy_log, spark.createDataFrame(results, _COPY_LOG), ["target_path"])
     return standing()
 

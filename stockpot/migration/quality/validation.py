@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import evaluated_once, first_label, length_of, or_empty, percentage, record
-from stockpot.functions.schemas import aligned_columns
+from stockpot.functions.columns import evaluated_once, first_label, length_of, lookup, or_empty, percentage, record
+from stockpot.functions.schemas import schema_differences
 from stockpot.migration.assets import (
     ASSET_KEY,
     FAILED_STATES,
@@ -15,7 +15,9 @@ from stockpot.migration.assets import (
     now,
     open_outputs,
     read_assets,
+    save_projects,
 )
+from stockpot.runtime import side_by_side
 from stockpot.sources.datasets import Dataset
 
 # Each kind of finding, with its category and severity.
@@ -33,27 +35,17 @@ FINDINGS = {
 OUTCOMES = {"passed": "info", "warnings": "warning", "failed": "error"}
 
 
-def _finding(kind: str, subject: Column | None = None) -> Column:
-    category, severity = FINDINGS[kind]
-    return record(category=category, finding=kind, severity=severity, subject=F.lit(subject).cast("string"))
+def _finding(kind: str | Column, subject: Column | None = None) -> Column:
+    classified = lookup(F.lit(kind), FINDINGS)
+    return record(category=classified[0], finding=kind, severity=classified[1], subject=F.lit(subject).cast("string"))
 
 
-def schema_findings(source_columns: Column, target_columns: Column) -> Column:
-    """The differences between two column lists, whatever the case of names and types, or else one 'schema_matches'."""
+def _schema_findings() -> Column:
+    def as_findings(differences: Column) -> Column:
+        found = F.transform(differences, lambda difference: _finding(difference["finding"], difference["name"]))
+        return F.when(F.size(differences) > 0, found).otherwise(F.array(_finding("schema_matches")))
 
-    def compare(pair: Column) -> Column:
-        declared, found = (F.nullif(F.lower(pair[side]["type"]), F.lit("")) for side in ("old", "new"))
-        return (
-            F.when(pair["new"].isNull(), _finding("missing_column", pair["name"]))
-            .when(pair["old"].isNull(), _finding("extra_column", pair["name"]))
-            .when(declared != found, _finding("type_mismatch", pair["name"]))
-        )
-
-    def or_match(differences: Column) -> Column:
-        return F.when(F.size(differences) > 0, differences).otherwise(F.array(_finding("schema_matches")))
-
-    aligned = aligned_columns(source_columns, target_columns, ignore_case=True)
-    return evaluated_once(F.array_compact(F.transform(aligned, compare)), or_match)
+    return evaluated_once(schema_differences(F.col("source_columns"), F.col("target_columns")), as_findings)
 
 
 def with_findings(assets: DataFrame) -> DataFrame:
@@ -65,7 +57,7 @@ def with_findings(assets: DataFrame) -> DataFrame:
         F.when(F.col("target_type").isNull(), _finding("no_target")),
     )
     findings = F.concat(
-        or_empty(F.when(has_schemas, schema_findings(F.col("source_columns"), F.col("target_columns")))),
+        or_empty(F.when(has_schemas, _schema_findings())),
         F.array_compact(completeness),
         F.transform(or_empty("review_flags"), lambda flag: _finding("flagged", flag)),
     )
@@ -83,9 +75,10 @@ def migration_validation(
         "state": first_label({"validated": passed, "validation_failed": ~passed}, otherwise=F.col("state")),
         "updated_at": F.when(passed.isNull(), F.col("updated_at")).otherwise(now()),
     }
-    outputs.write_all(
-        validation_findings=checked.select(*ASSET_KEY, F.inline("findings"), "asset_passed"),
-        registry_assets=checked.withColumns(verdicts).select(assets.columns),
+    side_by_side(
+        spark,
+        lambda: outputs.write("validation_findings", checked.select(*ASSET_KEY, F.inline("findings"), "asset_passed")),
+        lambda: save_projects(outputs, checked.withColumns(verdicts)),
     )
     return outputs.read("validation_findings")
 

@@ -4,34 +4,32 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockpot.functions.columns import first_label, lookup, or_empty
 from stockpot.functions.json import with_json_fields
 from stockpot.functions.text import fill, or_blank
 from stockpot.migration.assets import (
     ASSET_KEY,
-    ASSET_SCHEMA,
     RECIPE_TYPES,
     Projects,
+    asset_schema,
     dataset_ids,
     has_type,
     in_projects,
     open_outputs,
     read_exports,
+    registry_table,
+    save_projects,
 )
 from stockpot.migration.registry.status import dangling_dependencies
-from stockpot.operators.joins import unmatched
 from stockpot.operators.ordering import desc, first_per_group
 from stockpot.plans.recipes import SQL_KINDS
 from stockpot.plans.visual import KINDS
 from stockpot.sources.catalog import Catalog
-from stockpot.sources.tables import StoredTable
 from stockpot.sources.types import conform
 
 log = logging.getLogger(__name__)
 
-DISCOVERED_SCHEMA = f"{ASSET_SCHEMA}, export_id bigint, definition string"
 PYTHON_KINDS = ("python", "pyspark", "r")
 
 # For each kind of item, the fields that identify it. The first that is set counts.
@@ -130,7 +128,7 @@ def discover(exports: DataFrame) -> DataFrame:
             **unknown_so_far,
         }
     )
-    return conform(assets, StructType.fromDDL(DISCOVERED_SCHEMA))
+    return conform(assets, asset_schema())
 
 
 def _one_step_per_item(step: Column) -> Column:
@@ -139,20 +137,13 @@ def _one_step_per_item(step: Column) -> Column:
     return F.transform(at_least_one, lambda item: F.struct(step["type"], step["params"]["jobType"], item))
 
 
-def discovered_registry(catalog: Catalog) -> StoredTable:
-    """The registry table that discovery fills and the migration then updates."""
-    return catalog.table("discovered_assets", StructType.fromDDL(DISCOVERED_SCHEMA))
-
-
 def register_exports(exports: DataFrame, catalog: Catalog) -> DataFrame:
     """Replace the exported projects in the stored registry by their discovered assets, and return the registry.
 
     Also stores `skipped_exports`, with the reason for each, and the `dangling_dependencies` that name no asset.
     """
-    registry = discovered_registry(catalog)
-    other_projects = unmatched(registry.read(), exports, [("project_key", "project_key")])
-    registry.overwrite(other_projects.union(discover(exports)))
-    assets = registry.read()
+    save_projects(catalog, discover(exports))
+    assets = registry_table(catalog).read()
     reason = F.coalesce("skip_reason", F.lit("superseded")).alias("reason")
     unused = classify(exports.join(assets, "export_id", "left_anti"))
     skipped, dangling = catalog.write_all(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import or_empty, record
 from stockpot.functions.schemas import aligned_columns
-from stockpot.migration.assets import ASSET_KEY, Projects, in_projects, open_outputs, read_assets
+from stockpot.migration.assets import ASSET_KEY, SAME_PROJECT, Projects, in_projects, open_outputs, read_assets
 from stockpot.migration.registry.snapshots import take_snapshot
 from stockpot.operators.joins import matched, unmatched
 from stockpot.sources.tables import StoredTable
@@ -21,8 +21,6 @@ SEVERITIES = {
     "column_nullable_changed": "warning",
 }
 
-_SAME_PROJECT = [("project_key", "project_key")]
-
 
 def _drift(
     kind: str, happened: Column, name: Column | None = None, old: Column | None = None, new: Column | None = None
@@ -69,8 +67,8 @@ def check_drift(current: DataFrame, baselines: StoredTable, projects: Projects =
     A project that has no baseline yet shows no drift; its current state is saved as its baseline.
     """
     baseline = baselines.read().where(in_projects(projects))
-    baselines.append(unmatched(current, baseline, _SAME_PROJECT))
-    return compare_snapshots(baseline, matched(current, baseline, _SAME_PROJECT)).select(*ASSET_KEY, F.inline("drifts"))
+    baselines.append(unmatched(current, baseline, SAME_PROJECT))
+    return compare_snapshots(baseline, matched(current, baseline, SAME_PROJECT)).select(*ASSET_KEY, F.inline("drifts"))
 
 
 def drift_check(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import length_of, or_empty
 from stockpot.loading.merging import merge_into
-from stockpot.migration.assets import ASSET_KEY, Projects, asset_schema, has_type, in_state, open_outputs, read_assets
+from stockpot.migration.assets import ASSET_KEY, Projects, has_type, in_state, open_outputs, read_assets, registry_table
 from stockpot.operators.upsert import ACTION
 
 
@@ -70,7 +70,7 @@ def registry_checkpoint_load(
 
     Returns every stored asset with the state it was `loaded_from`, and whether the last load `replaced` it.
     """
-    registry = open_outputs(spark, output_dir).table("assets", asset_schema())
+    registry = registry_table(open_outputs(spark, output_dir))
     loads = [merge_into(registry, read_assets(spark, source_dir, projects, name), ASSET_KEY) for name in snapshots]
     return loads[-1].rows.select(
         *ASSET_KEY,

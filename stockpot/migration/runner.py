@@ -9,8 +9,17 @@ from pyspark.sql.types import StructType
 
 from stockpot.functions.columns import all_of, lookup, named
 from stockpot.loading.merging import replace_into
-from stockpot.migration.assets import ASSET_KEY, Projects, in_projects, in_state, now, open_outputs, read_exports
-from stockpot.migration.registry.discovery import discovered_registry, register_exports
+from stockpot.migration.assets import (
+    ASSET_KEY,
+    Projects,
+    in_projects,
+    in_state,
+    now,
+    open_outputs,
+    read_exports,
+    registry_table,
+)
+from stockpot.migration.registry.discovery import register_exports
 from stockpot.migration.stages import STAGES, owned_by, reset, with_downstream
 from stockpot.operators.sets import stack
 from stockpot.runtime import concurrently, materialize
@@ -48,7 +57,7 @@ def migrate(
     downstream convert their assets again. An asset that cannot be converted is marked failed and stops nothing.
     Stores the registry, the artifacts, and a `migration_report` with each project's counts.
     """
-    registry, forced = discovered_registry(outputs), with_downstream(rerun)
+    registry, forced = registry_table(outputs), with_downstream(rerun)
     in_scope = all_of([in_projects(projects), *([F.col("asset_id").isin(*asset_ids)] if asset_ids else [])])
     if not (resume and registry.current().number):
         register_exports(exports.where(in_projects(projects)), outputs)
@@ -71,7 +80,7 @@ def migrate(
 
 def _run_wave(outputs: Catalog, names: Sequence[str], is_due: Column) -> None:
     """Run stages side by side. The registry is committed last, so a wave that stops is simply run again."""
-    registry = discovered_registry(outputs)
+    registry = registry_table(outputs)
     assets, converted = registry.read(), F.col("failure").isNull()
 
     def run_stage(name: str) -> DataFrame:

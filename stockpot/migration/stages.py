@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
 from stockpot.functions.columns import length_of, record
-from stockpot.migration.assets import Projects, has_type, in_state, open_outputs, read_assets
+from stockpot.migration.assets import Projects, has_type, in_state, open_outputs, read_assets, save_projects
 from stockpot.migration.conversion.connections import convert_connections
 from stockpot.migration.conversion.datasets import convert_datasets
 from stockpot.migration.conversion.notebooks import convert_python_recipes
@@ -80,7 +80,7 @@ def migration_resume_rerun(
     Each project gets a row per stage, with its assets, those pending before, those reset and the errors cleared.
     """
     assets, forced = read_assets(spark, source_dir, projects), with_downstream(rerun)
-    open_outputs(spark, output_dir).write("registry_assets", reset(assets, owned_by(forced)))
+    save_projects(open_outputs(spark, output_dir), reset(assets, owned_by(forced)))
 
     def outlook(name: str) -> Column:
         owned, is_forced = owned_by([name]), F.lit(name in forced)

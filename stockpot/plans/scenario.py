@@ -26,14 +26,15 @@ class Build:
 
 @dataclass(frozen=True)
 class Truncate:
-    """Leave a dataset without rows. `schema` declares its columns in DDL."""
+    """Leave a dataset without rows. `schema` declares its columns in DDL; without it, the dataset has to exist."""
 
     dataset: str
-    schema: str
+    schema: str | None = None
 
     def run(self, _flow: Flow, catalog: Catalog, _variables: Variables) -> list[str]:
         """Do the step, which builds nothing."""
-        catalog.write(self.dataset, empty_frame(catalog.spark, StructType.fromDDL(self.schema)))
+        schema = StructType.fromDDL(self.schema) if self.schema else catalog.read(self.dataset).schema
+        catalog.write(self.dataset, empty_frame(catalog.spark, schema))
         return []
 
 

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every column expression makes building large plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One flow compiles more classes than the default of 100, and would compile them again in every run.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -60,9 +62,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     result. The files are removed when the application ends.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
+    folder = filesystem.make_scratch_folder(spark, f"{shared_folder(spark)}/stockpot")
+    frame.write.parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -85,6 +86,11 @@ def concurrently[Item, Result](
     return [future.result() for future in running]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> None:
+    """Run different jobs `concurrently`."""
+    concurrently(spark, lambda job: job(), jobs)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 TEST_ONE_IN = 5
 REGULARIZATION = 0.02
 _NOT_FEATURES = ("customer_id", "data_split", "label")
-# Tells the model that there are two classes, even if the training rows show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "binary"}}
 
 
 def _log_scale(amount: Column | str) -> Column:
@@ -65,7 +63,7 @@ def churn_features(catalog: Catalog, as_of: datetime.date) -> DataFrame:
     return customers.select(
         "customer_id",
         split.alias("data_split"),
-        F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.col("churned").cast("double").alias("label"),
         *named({name: value.cast("double") for name, value in features.items()}),
     )
 
@@ -81,9 +79,10 @@ def train_churn_model(features: DataFrame) -> PipelineModel:
 
 
 def _churn_probabilities(features: DataFrame, saved: SavedModel) -> DataFrame:
-    if features.where(F.col("data_split") == "train").isEmpty():
-        log.warning("there are no labelled customers to learn from; everyone gets even odds")
-        return features.withColumn("churn_probability", F.lit(0.5))
+    churn_rate = features.where(F.col("data_split") == "train").agg(F.avg("label")).first()[0]
+    if churn_rate in (None, 0, 1):
+        log.warning("the training rows do not show both outcomes, so there is no model and everyone is scored alike")
+        return features.withColumn("churn_probability", F.lit(0.5 if churn_rate is None else churn_rate))
     version = saved.save(train_churn_model(features))
     scored = saved.load(version).transform(features)
     quality = BinaryClassificationEvaluator().evaluate(scored.where(F.col("data_split") == "test"))

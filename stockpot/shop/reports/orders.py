@@ -78,6 +78,7 @@ def orders_top_and_page(
     order = [desc("total_amount"), asc("order_id")]
     orders = read_source(spark, source_dir, "erp_orders").select("order_id", "customer_id", "total_amount")
     leading = page(orders, order, max(top, skip + page_size))
+    # One task may number these rows, since the page bounds them.
     row_no = F.row_number().over(Window.orderBy(*(key.expression() for key in order))).cast("bigint")
     selection = F.when(F.col("row_no") <= top, "top").when(F.col("row_no") > skip, "page")
     selected = leading.withColumn("row_no", row_no).select(selection.alias("selection"), "row_no", *orders.columns)

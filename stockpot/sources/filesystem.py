@@ -48,7 +48,10 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     return not system.exists(final) and system.rename(draft, final)
 
 
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just written removed when it ends."""
-    system, location = _resolve(spark, scratch_folder)
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in `parent`. That folder alone is removed when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

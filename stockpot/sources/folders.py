@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.errors import DefinitionError
 from stockpot.functions.columns import columns
 from stockpot.sources.connections import Connection
 
@@ -17,6 +18,10 @@ class ManagedFolder:
     connection: Connection
     path: str
 
+    def __post_init__(self) -> None:
+        if self.location == self.connection.location():
+            raise DefinitionError("a managed folder needs a path of its own within its connection")
+
     @property
     def location(self) -> str:
         """The folder's full address."""

@@ -13,7 +13,8 @@ from stockpot.runtime import materialize_measured
 from stockpot.sources.tables import StoredTable
 from stockpot.streaming.ingest import for_each_batch
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Time is counted from here. Counted from 1970, where Spark's watermark starts, any earlier event would be late.
+_EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def count_in_windows(
@@ -58,7 +59,7 @@ def _duration(span: datetime.timedelta) -> str:
 
 
 def _instant(zoneless: Column) -> Column:
-    """The whole second in UTC. A cast would go by the session's time zone, where some hours do not exist."""
+    """The seconds since `_EPOCH` as a timestamp. A cast would go by the session's zone, which may skip hours."""
     return F.timestamp_seconds(F.floor((zoneless - F.expr(_EPOCH)).cast("decimal(20, 6)")))
 
 

@@ -33,7 +33,9 @@ def registry(folder: Path, assets: Iterable[dict[str, Any]]) -> str:
 
 def recipes(folder: Path, asset_type: str, payloads: Iterable[str | None], **fields: Any) -> str:
     """A source folder with one recipe per payload. The id of each is `recipe_` and its place in the list."""
-    return registry(folder, (asset(asset_type, str(place), payload=code, **fields) for place, code in enumerate(payloads)))
+    return registry(
+        folder, (asset(asset_type, str(place), payload=code, **fields) for place, code in enumerate(payloads))
+    )
 
 
 def exports(folder: Path, items: Iterable[tuple[str, Any]], projects: str = "P") -> str:

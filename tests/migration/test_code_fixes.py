@@ -27,8 +27,9 @@ FIXES = {
 @pytest.fixture(scope="module")
 def scripts(spark, tables):
     """The sample registry's SQL, and made-up jumbles of the words and signs that the patterns look for."""
-    pieces = "NVL( nvl2( Decode( sysdate rownum ilike || :: , , ) é x $1 \\ @ -> BEGIN DO$$ lateral NULL ; long raw date"
-    words, dice = [*pieces.split(), "create\ntable", "primary", *[" "] * 12, " ", "\n", "\r\n"], random.Random(5)
+    pieces = "NVL( nvl2( Decode( sysdate rownum ilike || :: , , ) é x $1 \\ @ -> BEGIN DO$$ lateral NULL ; date"
+    words = [*pieces.split(), "long", "raw", "create\ntable", "primary", *[" "] * 12, "\u00a0", "\n", "\r\n"]
+    dice = random.Random(5)
     jumbles = ["".join(dice.choices(words, k=60)) for _ in range(500)]
     samples = read_assets(spark, tables).where("asset_type = 'recipe.sql' AND payload <> ''").select("payload")
     return [row.payload for row in samples.collect()] + jumbles
@@ -49,7 +50,7 @@ def test_sql_fixes_apply_in_order_and_are_logged(spark, scripts, tmp_path):
     outputs = open_outputs(spark)
     assert_rows(sql_auto_fix(spark, recipes(tmp_path, "recipe.sql", [*scripts, "", None]), outputs.root), results)
     assert_rows(outputs.read("fix_log").select("asset_id", "rule", "before", "after"), log)
-    assert_rows(outputs.read("registry_assets").select("payload"), [*(row[2:3] for row in results), ("",), (None,)])
+    assert_rows(read_assets(spark, outputs.root).select("payload"), [*(row[2:3] for row in results), ("",), (None,)])
 
 
 def test_table_definitions_get_new_types_and_explicit_nulls(spark, scripts, tmp_path):
@@ -57,7 +58,9 @@ def test_table_definitions_get_new_types_and_explicit_nulls(spark, scripts, tmp_
     for place, text in enumerate(scripts):
         if found := re.search(r"CREATE\s+TABLE[^;]*", text, re.I):
             names = rf"\b({'|'.join(sorted(TSQL_TYPES, key=len, reverse=True))})\b"
-            ddl, retyped = re.subn(names, lambda name: TSQL_TYPES[name[0].upper()], found[0].replace("\r", ""), flags=re.I)
+            ddl, retyped = re.subn(
+                names, lambda name: TSQL_TYPES[name[0].upper()], found[0].replace("\r", ""), flags=re.I
+            )
             lines, added = ddl.split("\n"), 0
             for number, line in enumerate(lines):
                 words = line.strip().upper()
@@ -89,11 +92,13 @@ def test_constructs_are_counted_for_the_recipes_dialect(spark, scripts, tmp_path
 
 
 def test_python_fixes_touch_only_platform_calls_and_settle(spark, tmp_path):
-    imports, read = "from pyspark.sql import SparkSession, functions as F", 'spark.read.format("delta").load("Tables/été")'
+    imports = "from pyspark.sql import SparkSession, functions as F"
+    read = 'spark.read.format("delta").load("Tables/été")'
     untouched = "import sdk, os\nsdk.Dataset('two words').get_dataframe()\n# import sdk\n"
     payloads = [
         "if True:\r\n  import sdk \r\nx = sdk.Dataset( 'été' ).get_dataframe()",
-        untouched + 'sdk.Dataset("été").get_dataframe()\nsdk.Dataset("b").write_dataframe( x )\nsdk.Folder("f").get_path()',
+        f'{untouched}sdk.Dataset("été").get_dataframe()\n'
+        'sdk.Dataset("b").write_dataframe( x )\nsdk.Folder("f").get_path()',
     ]
     fixed = [
         f"if True:\r\n  {imports} \r\nx = {read}",

@@ -28,11 +28,15 @@ ORACLE_TO_TSQL = {
     "c.a || 'it''s' || UPPER(b || d)": "CONCAT(c.a, 'it''s', UPPER(CONCAT(b, d)))",
     "TO_CHAR(TO_DATE(a, 'dd-mon-yyyy'), 'YYYY-MM HH24:MI')": "FORMAT(CONVERT(DATE, a, 106), 'yyyy-MM HH:mm')",
     "ADD_MONTHS(SYSDATE, -3), ids.NEXTVAL": "DATEADD(month, -3, GETDATE()), NEXT VALUE FOR ids",
-    "CREATE TABLE t (date DATE, -- note\n raw LONG RAW)": "CREATE TABLE t (date DATETIME2, -- note\n raw VARBINARY(MAX))",
+    "CREATE TABLE t (date DATE, -- note\n raw LONG RAW)": (
+        "CREATE TABLE t (date DATETIME2, -- note\n raw VARBINARY(MAX))"
+    ),
     "'SYSDATE' /* NVL(a) */ \"MINUS\" 0 -- it's ROWNUM": None,
 }
 POSTGRES_TO_TSQL = {
-    "(a + b)::NUMERIC(5,2)::text, t.day::date": "CAST(CAST((a + b) AS NUMERIC(5,2)) AS NVARCHAR(MAX)), CAST(t.day AS date)",
+    "(a + b)::NUMERIC(5,2)::text, t.day::date": (
+        "CAST(CAST((a + b) AS NUMERIC(5,2)) AS NVARCHAR(MAX)), CAST(t.day AS date)"
+    ),
     "a NOT ILIKE '%x y%' AND b = TRUE": "LOWER(a) NOT LIKE LOWER('%x y%') AND b = 1",
     "NOW() - INTERVAL '90 days', a || b": "DATEADD(day, -90, GETDATE()), a + b",
     "doc ->> 'kind', EXTRACT(YEAR FROM f(a))": "JSON_VALUE(doc, '$.kind'), DATEPART(YEAR, f(a))",
@@ -102,7 +106,10 @@ def test_the_sample_recipes_are_still_python_after_conversion(spark, tables):
 
 # The filter's last value is a made-up attempt at injection.
 VISUAL_RECIPES = [
-    ("filter", {"conditions": [{"column": "id", "operator": "<", "value": 10}, {"column": "k`", "value": "\\' OR '1"}]}),
+    (
+        "filter",
+        {"conditions": [{"column": "id", "operator": "<", "value": 10}, {"column": "k`", "value": "\\' OR '1"}]},
+    ),
     ("group", {"groupColumns": ["k`"], "aggregations": [{}, {"function": "sum", "column": "id", "alias": "total"}]}),
     ("window", {"function": "rank", "partitionColumns": ["k`"], "orderColumns": ["id"]}),
     ("sort", {"orders": [{"column": "day", "direction": "desc"}]}),
@@ -150,7 +157,9 @@ def visual_exports(folder, definitions):
 
 def test_scripts_return_what_their_visual_recipes_return(spark, tmp_path):
     day = datetime.date(2024, 1, 1)
-    rows = frame("id int, `k``` string, day date", [(1, "a.b", day), (1, "a.b", day), (2, "\\' OR '1", None), (30, None, day)])
+    rows = frame(
+        "id int, `k``` string, day date", [(1, "a.b", day), (1, "a.b", day), (2, "\\' OR '1", None), (30, None, day)]
+    )
     scripts = sorted(visual_recipe_translation(spark, visual_exports(tmp_path, VISUAL_RECIPES)).collect())
     for (kind, params), translated in zip(VISUAL_RECIPES, scripts, strict=True):
         expected = run_visual(kind, {"input": "my rows", **params}, lambda _name: rows)
@@ -174,7 +183,8 @@ def test_visual_recipes_without_a_script_are_flagged(spark, tmp_path):
 
 def test_flows_and_scenarios_become_activities_triggers_and_steps(spark, tmp_path):
     kinds = {"load": "sql", "score": "python", "odd": "shell"}
-    nodes = {name: {"type": "RECIPE", "recipeType": kind} for name, kind in kinds.items()} | {"data": {"type": "DATASET"}}
+    nodes = {name: {"type": "RECIPE", "recipeType": kind} for name, kind in kinds.items()}
+    nodes["data"] = {"type": "DATASET"}
     links = [("load", "data"), ("data", "score"), ("data", "score"), ("odd", "score"), ("lost", "load")]
     triggers = [{"type": "temporal", "params": {"frequency": "Weekly", "hour": 2}}, {"type": "custom_python"}]
     steps = [{"type": "build_flowitem", "params": {"jobType": "RECURSIVE_BUILD", "builds": [{"itemId": "data"}]}}]
@@ -202,7 +212,9 @@ def test_flows_and_scenarios_become_activities_triggers_and_steps(spark, tmp_pat
 def test_tables_are_defined_in_the_dialect_of_their_storage(spark, tmp_path):
     columns = [{"name": "a]`", "type": " Decimal (9,2)", "nullable": False}, {"name": "day", "max_length": 8}]
     shape = {"source_columns": columns, "partition_columns": ["day"]}
-    assets = [asset("dataset", "l", **shape), asset("dataset", "w", source_type="Oracle", **shape), asset("dataset", "x")]
+    assets = [
+        asset("dataset", "l", **shape), asset("dataset", "w", source_type="Oracle", **shape), asset("dataset", "x")
+    ]
     lake = "CREATE TABLE IF NOT EXISTS `l` (\n  `a]``` DECIMAL(9,2) NOT NULL,\n  `day` STRING\n)\nUSING DELTA"
     expected = [
         (f"{lake}\nPARTITIONED BY (`day`)", []),
@@ -236,5 +248,7 @@ def test_database_tables_are_found_copied_once_and_verified(spark, tmp_path, cat
     assert_rows(database_table_ingest(spark, sources).select("table_name", "status"), statuses.items())
     for _ in range(2):
         outcome = ingest_tables(plan_ingest(read_assets(spark, sources)), catalog, {url: {}}, answer)
-        assert_rows(outcome.select("table_name", "status"), (statuses | {"../new": "verified", "STAFF": "verified"}).items())
+        assert_rows(
+            outcome.select("table_name", "status"), (statuses | {"../new": "verified", "STAFF": "verified"}).items()
+        )
     assert sorted(read_tables) == ['"../new"', '"HR"."STAFF"@"FAR"']

@@ -10,7 +10,7 @@ from stockpot.errors import DefinitionError
 from stockpot.expectations import expected_sql
 from stockpot.migration.assessment.readiness import readiness_assessment
 from stockpot.migration.assessment.scores import sql_complexity_scores
-from stockpot.migration.assets import open_outputs, read_assets
+from stockpot.migration.assets import read_assets
 from stockpot.migration.lineage.graph import execution_waves, failed_asset_impact
 from stockpot.migration.merge.duplicates import approx_similar_names, duplicate_asset_groups
 from stockpot.migration.merge.overlaps import merge_overlaps
@@ -60,15 +60,26 @@ def test_a_new_project_becomes_its_own_baseline(spark, tmp_path):
 def test_validation_stores_its_verdicts_in_the_registry(spark, tmp_path):
     assets = [asset("flow", "good", target_type="x"), asset("flow", "bad"), asset("flow", "early", state="discovered")]
     migration_validation(spark, registry(tmp_path, assets), str(tmp_path / "out"))
-    stored = open_outputs(spark, str(tmp_path / "out")).read("registry_assets").select("asset_name", "state")
+    stored = read_assets(spark, str(tmp_path / "out")).select("asset_name", "state")
     assert_rows(stored, [("good", "validated"), ("bad", "validation_failed"), ("early", "discovered")])
 
 
+def test_jobs_can_update_one_folder_in_turn_and_keep_other_projects(spark, tmp_path):
+    work = str(tmp_path / "work")
+    migration_validation(spark, registry(tmp_path, [asset("flow", "a", project) for project in "PQ"]), work)
+    migration_resume_rerun(spark, work, work, projects=["Q"])
+    assert_rows(
+        read_assets(spark, work).select("project_key", "state"), [("P", "validation_failed"), ("Q", "discovered")]
+    )
+
+
 def test_a_rerun_resets_its_stages_and_nothing_else(spark, tmp_path):
-    assets = [asset(kind, kind, errors=["x"], review_flags=["y"]) for kind in ("recipe.python", "recipe.sql", "scenario")]
+    assets = [
+        asset(kind, kind, errors=["x"], review_flags=["y"]) for kind in ("recipe.python", "recipe.sql", "scenario")
+    ]
     sources = registry(tmp_path, assets)
     migration_resume_rerun(spark, sources, str(tmp_path / "out"), rerun=["python"])
-    stored = open_outputs(spark, str(tmp_path / "out")).read("registry_assets")
+    stored = read_assets(spark, str(tmp_path / "out"))
     expected = [(kind, "discovered", [], ["y"]) for kind in ("recipe.python", "scenario")]
     expected.append(("recipe.sql", "converted", ["x"], ["y"]))
     assert_rows(stored.select("asset_type", "state", "errors", "review_flags"), expected)
@@ -83,8 +94,12 @@ def test_a_project_that_is_all_cycle_has_one_wave_and_affects_itself(spark, tmp_
 
 
 def test_whole_texts_are_scored_however_long(spark, tmp_path):
-    payloads = {"long": "x\n" * 100_000 + "connect\tby", "open": "BEGIN " * 50_000, "words": "end; begin éCURSOR pivot_"}
-    sources = registry(tmp_path, [asset("recipe.sql", "a", project, payload=code) for project, code in payloads.items()])
+    payloads = {
+        "long": "x\n" * 100_000 + "connect\tby", "open": "BEGIN " * 50_000, "words": "end; begin éCURSOR pivot_"
+    }
+    sources = registry(
+        tmp_path, [asset("recipe.sql", "a", project, payload=code) for project, code in payloads.items()]
+    )
     penalties = sql_complexity_scores(spark, sources).select("project_key", "total_penalty")
     assert_rows(penalties, [("long", 25), ("open", 0), ("words", 0)])
 
@@ -151,7 +166,14 @@ def test_every_name_with_a_partner_gets_its_nearest(spark, tmp_path):
 
 
 def test_a_command_runs_for_the_chosen_projects(tmp_path, capsys):
-    main(["status", registry(tmp_path, [asset("flow", "a", "CHOSEN"), asset("flow", "a", "OTHER")]), "--projects", "CHOSEN"])
+    main(
+        [
+            "status",
+            registry(tmp_path, [asset("flow", "a", "CHOSEN"), asset("flow", "a", "OTHER")]),
+            "--projects",
+            "CHOSEN",
+        ],
+    )
     shown = capsys.readouterr().out
     assert "CHOSEN" in shown and "OTHER" not in shown
     assert all(name in build_parser().format_help() for name in COMMANDS)

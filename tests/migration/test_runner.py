@@ -34,7 +34,9 @@ def test_discovery_keeps_metadata_and_reports_what_it_skips(spark, tmp_path, cat
         ("scenario_s", None, [], ["a", "b", None]),
     ]
     assert_rows(assets.select("asset_id", "source_columns", "dependencies", "steps.item"), expected)
-    reasons = {0: "superseded", 2: "unreadable_definition", 5: "unknown_recipe_type", 6: "no_identifier", 7: "unknown_kind"}
+    reasons = {
+        0: "superseded", 2: "unreadable_definition", 5: "unknown_recipe_type", 6: "no_identifier", 7: "unknown_kind"
+    }
     assert_rows(catalog.read("skipped_exports").select("export_id", "reason"), reasons.items())
     assert_rows(catalog.read("dangling_dependencies"), [("P", "recipe_r", "dataset_")])
 
@@ -69,7 +71,10 @@ def test_a_migration_can_be_narrowed_and_run_again(two_projects, catalog):
     assert {name for name, state in states(first, "Q").items() if state != "discovered"} == {"bad"}
     again = migrate(two_projects, catalog, ["Q"], ["connection_bad"], resume=True, rerun=["connections"])
     changed = again.join(first, ["project_key", "asset_id", "updated_at"], "left_anti")
-    assert_rows(changed.select("project_key", "errors", "review_flags"), [("Q", ["unsupported_type"], ["unsupported_connection"])])
+    assert_rows(
+        changed.select("project_key", "errors", "review_flags"),
+        [("Q", ["unsupported_type"], ["unsupported_connection"])],
+    )
 
 
 def test_migrating_one_project_keeps_the_others(two_projects, catalog):

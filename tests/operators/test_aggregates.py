@@ -26,7 +26,9 @@ def test_percentiles_are_exact():
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("only nulls", None)]
     fractions = {"least": 0, "low": 0.2, "median": 0.5, "greatest": 1}
     result = percentiles(frame("key string, value double", rows), ["key"], "value", fractions)
-    assert_rows(result, [(key, *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()])
+    assert_rows(
+        result, [(key, *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()]
+    )
 
 
 def test_the_median_of_decimals_loses_no_digit():
@@ -37,7 +39,9 @@ def test_the_median_of_decimals_loses_no_digit():
 def test_lists_keep_their_order_across_pieces(monkeypatch):
     monkeypatch.setattr(aggregates, "LIST_PIECE_ROWS", 7)
     rows = [("long", turn, str(turn)) for turn in range(60)] + [(None, 1, ""), (None, 2, "x"), (None, 3, None)]
-    result = ordered_lists(frame("key string, turn int, text string", rows), ["key"], "text", [desc("turn")], "all", "|")
+    result = ordered_lists(
+        frame("key string, turn int, text string", rows), ["key"], "text", [desc("turn")], "all", "|"
+    )
     assert_rows(result, [("long", "|".join(map(str, reversed(range(60))))), (None, "x|")])
 
 
@@ -104,5 +108,5 @@ def test_distinct_estimates_skip_nulls_but_not_empty_text():
 def test_chunks_respect_their_size_and_keep_large_integers():
     ids = [2**60 + number for number in range(20)] + [None]
     rows = frame("id bigint, unused string", [(value, "x") for value in ids]).coalesce(1)
-    result = map_chunks(rows, ["id"], lambda chunk: chunk.assign(fits=chunk.shape <= (3, 1)), "id bigint, fits boolean", 3)
-    assert_rows(result, [(value, True) for value in ids])
+    result = map_chunks(rows, ["id"], lambda chunk: chunk.assign(cells=chunk.size), "id bigint, cells int", 3)
+    assert_rows(result, [(value, 3) for value in ids])

@@ -30,7 +30,9 @@ BOTH_WAYS = pytest.mark.parametrize("task_limit", [10_000, 50], ids=["in tasks",
 
 @pytest.fixture
 def edges():
-    return frame("graph string, source string, target string", [(key, *edge) for key in GRAPHS for edge in GRAPHS[key]] * 2)
+    return frame(
+        "graph string, source string, target string", [(key, *edge) for key in GRAPHS for edge in GRAPHS[key]] * 2
+    )
 
 
 def distances(graph, starts):
@@ -51,9 +53,15 @@ def ancestors_of(graph, node):
 
 @BOTH_WAYS
 def test_reachable_nodes_and_their_distances(edges, task_limit):
-    searches = {("wide", "two"): ["0.1", "1.0"], ("wide", "none"): ["lost"], ("loops", "c"): ["c"], ("loops", "f"): ["f"]}
-    seeds = frame("graph string, origin string, node string", [(*key, node) for key in searches for node in searches[key]])
-    expected = [(*key, *found) for key, starts in searches.items() for found in distances(GRAPHS[key[0]], starts).items()]
+    searches = {
+        ("wide", "two"): ["0.1", "1.0"], ("wide", "none"): ["lost"], ("loops", "c"): ["c"], ("loops", "f"): ["f"]
+    }
+    seeds = frame(
+        "graph string, origin string, node string", [(*key, node) for key in searches for node in searches[key]]
+    )
+    expected = [
+        (*key, *found) for key, starts in searches.items() for found in distances(GRAPHS[key[0]], starts).items()
+    ]
     assert_rows(reachable(edges, seeds, task_limit), expected)
 
 

@@ -21,7 +21,12 @@ def scores(count):
     dice = random.Random(count)
     teams = ["hot"] * 5 + [None, None, "a", "b"]
     return [
-        (number, dice.choice([*teams, f"solo {number}"]), dice.choice([None, 0, 0, 1, number]), dice.choice([None, number]))
+        (
+            number,
+            dice.choice([*teams, f"solo {number}"]),
+            dice.choice([None, 0, 0, 1, number]),
+            dice.choice([None, number]),
+        )
         for number in range(count)
     ]
 

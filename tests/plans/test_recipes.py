@@ -46,7 +46,9 @@ def test_filter_values_compare_in_the_type_of_their_column(orders, column, opera
 
 
 @pytest.mark.parametrize(
-    ("column", "value"), [("id", "1.5"), ("id", str(2**31)), ("amount", "9.555"), ("amount", "1000"), ("day", "2024-02-30")]
+    ("column", "value"), [
+        ("id", "1.5"), ("id", str(2**31)), ("amount", "9.555"), ("amount", "1000"), ("day", "2024-02-30")
+    ]
 )
 def test_a_filter_value_that_does_not_fit_is_refused(orders, column, value):
     with pytest.raises(DefinitionError, match="does not fit"):
@@ -55,7 +57,9 @@ def test_a_filter_value_that_does_not_fit_is_refused(orders, column, value):
 
 def test_filters_reach_the_scan_and_none_keeps_all_rows(orders, catalog):
     conditions = [{"column": "amount", "operator": ">", "value": "9.5"}]
-    assert "GreaterThan(amount,9.50)" in final_plan(run("filter", catalog.store("orders", orders), conditions=conditions))
+    assert "GreaterThan(amount,9.50)" in final_plan(
+        run("filter", catalog.store("orders", orders), conditions=conditions)
+    )
     assert run("filter", orders).count() == 3
 
 
@@ -159,7 +163,9 @@ def test_a_variable_is_only_ever_a_value(spark, value):
     assert run_sql(spark, "SELECT :value, '{}'", {}, {"value": value}).collect() == [(value, "{}")]
 
 
-@pytest.mark.parametrize("script", ["SELECT :missing", "SELECT * FROM missing", "DROP TABLE x; SELECT 1", "DROP TABLE x", " "])
+@pytest.mark.parametrize(
+    "script", ["SELECT :missing", "SELECT * FROM missing", "DROP TABLE x; SELECT 1", "DROP TABLE x", " "]
+)
 def test_scripts_that_cannot_run_are_refused(spark, orders, script):
     with pytest.raises(DefinitionError):
         run_sql(spark, script, {"orders": orders}, {"given": 1})

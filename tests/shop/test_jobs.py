@@ -20,20 +20,15 @@ from stockpot.shop.reports.items import approx_line_percentiles
 from stockpot.shop.reports.orders import orders_sample, orders_sorted_ranked
 from stockpot.shop.reports.sessions import approx_daily_visitors
 from stockpot.shop.sources import SCHEMAS, open_catalog, read_source
+from tests.shop.samples import shop
 from tests.support import assert_rows, query_tables, write_table
 
 MAY_DAY = datetime.date(2024, 5, 1)
 
 
-def shop(folder, **rows):
-    """A source folder with these rows, and with all other tables empty."""
-    for name, schema in SCHEMAS.items():
-        write_table(folder / "sources", name, schema, rows.get(name, []))
-    return str(folder / "sources")
-
-
 def stored_in_file_order(location, column):
-    return [value for file in sorted(Path(location).glob("*.parquet")) for value in pq.read_table(file)[column].to_pylist()]
+    files = sorted(Path(location).glob("*.parquet"))
+    return [value for file in files for value in pq.read_table(file)[column].to_pylist()]
 
 
 def test_the_overview_looks_back_from_its_day_and_is_stored_by_revenue(spark, tmp_path):
@@ -146,7 +141,9 @@ def test_percentile_estimates_have_a_small_rank_error(spark, tmp_path):
     sources = shop(
         tmp_path,
         products_catalog=[{"product_id": 1, "category": "big"}, {"product_id": 2}],
-        order_items=[{"product_id": key, "quantity": quantity, "unit_price": Decimal("0.07")} for key, quantity in lines],
+        order_items=[
+            {"product_id": key, "quantity": quantity, "unit_price": Decimal("0.07")} for key, quantity in lines
+        ],
     )
     estimates = approx_line_percentiles(spark, sources).collect()
     assert len(estimates) == 10
@@ -167,4 +164,6 @@ def test_the_streaming_jobs_fill_their_tables(spark, tmp_path):
     feed = write_table(tmp_path / "feed", "first", SCHEMAS["raw_customer_import"], records)
     assert streams.ingest_sessions(catalog, sessions).count() == 2
     assert_rows(streams.count_hourly_sessions(catalog, sessions), [(noon, noon.replace(hour=13), None, 2)])
-    assert_rows(streams.upsert_contacts(catalog, feed), [(1, None, None, "fr", None, None), (2, None, None, "de", None, 7)])
+    assert_rows(
+        streams.upsert_contacts(catalog, feed), [(1, None, None, "fr", None, None), (2, None, None, "de", None, 7)]
+    )

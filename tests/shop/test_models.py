@@ -11,7 +11,7 @@ from stockpot.shop.churn import churn_prediction
 from stockpot.shop.clusters import customer_clusters
 from stockpot.shop.sources import AS_OF, open_catalog
 from stockpot.sources.models import SavedModel
-from tests.shop.test_jobs import shop
+from tests.shop.samples import shop
 from tests.support import assert_rows
 
 
@@ -21,7 +21,8 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def test_held_out_customers_are_ranked_about_as_well_as_by_last_login(spark, tables):
-    scored = churn_prediction(spark, tables).toPandas().merge(pd.read_parquet(f"{tables}/crm_customers.parquet"), "outer")
+    customers = pd.read_parquet(f"{tables}/crm_customers.parquet")
+    scored = churn_prediction(spark, tables).toPandas().merge(customers, "outer")
     assert scored.churn_probability.between(0, 1).all()
     assert (scored.predicted_churn == (scored.churn_probability >= 0.5)).all()
     assert ((scored.data_split == "unlabelled") == scored.churned.isna()).all()
@@ -34,7 +35,9 @@ def test_held_out_customers_are_ranked_about_as_well_as_by_last_login(spark, tab
 def test_held_out_labels_do_not_reach_the_model_and_versions_add_up(spark, tmp_path):
     dice, output = random.Random(0), str(tmp_path / "out")
     customers = [
-        {"customer_id": number, "loyalty_points": number, "churned": dice.random() < number / 100} for number in range(100)
+        {"customer_id": number, "loyalty_points": number, "churned": dice.random() < number / 100} for number in range(
+            100
+        )
     ]
     first = churn_prediction(spark, shop(tmp_path / "true", crm_customers=customers), output).collect()
     held_out = {row.customer_id for row in first if row.data_split == "test"}
@@ -46,7 +49,8 @@ def test_held_out_labels_do_not_reach_the_model_and_versions_add_up(spark, tmp_p
 @pytest.mark.parametrize("label", [None, False])
 def test_everyone_is_scored_even_if_there_is_nothing_to_learn(spark, tmp_path, label):
     customers = [{"customer_id": number, "churned": label} for number in range(20)]
-    assert churn_prediction(spark, shop(tmp_path, crm_customers=customers)).where("churn_probability <= 0.5").count() == 20
+    scored = churn_prediction(spark, shop(tmp_path, crm_customers=customers))
+    assert scored.where("churn_probability <= 0.5").count() == 20
 
 
 def test_clusters_are_tight(spark, tables):
@@ -61,7 +65,9 @@ def test_clusters_are_tight(spark, tables):
     assert ((points - means[clusters]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-@pytest.mark.parametrize("ages", [[], [3, 3], [0] * 500 + [1, 2, 900, 3000]], ids=["nobody", "one point", "five points"])
+@pytest.mark.parametrize(
+    "ages", [[], [3, 3], [0] * 500 + [1, 2, 900, 3000]], ids=["nobody", "one point", "five points"]
+)
 def test_few_distinct_points_each_get_their_own_cluster(spark, tmp_path, ages):
     customers = [
         {"customer_id": number, "status": "A", "created_date": AS_OF - datetime.timedelta(days=age)}

@@ -4,12 +4,18 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockpot.audit.differences import value_differences, version_changes
+from stockpot.audit.differences import column_differences, value_differences, version_changes
 from stockpot.audit.personal_data import may_name_personal_data, name_label, scan_values, strict_name_label
 from stockpot.audit.reconciliation import count_severity, reconcile
 from tests.support import assert_rows, frame
 
 
+def test_columns_are_compared_whatever_their_case():
+    source, target = frame("ID int, gone string, amount int", []), frame("id int, amount bigint, new date", [])
+    expected = [("gone", "missing_column"), ("new", "extra_column"), ("amount", "type_mismatch")]
+    assert_rows(column_differences(source, target), expected)
+
+
 def test_values_are_compared_within_their_tolerance():
     nan, schema = float("nan"), "id int, rate double, note string"
     source = [(1, 1.0, "a"), (2, nan, None), (3, nan, ""), (4, None, "a"), (5, 0.0, "a"), (6, 0.0, "a")]
@@ -21,7 +27,9 @@ def test_values_are_compared_within_their_tolerance():
         (6, "missing", 0, []),
         (None, "extra", 2, []),
     ]
-    assert_rows(value_differences(frame(schema, source), frame(schema, target), ["id"], {"rate": Decimal("0.25")}), expected)
+    assert_rows(
+        value_differences(frame(schema, source), frame(schema, target), ["id"], {"rate": Decimal("0.25")}), expected
+    )
 
 
 def test_changes_are_found_between_neighbouring_versions():
@@ -41,7 +49,9 @@ def test_periods_on_one_side_only_and_empty_tables_are_reconciled():
     source, totals = frame("month string, amount int", [("may", None)]), {"amount": F.sum("amount")}
     expected = [(period, 1, 0, 0, 0, "error", True) for period in ("may", "all")]
     assert_rows(reconcile(source, source.limit(0), F.col("month"), totals), expected)
-    assert_rows(reconcile(source.limit(0), source.limit(0), F.col("month"), totals), [("all", 0, 0, 0, 0, "info", True)])
+    assert_rows(
+        reconcile(source.limit(0), source.limit(0), F.col("month"), totals), [("all", 0, 0, 0, 0, "info", True)]
+    )
 
 
 def test_values_are_scanned_for_addresses_and_numbers():
@@ -61,4 +71,6 @@ def test_column_names_are_labelled():
         ("adobe", None, None),
     ]
     names, name = frame("name string", [label[:1] for label in labels]), F.col("name")
-    assert_rows(names.where(may_name_personal_data(name)).select(name, name_label(name), strict_name_label(name)), labels)
+    assert_rows(
+        names.where(may_name_personal_data(name)).select(name, name_label(name), strict_name_label(name)), labels
+    )

@@ -73,7 +73,9 @@ def test_text_is_parsed_strictly(data_type, accepted, refused):
 def test_only_one_complete_object_counts_as_json():
     # Made-up texts, most of them broken on purpose.
     objects = {'{"a": "x"}': "x", ' {"a": {"b": [1]}} ': '{"b":[1]}', '{"a": 1, "a": "last"}': "last", "{}": None}
-    others = ['{"a": "x"} more', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": "cut', "[]", "null", "", None]
+    others = [
+        '{"a": "x"} more', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": "cut', "[]", "null", "", None
+    ]
     texts = frame("text string", [(text,) for text in [*objects, *others]])
     expected = [(text, True, value) for text, value in objects.items()] + [(text, False, None) for text in others]
     assert_rows(with_json_fields(texts, F.col("text"), {"a": "string"}), expected)
@@ -81,7 +83,9 @@ def test_only_one_complete_object_counts_as_json():
 
 def test_json_values_are_read_only_in_their_own_type():
     assert_maps("string", lambda text: json_string(F.parse_json(text)), {'"a\\n"': "a\n", "5": None, "null": None})
-    assert_maps("string", lambda text: json_integer(F.parse_json(text)), {"5": 5, "5.0": None, '"5"': None, "9" * 20: None})
+    assert_maps(
+        "string", lambda text: json_integer(F.parse_json(text)), {"5": 5, "5.0": None, '"5"': None, "9" * 20: None}
+    )
     assert_maps("string", lambda text: json_integer(json_at(F.parse_json(text), "$.a")), {'{"a": 1}': 1, "[1]": None})
     holds = {'[1, null, "x"]': True, '["X", ["x"]]': False, '"x"': False, "[null]": False}
     assert_maps("string", lambda text: json_array_holds(F.parse_json(text), "x"), holds)
@@ -106,7 +110,9 @@ def test_constants_survive_any_text(spark):
 
 
 def test_content_hashes_tell_null_from_empty():
-    values = frame("text string, items array<string>", [(None, None), ("", None), (None, []), (None, [None]), (None, [""])])
+    values = frame(
+        "text string, items array<string>", [(None, None), ("", None), (None, []), (None, [None]), (None, [""])]
+    )
     assert values.select(content_hash(text=F.col("text"), items=F.col("items"))).distinct().count() == 5
 
 

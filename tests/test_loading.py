@@ -50,9 +50,13 @@ def test_only_partitions_with_new_rows_are_rewritten(spark, tmp_path):
 
 def test_a_merge_tells_real_changes_from_none():
     nan, schema = float("nan"), "id int, rate double, notes map<string,int>"
-    target = frame(f"{schema}, own string", [(1, nan, {"a": 1, "b": 2}, "x"), (2, 1.0, None, "y"), (2, None, None, "z")])
+    target = frame(
+        f"{schema}, own string", [(1, nan, {"a": 1, "b": 2}, "x"), (2, 1.0, None, "y"), (2, None, None, "z")]
+    )
     source = frame(schema, [(1, nan, {"b": 2, "a": 1}), (2, None, None), (3, 0.5, None)])
-    updated = [(1, nan, "x", "unchanged"), (2, None, "y", "update"), (2, None, "z", "unchanged"), (3, 0.5, None, "insert")]
+    updated = [
+        (1, nan, "x", "unchanged"), (2, None, "y", "update"), (2, None, "z", "unchanged"), (3, 0.5, None, "insert")
+    ]
     assert_rows(merge(target, source, ["id"]).drop("notes"), updated)
     assert_rows(merge(target, source, ["id"], do_nothing).where("own = 'y'"), [(2, 1.0, None, "y", "unchanged")])
 

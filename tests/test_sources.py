@@ -74,6 +74,8 @@ def test_a_folder_is_replaced_listed_and_read(spark, tmp_path):
     folder.write_lines(frame("line string, month string", [("é", "june")]), "line", ["month"])
     assert_rows(folder.files(spark).select("length", "content"), [(3, "é\n".encode())])
     assert_rows(folder.read_lines(spark).select(F.col("path").contains("month=june"), "line"), [(True, "é")])
+    with pytest.raises(DefinitionError, match="path of its own"):
+        ManagedFolder(folder.connection, "/")
 
 
 def test_connections_give_addresses():

@@ -51,7 +51,9 @@ def test_windows_count_on_time_rows_and_forget_closed_ones(spark, catalog, tmp_p
     ]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for number, events in enumerate(deliveries):
-            write_table(inbox, f"delivery{number}", schema, [(at(event), at(arrival), None) for event, arrival in events])
+            write_table(
+                inbox, f"delivery{number}", schema, [(at(event), at(arrival), None) for event, arrival in events]
+            )
             stream = arriving_files(spark, str(inbox), StructType.fromDDL(schema))
             query = count_in_windows(stream, table, str(tmp_path / "progress"), "happened", "arrived", ["kind"])
     assert_rows(table.read(), [(at(2), at(3), None, 2), (at(26), at(27), None, 1), (at(80), at(81), None, 1)])
