@@ -32,7 +32,8 @@ def value_differences(
     values = [name for name in source.columns if name not in keys]
 
     def differs(name: str) -> Column:
-        expected, found = F.col("_source")[name], F.col("_target")[name]
+        expected = F.col("_source")[name]
+        found = F.col("_target")[name]
         agrees = expected.eqNullSafe(found)
         if name in (tolerances or {}):
             agrees |= (F.abs(F.try_subtract(expected, found)) <= F.lit(tolerances[name])).eqNullSafe(True)
@@ -70,7 +71,8 @@ def version_changes(frame: DataFrame, version: str, keys: Sequence[str], values:
     versions = with_window_columns(versioned.select(column(version)).distinct(), [], [asc(version)], neighbours)
 
     # Every row is the new state of its own version and the old state of the next, so one shuffle lines them all up.
-    state, nothing = F.struct(*columns(values)), F.lit(None)
+    state = F.struct(*columns(values))
+    nothing = F.lit(None)
     own_version = F.when(F.col("_previous").isNotNull(), column(version))
     roles = F.array(
         F.struct(own_version.alias(version), nothing.alias("old"), state.alias("new")),
@@ -82,6 +84,7 @@ def version_changes(frame: DataFrame, version: str, keys: Sequence[str], values:
         .groupBy(column(version), *columns(keys))
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
     )
-    old, new = F.col("old"), F.col("new")
+    old = F.col("old")
+    new = F.col("new")
     change_type = first_label({"inserted": old.isNull(), "deleted": new.isNull()}, otherwise="updated")
     return compared.where(~old.eqNullSafe(new)).withColumn("change_type", change_type)

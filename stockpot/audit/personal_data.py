@@ -37,9 +37,12 @@ def scan_values(frame: DataFrame) -> DataFrame:
     All columns are scanned in one pass, and only counts leave the tasks.
     """
     names = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    tests, summaries = {}, []
+    tests = {}
+    summaries = []
     for index, name in enumerate(names):
-        value, email, phone = column(name), f"_email_{index}", f"_phone_{index}"
+        value = column(name)
+        email = f"_email_{index}"
+        phone = f"_phone_{index}"
         # Looking for a character that any match must hold spares most values the pattern.
         tests[email] = value.contains("@") & value.rlike(EMAIL_PATTERN)
         tests[phone] = (value.contains("+") | value.contains("(")) & value.rlike(PHONE_PATTERN)

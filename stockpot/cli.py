@@ -17,6 +17,7 @@ from stockpot.migration.conversion.python_code import python_auto_fix
 from stockpot.migration.conversion.sql_fixes import sql_auto_fix
 from stockpot.migration.lineage.graph import impact, lineage_edges
 from stockpot.migration.merge.workspaces import POLICY_ACTIONS, merge_assessment, merge_projects
+from stockpot.migration.quality.artifacts import artifact_validation
 from stockpot.migration.quality.suite import qa_suite
 from stockpot.migration.quality.validation import migration_validation, validation_report
 from stockpot.migration.registry.discovery import project_discovery
@@ -71,6 +72,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "migrate": project_migration,
     "status": registry_statistics,
     "validate": migration_validation,
+    "check-artifacts": artifact_validation,
     "report": validation_report,
     "qa": qa_suite,
     "drift": drift_check,

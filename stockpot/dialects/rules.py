@@ -6,11 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockpot.dialects.patterns import ARGUMENT, PARENTHESES, TEXT_LITERAL, call
 from stockpot.functions.columns import evaluated_once, lookup
 from stockpot.functions.dialect import DATE_FORMAT_ELEMENTS
-from stockpot.functions.text import fill, find_all, literal_pattern, replace_each, strip, unicode_pattern
-from stockpot.migration.conversion.sql_fixes import TSQL_TYPES
-from stockpot.migration.conversion.sql_patterns import ARGUMENT, PARENTHESES, call
+from stockpot.functions.text import (
+    fill,
+    find_all,
+    in_backticks,
+    in_brackets,
+    literal_pattern,
+    replace_each,
+    strip,
+    unicode_pattern,
+)
 from stockpot.operators.rewriting import Rule
 
 # While rules run, each literal, quoted name and comment is hidden as its number between two private-use characters.
@@ -19,6 +27,28 @@ COMMENT_MARK = "\ue001"
 
 # Date formats, each with the number of its T-SQL style.
 TSQL_DATE_STYLES = {"YYYY-MM-DD": "23", "DD-MON-YYYY": "106", "MM/DD/YYYY": "101", "YYYY/MM/DD": "111"}
+# Oracle and PostgreSQL type names, each with its T-SQL type.
+TSQL_TYPES = {
+    "NUMBER": "DECIMAL",
+    "VARCHAR2": "NVARCHAR",
+    "CLOB": "NVARCHAR(MAX)",
+    "BLOB": "VARBINARY(MAX)",
+    "DATE": "DATETIME2",
+    "TIMESTAMP": "DATETIME2",
+    "RAW": "VARBINARY",
+    "LONG RAW": "VARBINARY(MAX)",
+    "LONG": "NVARCHAR(MAX)",
+    "SERIAL": "INT IDENTITY(1,1)",
+    "BIGSERIAL": "BIGINT IDENTITY(1,1)",
+    "BOOLEAN": "BIT",
+    "TEXT": "NVARCHAR(MAX)",
+    "JSON": "NVARCHAR(MAX)",
+    "JSONB": "NVARCHAR(MAX)",
+    "UUID": "UNIQUEIDENTIFIER",
+    "BYTEA": "VARBINARY(MAX)",
+    "TIMESTAMPTZ": "DATETIMEOFFSET",
+    "INTERVAL": "NVARCHAR(100)",
+}
 # Oracle and PostgreSQL type names, each with its Spark SQL type.
 SPARK_TYPES = {
     "NUMBER": "DECIMAL",
@@ -52,11 +82,13 @@ class Target:
 
     `literal_rules` have to read a literal and run first. `code_rules` run with literals and comments hidden.
     `leftovers` are constructs that the dialect does not have, by the flag that each raises if it is still there.
+    `requote` writes a hidden literal or quoted name in the dialect's own way.
     """
 
     literal_rules: Sequence[Rule]
     code_rules: Sequence[Rule]
     leftovers: Mapping[str, str]
+    requote: Callable[[Column], Column]
 
 
 def _pattern(found: str) -> str:
@@ -141,7 +173,21 @@ def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str])
     ]
 
 
-_JSON_FIELD = rf"({_LEFT})\s*->>\s*'(\w+)'"
+def _quoted_for_tsql(piece: Column) -> Column:
+    return F.when(piece.startswith("`"), in_brackets(F.btrim(piece, F.lit("`")))).otherwise(piece)
+
+
+def _quoted_for_spark(piece: Column) -> Column:
+    """To Spark, unlike to Oracle and PostgreSQL, double quotes make a text and a backslash is an escape."""
+    return (
+        F.when(~F.col("source_dialect").isin("oracle", "postgres"), piece)
+        .when(piece.startswith('"'), in_backticks(F.btrim(piece, F.lit('"'))))
+        .when(piece.startswith("'"), F.replace(piece, F.lit("\\"), F.lit("\\\\")))
+        .otherwise(piece)
+    )
+
+
+_JSON_FIELD = rf"({_LEFT}|{TEXT_LITERAL})\s*->>\s*'(\w+)'"
 _CAST = _rule("::", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")
 _FROM_DUAL = _rule("DUAL", r"\s+FROM\s+DUAL\b", "")
 _SHARED_LEFTOVERS = {
@@ -208,6 +254,7 @@ TSQL = Target(
         "pivot": r"\b(?:UN)?PIVOT\b",
         "paging_needs_order": r"\b(?:LIMIT|FETCH\s+NEXT)\b",
     },
+    requote=_quoted_for_tsql,
 )
 
 SPARK_SQL = Target(
@@ -223,6 +270,13 @@ SPARK_SQL = Target(
         _rule("SYSDATE", r"\bSYSDATE\b", "current_timestamp()"),
         _rule("DOW", rf"\bEXTRACT\s*\(\s*DOW\s+FROM\s+({ARGUMENT})\)", "(dayofweek($1) - 1)"),
         _rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
+        _rule("CAST", r"\bAS\s+(?:NUMBER|NUMERIC)(?=\s*\))", "AS DECIMAL(38, 10)"),
+        _rule(
+            "ADD_MONTHS",
+            call("ADD_MONTHS", ARGUMENT, ARGUMENT),
+            "if(date($1) = last_day($1), last_day(add_months($1, $2)), add_months($1, $2))",
+            _IS_ORACLE,
+        ),
         _FROM_DUAL,
         *_type_rules(SPARK_TYPES, SPARK_TYPES),
     ],
@@ -234,6 +288,7 @@ SPARK_SQL = Target(
         "identity": r"\b(?:BIG)?SERIAL\b",
         "xml": r"\b(?:XMLTABLE|FOR\s+XML)\b",
     },
+    requote=_quoted_for_spark,
 )
 
 TARGETS = {"tsql": TSQL, "spark": SPARK_SQL}

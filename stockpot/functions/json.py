@@ -33,6 +33,11 @@ def with_json_fields(frame: DataFrame, text: Column, fields: Mapping[str, str],
     )
 
 
+def json_entries(text: Column | str, fields: str) -> Column:
+    """A JSON array of objects as structs of `fields`. Each is read by itself, so an odd one spoils no other."""
+    return F.transform(F.from_json(text, "array<string>"), lambda entry: F.from_json(entry, fields))
+
+
 def json_quoted(text: Column) -> Column:
     """Text as a JSON string, quotes included; null for null."""
     return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))

@@ -31,7 +31,8 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
 
     def pair_up(ordered: Column) -> Column:
         def pair(here: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            before = F.get(ordered, index - 1)
+            after = F.get(ordered, index + 1)
             continues = after["name"].eqNullSafe(here["name"])
             in_both = ~here["is_new"] & continues & after["is_new"]
             only_old = ~here["is_new"] & ~continues

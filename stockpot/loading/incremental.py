@@ -35,13 +35,13 @@ def append_new_rows(table: StoredTable, source: DataFrame, watermark_column: str
     stored = base.properties.get("watermark")
     if stored is not None:
         fresh = source.where(column(watermark_column) > _typed(table, watermark_column, stored))
-    elif base.files:
-        fresh = conform(source, table.schema).exceptAll(table.read_files(base.files))
+    elif base.parts:
+        fresh = conform(source, table.schema).exceptAll(table.read_parts(base.parts))
     else:
         fresh = source
-    files, appended = table.stage(fresh)
-    reached = _greatest(table.read_files(files), watermark_column)
-    table.commit(base, [*base.files, *files], watermark=stored if reached is None else reached)
+    parts, appended = table.stage(fresh)
+    reached = _greatest(table.read_parts(parts), watermark_column)
+    table.commit(base, [*base.parts, *parts], watermark=stored if reached is None else reached)
 
     counts_match = F.col("source_rows") == F.col("target_rows")
     report = table.spark.range(1, numPartitions=1).select(

@@ -22,8 +22,8 @@ def assign_keys(
     """
     base = table.current()
     last_value = base.properties.get("last_value", 0)
-    known = table.read_files(base.files).select(*columns(natural_key))
+    known = table.read_parts(base.parts).select(*columns(natural_key))
     numbered = positioned(attach(candidates, known, natural_key, "left_anti"), order, key, start=last_value + 1)
-    files, _ = table.stage(numbered.rows.withColumn("load_no", F.lit(base.number + 1)))
-    table.commit(base, [*base.files, *files], last_value=last_value + numbered.total)
+    parts, _ = table.stage(numbered.rows.withColumn("load_no", F.lit(base.number + 1)))
+    table.commit(base, [*base.parts, *parts], last_value=last_value + numbered.total)
     return last_value + numbered.total

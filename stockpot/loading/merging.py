@@ -51,20 +51,10 @@ def _rewrite(
     properties: dict[str, Any],
 ) -> Merged:
     base = table.current()
-    touched = _files_holding(table, base.files, source.select(*columns(keys)).distinct())
-    untouched = sorted(set(base.files) - set(touched))
+    wanted_keys = source.select(*columns(keys)).distinct()
+    touched, untouched = table.split_parts(base.parts, lambda stored: attach(stored, wanted_keys, keys, "left_semi"))
     with_action = StructType([*table.schema, StructField(ACTION, StringType())])
-    rewritten, _ = table.stage(change(table.read_files(touched)), with_action)
+    rewritten, _ = table.stage(change(table.read_parts(touched)), with_action)
     table.commit(base, [*untouched, *rewritten], **properties)
-    kept = table.read_files(untouched).withColumn(ACTION, F.lit("unchanged"))
-    return Merged(kept.unionByName(table.read_files(rewritten, with_action)))
-
-
-def _files_holding(table: StoredTable, files: Sequence[str], wanted_keys: DataFrame) -> list[str]:
-    """The files with a row that has one of the keys. Only key columns are read, and only file names collected."""
-    if not files:
-        return []
-    stored = table.read_files(files).withColumn("_file", F.col("_metadata.file_name"))
-    holding = attach(stored, wanted_keys, wanted_keys.columns, "left_semi").select("_file").distinct()
-    names = {row["_file"] for row in holding.collect()}
-    return [file for file in files if file.rpartition("/")[2] in names]
+    kept = table.read_parts(untouched).withColumn(ACTION, F.lit("unchanged"))
+    return Merged(kept.unionByName(table.read_parts(rewritten, with_action)))

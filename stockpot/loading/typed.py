@@ -26,7 +26,8 @@ def parse_rows(raw: DataFrame, schema: StructType, source_columns: Mapping[str,
         for field in schema
     }
     trimmed = raw.select(F.struct(*columns(raw.columns)).alias("raw")).withColumn("_texts", F.struct(*named(texts)))
-    values, faults = {}, {}
+    values = {}
+    faults = {}
     for field in schema:
         text = F.col("_texts")[field.name]
         values[field.name] = parse_text(text, field.dataType)

@@ -62,13 +62,15 @@ def _code_penalty(penalties: Mapping[str, int], ignore_case: bool = False) -> Co
 
 def sql_measures() -> dict[str, Column]:
     """Aggregates over a project's assets that rate its SQL recipes."""
-    recipes, penalty = _count("recipe.sql"), _total("recipe.sql", _code_penalty(SQL_PENALTIES, ignore_case=True))
+    recipes = _count("recipe.sql")
+    penalty = _total("recipe.sql", _code_penalty(SQL_PENALTIES, ignore_case=True))
     return {"recipe_count": recipes, "total_penalty": penalty, "sql_complexity": _score(F.try_divide(penalty, recipes))}
 
 
 def python_measures() -> dict[str, Column]:
     """Aggregates over a project's assets that rate its use of platform calls and plugins."""
-    recipes, penalty = _count("recipe.python"), _total("recipe.python", _code_penalty(PYTHON_PENALTIES))
+    recipes = _count("recipe.python")
+    penalty = _total("recipe.python", _code_penalty(PYTHON_PENALTIES))
     is_plugin = F.col("source_type").startswith("custom") | F.col("payload").rlike(unicode_pattern(CUSTOM_IMPORT))
     return {
         "recipe_count": recipes,
@@ -80,7 +82,9 @@ def python_measures() -> dict[str, Column]:
 
 def structure_measures() -> dict[str, Column]:
     """Aggregates over a project's assets that rate everything but its code."""
-    kind, datasets, listed = F.col("source_type"), _count("dataset"), length_of("dependencies")
+    kind = F.col("source_type")
+    datasets = _count("dataset")
+    listed = length_of("dependencies")
     hand_made = _total("recipe.visual", _points(30, kind.isin("split", "sample")))
     large = _points(5, F.col("row_count") > MANY_ROWS) + _points(10, F.col("size_bytes") > MANY_BYTES)
     unsupported = first_label({0: kind.isin(*SUPPORTED_CONNECTIONS), 10: kind.isin(*PARTLY_SUPPORTED_CONNECTIONS)}, 20)

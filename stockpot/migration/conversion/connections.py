@@ -43,7 +43,8 @@ def parameter(name: str) -> Column:
 
 def convert_connections(connections: DataFrame) -> DataFrame:
     """The converter for connections. The artifact is the JSON of the added `category`, `address` and `sub_path`."""
-    kind, unsupported = F.lower("source_type"), F.col("category").isNull()
+    kind = F.lower("source_type")
+    unsupported = F.col("category").isNull()
     values = {name: F.coalesce(parameter(name), F.lit(placeholder)) for name, placeholder in PLACEHOLDERS.items()}
     mapping = {
         "category": lookup(kind, {name: category for category, names in CATEGORIES.items() for name in names}),

@@ -35,7 +35,8 @@ OTHER_TYPES = ("STRING", "NVARCHAR(MAX)")
 def mapped_column(entry: Column) -> Column:
     """A declared column's `column_name`, `lakehouse_type`, `warehouse_type` and `not_null`, as a struct."""
     declared = strip(F.lower(F.coalesce(entry["type"], F.lit("string"))))
-    base, suffix = strip(F.substring_index(declared, "(", 1)), F.regexp_extract(declared, r"(?s)\(.*", 0)
+    base = strip(F.substring_index(declared, "(", 1))
+    suffix = F.regexp_extract(declared, r"(?s)\(.*", 0)
     hinted_length = fill("({length})", length=F.nullif(entry["max_length"], F.lit(0)).cast("string"))
     length = F.when(base == "string", F.coalesce(F.nullif(suffix, F.lit("")), hinted_length, F.lit("(MAX)")))
     digits = F.when(base == "decimal", suffix)
@@ -50,7 +51,8 @@ def mapped_column(entry: Column) -> Column:
 
 def with_placement(datasets: DataFrame) -> DataFrame:
     """Add the `storage` of each dataset, its `target_path` and its `partition_by`. An explicit hint wins."""
-    hint, in_lake = F.col("storage_hint"), F.col("storage") == "lakehouse"
+    hint = F.col("storage_hint")
+    in_lake = F.col("storage") == "lakehouse"
     relational = F.lower("source_type").isin(*WAREHOUSE_SOURCE_TYPES) | F.lower("connection_name").isin(*DATABASE_TYPES)
     storage = F.when(hint.isin("lakehouse", "warehouse"), hint).when(relational, "warehouse").otherwise("lakehouse")
     return datasets.withColumn("storage", storage).withColumns(

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpot.dialects.patterns import COMMENT, TEXT_LITERAL
 from stockpot.functions.columns import first_label, lookup
 from stockpot.functions.text import fill, find_all, unicode_pattern
 from stockpot.loading.database import DatabaseTable, JdbcReader, copy_tables, read_jdbc
 from stockpot.loading.merging import replace_into
 from stockpot.migration.assets import Projects, has_type, open_outputs, read_assets
 from stockpot.migration.conversion.connections import parameter
-from stockpot.migration.conversion.sql_patterns import COMMENT, TEXT_LITERAL
 from stockpot.runtime import materialize
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.connections import DEFAULT_PORTS, JDBC_URLS
@@ -91,7 +91,8 @@ def ingest_tables(
     Returns the plan with each table's latest counts, the `location` of its latest copy, and its `status`. Those
     are saved after every batch of tables, so a run that stops goes on with the tables that are left.
     """
-    spark, copy_log = outputs.spark, outputs.table("database_copies", StructType.fromDDL(_COPY_LOG))
+    spark = outputs.spark
+    copy_log = outputs.table("database_copies", StructType.fromDDL(_COPY_LOG))
 
     def standing() -> DataFrame:
         counts = {"source_rows": F.coalesce("counted_rows", "source_rows")}

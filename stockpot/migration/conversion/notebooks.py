@@ -94,7 +94,8 @@ def convert_python_recipes(recipes: DataFrame) -> DataFrame:
     Flags name the pandas calls that were replaced, since Spark's differ in detail, the libraries and platform calls
     that need work by hand, and recipes that are written in R.
     """
-    source, code = F.col("_source"), F.col("_code")
+    source = F.col("_source")
+    code = F.col("_code")
     with_source = recipes.withColumn("_source", F.nullif("payload", F.lit("")))
     rewritten = rewrite_logged(with_source, "_source", "_code", _RULES)
     doubts = {f"uses_{marker}": source.contains(marker) for marker in python_code.MARKERS["review"]}

@@ -71,7 +71,8 @@ def flow_activities(flows: DataFrame) -> DataFrame:
     def dependency(recipe: Column) -> Column:
         return record(activity=activity_name(recipe), dependencyConditions=["Succeeded"])
 
-    recipe, recipe_type = F.col("node_name"), F.lower(F.coalesce("recipe_type", "node_type"))
+    recipe = F.col("node_name")
+    recipe_type = F.lower(F.coalesce("recipe_type", "node_type"))
     activity_type = lookup(recipe_type, ACTIVITY_TYPES, otherwise="Placeholder")
     policy = {
         "timeout": lookup(activity_type, TIMEOUTS),
@@ -109,7 +110,8 @@ def scenario_triggers(scenarios: DataFrame) -> DataFrame:
         return F.coalesce(f"entry.{name}", f"entry.params.{name}")
 
     kind = F.lower(F.coalesce("entry.type", F.lit("unknown")))
-    target_type, frequency = lookup(kind, TRIGGER_TYPES), setting("frequency")
+    target_type = lookup(kind, TRIGGER_TYPES)
+    frequency = setting("frequency")
     usual_frequency = F.when(kind == "sql_query", "Hour").otherwise("Day")
     recurrence = {
         "frequency": lookup(F.lower(frequency), FREQUENCIES, otherwise=F.coalesce(frequency, usual_frequency)),
@@ -138,7 +140,8 @@ def scenario_triggers(scenarios: DataFrame) -> DataFrame:
 def scenario_steps(scenarios: DataFrame) -> DataFrame:
     """One step per step of each scenario, with its `order`: a build of datasets, a script, or a placeholder."""
     target_type = lookup(F.col("entry.type"), STEP_TYPES, otherwise="Placeholder")
-    datasets, sql = F.col("entry.params.builds.itemId"), F.col("entry.params.sql")
+    datasets = F.col("entry.params.builds.itemId")
+    sql = F.col("entry.params.sql")
     doubts = {"unsupported_step": target_type == "Placeholder", "nothing_to_run": datasets.isNull() & sql.isNull()}
     return _entries(scenarios, "steps").select(
         _element(
@@ -157,7 +160,8 @@ def scenario_steps(scenarios: DataFrame) -> DataFrame:
 
 def orchestration_elements(assets: DataFrame) -> DataFrame:
     """All activities, triggers and steps of the flows and scenarios among `assets`, which need their `definition`."""
-    flows, scenarios = assets.where(has_type("flow")), assets.where(has_type("scenario"))
+    flows = assets.where(has_type("flow"))
+    scenarios = assets.where(has_type("scenario"))
     return stack([flow_activities(flows), scenario_triggers(scenarios), scenario_steps(scenarios)])
 
 

@@ -56,7 +56,8 @@ _SESSION = Rule("session", r"\A", f"{SPARK_IMPORTS}; {OPEN_SESSION}\n", only_if=
 
 def python_api_usage(spark: SparkSession, source_dir: str, projects: Projects = ()) -> DataFrame:
     """How often each Python recipe holds each of the `MARKERS`, strings and comments included."""
-    code, counts = F.col("payload"), []
+    code = F.col("payload")
+    counts = []
     for group, markers in MARKERS.items():
         for marker in markers:
             words = marker.split()
@@ -85,7 +86,8 @@ def python_auto_fix(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
 ) -> DataFrame:
     """Point every Python recipe's imports, datasets and folders at the target; store the registry and a log."""
-    assets, is_recipe = read_assets(spark, source_dir, projects), has_code("recipe.python")
+    assets = read_assets(spark, source_dir, projects)
+    is_recipe = has_code("recipe.python")
     stored = store_fixes(fix_python(assets.where(is_recipe)), assets.where(~is_recipe), open_outputs(spark, output_dir))
     return stored.select(
         *ASSET_KEY, "imports_fixed", "tables_read", "tables_written", "folders", "session_added", "fixed_payload"

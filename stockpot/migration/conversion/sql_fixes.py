@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.dialects.rules import TSQL_TYPES
 from stockpot.functions.columns import lookup
 from stockpot.functions.text import count_matches, replace_each, unicode_pattern
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
@@ -30,29 +31,6 @@ SQL_FIXES = [
     _fix("nvl2", rf"\bNVL2\s*\({_ARGUMENT * 2}{_LAST_ARGUMENT}", "CASE WHEN $1 IS NOT NULL THEN $2 ELSE $3 END"),
 ]
 
-# Oracle and PostgreSQL type names, each with its T-SQL type.
-TSQL_TYPES = {
-    "NUMBER": "DECIMAL",
-    "VARCHAR2": "NVARCHAR",
-    "CLOB": "NVARCHAR(MAX)",
-    "BLOB": "VARBINARY(MAX)",
-    "DATE": "DATETIME2",
-    "TIMESTAMP": "DATETIME2",
-    "RAW": "VARBINARY",
-    "LONG RAW": "VARBINARY(MAX)",
-    "LONG": "NVARCHAR(MAX)",
-    "SERIAL": "INT IDENTITY(1,1)",
-    "BIGSERIAL": "BIGINT IDENTITY(1,1)",
-    "BOOLEAN": "BIT",
-    "TEXT": "NVARCHAR(MAX)",
-    "JSON": "NVARCHAR(MAX)",
-    "JSONB": "NVARCHAR(MAX)",
-    "UUID": "UNIQUEIDENTIFIER",
-    "BYTEA": "VARBINARY(MAX)",
-    "TIMESTAMPTZ": "DATETIMEOFFSET",
-    "INTERVAL": "NVARCHAR(100)",
-}
-
 _TABLE_DEFINITION = unicode_pattern(r"CREATE\s+TABLE[^;]*", ignore_case=True)
 _FOREIGN_TYPE = unicode_pattern(rf"\b(?:{'|'.join(TSQL_TYPES)})\b", ignore_case=True)
 # A line that defines a column without saying whether it may be null, and its final comma.
@@ -75,7 +53,8 @@ def ddl_type_fix(spark: SparkSession, source_dir: str, projects: Projects = ())
     """The first table definition of each SQL recipe, with T-SQL types and an explicit NULL on its optional columns."""
     recipes = read_assets(spark, source_dir, projects).where(has_type("recipe.sql"))
     definition = F.replace(F.regexp_extract("payload", _TABLE_DEFINITION, 0), F.lit("\r"))
-    ddl, retyped = F.col("ddl"), F.col("retyped")
+    ddl = F.col("ddl")
+    retyped = F.col("retyped")
     return (
         recipes.where(F.col("payload").rlike(_TABLE_DEFINITION))
         .withColumn("ddl", definition)

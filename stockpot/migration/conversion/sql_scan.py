@@ -49,7 +49,8 @@ CONSTRUCTS = {
 
 def with_dialect(recipes: DataFrame) -> DataFrame:
     """Add each recipe's `source_dialect` and what it was `detected_by`: its own word, its connection or its type."""
-    stated, connection = F.lower("dialect"), F.lower("connection_name")
+    stated = F.lower("dialect")
+    connection = F.lower("connection_name")
     clues = {
         "explicit": F.when(stated.isin(*DIALECTS), stated),
         "connection": first_label({word: connection.contains(word) for word in CONNECTION_WORDS}),

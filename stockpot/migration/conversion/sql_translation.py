@@ -1,55 +1,22 @@
-"""Translating SQL recipes into the target's dialect.
+"""Translating SQL recipes into the target's dialect."""
 
-Translation goes by pattern rules, not by parsing, so it also gets through scripts that no parser would accept.
-Literals and comments come out unchanged. Known constructs that the rules leave behind are flagged for review; that
-a script has no flags does not prove it valid.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.errors import DefinitionError
+from stockpot.dialects.translation import translate
 from stockpot.functions.columns import all_labels
-from stockpot.functions.text import find_all, replace_each, unicode_pattern
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
-from stockpot.migration.conversion.sql_patterns import COMMENT, QUOTED_NAME, TEXT_LITERAL
-from stockpot.migration.conversion.sql_rules import COMMENT_MARK, TARGETS, VALUE_MARK
-from stockpot.migration.conversion.sql_scan import with_dialect
-from stockpot.operators.rewriting import rewrite
-
-_MARK = f"[{VALUE_MARK}{COMMENT_MARK}]"
-# A mark that the code itself holds is hidden too, so it cannot be mistaken for one of ours.
-_TO_HIDE = f"{TEXT_LITERAL}|{QUOTED_NAME}|{COMMENT}|{_MARK}"
-
-
-def _hide(piece: Column, index: Column) -> Column:
-    mark = F.when(piece.startswith("--") | piece.startswith("/*"), COMMENT_MARK).otherwise(VALUE_MARK)
-    return F.concat(mark, index.cast("string"), mark)
-
-
-def _reveal(marked_number: Column) -> Column:
-    return F.get("_hidden", F.btrim(marked_number, F.lit(VALUE_MARK + COMMENT_MARK)).cast("int"))
+from stockpot.migration.conversion.sql_scan import DIALECTS, with_dialect
 
 
 def convert_sql_recipes(recipes: DataFrame, target_dialect: str = "tsql") -> DataFrame:
     """The converter for SQL recipes. The artifact is the script in `target_dialect`, 'tsql' or 'spark'."""
-    if target_dialect not in TARGETS:
-        raise DefinitionError(f"unknown target dialect {target_dialect!r}; expected one of {', '.join(TARGETS)}")
-    target, code = TARGETS[target_dialect], F.col("_code")
-    with_code = with_dialect(recipes).withColumn("_code", F.when(F.col("payload").rlike(r"(?U)\S"), F.col("payload")))
-    hidden = rewrite(with_code, "_code", target.literal_rules).withColumns(
-        {"_hidden": find_all(code, _TO_HIDE), "_code": replace_each(code, _TO_HIDE, _hide)}
-    )
-    doubts = {"unknown_dialect": code.isNotNull() & F.col("source_dialect").isin("sql", "")}
-    doubts |= {flag: code.rlike(unicode_pattern(found, ignore_case=True)) for flag, found in target.leftovers.items()}
-    translated = rewrite(hidden, "_code", target.code_rules).withColumns(
-        {
-            "artifact": replace_each(code, f"{_MARK}[0-9]+{_MARK}", _reveal),
-            "flags": all_labels(doubts),
-            "failure": F.when(code.isNull(), "no_code"),
-        }
+    has_code = F.col("payload").rlike(r"(?U)\S").eqNullSafe(True)
+    scripts = with_dialect(recipes).withColumn("artifact", F.when(has_code, F.col("payload")))
+    doubts = all_labels({"unknown_dialect": has_code & ~F.col("source_dialect").isin(*DIALECTS.values())})
+    return translate(scripts, "artifact", target_dialect).withColumns(
+        {"flags": F.concat(doubts, "leftovers"), "failure": F.when(~has_code, "no_code")}
     )
-    return translated.drop("_code", "_hidden")
 
 
 def sql_recipe_translation(

@@ -79,7 +79,8 @@ def _join(params: Column) -> Column:
         return fill("l.{left} = r.{right}", left=_name(pair["leftColumn"]), right=_name(pair["rightColumn"]))
 
     def selected(side: str) -> Column:
-        prefix, names = f"{side[0]}.", params["selectedColumns"][side]
+        prefix = f"{side[0]}."
+        names = params["selectedColumns"][side]
         return _each(names, lambda name: F.concat(F.lit(prefix), _name(name)), empty=f"{prefix}*")
 
     return fill(
@@ -95,12 +96,14 @@ def _join(params: Column) -> Column:
 
 def _group(params: Column) -> Column:
     def aggregation(spec: Column) -> Column:
-        function, value = _keyword(spec["function"], _AGGREGATIONS, "count"), F.coalesce(spec["column"], F.lit("*"))
+        function = _keyword(spec["function"], _AGGREGATIONS, "count")
+        value = F.coalesce(spec["column"], F.lit("*"))
         alias = _name(F.coalesce(spec["alias"], F.concat_ws("_", function, value)))
         argument = F.when(value == "*", value).otherwise(_name(value))
         return fill("{function}({argument}) AS {alias}", function=function, argument=argument, alias=alias)
 
-    keys, aggregations = or_empty(params["groupColumns"]), or_empty(params["aggregations"])
+    keys = or_empty(params["groupColumns"])
+    aggregations = or_empty(params["aggregations"])
     selected = F.concat(F.transform(keys, in_backticks), F.transform(aggregations, aggregation))
     pieces = {"results": _each(selected, lambda result: result), "grouping": _clause("\nGROUP BY ", keys)}
     return _from_input(params, "SELECT {results}\nFROM {input}{grouping}", **pieces)
@@ -129,7 +132,8 @@ def _top_n(params: Column) -> Column:
 
 
 def _pivot(params: Column) -> Column:
-    keys, values = params["groupColumns"], params["pivotValues"]
+    keys = params["groupColumns"]
+    values = params["pivotValues"]
     pieces = {
         "function": _keyword(params["aggregation"], _AGGREGATIONS, "sum"),
         "value": _name(params["valueColumn"], "amount"),
@@ -160,7 +164,8 @@ _STEPS = {
 
 
 def _retyped(step: Column) -> Column:
-    name, new_type = _name(step["column"]), F.upper(F.coalesce(step["newType"], F.lit("STRING")))
+    name = _name(step["column"])
+    new_type = F.upper(F.coalesce(step["newType"], F.lit("STRING")))
     as_text = fill("CAST({name} AS STRING)", name=name)
     length = F.nullif(F.regexp_extract(new_type, r"\((\d+)\)", 1), F.lit(""))
     cut_to_length = F.coalesce(fill("left({text}, {length})", text=as_text, length=length), as_text)
@@ -224,7 +229,9 @@ SCRIPT_WRITERS: Mapping[str, Callable[[Column], Column]] = {
 
 def convert_visual_recipes(recipes: DataFrame) -> DataFrame:
     """The converter for visual recipes, which need their `definition`. The artifact is a Spark SQL query."""
-    kind, params, supported = F.col("source_type"), F.col("_params"), F.col("source_type").isin(*SCRIPT_WRITERS)
+    kind = F.col("source_type")
+    params = F.col("_params")
+    supported = F.col("source_type").isin(*SCRIPT_WRITERS)
     script = F.coalesce(*(F.when(kind == name, write(params)) for name, write in SCRIPT_WRITERS.items()))
     doubts = {
         "unsupported_visual_type": ~supported,

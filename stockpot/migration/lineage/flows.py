@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import named, or_empty
-from stockpot.functions.json import with_json_fields
+from stockpot.functions.json import json_entries, with_json_fields
 from stockpot.migration.assets import Projects, open_outputs, read_exports
 from stockpot.operators.ordering import desc, first_per_group
 from stockpot.runtime import materialize
@@ -27,7 +27,7 @@ def read_flow_graphs(flows: DataFrame) -> FlowGraphs:
         flows.select("project_key", graph.alias("graph")).select(
             "project_key",
             F.map_entries(F.from_json(F.coalesce("graph.nodes", "graph.items"), "map<string, string>")).alias("nodes"),
-            F.from_json("graph.edges", "array<struct<from: string, to: string>>").alias("edges"),
+            json_entries("graph.edges", "from string, to string").alias("edges"),
         )
     )
     node = F.from_json("value", "type string, recipeType string")

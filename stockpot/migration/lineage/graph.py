@@ -55,7 +55,9 @@ def _in_both_directions(frame: DataFrame) -> DataFrame:
 
 
 def _two_way_edges(assets: DataFrame) -> DataFrame:
-    is_reversed, start, end = F.col("graph.is_reversed"), F.col("source_id"), F.col("target_id")
+    is_reversed = F.col("graph.is_reversed")
+    start = F.col("source_id")
+    end = F.col("target_id")
     return _in_both_directions(edge_mentions(assets)).select(
         "graph",
         F.when(is_reversed, end).otherwise(start).alias("source"),
@@ -67,7 +69,8 @@ def lineage_edges(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
 ) -> DataFrame:
     """Store every project's lineage as a node table and an edge table, and return the edges."""
-    assets, outputs = read_assets(spark, source_dir, projects), open_outputs(spark, output_dir)
+    assets = read_assets(spark, source_dir, projects)
+    outputs = open_outputs(spark, output_dir)
     mentions = edge_mentions(assets)
     outputs.write_all(
         lineage_nodes=assets.select(*ASSET_KEY, "asset_name", "asset_type", "state"),
@@ -78,7 +81,8 @@ def lineage_edges(
 
 def lineage_reach_counts(spark: SparkSession, source_dir: str, projects: Projects = ()) -> DataFrame:
     """For every asset, how many assets lie directly, and at any distance, upstream and downstream of it."""
-    assets, looks_down = read_assets(spark, source_dir, projects), F.col("graph.is_reversed")
+    assets = read_assets(spark, source_dir, projects)
+    looks_down = F.col("graph.is_reversed")
     counts = ancestor_counts(_two_way_edges(assets)).groupBy("graph.project_key", F.col("node").alias("asset_id")).agg(
         F.max(F.when(~looks_down, F.col("parents"))).alias("direct_upstream"),
         F.max(F.when(looks_down, F.col("parents"))).alias("direct_downstream"),
@@ -91,7 +95,9 @@ def lineage_reach_counts(spark: SparkSession, source_dir: str, projects: Project
 def impact(assets: DataFrame, analysed: DataFrame) -> DataFrame:
     """For each asset in `analysed`, the sorted ids of all that feeds it and of all that it affects."""
     seeds = _in_both_directions(analysed).withColumns({"origin": F.col("asset_id"), "node": F.col("asset_id")})
-    reached, looks_up, node = reachable(_two_way_edges(assets), seeds), F.col("graph.is_reversed"), F.col("node")
+    reached = reachable(_two_way_edges(assets), seeds)
+    looks_up = F.col("graph.is_reversed")
+    node = F.col("node")
     lists = reached.groupBy("graph.project_key", F.col("origin").alias("asset_id")).agg(
         F.sort_array(F.collect_list(F.when(looks_up, node))).alias("upstream_ids"),
         F.sort_array(F.collect_list(F.when(~looks_up, node))).alias("downstream_ids"),

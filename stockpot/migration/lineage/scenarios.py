@@ -19,7 +19,9 @@ def scenario_build_sets(spark: SparkSession, source_dir: str, projects: Projects
     """
     assets = read_assets(spark, source_dir, projects).withColumnRenamed("project_key", "graph")
     recipes = assets.where(has_type(*RECIPE_TYPES))
-    recipe, dataset, edge = _node("r", "asset_id"), _node("d", "name"), ("graph", "source", "target")
+    recipe = _node("r", "asset_id")
+    dataset = _node("d", "name")
+    edge = ("graph", "source", "target")
     made_by = recipes.withColumn("name", F.explode("outputs")).select("graph", dataset, recipe).toDF(*edge)
     reads = recipes.withColumn("name", F.explode("inputs")).select("graph", recipe, dataset).toDF(*edge)
 

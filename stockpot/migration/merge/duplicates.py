@@ -34,7 +34,8 @@ def approx_similar_names(
 
     Names with the same characters are searched for once, and their first and last name stand for them all.
     """
-    assets, letters = read_assets(spark, source_dir, projects), ["asset_type", "chars"]
+    assets = read_assets(spark, source_dir, projects)
+    letters = ["asset_type", "chars"]
     counted = assets.groupBy("asset_type", F.lower("asset_name").alias("name")).agg(F.count("*").alias("asset_count"))
     names = materialize(counted.withColumn("chars", character_set(F.col("name"))))
     spellings = names.groupBy(letters).agg(F.min("name").alias("first"), F.max("name").alias("last"))

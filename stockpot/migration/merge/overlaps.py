@@ -86,7 +86,8 @@ def find_overlaps(assets: DataFrame, threshold: float = NAME_THRESHOLD) -> DataF
     members_a, members_b = (members.withColumnsRenamed(_side(letter)) for letter in "ab")
     with_a = group_links(members, threshold).join(members_a, [*_SCOPE, "chars_a", "project_a"])
     pairs = salted_join(with_a, members_b, [*_SCOPE, "chars_b", "project_b"])
-    by_name, is_copy = F.col("rule") == "name", F.col("asset_a.fingerprint") == F.col("asset_b.fingerprint")
+    by_name = F.col("rule") == "name"
+    is_copy = F.col("asset_a.fingerprint") == F.col("asset_b.fingerprint")
     same_content = (F.col("asset_a.content") == F.col("asset_b.content")).eqNullSafe(True)
     return pairs.where(~(by_name & same_content)).select(
         "workspace",

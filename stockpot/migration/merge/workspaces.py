@@ -27,7 +27,9 @@ def assess_merge(assets: DataFrame, threshold: float = NAME_THRESHOLD) -> DataFr
     Pairs are counted from the sizes of linked groups and never listed: those that match by content, plus those that
     match by name, less those that do both.
     """
-    profiled, rule, pairs = profiles(assets), F.col("rule"), F.col("assets_a") * F.col("assets_b")
+    profiled = profiles(assets)
+    rule = F.col("rule")
+    pairs = F.col("assets_a") * F.col("assets_b")
     cell = ["workspace", "project_a", "project_b"]
     counted = materialize(
         group_links(memberships(profiled, *RULES), threshold).groupBy(cell).agg(
@@ -72,7 +74,9 @@ def merge_projects(
         F.count_if(F.col("side") == "a").alias("as_a"), F.count_if(F.col("side") == "b").alias("as_b")
     )
     candidates = assets.join(involved, ASSET_KEY, "left").withColumns(or_zero("as_a", "as_b"))
-    action, as_a, as_b = lookup(F.col("conflict_policy"), POLICY_ACTIONS), F.col("as_a"), F.col("as_b")
+    action = lookup(F.col("conflict_policy"), POLICY_ACTIONS)
+    as_a = F.col("as_a")
+    as_b = F.col("as_b")
     dropped = ((action == "kept_a") & (as_b > 0)) | ((action == "kept_b") & (as_a > 0))
     merged = candidates.withColumn("conflict_policy", F.explode(F.lit(list(policies)))).where(~dropped).select(
         "conflict_policy",

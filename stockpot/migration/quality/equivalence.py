@@ -7,6 +7,7 @@ from stockpot.functions.columns import first_label, length_of, lookup, percentag
 from stockpot.functions.schemas import aligned_columns
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, read_assets
 from stockpot.operators.joins import with_group_totals
+from stockpot.runtime import materialize
 
 # Source types, each with the other target types that can stand for it.
 COMPATIBLE_TYPES = {
@@ -40,7 +41,8 @@ def equivalence_suite(spark: SparkSession, source_dir: str, projects: Projects =
         return F.array_size(F.filter("outcomes", lambda found: found == outcome))
 
     def compare(pair: Column) -> Column:
-        source, target = pair["old"], pair["new"]
+        source = pair["old"]
+        target = pair["new"]
         mismatch = ~types_compatible(source["type"], target["type"])
         return first_label({"missing": target.isNull(), "extra": source.isNull(), "mismatched": mismatch})
 
@@ -55,6 +57,6 @@ def equivalence_suite(spark: SparkSession, source_dir: str, projects: Projects =
     status = first_label({"untestable": ~testable, "different": differs}, otherwise="equivalent")
     datasets = read_assets(spark, source_dir, projects).where(has_type("dataset"))
     counted = datasets.withColumn("outcomes", F.when(testable, outcomes)).withColumns(counts)
-    tested = counted.select(*ASSET_KEY, status.alias("status"), *counts)
+    tested = materialize(counted.select(*ASSET_KEY, status.alias("status"), *counts))
     pass_rate = percentage(F.count_if(F.col("status") == "equivalent"), F.count("*"))
     return with_group_totals(tested, ["project_key"], pass_rate=pass_rate)

@@ -69,8 +69,10 @@ def migration_validation(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
 ) -> DataFrame:
     """Store and return every finding, and store the registry with each checked asset's verdict as its state."""
-    assets, outputs = read_assets(spark, source_dir, projects), open_outputs(spark, output_dir)
-    checked, passed = with_findings(assets), F.col("asset_passed")
+    assets = read_assets(spark, source_dir, projects)
+    outputs = open_outputs(spark, output_dir)
+    checked = with_findings(assets)
+    passed = F.col("asset_passed")
     verdicts = {
         "state": first_label({"validated": passed, "validation_failed": ~passed}, otherwise=F.col("state")),
         "updated_at": F.when(passed.isNull(), F.col("updated_at")).otherwise(now()),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import first_label, lookup, or_empty
-from stockpot.functions.json import with_json_fields
+from stockpot.functions.json import json_entries, with_json_fields
 from stockpot.functions.text import fill, or_blank
 from stockpot.migration.assets import (
     ASSET_KEY,
@@ -52,7 +52,7 @@ RECIPE_ASSET_TYPES = {
 }
 
 _COLUMN_LIST = "array<struct<name: string, type: string, nullable: boolean, maxLength: int>>"
-_DATASET_ROLES = "main struct<items: array<struct<ref: string>>>"
+_DATASET_ROLES = "main struct<items: string>"
 _TEXT_FIELDS = ("payload", "dialect", "storage", "schema")
 _NESTED_FIELDS = {
     "params": "map<string, string>",
@@ -102,11 +102,12 @@ def discover(exports: DataFrame) -> DataFrame:
     fields = dict.fromkeys([*_TEXT_FIELDS, *_NESTED_FIELDS], "string")
     texts = with_json_fields(latest_definitions(exports), F.col("definition"), fields)
     parsed = texts.withColumns({name: F.from_json(name, schema) for name, schema in _NESTED_FIELDS.items()})
+    refs = {role: json_entries(f"{role}.main.items", "ref string")["ref"] for role in ("inputs", "outputs")}
     is_bare_list = F.col("schema").startswith("[")
     under_columns = F.from_json("schema", f"columns {_COLUMN_LIST}")["columns"]
-    input_names = F.when(has_type(*RECIPE_TYPES), F.transform("inputs.main.items.ref", or_blank))
+    input_names = F.when(has_type(*RECIPE_TYPES), F.transform("inputs", or_blank))
     unknown_so_far = dict.fromkeys(["target_type", "target_table", "target_row_count", "target_columns"], F.lit(None))
-    assets = parsed.withColumns(
+    assets = parsed.withColumns(refs).withColumns(
         {
             "snapshot_id": F.lit("current"),
             "workspace": F.col("project_key"),
@@ -117,8 +118,6 @@ def discover(exports: DataFrame) -> DataFrame:
             "partition_columns": F.col("partitioning.columns"),
             "row_count": F.col("metrics.records"),
             "size_bytes": F.col("metrics.size"),
-            "inputs": F.col("inputs.main.items.ref"),
-            "outputs": F.col("outputs.main.items.ref"),
             "dependencies": or_empty(dataset_ids(input_names)),
             "steps": F.flatten(F.transform("steps", _one_step_per_item)),
             "trigger_types": F.col("triggers.type"),

@@ -34,7 +34,9 @@ def _change(kind: str, old: Column, new: Column, column_name: Column | None = No
 
 
 def _column_drifts(pair: Column) -> Column:
-    name, old, new = pair["name"], pair["old"], pair["new"]
+    name = pair["name"]
+    old = pair["old"]
+    new = pair["new"]
     return F.array(
         _drift("column_added", old.isNull(), name),
         _drift("column_removed", new.isNull(), name),
@@ -46,8 +48,10 @@ def _column_drifts(pair: Column) -> Column:
 def compare_snapshots(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """One row per asset of either snapshot: whether it is `in_baseline` and `in_current`, and its `drifts`."""
     content = F.struct("state", "columns", "metadata_hash")
-    before, after = baseline.select(*ASSET_KEY, content.alias("old")), current.select(*ASSET_KEY, content.alias("new"))
-    old, new = F.col("old"), F.col("new")
+    before = baseline.select(*ASSET_KEY, content.alias("old"))
+    after = current.select(*ASSET_KEY, content.alias("new"))
+    old = F.col("old")
+    new = F.col("new")
     of_asset = F.array(
         _drift("asset_added", old.isNull()),
         _drift("asset_removed", new.isNull()),
@@ -92,7 +96,8 @@ def drift_summary(spark: SparkSession, source_dir: str, projects: Projects = ())
     drifts = compare_snapshots(*snapshots).select(
         "project_key", "in_baseline", "in_current", F.posexplode_outer("drifts").alias("place", "drift")
     )
-    once_per_asset, severity = F.coalesce("place", F.lit(0)) == 0, F.col("drift.severity")
+    once_per_asset = F.coalesce("place", F.lit(0)) == 0
+    severity = F.col("drift.severity")
     summary = drifts.groupBy("project_key").agg(
         F.count_if(once_per_asset & F.col("in_baseline")).alias("baseline_assets"),
         F.count_if(once_per_asset & F.col("in_current")).alias("current_assets"),

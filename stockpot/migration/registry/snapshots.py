@@ -18,7 +18,8 @@ def take_snapshot(assets: DataFrame) -> DataFrame:
     """What drift is measured by: each asset's type, state, `columns` with defaults filled in, and `metadata_hash`."""
 
     def with_defaults(entry: Column) -> Column:
-        kind, nullable = F.coalesce(entry["type"], F.lit("unknown")), F.coalesce(entry["nullable"], F.lit(True))
+        kind = F.coalesce(entry["type"], F.lit("unknown"))
+        nullable = F.coalesce(entry["nullable"], F.lit(True))
         return record(name=entry["name"], type=kind, nullable=nullable.cast("string"))
 
     metadata = {name: F.col(name) for name in METADATA_COLUMNS} | {"params": F.sort_array(F.map_entries("params"))}

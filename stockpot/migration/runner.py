@@ -57,7 +57,8 @@ def migrate(
     downstream convert their assets again. An asset that cannot be converted is marked failed and stops nothing.
     Stores the registry, the artifacts, and a `migration_report` with each project's counts.
     """
-    registry, forced = registry_table(outputs), with_downstream(rerun)
+    registry = registry_table(outputs)
+    forced = with_downstream(rerun)
     in_scope = all_of([in_projects(projects), *([F.col("asset_id").isin(*asset_ids)] if asset_ids else [])])
     if not (resume and registry.current().number):
         register_exports(exports.where(in_projects(projects)), outputs)
@@ -81,7 +82,8 @@ def migrate(
 def _run_wave(outputs: Catalog, names: Sequence[str], is_due: Column) -> None:
     """Run stages side by side. The registry is committed last, so a wave that stops is simply run again."""
     registry = registry_table(outputs)
-    assets, converted = registry.read(), F.col("failure").isNull()
+    assets = registry.read()
+    converted = F.col("failure").isNull()
 
     def run_stage(name: str) -> DataFrame:
         stage = STAGES[name]
@@ -111,7 +113,8 @@ def project_migration(
     rerun: Collection[str] = (),
 ) -> DataFrame:
     """Migrate from raw definitions, and list what became of every asset; see `migrate`."""
-    exports, outputs = read_exports(spark, source_dir), open_outputs(spark, output_dir)
+    exports = read_exports(spark, source_dir)
+    outputs = open_outputs(spark, output_dir)
     registry = migrate(exports, outputs, projects, asset_ids, resume, rerun)
     outcome = {"target_kind": F.col("target_type"), "failure": F.get("errors", 0)}
     return registry.select(*ASSET_KEY, "asset_type", "state", *named(outcome))

@@ -79,12 +79,15 @@ def migration_resume_rerun(
 
     Each project gets a row per stage, with its assets, those pending before, those reset and the errors cleared.
     """
-    assets, forced = read_assets(spark, source_dir, projects), with_downstream(rerun)
+    assets = read_assets(spark, source_dir, projects)
+    forced = with_downstream(rerun)
     save_projects(open_outputs(spark, output_dir), reset(assets, owned_by(forced)))
 
     def outlook(name: str) -> Column:
-        owned, is_forced = owned_by([name]), F.lit(name in forced)
-        pending, is_reset = F.count_if(owned & in_state("discovered")), owned & is_forced & ~in_state("discovered")
+        owned = owned_by([name])
+        is_forced = F.lit(name in forced)
+        pending = F.count_if(owned & in_state("discovered"))
+        is_reset = owned & is_forced & ~in_state("discovered")
         return record(
             stage=name,
             asset_count=F.count_if(owned),

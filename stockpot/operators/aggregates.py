@@ -65,7 +65,9 @@ def aggregate(frame: DataFrame, keys: Sequence[str], aggregations: Sequence[Aggr
     """One row per group of `keys`, or a single row without keys. Null is a key like any other."""
     if not keys and not aggregations:
         raise DefinitionError("grouping needs group columns or aggregations")
-    in_one_pass, fractions, separate = {"_rows": F.count("*")}, {}, []
+    in_one_pass = {"_rows": F.count("*")}
+    fractions = {}
+    separate = []
     for item in aggregations:
         if item.function in SIMPLE_FUNCTIONS:
             in_one_pass[item.name] = SIMPLE_FUNCTIONS[item.function](column(item.value) if item.value else F.lit(1))
@@ -73,8 +75,11 @@ def aggregate(frame: DataFrame, keys: Sequence[str], aggregations: Sequence[Aggr
             in_one_pass[item.name] = _ENDS[item.function](column(item.value), _ascending_key(item.order))
         elif item.function in _PERCENTILES:
             fractions.setdefault(item.value, {})[item.name] = item.fraction if item.function == "percentile" else 0.5
+        elif item.function == "listagg_distinct":
+            in_one_pass[item.name] = _distinct_list(column(item.value), item.separator)
         else:
-            separate.append(_list_of(frame, keys, item))
+            order = item.order or [asc(item.value)]
+            separate.append(ordered_lists(frame, keys, item.value, order, item.name, item.separator))
     for value, wanted in fractions.items():
         exact = percentiles(frame, keys, value, wanted)
         separate.append(exact.withColumns({name: column(name).cast("double") for name in wanted}))
@@ -92,12 +97,10 @@ def _ascending_key(order: Sequence[SortKey]) -> Column:
     return F.struct(*parts)
 
 
-def _list_of(frame: DataFrame, keys: Sequence[str], item: Aggregation) -> DataFrame:
-    if item.function == "listagg_distinct":
-        frame, order = frame.select(*columns(dict.fromkeys([*keys, item.value]))).distinct(), [asc(item.value)]
-    else:
-        order = item.order or [asc(item.value)]
-    return ordered_lists(frame, keys, item.value, order, item.name, item.separator)
+def _distinct_list(value: Column, separator: str) -> Column:
+    """Tasks drop repeats before the shuffle, so nothing larger than the result itself is ever gathered."""
+    values = F.sort_array(F.collect_set(value)).cast("array<string>")
+    return F.when(F.count(value) > 0, F.array_join(values, separator))
 
 
 def percentiles(frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -118,7 +121,8 @@ def percentiles(frame: DataFrame, keys: Sequence[str], value: str, fractions: Ma
 
     def interpolated(fraction: float) -> Column:
         index = (F.col("_size") - 1) * F.lit(Decimal(str(fraction)))
-        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
+        below = value_at(F.floor(index))
+        above = value_at(F.ceil(index))
         return below + (above - below) * F.max(index % 1)
 
     results = {name: interpolated(fraction) for name, fraction in fractions.items()}

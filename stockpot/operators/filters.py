@@ -56,14 +56,16 @@ def condition(frame: DataFrame, name: str, operator: str, value: Any | Sequence[
 
     IN takes a list of values. In LIKE and ILIKE, `_` is any character, `%` any run, and nothing is an escape.
     """
-    tested, operator = column(name), " ".join(operator.upper().split())
+    tested = column(name)
+    operator = " ".join(operator.upper().split())
     if operator in _NEGATIONS:
         return ~condition(frame, name, _NEGATIONS[operator], value)
     if operator in COMPARISONS:
         return COMPARISONS[operator](tested, typed_literal(value, type_of(frame, name)))
     match operator:
         case "IN":
-            data_type, values = type_of(frame, name), value if isinstance(value, list | tuple) else [value]
+            data_type = type_of(frame, name)
+            values = value if isinstance(value, list | tuple) else [value]
             return tested.isin([typed_literal(item, data_type) for item in values])
         case "LIKE":
             return tested.like(str(value).replace("\\", "\\\\"))

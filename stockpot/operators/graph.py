@@ -19,10 +19,12 @@ from stockpot.operators import small_graphs
 from stockpot.operators.joins import attach, with_group_totals
 from stockpot.operators.ordering import asc, with_position
 from stockpot.operators.sets import stack
-from stockpot.runtime import materialize_measured, ship_with_tasks
+from stockpot.runtime import materialize, materialize_measured, ship_with_tasks
 
 TASK_LIMIT = 20_000
 
+_MOST_PARTS = 6
+
 ship_with_tasks(small_graphs.__name__)
 
 
@@ -90,10 +92,16 @@ def _solve(
     return solved.unionByName(by_joins(sized.where(is_large).drop("_edges"))) if found["large"] else solved
 
 
+def _folded(parts: list[DataFrame]) -> list[DataFrame]:
+    """The same rows in few parts, so that plans stay small however deep a graph is."""
+    return parts if len(parts) <= _MOST_PARTS else [materialize(stack(parts))]
+
+
 def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search from many starts at once: which `bits` of a `lane` first reach a `node` at a `distance`."""
     onward = edges.select("graph", F.col("source").alias("node"), "target")
-    frontier, steps = start, []
+    frontier = start
+    steps = []
     for distance in count(1):
         moved = frontier.join(onward, ["graph", "node"]).select("graph", "lane", F.col("target").alias("node"), "bits")
         visited = [step.withColumns({"seen": F.col("bits"), "bits": F.lit(0)}) for step in steps]
@@ -101,7 +109,7 @@ def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
         first_time = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
         arrivals = visits.groupBy("graph", "lane", "node").agg(first_time.alias("bits")).where(F.col("bits") != 0)
         frontier, found = materialize_measured(arrivals.withColumn("distance", F.lit(distance)), rows=F.count("*"))
-        steps.append(frontier)
+        steps = _folded([*steps, frontier])
         if not found["rows"]:
             break
     return stack(steps)
@@ -109,12 +117,13 @@ def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
 
 def _peel(edges: DataFrame) -> DataFrame:
     """Levels, found by taking away, again and again, the edges of the nodes that wait for nothing."""
-    remaining, released = edges, []
+    remaining = edges
+    released = []
     for level in count(2):
         waiting = remaining.select("graph", F.col("target").alias("source")).distinct().withColumn("waits", F.lit(True))
         is_free = F.col("waits").isNull()
         marked, found = materialize_measured(attach(remaining, waiting, ["graph", "source"]), free=F.count_if(is_free))
-        released.append(marked.where(is_free).select("graph", "target", F.lit(level).alias("level")))
+        released = _folded([*released, marked.where(is_free).select("graph", "target", F.lit(level).alias("level"))])
         remaining = marked.where(~is_free).drop("waits")
         if not found["free"]:
             break

@@ -44,13 +44,15 @@ def _trails_from_roots(links: DataFrame) -> DataFrame:
     d takes about log2(d) passes. Once a pass completes no trail, the open ones can only be going around loops.
     """
     is_complete = F.col("_above").isNull()
-    complete, unfinished = links.where(is_complete), links.where(~is_complete)
+    complete = links.where(is_complete)
+    unfinished = links.where(~is_complete)
     while True:
         upper = complete.union(unfinished).toDF("_above", "_further_above", "_upper_trail")
         extended = unfinished.join(upper, "_above").select(
             "_node", F.col("_further_above").alias("_above"), F.concat("_upper_trail", "_trail").alias("_trail")
         )
         extended, counts = materialize_measured(extended, trails=F.count("*"), completed=F.count_if(is_complete))
-        complete, unfinished = complete.union(extended.where(is_complete)), extended.where(~is_complete)
+        complete = complete.union(extended.where(is_complete))
+        unfinished = extended.where(~is_complete)
         if counts["completed"] in (0, counts["trails"]):
             return complete.drop("_above")

@@ -77,7 +77,8 @@ def join(
     if how in ("semi", "anti"):
         return _filter_by_keys(left, right, on, f"left_{how}").select(*columns(left_names))
 
-    taken, right_values = {name.lower() for name in left_names}, {}
+    taken = {name.lower() for name in left_names}
+    right_values = {}
     for name in right.columns if right_columns is None else right_columns:
         output = name
         while output.lower() in taken:

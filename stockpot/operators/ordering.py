@@ -95,7 +95,8 @@ def positioned(frame: DataFrame, order: Sequence[SortKey], name: str, start: int
     )
     # One row per shuffle partition.
     extents = sorted(ranges.groupBy("_range").agg(F.min(column(name)), F.count("*")).collect())
-    shifts, total = [0] * (extents[-1][0] + 1 if extents else 1), 0
+    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
+    total = 0
     for index, first_id, size in extents:
         shifts[index] = start + total - first_id
         total += size

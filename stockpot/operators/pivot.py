@@ -27,7 +27,8 @@ def pivot_values(frame: DataFrame, pivot_column: str, limit: int = MAX_PIVOT_VAL
 
 def _column_names(values: Sequence[Any], taken: Sequence[str]) -> list[str]:
     """A name for each value. Column names ignore case, so a value that would clash gets a number."""
-    used, names = {name.lower() for name in taken}, []
+    used = {name.lower() for name in taken}
+    names = []
     for value in values:
         name = base = str(value) or "empty"
         number = 1
@@ -56,7 +57,8 @@ def pivot(
     if function not in SIMPLE_FUNCTIONS:
         raise DefinitionError(f"cannot pivot with the aggregation {function!r}")
     values = values or pivot_values(frame, pivot_column, limit)
-    pivot_type, used = type_of(frame, pivot_column), {pivot_column.lower(), value_column.lower()}
+    pivot_type = type_of(frame, pivot_column)
+    used = {pivot_column.lower(), value_column.lower()}
     groups = keys or [name for name in frame.columns if name.lower() not in used]
     names = _column_names(values, groups)
 

@@ -55,7 +55,8 @@ def _lowercase(frame: DataFrame, step: Step) -> DataFrame:
 
 
 def _find_replace(frame: DataFrame, step: Step) -> DataFrame:
-    find, replacement = F.lit(step.get("find", "")), F.lit(step.get("replace", ""))
+    find = F.lit(step.get("find", ""))
+    replacement = F.lit(step.get("replace", ""))
     return _replace(frame, step, lambda text: F.replace(text, find, replacement))
 
 

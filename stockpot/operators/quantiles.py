@@ -22,7 +22,8 @@ def with_quantile_buckets(frame: DataFrame, orders: Mapping[str, Sequence[str]],
 
 
 def _bucket(frame: DataFrame, order: Sequence[str], buckets: int) -> Column:
-    takes_part, key = column(order[0]).isNotNull(), F.struct(*columns(order))
+    takes_part = column(order[0]).isNotNull()
+    key = F.struct(*columns(order))
     keys = frame.where(takes_part).select(*columns(order))
     numbered = positioned(keys, [asc(name) for name in order], "_position", start=0)
     # A row lies above an interpolated edge exactly if it lies above the last row at or before that edge.

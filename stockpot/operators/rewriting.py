@@ -48,9 +48,11 @@ def rewrite_logged(frame: DataFrame, source: str, name: str, rules: Sequence[Rul
     `before` and `after`.
     """
     stages = [f"_stage_{index}" for index in range(len(rules))]
-    before, entries = F.col(source), []
+    before = F.col(source)
+    entries = []
     for stage, rule in zip(stages, rules):
-        frame, after = frame.withColumn(stage, rule.apply(before)), F.col(stage)
+        frame = frame.withColumn(stage, rule.apply(before))
+        after = F.col(stage)
         entry = record(rule=rule.name, matches=count_matches(before, rule.pattern), before=before, after=after)
         entries.append(F.when(before != after, entry))
         before = after

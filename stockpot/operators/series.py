@@ -19,7 +19,9 @@ def with_series(frame: DataFrame, name: str, start: Column, stop: Column, step:
     """
     if step == 0:
         raise DefinitionError("a series cannot have the step 0")
-    start, stop, stride = start.cast("bigint"), stop.cast("bigint"), step * _VALUES_PER_PIECE
+    start = start.cast("bigint")
+    stop = stop.cast("bigint")
+    stride = step * _VALUES_PER_PIECE
     has_values, nearer = (start <= stop, F.least) if step > 0 else (start >= stop, F.greatest)
     pieces = frame.withColumn("_piece", F.explode(F.when(has_values, F.sequence(start, stop, F.lit(stride)))))
     values = F.sequence("_piece", nearer(F.col("_piece") + (stride - step), stop), F.lit(step))

@@ -46,7 +46,9 @@ def surplus_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     `side` is 'source' or 'target', `surplus` is by how many rows, and `absent_in_other` marks the set difference.
     This is EXCEPT and EXCEPT ALL in both directions for the price of one pre-aggregated shuffle.
     """
-    from_source, in_source, in_target = F.col("_from_source"), F.col("_in_source"), F.col("_in_target")
+    from_source = F.col("_from_source")
+    in_source = F.col("_in_source")
+    in_target = F.col("_in_target")
     both = source.withColumn("_from_source", F.lit(True)).union(target.withColumn("_from_source", F.lit(False)))
     counts = both.groupBy(*columns(source.columns)).agg(
         F.count_if(from_source).alias("_in_source"), F.count_if(~from_source).alias("_in_target")

@@ -36,7 +36,8 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
     def most_differences(larger_size: Column) -> Column:
         return F.floor(larger_size * (2 * (1 - threshold) / (1 + threshold)) + _EPSILON).cast("int")
 
-    sets, size = frame.select(*columns(keys), "chars").distinct(), F.length("chars")
+    sets = frame.select(*columns(keys), "chars").distinct()
+    size = F.length("chars")
     as_larger = _cores(sets.withColumn("_differences", most_differences(size)), size * (1 - threshold) + _EPSILON)
     # The smaller set of a pair has at most half of the differing characters. It tries every size of partner.
     partner_sizes = F.sequence(most_differences(size), most_differences(F.floor(size / threshold + _EPSILON)))
@@ -46,7 +47,8 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
     signature = F.xxhash64("_differences", "_part", "_core", "_drops").alias("_signature")
     larger = as_larger.select(*columns(keys), signature, F.col("chars").alias("other_chars"))
     smaller = as_smaller.withColumn("_drops", partner_drops).select(*columns(keys), signature, "chars")
-    one, other = F.col("chars"), F.col("other_chars")
+    one = F.col("chars")
+    other = F.col("other_chars")
     shared = F.size(F.array_intersect(F.split(one, ""), F.split(other, "")))
     similarity = F.try_divide(shared, size + F.length(other) - shared).alias("similarity")
     in_order = (size < F.length(other)) | ((size == F.length(other)) & (one < other))
@@ -70,7 +72,9 @@ def _cores(sets: DataFrame, own_drops: Column) -> DataFrame:
         .withColumn("_slack", (F.col("_differences") / parts).cast("int"))
     )
     # The places of up to two characters to drop, the later one first; 0 drops none.
-    allowed, later, earlier = F.least("_slack", own_drops), F.col("_later"), F.col("_earlier")
+    allowed = F.least("_slack", own_drops)
+    later = F.col("_later")
+    earlier = F.col("_earlier")
     later_places = F.sequence(F.lit(0), F.when(allowed >= 1, F.length("_text")).otherwise(0))
     earlier_places = F.sequence(F.lit(0), F.when((allowed >= 2) & (later > 0), later - 1).otherwise(0))
 

@@ -38,7 +38,8 @@ def reachable(source: list[Node], target: list[Node], is_seed: list[bool]) -> It
     links = list(zip(zip(source, target), is_seed))
     successors = _successors(edge for edge, seed in links if not seed)
     for origin, frontier in _successors(edge for edge, seed in links if seed).items():
-        seen, distance = set(), 0
+        seen = set()
+        distance = 0
         while frontier := {successor for node in frontier for successor in successors[node]} - seen:
             seen |= frontier
             distance += 1
@@ -47,7 +48,8 @@ def reachable(source: list[Node], target: list[Node], is_seed: list[bool]) -> It
 
 def levels(source: list[Node], target: list[Node]) -> Iterator[tuple[Node, int | None]]:
     """Each node that has parents, with its level: parents before children, and those behind cycles last."""
-    successors, awaited = _successors(zip(source, target)), Counter(target)
+    successors = _successors(zip(source, target))
+    awaited = Counter(target)
     ready = deque((node, 1) for node in successors if node not in awaited)
     while ready:
         node, level = ready.popleft()
@@ -61,7 +63,8 @@ def levels(source: list[Node], target: list[Node]) -> Iterator[tuple[Node, int |
 
 def ancestor_counts(source: list[Node], target: list[Node]) -> Iterator[tuple[Node, int, int]]:
     """Each node that has parents, with the numbers of its parents and ancestors."""
-    successors, parents = _successors(zip(source, target)), Counter(target)
+    successors = _successors(zip(source, target))
+    parents = Counter(target)
     bit = {node: index for index, node in enumerate(successors)}
     ancestors = defaultdict(int)
     # In this order a node hands its ancestors on only once, unless a cycle brings it more.

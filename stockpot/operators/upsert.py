@@ -46,7 +46,8 @@ def merge(
     The source has one row per key, and some or all of the target's columns. A key that the target holds twice is
     updated twice. A row counts as updated only if one of its values really changes. Null is a key like any other.
     """
-    types, incoming = dict(target.dtypes), F.col("_incoming")
+    types = dict(target.dtypes)
+    incoming = F.col("_incoming")
     values = [name for name in source.columns if name not in keys]
     offered = source.select(*columns(keys), F.struct(*columns(source.columns)).alias("_incoming"))
     differs = any_of(

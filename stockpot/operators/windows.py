@@ -98,7 +98,8 @@ def _rank_ties(
             WindowColumn("_size", "sum", "_ties", following=None),
         ]
     )
-    before, size = F.col("_through") - F.col("_ties"), F.col("_size")
+    before = F.col("_through") - F.col("_ties")
+    size = F.col("_size")
     formulas = {
         "rank": before + 1,
         "dense_rank": F.col("_distinct"),
@@ -114,7 +115,8 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def _ntile(number: Column, size: Column, buckets: int) -> Column:
     """The bucket of the `number`th of `size` rows. The first `size % buckets` buckets hold one row more."""
-    small, larger_buckets = _quotient(size, buckets), size % buckets
+    small = _quotient(size, buckets)
+    larger_buckets = size % buckets
     in_larger = number <= larger_buckets * (small + 1)
     among_small = _quotient(number - 1 - larger_buckets, F.greatest(small, F.lit(1)))
     return (F.when(in_larger, _quotient(number - 1, small + 1)).otherwise(among_small) + 1).cast("int")
@@ -136,7 +138,8 @@ class _BlockedWindow:
     def compute(self, wanted: Sequence[WindowColumn]) -> DataFrame:
         """The input rows with the wanted columns."""
         results = {item.name: self._expression(item) for item in wanted}
-        reach, position = max(item.reach for item in wanted), F.col("_position")
+        reach = max(item.reach for item in wanted)
+        position = F.col("_position")
         blocks = F.sequence(self._block_of(F.greatest(position - reach, F.lit(0))), self._block_of(position + reach))
         rows = self._rows.withColumn("_block", F.explode(blocks) if reach else F.col("_home"))
         if self._carried:
@@ -174,7 +177,8 @@ class _BlockedWindow:
 
     def _aggregate(self, function: str, value: Column, preceding: int | None, following: int | None) -> Column:
         """An aggregate over a frame. An open end takes carried totals, which already cover rows lent from there."""
-        counted, carried_sides = value, []
+        counted = value
+        carried_sides = []
         if preceding is None:
             counted = F.when(F.col("_home") >= F.col("_block"), counted)
             carried_sides.append("before")
@@ -203,7 +207,8 @@ class _BlockedWindow:
         crossing = attach(self._rows, F.broadcast(openers), self._keys, "left_semi")
         in_order = Window.partitionBy(*columns(self._keys)).orderBy("_home")
         in_reverse = Window.partitionBy(*columns(self._keys)).orderBy(F.desc("_home"))
-        partials, totals = {}, {}
+        partials = {}
+        totals = {}
         for index, (function, value) in enumerate(self._carried):
             of_rows, of_partials = _PARTIALS[function]
             partials[f"_partial_{index}"] = of_rows(value)

@@ -97,7 +97,8 @@ class Flow:
         return [other for other in self.recipes if recipe in self._parents(other)]
 
     def _closure(self, start: Iterable[Recipe], neighbours: Callable[[Recipe], list[Recipe]]) -> "Flow":
-        found, frontier = set(), set(start)
+        found = set()
+        frontier = set(start)
         while frontier:
             found |= frontier
             frontier = {neighbour for recipe in frontier for neighbour in neighbours(recipe)} - found

@@ -64,7 +64,8 @@ def load_project(definition: Definition, source_dir: str) -> Project:
 
 
 def _source(dataset: Definition, connections: Mapping[str, Connection], source_dir: str) -> Dataset:
-    params, default = dataset.get("params", {}), Connection("filesystem", {"root": source_dir})
+    params = dataset.get("params", {})
+    default = Connection("filesystem", {"root": source_dir})
     connection = connections[params["connection"]] if "connection" in params else default
     file_format = params.get("format", "parquet")
     return Dataset(
@@ -76,7 +77,8 @@ def _source(dataset: Definition, connections: Mapping[str, Connection], source_d
 
 
 def _step(step: Definition) -> Build | Truncate:
-    kind, params = step.get("type"), step.get("params", {})
+    kind = step.get("type")
+    params = step.get("params", {})
     if kind == "build_flowitem":
         datasets = tuple(item.get("itemId") for item in params.get("builds", []))
         return Build(datasets, recursive=params.get("jobType") == "RECURSIVE_BUILD")

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from stockpot.dialects.translation import as_spark_sql
 from stockpot.errors import DefinitionError
 from stockpot.plans.sql import run_sql
 from stockpot.plans.visual import KINDS, Params, run_visual
@@ -15,6 +16,7 @@ SQL_KINDS = ("sql", "hive", "impala")
 
 type Variables = Mapping[str, Any]
 
+_FOREIGN_DIALECTS = {"oracle": "oracle", "postgresql": "postgres", "postgres": "postgres"}
 _INPUT_PARAMETERS = ("input", "leftInput", "rightInput", "input1", "input2")
 
 
@@ -78,12 +80,13 @@ def visual_recipe(name: str, kind: str, params: Params, *outputs: str) -> Recipe
     return Recipe(name, tuple(inputs), outputs, lambda context: run_visual(kind, params, context.read))
 
 
-def sql_recipe(name: str, script: str, inputs: Sequence[str], *outputs: str) -> Recipe:
-    """A recipe that runs a Spark SQL script over its inputs; see `run_sql`."""
+def sql_recipe(name: str, script: str, inputs: Sequence[str], *outputs: str, dialect: str | None = None) -> Recipe:
+    """A recipe that runs a script over its inputs; see `run_sql`. One in another `dialect` is translated first."""
 
     def compute(context: Context) -> DataFrame:
         frames = {dataset: context.read(dataset) for dataset in inputs}
-        return run_sql(context.catalog.spark, script, frames, context.variables)
+        spark = context.catalog.spark
+        return run_sql(spark, as_spark_sql(spark, script, dialect) if dialect else script, frames, context.variables)
 
     return Recipe(name, tuple(inputs), outputs, compute)
 
@@ -95,9 +98,12 @@ def recipe_from_definition(definition: Mapping[str, Any]) -> Recipe:
         return [item["ref"] for item in definition.get(role, {}).get("main", {}).get("items", [])]
 
     try:
-        name, kind = definition["name"], definition["type"].lower()
+        name = definition["name"]
+        kind = definition["type"].lower()
         if kind in SQL_KINDS:
-            return sql_recipe(name, definition["payload"], datasets("inputs"), *datasets("outputs"))
+            stated = definition.get("dialect") or definition.get("params", {}).get("engine", "")
+            dialect = _FOREIGN_DIALECTS.get(stated.lower())
+            return sql_recipe(name, definition["payload"], datasets("inputs"), *datasets("outputs"), dialect=dialect)
         return visual_recipe(name, kind, definition["params"], *datasets("outputs"))
     except KeyError as missing:
         raise DefinitionError(f"a recipe's definition lacks {missing}") from None

@@ -66,7 +66,8 @@ def _join(read: Reader, params: Params) -> DataFrame:
 
 
 def _aggregation(spec: Params) -> Aggregation:
-    function, value = spec.get("function", "count"), spec.get("column", "*")
+    function = spec.get("function", "count")
+    value = spec.get("column", "*")
     return Aggregation(
         name=spec.get("alias", f"{function.upper()}_{value}"),
         function=function.lower(),
@@ -134,7 +135,8 @@ def _sample(read: Reader, params: Params) -> DataFrame:
 
 def _split(read: Reader, params: Params) -> DataFrame:
     """Route each row to the first output whose conditions hold. An output without conditions takes the rest."""
-    frame, routes = read(params["input"]), {}
+    frame = read(params["input"])
+    routes = {}
     for rule in params["routes"]:
         if rule["output"] in routes:
             raise DefinitionError(f"output {rule['output']!r} has more than one route")

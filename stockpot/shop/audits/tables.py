@@ -13,7 +13,8 @@ TABLES_ABOUT_PEOPLE = ("crm_customers", "raw_customer_import", "web_sessions")
 
 def inventory_row_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stock positions that appeared, vanished or changed from each monthly snapshot to the next."""
-    stock, position = read_source(spark, source_dir, "inventory_snapshots"), ["product_id", "warehouse_location"]
+    stock = read_source(spark, source_dir, "inventory_snapshots")
+    position = ["product_id", "warehouse_location"]
     return version_changes(stock, "snapshot_date", position, ["quantity_on_hand", "reorder_point"]).select(
         "snapshot_date",
         *position,

@@ -56,7 +56,8 @@ def import_typed_load(spark: SparkSession, source_dir: str, output_dir: str | No
 def customers_upsert_on_conflict(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert each customer's newest record into two copies of the CRM: one updates known customers, one does not."""
     catalog = open_catalog(spark, source_dir, output_dir)
-    crm, changes = catalog.read("crm_customers"), contact_changes(catalog.read("raw_customer_import"))
+    crm = catalog.read("crm_customers")
+    changes = contact_changes(catalog.read("raw_customer_import"))
     newest = first_per_group(changes, ["customer_id"], [desc(name) for name in RECORD_VERSION])
     records = materialize(newest.select("customer_id", "first_name", "last_name", "email", "phone"))
 

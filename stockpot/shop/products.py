@@ -42,7 +42,8 @@ def _metrics(context: Context) -> DataFrame:
 
     tie_breaks = [asc(name, nulls_last=True) for name in ("warehouse_location", "quantity_on_hand", "reorder_point")]
     stock = first_per_group(context.read("inventory_snapshots"), ["product_id"], [desc("snapshot_date"), *tie_breaks])
-    on_hand, reorder_at = F.col("quantity_on_hand"), F.col("reorder_point").cast("bigint")
+    on_hand = F.col("quantity_on_hand")
+    reorder_at = F.col("reorder_point").cast("bigint")
     stock_status = first_label({"REORDER": on_hand <= reorder_at, "LOW": on_hand <= 2 * reorder_at}, otherwise="OK")
 
     metrics = products.join(sales, "product_id", "left").join(stock, "product_id", "left").select(

@@ -78,8 +78,10 @@ def full_project_rebuild(
 
     Returns each built dataset with its wave, the run that wrote it and its stored row count.
     """
-    catalog, progress = open_catalog(spark, source_dir, output_dir), new_folder(spark, "progress")
-    needed, variables = FLOW.upstream_of(MAIN_OUTPUTS), {"AS_OF": as_of}
+    catalog = open_catalog(spark, source_dir, output_dir)
+    progress = new_folder(spark, "progress")
+    needed = FLOW.upstream_of(MAIN_OUTPUTS)
+    variables = {"AS_OF": as_of}
     needed.build(catalog, variables, progress, stop_after_wave=pause_after_wave)
     return stack(
         catalog.read(built.dataset).agg(

@@ -102,7 +102,8 @@ def order_window_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_group_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, the exact median and spread of amounts, and first and last status, per payment method and overall."""
-    orders, by_date = read_source(spark, source_dir, "erp_orders"), (asc("order_date"), asc("order_id"))
+    orders = read_source(spark, source_dir, "erp_orders")
+    by_date = (asc("order_date"), asc("order_id"))
     statistics = [
         Aggregation("order_count", "count"),
         Aggregation("amount_count", "count", "total_amount"),
@@ -151,7 +152,8 @@ def orders_split(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def order_dialect_expressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar fields and labels of each order, as the shop's Oracle and PostgreSQL reports compute them."""
-    day, label_parts = F.col("order_date"), (F.col("status"), F.lit("/"), F.col("payment_method"))
+    day = F.col("order_date")
+    label_parts = (F.col("status"), F.lit("/"), F.col("payment_method"))
     return read_source(spark, source_dir, "erp_orders").select(
         "order_id",
         to_char(day, "DD-MON-YYYY").alias("date_text"),

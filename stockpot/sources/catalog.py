@@ -84,7 +84,8 @@ class Catalog:
     def write_routed(self, names: Sequence[str], frame: DataFrame) -> dict[str, int]:
         """Overwrite several datasets in one pass, each with the rows whose `ROUTE` names it; return their sizes."""
         self._refuse_sources(names)
-        content, routed = frame.drop(ROUTE), Observation()
+        content = frame.drop(ROUTE)
+        routed = Observation()
         if _FOLDER_KEY in map(str.lower, frame.columns):
             return {name: self.write(name, frame.where(F.col(ROUTE) == name).drop(ROUTE)) for name in names}
         counts = F.array(*(F.count_if(F.col(ROUTE) == name) for name in names)).alias("counts")

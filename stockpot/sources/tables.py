@@ -7,11 +7,12 @@ use. State that must move together with the rows, such as a watermark, goes into
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockpot.errors import ConcurrentWriteError
@@ -22,10 +23,10 @@ from stockpot.sources.types import conform, empty_frame
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `files` are relative to the table's folder. Version 0 is the empty table."""
+    """One state of a table. Its `parts` are folders or single files within the table's folder. Version 0 is empty."""
 
     number: int = 0
-    files: Sequence[str] = ()
+    parts: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -47,25 +48,40 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
-        return self.read_files(self.current().files)
+        return self.read_parts(self.current().parts)
 
-    def read_files(self, files: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        """Some of the table's files, with the table's columns or those of `schema`."""
+    def read_parts(self, parts: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """Some of the table's folders or files, with the table's columns or those of `schema`."""
         schema = schema or self.schema
-        if not files:
+        if not parts:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{file}" for file in files))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def split_parts(self, parts: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> tuple[
+        list[str], list[str]
+    ]:
+        """The files that hold a row which `choose` keeps, and the rest of `parts`. Only file names are collected."""
+        if not parts:
+            return [], []
+        rows = self.read_parts(parts).withColumn("_file", F.substring_index("_metadata.file_path", "/", -3))
+        chosen = {row["_file"] for row in choose(rows).select("_file").distinct().collect()}
+        opened = {file.rpartition("/")[0] for file in chosen}.intersection(parts)
+        siblings = {
+            f"{folder}/{name}" for folder in opened for name in filesystem.list_names(
+                self.spark, f"{self.path}/{folder}"
+            )
+        }
+        return sorted(chosen), sorted(siblings.union(parts) - opened - chosen)
 
     def stage(self, frame: DataFrame, schema: StructType | None = None) -> tuple[list[str], int]:
-        """Write rows as new files that no reader sees until they are committed. Returns the files and row count."""
+        """Write rows where no reader sees them until they are committed. Returns their parts and their number."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows = Dataset(f"{self.path}/{folder}").write(conform(frame, schema or self.schema))
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}") if rows else []
-        return [f"{folder}/{name}" for name in names], rows
+        rows = Dataset(f"{self.path}/{folder}").write(conform(frame, schema or self.schema), "append")
+        return [folder] if rows else [], rows
 
-    def commit(self, base: Version, files: Sequence[str], **properties: Any) -> Version:
-        """Make `files` the table's content and update its properties, provided that `base` is still current."""
-        version = Version(base.number + 1, list(files), {**base.properties, **properties})
+    def commit(self, base: Version, parts: Sequence[str], **properties: Any) -> Version:
+        """Make `parts` the table's content and update its properties, provided that `base` is still current."""
+        version = Version(base.number + 1, list(parts), {**base.properties, **properties})
         record = json.dumps(asdict(version))
         if not filesystem.publish_text(self.spark, self._versions, f"{version.number:012}.json", record):
             raise ConcurrentWriteError(f"version {version.number} of {self.path} has already been written")
@@ -74,8 +90,8 @@ class StoredTable:
     def overwrite(self, frame: DataFrame, **properties: Any) -> Version:
         """Replace all rows. `frame` may read the table itself."""
         base = self.current()
-        files, _ = self.stage(frame)
-        return self.commit(base, files, **properties)
+        parts, _ = self.stage(frame)
+        return self.commit(base, parts, **properties)
 
     def starting_as(self, frame: DataFrame) -> "StoredTable":
         """This table, filled with `frame` if it has never been written."""
@@ -86,5 +102,5 @@ class StoredTable:
     def append(self, frame: DataFrame, **properties: Any) -> Version:
         """Add rows."""
         base = self.current()
-        files, _ = self.stage(frame)
-        return self.commit(base, [*base.files, *files], **properties)
+        parts, _ = self.stage(frame)
+        return self.commit(base, [*base.parts, *parts], **properties)

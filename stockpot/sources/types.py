@@ -46,7 +46,8 @@ class DeclaredType(NamedTuple):
 def declared_type(declaration: str | None, dialect: str | None = None) -> DeclaredType:
     """Read a declaration such as 'decimal(12,2)' or 'VARCHAR2(40)'. In the dialect 'oracle' a date has a time."""
     name, _, suffix = (declaration or "").lower().partition("(")
-    data_type, sizes = _TYPES.get(name.strip(), T.StringType()), [int(size) for size in re.findall(r"-?\d+", suffix)]
+    data_type = _TYPES.get(name.strip(), T.StringType())
+    sizes = [int(size) for size in re.findall(r"-?\d+", suffix)]
     match data_type:
         case T.DateType() if dialect == "oracle":
             return DeclaredType(T.TimestampNTZType())
@@ -75,7 +76,8 @@ def declared_schema(
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """The columns of `schema`, in its order and types. A null in a required column fails the job."""
-    present, fields = dict(frame.dtypes), []
+    present = dict(frame.dtypes)
+    fields = []
     for field in schema:
         value = column(field.name)
         if not field.nullable:

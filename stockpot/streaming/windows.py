@@ -35,7 +35,8 @@ def count_in_windows(
     same reason no later event can belong to a window that ended `lateness` before the newest event, and Spark may
     forget that window. Open windows are written too, and replaced as they grow.
     """
-    happened, arrived = column(event_time), column(arrival_time)
+    happened = column(event_time)
+    arrived = column(arrival_time)
     on_time = stream.where((happened <= arrived) & (happened >= arrived - F.lit(lateness)))
     counts = (
         on_time.withColumn("_instant", _instant(happened))

@@ -20,7 +20,7 @@ def test_discovery_keeps_metadata_and_reports_what_it_skips(spark, tmp_path, cat
         ("dataset", {"name": "a", "schema": COLUMNS, "metrics": "none"}),
         ("dataset", '{"name": "a", "schema": ['),
         ("dataset", {"name": "b", "schema": {"columns": COLUMNS}}),
-        ("recipe", {"name": "r", "type": "SQL", "inputs": {"main": {"items": [{"ref": "a"}, {}]}}}),
+        ("recipe", {"name": "r", "type": "SQL", "inputs": {"main": {"items": [{"ref": "a"}, "no object"]}}}),
         ("recipe", {"name": "r", "type": "shell"}),
         ("scenario", {"name": "no id"}),
         ("wiki", {"name": "home"}),

@@ -88,6 +88,12 @@ def test_levels_end_at_cycles(edges, task_limit):
     assert_rows(levels(edges, task_limit), expected)
 
 
+def test_joins_follow_a_long_chain():
+    chain = frame("graph int, source int, target int", [(0, node, node + 1) for node in range(8)])
+    assert_rows(levels(chain, task_limit=0), [(0, node, node + 1) for node in range(1, 9)])
+    assert_rows(ancestor_counts(chain, task_limit=0), [(0, node, 1, node) for node in range(1, 9)])
+
+
 def test_a_tree_is_flattened_depth_first_without_its_loops():
     tree = [(1, None, "M"), (2, 1, None), (3, 1, "a/b"), (4, 3, "Z"), (5, 1, "a/b"), (6, None, "A")]
     lost = [(7, 8, "loop"), (8, 7, "loop"), (9, 8, "under a loop"), (10, 10, "own boss"), (11, 99, "boss has left")]

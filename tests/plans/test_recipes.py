@@ -146,6 +146,23 @@ def test_exported_definitions_run(orders, catalog):
         assert_rows(recipe_from_definition(definition).build(catalog.with_sources(orders=orders)).select("id"), [(11,)])
 
 
+def test_oracle_and_postgresql_scripts_run_with_their_own_meanings(orders, catalog):
+    def result(engine, payload):
+        inputs = {"main": {"items": [{"ref": "orders"}]}}
+        definition = {"name": "r", "type": "sql", "params": {"engine": engine}, "payload": payload, "inputs": inputs}
+        return recipe_from_definition(definition).evaluate(catalog.with_sources(orders=orders))
+
+    oracle = r"""SELECT "NOTE" || 'it''s\n', ADD_MONTHS(day - 1, 1) FROM orders WHERE day < SYSDATE AND id = 11"""
+    assert_rows(result("ORACLE", oracle), [("it's\\n", datetime.date(2024, 3, 31))])
+    postgres = """
+        CREATE TEMP TABLE small AS SELECT * FROM orders WHERE note ILIKE 'A%' AND day < NOW() - INTERVAL '1 days';
+        SELECT amount::NUMERIC, id::text, ARRAY[1] || ARRAY[2], '{"a": "b"}' ->> 'a' FROM small;
+    """
+    assert_rows(result("POSTGRESQL", postgres), [(Decimal("9.5"), "9", [1, 2], "b")])
+    with pytest.raises(DefinitionError, match="connect_by"):
+        result("ORACLE", "SELECT id FROM orders CONNECT BY PRIOR id = amount")
+
+
 def test_statements_build_on_each_other_and_leave_nothing_behind(spark, orders):
     script = """
         -- first; with a semicolon

@@ -62,12 +62,13 @@ def test_a_merge_tells_real_changes_from_none():
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table):
-    untouched = table.append(frame(ROWS, [(1, 1), (None, 1)])).files
-    table.append(frame(ROWS, [(2, 1)]))
+    first, second = frame(ROWS, [(1, 1), (None, 1)]).coalesce(1), frame(ROWS, [(2, 1)])
+    table.overwrite(first.union(second))
+    untouched = {row[0] for row in table.read().where("id = 1").select(F.input_file_name()).collect()}
     changes = frame(ROWS, [(2, 2), (3, 2)])
     assert merge_into(table, changes, ["id"]).report() == {"insert": 1, "update": 1, "unchanged": 2}
     assert merge_into(table, changes, ["id"]).report() == {"insert": 0, "update": 0, "unchanged": 4}
-    assert set(untouched) < set(table.current().files)
+    assert untouched < set(table.read().inputFiles())
     assert_rows(table.read(), [(1, 1), (None, 1), (2, 2), (3, 2)])
 
 
