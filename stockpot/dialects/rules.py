@@ -188,6 +188,12 @@ def _quoted_for_spark(piece: Column) -> Column:
 
 
 _JSON_FIELD = rf"({_LEFT}|{TEXT_LITERAL})\s*->>\s*'(\w+)'"
+# A single SELECT up to its own LIMIT. After a set operator, the limit would belong to the whole.
+_LIMITED_SELECT = (
+    r"\bSELECT(?<!(?:UNION|ALL|EXCEPT|INTERSECT)\s{1,200}SELECT)\s++((?:DISTINCT\s++)?+)"
+    rf"((?:{PARENTHESES}|(?!\s*+(?:SELECT|UNION|EXCEPT|INTERSECT|LIMIT)\b)(?:\w++|\s++|[^;()]))*+)"
+    r"\s*LIMIT\s+(\d++)(?!\s*,)"
+)
 _CAST = _rule("::", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")
 _FROM_DUAL = _rule("DUAL", r"\s+FROM\s+DUAL\b", "")
 _SHARED_LEFTOVERS = {
@@ -236,6 +242,7 @@ TSQL = Target(
         _rule("MINUS", r"\bMINUS\b", "EXCEPT"),
         _rule("NEXTVAL", r"\b([\w.]+)\.NEXTVAL\b", "NEXT VALUE FOR $1"),
         _rule("OFFSET", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
+        *[_rule("LIMIT", _LIMITED_SELECT, "SELECT $1TOP $3 $2")] * _PASSES,
         _rule("LIMIT", r"\bLIMIT\s+(\d++)(?!\s*,)", "OFFSET 0 ROWS FETCH NEXT $1 ROWS ONLY"),
         _rule("TRUE", r"\b(?<!IS\s|NOT\s)TRUE\b", "1"),
         _rule("FALSE", r"\b(?<!IS\s|NOT\s)FALSE\b", "0"),

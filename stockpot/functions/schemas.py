@@ -17,15 +17,17 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
     """Two column lists lined up by name, as an array of `name`, `old` entry and `new` entry.
 
     An entry is null where its list lacks the name. Null lists are empty, entries without a name are ignored, and of
-    a repeated name the last entry counts. The work stays inside the row and costs one sort of the names.
+    a repeated name the last entry counts. The work stays inside the row and costs at most one sort of the names.
     """
 
+    def name_of(entry: Column) -> Column:
+        return F.lower(entry["name"]) if ignore_case else entry["name"]
+
     def places(entries: Column, is_new: bool) -> Column:
         def place(entry: Column, index: Column) -> Column:
-            name = F.lower(entry["name"]) if ignore_case else entry["name"]
             # Sorted like this, the last old entry of a name is directly followed by its last new entry.
             turn = -index if is_new else index
-            return record(name=name, is_new=is_new, turn=turn)
+            return record(name=name_of(entry), is_new=is_new, turn=turn)
 
         return F.filter(F.transform(or_empty(entries), place), lambda entry: entry["name"].isNotNull())
 
@@ -43,7 +45,11 @@ def aligned_columns(old: Column, new: Column, ignore_case: bool = False) -> Colu
 
         return F.array_compact(F.transform(ordered, pair))
 
-    return evaluated_once(F.sort_array(F.concat(places(old, False), places(new, True))), pair_up)
+    names = F.transform(old, name_of)
+    is_in_step = (old["name"] == new["name"]) & (F.size(F.array_distinct(F.array_compact(names))) == F.size(old))
+    by_place = F.zip_with(old, new, lambda before, after: record(name=name_of(before), old=before, new=after))
+    by_name = evaluated_once(F.sort_array(F.concat(places(old, False), places(new, True))), pair_up)
+    return F.when(is_in_step, by_place).otherwise(by_name)
 
 
 def schema_differences(source: Column, target: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 _ESCAPE = re.compile(r"\\.")
-_KEYWORD = re.compile(r"\\b([A-Za-z])\w")
+# The keyword, or the group of alternative keywords, with which a pattern opens.
+_KEYWORDS = re.compile(r"\\b(?:(\w{2,})|\((?:\?:)?(\w+(?:\|\w+)+)\)(?![?*{]))[^|]*")
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -30,8 +31,9 @@ def unicode_pattern(pattern: str, ignore_case: bool = False) -> str:
         return f"(?<!{WORD_CHARACTER})" if opens else f"(?!{WORD_CHARACTER})"
 
     # Looking for the first letter before looking behind makes the search for a keyword several times faster.
-    keyword = _KEYWORD.match(pattern)
-    shortcut = f"(?={keyword[1]})" if keyword else ""
+    keywords = _KEYWORDS.fullmatch(pattern)
+    initials = "".join(word[0] for word in (keywords[1] or keywords[2]).split("|")) if keywords else ""
+    shortcut = f"(?=[{initials}])" if initials else ""
     return ("(?iU-u)" if ignore_case else "(?U)") + shortcut + _ESCAPE.sub(spell_out, pattern)
 
 

@@ -32,6 +32,7 @@ WEIGHTS = {
 # The least score of each grade but F, and the score below which a category is a risk of each level.
 GRADE_FLOORS = {"A": 90, "B": 75, "C": 60, "D": 40}
 RISK_CEILINGS = {"critical": 40, "high": 60, "medium": 75}
+# The advice for each grade.
 ADVICE = {
     "A": Advice("full_auto", 20, 4),
     "B": Advice("full_auto", 20, 4),

@@ -10,12 +10,15 @@ from stockpot.functions.text import unicode_pattern
 from stockpot.migration.assets import Projects, has_type, read_assets
 
 CUSTOM_IMPORT = r"import\s+custom_"
+BEGIN_AND_LATER_END = r"(?s)\A(?>.*?(?:\bBEGIN\b)).*?(?:\bEND\b)"
+OVER_200_LINES = r"\A(?:[^\n]*+\n){200}+"
+
 # The penalty for a recipe that holds a construct, however often.
 SQL_PENALTIES = {
     r"\bCONNECT\s+BY\b": 15,
     r"\bMERGE\s+INTO\b": 10,
     r"\bCURSOR\b": 20,
-    r"(?s)\A(?>.*?(?:\bBEGIN\b)).*?(?:\bEND\b)": 20,
+    BEGIN_AND_LATER_END: 20,
     r"\bPIVOT\b": 5,
     r"\bUNPIVOT\b": 5,
     r"\bLATERAL\b": 10,
@@ -23,7 +26,7 @@ SQL_PENALTIES = {
     r"\bXMLTABLE\b": 15,
     r"\bROWNUM\b": 5,
     r"\bCONNECT_BY_ROOT\b": 15,
-    r"\A(?:[^\n]*+\n){200}+": 10,
+    OVER_200_LINES: 10,
 }
 PYTHON_PENALTIES = {
     r"sdk\.Folder": 10,
@@ -35,6 +38,7 @@ PYTHON_PENALTIES = {
 # Connection types that the target supports fully, and those that need some work.
 SUPPORTED_CONNECTIONS = ("PostgreSQL", "Oracle", "SQLSERVER", "MySQL", "Azure", "Snowflake", "BigQuery")
 PARTLY_SUPPORTED_CONNECTIONS = ("HDFS", "S3", "GCS", "MongoDB", "Elasticsearch", "Cassandra")
+# The sizes above which a dataset is penalised.
 MANY_ROWS = 10_000_000
 MANY_BYTES = 2**30
 

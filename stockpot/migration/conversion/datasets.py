@@ -7,6 +7,7 @@ from stockpot.functions.columns import all_labels, constant, first_label, length
 from stockpot.functions.text import fill, in_backticks, in_brackets, strip
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
 
+# Source types that are databases, that go to the warehouse, and that are files; and the size of a large dataset.
 DATABASE_TYPES = ("oracle", "postgresql", "sqlserver", "mysql")
 WAREHOUSE_SOURCE_TYPES = ("sql_table", "sqlserver", "oracle", "postgresql")
 FILE_TYPES = ("csv", "parquet", "json", "filesystem")

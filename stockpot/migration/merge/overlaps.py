@@ -72,7 +72,7 @@ def group_links(members: DataFrame, threshold: float) -> DataFrame:
     same = groups.withColumns({"other_chars": F.col("chars"), "similarity": F.lit(1.0)})
     sought = stack([same, groups.join(similar, ["workspace", "asset_type", "chars"])])
     side_a = sought.withColumnsRenamed({**_side("a"), "other_chars": "chars_b"})
-    linked = side_a.join(groups.withColumnsRenamed(_side("b")), [*_SCOPE, "chars_b"])
+    linked = salted_join(side_a, groups.withColumnsRenamed(_side("b")), [*_SCOPE, "chars_b"])
     return linked.where(F.col("project_a") < F.col("project_b"))
 
 

@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import lookup, or_zero, percentage, record
+from stockpot.functions.columns import constant, lookup, or_zero, percentage, record
 from stockpot.migration.assets import ASSET_KEY, Projects, open_outputs, read_assets
 from stockpot.migration.merge.overlaps import NAME_THRESHOLD, RULES, find_overlaps, group_links, memberships, profiles
 from stockpot.operators.joins import attach, salted_join
@@ -66,28 +66,32 @@ def merge_projects(
     for policy in policies:
         pending = conflicts if POLICY_ACTIONS[policy] == "manual_review" else 0
         log.info("policy %s resolves %d conflicts and leaves %d pending", policy, conflicts - pending, pending)
+    return outputs.store("merged_assets", _remaining_assets(assets, outputs.read("merge_actions"), policies))
 
-    def role(side: str) -> Column:
-        return record(project_key=F.col(f"project_{side}"), asset_id=F.col(f"asset_{side}"), side=side)
 
-    involved = outputs.read("merge_actions").select(F.inline(F.array(role("a"), role("b")))).groupBy(ASSET_KEY).agg(
-        F.count_if(F.col("side") == "a").alias("as_a"), F.count_if(F.col("side") == "b").alias("as_b")
+def _remaining_assets(assets: DataFrame, pairs: DataFrame, policies: Sequence[str]) -> DataFrame:
+    sides = [record(project_key=F.col(f"project_{side}"), asset_id=F.col(f"asset_{side}"), side=side) for side in "ab"]
+    involved = pairs.select(F.inline(F.array(*sides))).groupBy(ASSET_KEY).agg(
+        F.count("*").alias("overlap_count"),
+        F.bool_or(F.col("side") == "a").alias("is_a"),
+        F.bool_or(F.col("side") == "b").alias("is_b"),
+    )
+    candidates = (
+        assets.join(involved, ASSET_KEY, "left")
+        .fillna({"overlap_count": 0, "is_a": False, "is_b": False})
+        .withColumn("conflict_policy", F.explode(constant(policies)))
     )
-    candidates = assets.join(involved, ASSET_KEY, "left").withColumns(or_zero("as_a", "as_b"))
     action = lookup(F.col("conflict_policy"), POLICY_ACTIONS)
-    as_a = F.col("as_a")
-    as_b = F.col("as_b")
-    dropped = ((action == "kept_a") & (as_b > 0)) | ((action == "kept_b") & (as_a > 0))
-    merged = candidates.withColumn("conflict_policy", F.explode(F.lit(list(policies)))).where(~dropped).select(
+    is_dropped = ((action == "kept_a") & F.col("is_b")) | ((action == "kept_b") & F.col("is_a"))
+    return candidates.where(~is_dropped).select(
         "conflict_policy",
         *ASSET_KEY,
         "workspace",
         "asset_type",
         F.concat_ws("__", "project_key", "asset_name").alias("merged_name"),
-        (as_a + as_b).alias("overlap_count"),
-        ((action == "manual_review") & (as_a + as_b > 0)).alias("needs_review"),
+        "overlap_count",
+        ((action == "manual_review") & (F.col("overlap_count") > 0)).alias("needs_review"),
     )
-    return outputs.store("merged_assets", merged)
 
 
 def merge_assessment(

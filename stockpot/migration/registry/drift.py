@@ -10,6 +10,7 @@ from stockpot.migration.registry.snapshots import take_snapshot
 from stockpot.operators.joins import matched, unmatched
 from stockpot.sources.tables import StoredTable
 
+# Each kind of drift, with its severity.
 SEVERITIES = {
     "asset_added": "info",
     "asset_removed": "warning",

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import length_of, or_empty
-from stockpot.loading.merging import merge_into
+from stockpot.loading.merging import replace_into
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, in_state, open_outputs, read_assets, registry_table
-from stockpot.operators.upsert import ACTION
+from stockpot.operators.sets import stack
 
 
 def problem_counts() -> list[Column]:
@@ -68,14 +68,17 @@ def registry_checkpoint_load(
 ) -> DataFrame:
     """Load saved states into the stored registry in turn, each asset replacing the stored one with its id.
 
-    Returns every stored asset with the state it was `loaded_from`, and whether the last load `replaced` it.
+    Returns every stored asset with the state it was `loaded_from`, and whether that `replaced` an earlier one's.
     """
     registry = registry_table(open_outputs(spark, output_dir))
-    loads = [merge_into(registry, read_assets(spark, source_dir, projects, name), ASSET_KEY) for name in snapshots]
-    return loads[-1].rows.select(
+    states = [read_assets(spark, source_dir, projects, name) for name in snapshots]
+    for state in states:
+        replace_into(registry, state, ASSET_KEY)
+    in_several = stack(states).groupBy(ASSET_KEY).agg((F.count("*") > 1).alias("replaced"))
+    return registry.read().join(in_several, ASSET_KEY, "left").select(
         *ASSET_KEY,
         F.col("snapshot_id").alias("loaded_from"),
-        (F.col(ACTION) == "update").alias("replaced"),
+        F.coalesce("replaced", F.lit(False)).alias("replaced"),
         "state",
         "target_type",
         *problem_counts(),

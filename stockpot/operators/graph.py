@@ -16,12 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockpot.functions.columns import named
 from stockpot.operators import small_graphs
-from stockpot.operators.joins import attach, with_group_totals
+from stockpot.operators.joins import attach, large_groups
 from stockpot.operators.ordering import asc, with_position
 from stockpot.operators.sets import stack
 from stockpot.runtime import materialize, materialize_measured, ship_with_tasks
 
-TASK_LIMIT = 20_000
+# At this size, the ancestor bits of one graph take about 100 MB at the very worst.
+TASK_LIMIT = 30_000
 
 _MOST_PARTS = 6
 
@@ -81,15 +82,15 @@ def _solve(
     shape: dict[str, Column],
 ) -> DataFrame:
     """Solve each graph in the way that its size allows. `shape` shows the names and types of the result."""
-    is_large = F.col("_edges") > task_limit
-    sized, found = materialize_measured(
-        with_group_totals(edges.distinct(), ["graph"], _edges=F.count("*")), large=F.count_if(is_large)
-    )
-    edge = F.struct(*(name for name in edges.columns if name != "graph"))
-    packed = sized.where(~is_large).groupBy("graph").agg(F.collect_list(edge).alias("edges"))
-    schema = sized.select("graph", *named(shape)).schema.toNullable()
+    edges = materialize(edges)
+    large = large_groups(edges, ["graph"], task_limit)
+    small = edges if large is None else attach(edges, large, ["graph"], "left_anti")
+    packed = small.groupBy("graph").agg(F.collect_set(F.struct(*edges.drop("graph").columns)).alias("edges"))
+    schema = edges.select("graph", *named(shape)).schema.toNullable()
     solved = packed.mapInArrow(partial(small_graphs.solve_each, in_task, to_arrow_schema(schema)), schema)
-    return solved.unionByName(by_joins(sized.where(is_large).drop("_edges"))) if found["large"] else solved
+    if large is None:
+        return solved
+    return solved.unionByName(by_joins(materialize(attach(edges, large, ["graph"], "left_semi").distinct())))
 
 
 def _folded(parts: list[DataFrame]) -> list[DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
 from stockpot.functions.columns import all_of, column, columns, named
+from stockpot.runtime import materialize_measured
 
 JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
 ROWS_PER_SHARD = 1000
@@ -99,14 +100,25 @@ def join(
     return joined
 
 
+def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than `limit` rows, with their `_rows`; None if there is no such key.
+
+    They are stored, so that Spark knows how few they are and can join them to `frame` without shuffling it.
+    """
+    sizes = frame.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    large, found = materialize_measured(sizes.where(F.col("_rows") > limit), groups=F.count("*"))
+    return large if found["groups"] else None
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = ROWS_PER_SHARD) -> DataFrame:
     """Inner join for keys that repeat on both sides, where a small input can make one task's output huge.
 
     The right rows of a key are dealt into shards of about `shard_rows`, and its left rows visit every shard.
     """
-    sizes = right.groupBy(*columns(keys)).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-    hot_keys = sizes.where(F.col("_shards") > 1)
-    shards = F.coalesce("_shards", F.lit(1))
+    hot_keys = large_groups(right, keys, shard_rows)
+    if hot_keys is None:
+        return left.join(right, list(keys))
+    shards = F.coalesce(F.ceil(F.col("_rows") / shard_rows), F.lit(1))
     dealt = attach(right, hot_keys, keys).withColumn("_shard", F.pmod(F.xxhash64(*columns(right.columns)), shards))
     visiting = attach(left, hot_keys, keys).withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return visiting.drop("_shards").join(dealt.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+    return visiting.drop("_rows").join(dealt.drop("_rows"), [*keys, "_shard"]).drop("_shard")

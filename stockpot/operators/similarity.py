@@ -44,15 +44,15 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
     as_smaller = _cores(sets.withColumn("_differences", F.explode(partner_sizes)), F.col("_differences") / 2)
     partner_drops = F.explode(F.sequence(F.lit(0), F.col("_slack") - F.col("_drops")))
 
-    signature = F.xxhash64("_differences", "_part", "_core", "_drops").alias("_signature")
-    larger = as_larger.select(*columns(keys), signature, F.col("chars").alias("other_chars"))
+    signature = F.xxhash64(*columns(keys), "_differences", "_part", "_core", "_drops").alias("_signature")
+    larger = as_larger.select(signature, F.col("chars").alias("other_chars"))
     smaller = as_smaller.withColumn("_drops", partner_drops).select(*columns(keys), signature, "chars")
     one = F.col("chars")
     other = F.col("other_chars")
     shared = F.size(F.array_intersect(F.split(one, ""), F.split(other, "")))
     similarity = F.try_divide(shared, size + F.length(other) - shared).alias("similarity")
     in_order = (size < F.length(other)) | ((size == F.length(other)) & (one < other))
-    candidates = smaller.join(larger, [*keys, "_signature"]).where(in_order)
+    candidates = smaller.join(larger, "_signature").where(in_order)
     pairs = candidates.select(*columns(keys), one, other, similarity).where(F.col("similarity") >= threshold).distinct()
     directions = F.array(F.struct(one, other), F.struct(other.alias("chars"), one.alias("other_chars")))
     return pairs.select(*columns(keys), F.inline(directions), "similarity")

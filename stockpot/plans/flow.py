@@ -77,18 +77,18 @@ class Flow:
         With a `progress` folder, the records are saved there after each wave, and a later call with the same folder
         resumes: it skips the recipes whose outputs are all on record. A half-written dataset never is.
         """
-        records = _load_progress(catalog, progress) if progress else []
-        finished = {record.dataset for record in records}
-        run_no = 1 + max((record.run_no for record in records), default=0)
+        earlier = _load_progress(catalog, progress) if progress else []
+        run_no = 1 + max((record.run_no for record in earlier), default=0)
+        records = {record.dataset: record for record in earlier if catalog.exists(record.dataset)}
         for wave, recipes in enumerate(self.waves()[:stop_after_wave], start=1):
-            pending = [recipe for recipe in recipes if not finished.issuperset(recipe.outputs)]
+            pending = [recipe for recipe in recipes if not records.keys() >= set(recipe.outputs)]
             sizes = concurrently(catalog.spark, lambda recipe: recipe.run(catalog, variables), pending)
             built = [Built(dataset, wave, run_no, rows) for written in sizes for dataset, rows in written.items()]
             if progress and built:
                 saved = json.dumps([asdict(record) for record in built])
                 filesystem.publish_text(catalog.spark, progress, f"run-{run_no:06}-wave-{wave:06}.json", saved)
-            records += built
-        return records
+            records |= {record.dataset: record for record in built}
+        return list(records.values())
 
     def _parents(self, recipe: Recipe) -> list[Recipe]:
         return [self._producers[dataset] for dataset in recipe.inputs if dataset in self._producers]

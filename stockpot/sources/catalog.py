@@ -1,5 +1,6 @@
 """Datasets by name."""
 
+import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,8 @@ ROUTE = "_route"
 # Characters that Spark percent-encodes in the name of a partition folder.
 _UNSAFE_IN_FOLDER = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _FOLDER_KEY = "dataset"
+# Written after a dataset's rows and gone with them, so a half-written dataset does not count as built.
+_SCHEMA_FILE = "_schema.json"
 
 
 class Catalog:
@@ -35,7 +38,6 @@ class Catalog:
         self.spark = spark
         self.root = root
         self._sources = dict(sources or {})
-        self._written: dict[str, StructType] = {}
 
     def with_sources(self, **sources: Dataset | DataFrame) -> "Catalog":
         """A catalog over the same root in which these names stand for other data."""
@@ -55,14 +57,14 @@ class Catalog:
         return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)
 
     def exists(self, name: str) -> bool:
-        """Whether the name is a source or has been built."""
-        return name in self._sources or filesystem.exists(self.spark, self.location(name))
+        """Whether the name is a source or has been built completely."""
+        return name in self._sources or filesystem.exists(self.spark, f"{self.location(name)}/{_SCHEMA_FILE}")
 
     def read(self, name: str) -> DataFrame:
         """The dataset's rows."""
         if not self.exists(name):
             raise DefinitionError(f"dataset {name!r} is not a source and has not been built")
-        found = self._sources.get(name, Dataset(self.location(name), self._written.get(name)))
+        found = self._sources[name] if name in self._sources else self._built(name)
         return found.read(self.spark) if isinstance(found, Dataset) else found
 
     def write(self, name: str, frame: DataFrame) -> int:
@@ -104,6 +106,10 @@ class Catalog:
             if name in self._sources:
                 raise DefinitionError(f"dataset {name!r} is a source and cannot be overwritten")
 
+    def _built(self, name: str) -> Dataset:
+        schema = json.loads(filesystem.read_text(self.spark, f"{self.location(name)}/{_SCHEMA_FILE}"))
+        return Dataset(self.location(name), StructType.fromJson(schema))
+
     def _record(self, name: str, schema: StructType, rows: int) -> None:
-        self._written[name] = schema
+        filesystem.publish_text(self.spark, self.location(name), _SCHEMA_FILE, schema.json())
         log.info("wrote %d rows to dataset %s", rows, name)

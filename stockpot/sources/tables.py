@@ -57,9 +57,9 @@ class StoredTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def split_parts(self, parts: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> tuple[
-        list[str], list[str]
-    ]:
+    def split_parts(
+        self, parts: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[str], list[str]]:
         """The files that hold a row which `choose` keeps, and the rest of `parts`. Only file names are collected."""
         if not parts:
             return [], []
@@ -67,9 +67,9 @@ class StoredTable:
         chosen = {row["_file"] for row in choose(rows).select("_file").distinct().collect()}
         opened = {file.rpartition("/")[0] for file in chosen}.intersection(parts)
         siblings = {
-            f"{folder}/{name}" for folder in opened for name in filesystem.list_names(
-                self.spark, f"{self.path}/{folder}"
-            )
+            f"{folder}/{name}"
+            for folder in opened
+            for name in filesystem.list_names(self.spark, f"{self.path}/{folder}")
         }
         return sorted(chosen), sorted(siblings.union(parts) - opened - chosen)
 

@@ -40,6 +40,9 @@ POSTGRES_TO_TSQL = {
     "a NOT ILIKE '%x y%' AND b = TRUE": "LOWER(a) NOT LIKE LOWER('%x y%') AND b = 1",
     "NOW() - INTERVAL '90 days', a || b": "DATEADD(day, -90, GETDATE()), a + b",
     "doc ->> 'kind', EXTRACT(YEAR FROM f(a))": "JSON_VALUE(doc, '$.kind'), DATEPART(YEAR, f(a))",
+    "SELECT DISTINCT a FROM (SELECT no_limit LIMIT 2) t ORDER BY a LIMIT 1": (
+        "SELECT DISTINCT TOP 1 a FROM (SELECT TOP 2 no_limit) t ORDER BY a"
+    ),
     "FROM t, LATERAL (SELECT text) m": "FROM t CROSS APPLY (SELECT text) m",
 }
 
@@ -64,6 +67,12 @@ def test_what_cannot_be_translated_is_flagged(spark, tmp_path):
     assert_rows(scripts.select("script", "review_flags", "failure"), expected)
 
 
+def test_a_limit_after_a_union_still_limits_the_whole(spark, tmp_path):
+    sources = recipes(tmp_path, "recipe.sql", ["SELECT a UNION ALL\n SELECT b ORDER BY 1 LIMIT 3"], dialect="mysql")
+    expected = "SELECT a UNION ALL\n SELECT b ORDER BY 1 OFFSET 0 ROWS FETCH NEXT 3 ROWS ONLY"
+    assert sql_recipe_translation(spark, sources).first().script == expected
+
+
 def test_sql_translated_for_spark_runs(spark, tmp_path):
     query = """
         SELECT 'a' || NULL || 'b', TO_CHAR(TO_DATE('29-FEB-2024', 'DD-MON-YYYY'), 'MM/DD'), TO_NUMBER('1.5'),

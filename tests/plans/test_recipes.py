@@ -57,9 +57,8 @@ def test_a_filter_value_that_does_not_fit_is_refused(orders, column, value):
 
 def test_filters_reach_the_scan_and_none_keeps_all_rows(orders, catalog):
     conditions = [{"column": "amount", "operator": ">", "value": "9.5"}]
-    assert "GreaterThan(amount,9.50)" in final_plan(
-        run("filter", catalog.store("orders", orders), conditions=conditions)
-    )
+    filtered = run("filter", catalog.store("orders", orders), conditions=conditions)
+    assert "GreaterThan(amount,9.50)" in final_plan(filtered)
     assert run("filter", orders).count() == 3
 
 

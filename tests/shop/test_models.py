@@ -35,9 +35,8 @@ def test_held_out_customers_are_ranked_about_as_well_as_by_last_login(spark, tab
 def test_held_out_labels_do_not_reach_the_model_and_versions_add_up(spark, tmp_path):
     dice, output = random.Random(0), str(tmp_path / "out")
     customers = [
-        {"customer_id": number, "loyalty_points": number, "churned": dice.random() < number / 100} for number in range(
-            100
-        )
+        {"customer_id": number, "loyalty_points": number, "churned": dice.random() < number / 100}
+        for number in range(100)
     ]
     first = churn_prediction(spark, shop(tmp_path / "true", crm_customers=customers), output).collect()
     held_out = {row.customer_id for row in first if row.data_split == "test"}

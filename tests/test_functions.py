@@ -119,8 +119,10 @@ def test_content_hashes_tell_null_from_empty():
 def test_column_lists_line_up_by_their_last_entries():
     old = [("a", "1"), ("gone", "2"), ("A", "3"), (None, "4"), None, ("gone", "5")]
     new = [("new", "6"), ("a", "7"), ("new", "8"), ("a", "9")]
+    in_step = [([("Y", "1")], [("Y", "2")]), ([("z", "1"), ("Z", "2")], [("z", "3"), ("Z", "4")])]
     entries = "array<struct<name: string, type: string>>"
-    lists = frame(f"old {entries}, new {entries}", [(old, new), (None, [("x", "0")]), (None, None)])
+    lists = frame(f"old {entries}, new {entries}", [(old, new), (None, [("x", "0")]), (None, None), *in_step])
     pairs = lists.select(F.inline(aligned_columns(F.col("old"), F.col("new"), ignore_case=True)))
     expected = [("a", "3", "9"), ("gone", "5", None), ("new", None, "8"), ("x", None, "0")]
+    expected += [("y", "1", "2"), ("z", "2", "4")]
     assert_rows(pairs.select("name", "old.type", "new.type"), expected)

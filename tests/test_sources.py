@@ -110,6 +110,14 @@ def test_a_table_changes_only_by_commit(spark, catalog):
         table.commit(base, staged)
 
 
+def test_a_half_written_dataset_cannot_be_read(spark, catalog):
+    catalog.write("numbers", spark.range(2))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        catalog.write("numbers", spark.range(5).where(F.assert_true(F.col("id") < 4).isNull()))
+    with pytest.raises(DefinitionError, match="has not been built"):
+        catalog.read("numbers")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
