@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from stockpot.operators.joins import unmatched
 from stockpot.runtime import new_folder
+from stockpot.sources import filesystem
 from stockpot.sources.catalog import Catalog
+from stockpot.sources.datasets import Dataset
 from stockpot.sources.tables import StoredTable
 
 type Projects = Sequence[str]
@@ -74,13 +76,16 @@ def save_projects(outputs: Catalog, assets: DataFrame) -> None:
 
 
 def read_assets(spark: SparkSession, source_dir: str, projects: Projects = (), snapshot: str = "current") -> DataFrame:
-    """One state of the registry that jobs have stored in the folder, or else of its `registry_assets.parquet`."""
-    stored = registry_table(Catalog(spark, source_dir))
-    if stored.current().number:
-        assets = stored.read()
-    else:
-        assets = spark.read.schema(ASSET_SCHEMA).parquet(f"{source_dir}/registry_assets.parquet")
-    return assets.where((F.col("snapshot_id") == snapshot) & in_projects(projects))
+    """One state of a folder's registry. Projects that jobs have stored there replace those of its Parquet file."""
+    wanted = (F.col("snapshot_id") == snapshot) & in_projects(projects)
+    saved = Dataset(f"{source_dir}/registry_assets.parquet", asset_schema())
+    table = registry_table(Catalog(spark, source_dir))
+    if not table.current().number:
+        return saved.read(spark).where(wanted)
+    stored = table.read().where(wanted)
+    if not filesystem.exists(spark, saved.path):
+        return stored
+    return stored.union(unmatched(saved.read(spark).where(wanted), stored, SAME_PROJECT))
 
 
 def read_exports(spark: SparkSession, source_dir: str, projects: Projects = ()) -> DataFrame:

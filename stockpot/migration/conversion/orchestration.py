@@ -7,7 +7,7 @@ from stockpot.functions.columns import first_label, lookup, named, or_empty, rec
 from stockpot.functions.text import fill, or_blank
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_exports
 from stockpot.migration.conversion.visual_scripts import SCRIPT_WRITERS
-from stockpot.migration.lineage.flows import read_flow_graphs
+from stockpot.migration.lineage.flows import FlowGraphs, read_flow_graphs
 from stockpot.migration.registry.discovery import PYTHON_KINDS, latest_definitions
 from stockpot.operators.sets import stack
 from stockpot.plans.recipes import SQL_KINDS
@@ -49,22 +49,27 @@ def _element(kind: str, name: Column, target_type: Column, review_flag: Column,
     return [*map(F.col, ASSET_KEY), *named(described | {"definition": definition, "review_flag": review_flag})]
 
 
-def flow_activities(flows: DataFrame) -> DataFrame:
-    """One activity per recipe of each flow. It waits for the recipes that feed it, directly or through a dataset."""
-    graphs = read_flow_graphs(flows)
-    is_recipe = ~F.lower(or_blank("node_type")).isin(*DATA_NODES)
-    from_nodes = graphs.edges.join(
-        graphs.nodes.select("project_key", F.col("node_name").alias("from"), is_recipe.alias("is_recipe")),
-        ["project_key", "from"],
-    )
+def _is_recipe() -> Column:
+    return ~F.lower(or_blank("node_type")).isin(*DATA_NODES)
+
+
+def _awaited_recipes(graphs: FlowGraphs) -> DataFrame:
+    """For each node, the recipes that feed it, directly or through a data node."""
+    kinds = graphs.nodes.select("project_key", F.col("node_name").alias("from"), _is_recipe().alias("is_recipe"))
+    from_nodes = graphs.edges.join(kinds, ["project_key", "from"])
     outputs = from_nodes.where("is_recipe").select("project_key", F.col("from").alias("awaited"), "to")
     readers = from_nodes.where(~F.col("is_recipe"))
     through_data = outputs.withColumnRenamed("to", "from").join(readers, ["project_key", "from"])
     # No list can be longer than the definition that it comes from.
-    waits = stack([outputs, through_data]).groupBy("project_key", F.col("to").alias("node_name")).agg(
+    return stack([outputs, through_data]).groupBy("project_key", F.col("to").alias("node_name")).agg(
         F.sort_array(F.collect_set("awaited")).alias("awaited")
     )
 
+
+def flow_activities(flows: DataFrame) -> DataFrame:
+    """One activity per recipe of each flow, which waits for the recipes that feed it."""
+    graphs = read_flow_graphs(flows)
+
     def activity_name(recipe: Column) -> Column:
         return F.concat(F.lit("run_"), recipe)
 
@@ -83,8 +88,8 @@ def flow_activities(flows: DataFrame) -> DataFrame:
         "unsupported_recipe": activity_type == "Placeholder",
         "reads_own_output": F.array_contains("awaited", recipe),
     }
-    recipes = graphs.nodes.where(is_recipe).withColumn("asset_id", F.concat(F.lit("flow_"), "project_key"))
-    return recipes.join(waits, ["project_key", "node_name"], "left").select(
+    recipes = graphs.nodes.where(_is_recipe()).withColumn("asset_id", F.concat(F.lit("flow_"), "project_key"))
+    return recipes.join(_awaited_recipes(graphs), ["project_key", "node_name"], "left").select(
         _element(
             "activity",
             activity_name(recipe),

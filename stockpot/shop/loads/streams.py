@@ -13,6 +13,8 @@ from stockpot.streaming.upsert import upsert_stream
 from stockpot.streaming.windows import count_in_windows
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, device_type string, session_count bigint"
+# The state is one count per device type and open hour, however many sessions arrive.
+STATE_PARTITIONS = 4
 CONTACT_SCHEMA = """
     customer_id bigint, email string, phone string, country_code string, changed_at timestamp_ntz, internal_id bigint
 """
@@ -29,7 +31,7 @@ def ingest_sessions(catalog: Catalog, inbox: str) -> DataFrame:
 def count_hourly_sessions(catalog: Catalog, inbox: str) -> DataFrame:
     """Count arriving sessions per hour of their start and device type, leaving out those over a day late."""
     table = catalog.table("hourly_sessions", StructType.fromDDL(HOURLY_SCHEMA))
-    sessions = arriving_files(catalog.spark, inbox, schema_of("web_sessions"))
+    sessions = arriving_files(catalog.spark, inbox, schema_of("web_sessions"), state_partitions=STATE_PARTITIONS)
     progress = catalog.folder("progress/hourly_sessions")
     count_in_windows(sessions, table, progress, "started_at", "loaded_at", ["device_type"], "session_count")
     return table.read()

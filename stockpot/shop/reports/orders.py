@@ -1,6 +1,6 @@
 """Selections, rankings and statistics of orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import or_zero
@@ -77,11 +77,9 @@ def orders_top_and_page(
     """The largest orders, and one later page of the same order, each with its position."""
     order = [desc("total_amount"), asc("order_id")]
     orders = read_source(spark, source_dir, "erp_orders").select("order_id", "customer_id", "total_amount")
-    leading = page(orders, order, max(top, skip + page_size))
-    # One task may number these rows, since the page bounds them.
-    row_no = F.row_number().over(Window.orderBy(*(key.expression() for key in order))).cast("bigint")
+    leading = with_position(page(orders, order, max(top, skip + page_size)), order, "row_no")
     selection = F.when(F.col("row_no") <= top, "top").when(F.col("row_no") > skip, "page")
-    selected = leading.withColumn("row_no", row_no).select(selection.alias("selection"), "row_no", *orders.columns)
+    selected = leading.select(selection.alias("selection"), "row_no", *orders.columns)
     return selected.where(F.col("selection").isNotNull())
 
 

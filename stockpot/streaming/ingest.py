@@ -8,9 +8,20 @@ from pyspark.sql.types import StructType
 
 
 def arriving_files(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream; by default all new files make one batch."""
+    """The Parquet files that arrive in a folder, as a stream; by default all new files make one batch.
+
+    Spark saves a state file per shuffle partition in every batch. A stream with little state can ask for fewer
+    `state_partitions`, and then runs in a session of its own.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 

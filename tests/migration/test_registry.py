@@ -73,6 +73,15 @@ def test_jobs_can_update_one_folder_in_turn_and_keep_other_projects(spark, tmp_p
     )
 
 
+def test_updating_the_source_folder_hides_no_project_or_baseline(spark, tmp_path):
+    assets = [asset("flow", "a"), asset("flow", "a", "Q"), asset("flow", "a", snapshot_id="baseline")]
+    folder = registry(tmp_path, assets)
+    migration_validation(spark, folder, folder, projects=["P"])
+    states = read_assets(spark, folder).select("project_key", "state")
+    assert_rows(states, [("P", "validation_failed"), ("Q", "converted")])
+    assert read_assets(spark, folder, snapshot="baseline").count() == 1
+
+
 def test_a_rerun_resets_its_stages_and_nothing_else(spark, tmp_path):
     assets = [
         asset(kind, kind, errors=["x"], review_flags=["y"]) for kind in ("recipe.python", "recipe.sql", "scenario")
