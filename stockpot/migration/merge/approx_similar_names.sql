@@ -7,4 +7,5 @@ SELECT DISTINCT ON (a.asset_type, a.name) a.asset_type, a.name, a.asset_count, b
 FROM names a
 JOIN names b ON a.asset_type = b.asset_type AND a.name <> b.name
 WHERE similarity >= 0.85
-ORDER BY similarity DESC, b.letters, b.name
+ORDER BY similarity DESC, b.letters,
+         CASE WHEN b.letters <> a.letters OR b.name < a.name THEN b.name END NULLS LAST, b.name DESC

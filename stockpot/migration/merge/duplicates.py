@@ -32,7 +32,7 @@ def approx_similar_names(
 ) -> DataFrame:
     """For each lower-cased name that has one, the most similar other name of the same asset type.
 
-    Names with the same characters are searched for once, and their first and last name stand for them all.
+    Names with the same characters are searched for once. The first of them stands for all, and itself gets the last.
     """
     assets = read_assets(spark, source_dir, projects)
     letters = ["asset_type", "chars"]
