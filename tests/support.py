@@ -64,7 +64,8 @@ def write_table(folder: Path, name: str, schema: str, rows: Iterable[tuple | dic
 
 def query_tables(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the Parquet tables in a folder."""
-    with duckdb.connect() as connection:
+    # Some statements compare all pairs. On tables too large for that, they should fail rather than fill the disk.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "12GB"}) as connection:
         for table in Path(folder).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
