@@ -3,9 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from stockpot.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 4
 
 SESSION_DEFAULTS = {
@@ -28,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_scratch_folders: WeakKeyDictionary[DataFrame, filesystem.ScratchFolder] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session with the settings that the library's jobs are designed for."""
@@ -59,12 +64,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and read it from there.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size of the
-    result. The files are removed when the application ends.
+    result. The files are removed by `release`, or else when the application ends.
     """
     spark = frame.sparkSession
-    folder = filesystem.make_scratch_folder(spark, f"{shared_folder(spark)}/stockpot")
-    frame.write.parquet(folder, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = filesystem.ScratchFolder(spark, f"{shared_folder(spark)}/stockpot")
+    frame.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _scratch_folders[stored] = folder
+    return stored
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -74,6 +81,24 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the files of results of `materialize` that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _scratch_folders.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, so that a loop needs the disk of one step only."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -48,10 +48,16 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     return not system.exists(final) and system.rename(draft, final)
 
 
-def make_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name in `parent`. That folder alone is removed when the application ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class ScratchFolder:
+    """A folder that is created under a new name in `parent`, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
