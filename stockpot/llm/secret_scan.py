@@ -21,7 +21,8 @@ from stockpot.llm.spans import find_matches, redact, running
 FORMAT_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# The look-ahead only spares most characters a comparison with each name.
+_ASSIGNMENT = r"""(?i)(?=[psta][aeop])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_ASSIGNED_LENGTH = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_DIGITS = "[0-9a-f]{32,}"
@@ -86,18 +87,21 @@ def labelled_samples(documents: DataFrame, max_documents: int = 200) -> DataFram
     digest = F.md5(F.concat_ws(" ", "word", "partner"))
     encoded = F.base64(F.unhex(digest))
     plain = F.translate(encoded, "+/", "")
-    ordinary = [
-        F.col("word"),
+    styles = [
         F.concat(one, F.initcap(other)),
+        F.concat(F.initcap(one), F.initcap(other)),
         F.concat_ws("_", one, other),
         F.upper(F.concat_ws("_", one, other)),
         F.concat_ws("/", one, other),
         F.concat_ws("-", one, other, (F.crc32(digest) % 10_000).cast("string")),
     ]
-    random = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), plain, F.upper(plain), F.lower(plain)]
-    samples = [record(sample=sample, is_random=False) for sample in ordinary]
-    samples += [record(sample=sample, is_random=True) for sample in random]
-    return pairs.select(F.inline(F.array(*samples)))
+    keys = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), plain, F.upper(plain), F.lower(plain)]
+
+    def one_of(choices: list[Column]) -> Column:
+        return F.elt((F.crc32(digest) % len(choices) + 1).cast("int"), *choices)
+
+    samples = [(F.col("word"), False), (one_of(styles), False), (one_of(keys), True)]
+    return pairs.select(F.inline(F.array(*(record(sample=sample, is_random=label) for sample, label in samples))))
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -171,10 +175,8 @@ def _without_explained_tokens(spans: Column) -> Column:
 
 def _transitions(token: Column) -> Column:
     """The places in the alphabet of each character, `one`, and of the `next`."""
-    places = F.transform(
-        F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0),
-        lambda character: F.position(character, F.lit(_ALPHABET)) - 1,
-    )
+    place_of = constant([_ALPHABET.find(chr(code)) for code in range(128)])
+    places = F.transform(F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0), lambda one: place_of[F.ascii(one)])
 
     def pair_up(known: Column) -> Column:
         following = F.slice(known, 2, F.greatest(F.size(known), F.lit(0)))
