@@ -26,7 +26,7 @@ _PARAGRAPHS_PER_SECTION = 8
 # From the root down, each level has the digests of its nodes end to end, and the code points at which they end.
 _TREE = "array<struct<digests: binary, ends: array<int>>>"
 _SPANS = "array<struct<start: int, end: int>>"
-_COMPARISON = f"struct<fingerprint: string, likeness: double, removed: {_SPANS}, added: {_SPANS}>"
+_COMPARISON = f"struct<fingerprint: string, likeness: double, only_in_text: {_SPANS}, only_in_version: {_SPANS}>"
 
 
 def fingerprint_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -48,8 +48,8 @@ def compare_versions(documents: DataFrame, versions: Sequence[str], keep: Sequen
     - `fingerprint`: its root.
     - `likeness`: the share of both texts' characters that lie in matching branches; 1 if both are empty. Branches
       match wherever they stand, so texts whose parts are only reordered have likeness 1 but different roots.
-    - `removed` and `added`: the spans of the text that the version lacks, and those of the version that the text
-      lacks, in code points with the end exclusive. Of repeated parts, the first ones are matched.
+    - `only_in_text` and `only_in_version`: the spans of each that the other lacks, in code points with the end
+      exclusive. Of repeated parts, the first ones are matched.
     """
 
     def compare(texts: pa.Array, *others: pa.Array) -> list:
