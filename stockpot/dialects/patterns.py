@@ -1,22 +1,50 @@
-"""Pieces of patterns that find things in SQL text."""
+"""Pieces of patterns that find things in SQL text.
+
+All but the first three are meant for one flat group: a call, a pair of parentheses or a CASE, in which literals,
+comments and inner groups are sealed. So none of them has to count parentheses.
+"""
+
+from stockpot.dialects.sealing import COMMENT_MARKS, VALUE_MARKS
 
 TEXT_LITERAL = r"'(?:[^']|'')*+'"
 QUOTED_NAME = r'"[^"]*+"|`[^`]*+`'
 COMMENT = r"--[^\n]*+|/\*(?s:.*?)\*/"
 
-# How deep parentheses may nest inside one argument. Calls with deeper ones are left as they are, and flagged.
-_NESTING = 8
-
-
-def _inside_parentheses(depth: int) -> str:
-    deeper = rf"|\({_inside_parentheses(depth - 1)}\)" if depth else ""
-    return rf"(?:[^'()]++|'[^']*+'{deeper})*+"
-
-
-PARENTHESES = rf"\({_inside_parentheses(_NESTING)}\)"
-ARGUMENT = rf"(?:[^'(),]++|'[^']*+'|{PARENTHESES})++"
+SEALED, _SEALED_COMMENT = (f"{start}[^{end}]*+{end}" for start, end in (VALUE_MARKS, COMMENT_MARKS))
+GAP = rf"(?:\s|{_SEALED_COMMENT})*+"
+# Words that stand before or between expressions, and so name neither a value nor a function.
+KEYWORD = (
+    r"(?<!\w)(?:ALL|AND|ANY|APPLY|AS|BETWEEN|BY|CASE|CHECK|CONFLICT|DEFAULT|DISTINCT|ELSE|END|ESCAPE|EXCEPT|EXISTS"
+    r"|FILTER|FROM|GROUP|HAVING|ILIKE|IN|INTERSECT|IS|JOIN|KEEP|KEY(?=\s*\()|LATERAL|LIKE|LIMIT|MINUS|NOT|ON|OR|OVER"
+    r"|PIVOT|PRIOR|RETURN|RETURNING|SELECT|SETS?|SOME|THEN|UNION|UNIQUE|UNPIVOT|USING|VALUES|WHEN|WHERE)(?!\w)"
+)
+
+PART = rf"(?:\w++|{SEALED})"
+NAME = rf"{PART}(?:\.{PART})*+"
+OPERAND = (
+    rf"(?!{KEYWORD})(?:(?:DATE|TIMESTAMP|INTERVAL)\s*+(?={SEALED}))?+:?{NAME}"
+    rf"(?:\s*+(?:OVER|FILTER|KEEP|WITHIN\s+GROUP)(?!\w)\s*+{PART})*+"
+)
+FACTOR = rf"[-+]?{OPERAND}"
+PRODUCT = rf"{FACTOR}(?:{GAP}[*/%]{GAP}{FACTOR})*+"
+SUM = rf"{PRODUCT}(?:{GAP}[-+]{GAP}{PRODUCT})*+"
+TYPE = rf"(?>DOUBLE\s+PRECISION|CHARACTER\s+(?:VARYING|{SEALED})|LONG\s+RAW|{PART})(?:\s+WITH(?:OUT)?\s+TIME\s+ZONE)?+"
+
+# What stands before a whole expression, and what must not follow it.
+BEFORE_EXPRESSION = rf"(?:[(\[,;=<>]|{KEYWORD}){GAP}"
+EXPRESSION_END = rf"(?!{SEALED}|{GAP}(?:[-+*/%^&|:.]|(?:AT|COLLATE)(?!\w)))"
+
+_FLAT = r"(?:[^()\[\]\w]++|(?!CASE(?!\w))\w++)*+"
+_TABLE_DEFINITION = rf"CREATE\s+(?:\w+\s+){{0,2}}TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{NAME}"
+FLAT_GROUP = (
+    rf"(?:(?<![\w.])(?:{_TABLE_DEFINITION}|(?=[\w.]++\s*+\()(?!\d|{KEYWORD})[\w.]++)\s*+)?+\({_FLAT}\)"
+    rf"|(?:ARRAY\s*+)?+\[{_FLAT}\]"
+    r"|CASE(?<!\wCASE)(?!\w)(?:[^()\[\]\w]++|(?!(?:CASE|END)(?!\w))\w++)*+END(?:\s+CASE(?!\w))?"
+)
+
+ARGUMENT = r"[^,]*[^,\s]"
 
 
 def call(name: str, *arguments: str) -> str:
-    """A call of the function `name` with these arguments, each captured as a group."""
-    return rf"\b(?:{name})\s*\(" + ",".join(rf"\s*({argument})\s*" for argument in arguments) + r"\s*\)"
+    """A group that is a call of the function `name` with these arguments, each captured."""
+    return rf"\A(?:{name})\s*+\(" + ",".join(rf"\s*+({argument})\s*+" for argument in arguments) + r"\s*+\)\z"

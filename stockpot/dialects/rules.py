@@ -1,301 +1,198 @@
-"""The rules that translate Oracle, PostgreSQL, MySQL and Hive SQL into T-SQL or Spark SQL."""
+"""What the translations into T-SQL and into Spark SQL have in common."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.dialects.patterns import ARGUMENT, PARENTHESES, TEXT_LITERAL, call
-from stockpot.functions.columns import evaluated_once, lookup
+from stockpot.dialects import patterns
+from stockpot.dialects.patterns import ARGUMENT, GAP, OPERAND, PRODUCT, SEALED, SUM, TYPE, call
+from stockpot.dialects.sealing import COMMENT_MARKS, seal, sealed, unseal
+from stockpot.dialects.types import ORACLE_OR_POSTGRES, retyped
+from stockpot.functions.columns import lookup
 from stockpot.functions.dialect import DATE_FORMAT_ELEMENTS
-from stockpot.functions.text import (
-    fill,
-    find_all,
-    in_backticks,
-    in_brackets,
-    literal_pattern,
-    replace_each,
-    strip,
-    unicode_pattern,
-)
+from stockpot.functions.text import fill, literal_pattern, replace_each, unicode_pattern
 from stockpot.operators.rewriting import Rule
 
-# While rules run, each literal, quoted name and comment is hidden as its number between two private-use characters.
-VALUE_MARK = "\ue000"
-COMMENT_MARK = "\ue001"
-
-# Date formats, each with the number of its T-SQL style.
-TSQL_DATE_STYLES = {"YYYY-MM-DD": "23", "DD-MON-YYYY": "106", "MM/DD/YYYY": "101", "YYYY/MM/DD": "111"}
-# Oracle and PostgreSQL type names, each with its T-SQL type.
-TSQL_TYPES = {
-    "NUMBER": "DECIMAL",
-    "VARCHAR2": "NVARCHAR",
-    "CLOB": "NVARCHAR(MAX)",
-    "BLOB": "VARBINARY(MAX)",
-    "DATE": "DATETIME2",
-    "TIMESTAMP": "DATETIME2",
-    "RAW": "VARBINARY",
-    "LONG RAW": "VARBINARY(MAX)",
-    "LONG": "NVARCHAR(MAX)",
-    "SERIAL": "INT IDENTITY(1,1)",
-    "BIGSERIAL": "BIGINT IDENTITY(1,1)",
-    "BOOLEAN": "BIT",
-    "TEXT": "NVARCHAR(MAX)",
-    "JSON": "NVARCHAR(MAX)",
-    "JSONB": "NVARCHAR(MAX)",
-    "UUID": "UNIQUEIDENTIFIER",
-    "BYTEA": "VARBINARY(MAX)",
-    "TIMESTAMPTZ": "DATETIMEOFFSET",
-    "INTERVAL": "NVARCHAR(100)",
-}
-# Oracle and PostgreSQL type names, each with its Spark SQL type.
-SPARK_TYPES = {
-    "NUMBER": "DECIMAL",
-    "VARCHAR2": "VARCHAR",
-    "CLOB": "STRING",
-    "BLOB": "BINARY",
-    "LONG RAW": "BINARY",
-    "TEXT": "STRING",
-    "JSON": "STRING",
-    "JSONB": "STRING",
-    "UUID": "STRING",
-    "BYTEA": "BINARY",
-    "TIMESTAMPTZ": "TIMESTAMP",
+IS_ORACLE = "source_dialect = 'oracle'"
+IS_POSTGRES = "source_dialect = 'postgres'"
+
+# Constructs that neither target has, by the flag that each raises.
+SHARED_LEFTOVERS = {
+    "outer_join": r"\(\+\)",
+    "connect_by": r"\bCONNECT\s+BY\b",
+    "merge": r"\bMERGE\s+INTO\b",
+    "pseudo_column": r"\b(?:ROWID|ROWNUM|CURRVAL|NEXTVAL)\b",
+    "procedural_code": r"\b(?:BEGIN|DECLARE|EXCEPTION|FUNCTION|DBMS_\w+)\b",
+    "database_link": r"\w@\w",
+    "materialized_view": r"\bMATERIALIZED\s+VIEW\b",
+    "on_conflict": r"\bON\s+CONFLICT\b",
+    "returning": r"\bRETURNING\b",
+    "generate_series": r"\bGENERATE_SERIES\b",
+    "json_operator": r"->|#>|@>",
+    "xml": r"\bXMLTABLE\b",
+    "extension": r"\b(?:pg_trgm|hstore|ltree|citext|pgcrypto|postgis)\b",
+    "distinct_on": r"\bDISTINCT\s+ON\b",
 }
+# Functions, and types with a size, that mean the same in the sources and in both targets.
+_SHARED_FUNCTIONS = """
+    ABS AVG CAST CEILING CHAR COALESCE CONCAT CONCAT_WS COUNT CUBE CUME_DIST DAY DECIMAL DENSE_RANK EXP FIRST_VALUE
+    FLOOR GROUPING LAG LAST_VALUE LEAD LEFT LOG10 LOWER MAX MIN MONTH NTILE NULLIF NUMERIC PERCENT_RANK POWER RANK
+    REPLACE REVERSE RIGHT ROLLUP ROUND ROW_NUMBER SIGN SQRT STRING_AGG SUBSTRING SUM TRIM UPPER YEAR
+"""
+_FORMAT_ELEMENT = "YYYY|YY|MON(?!TH)|MM|DD|HH24|HH12|HH|MI|SS"
 
-# A rule does not look inside what it has replaced, so one that can nest is applied this many times.
-_PASSES = 3
-_OPERAND = rf"(?:[\w.{VALUE_MARK}]*+{PARENTHESES}|[\w.{VALUE_MARK}]++)"
-# The operand before an operator, and the one after it. Parts of a CASE or of a window function are not operands.
-_LEFT = rf"(?<![\w.{VALUE_MARK}):])(?<!OVER\s)(?!END\b){_OPERAND}"
-_RIGHT = rf"(?!CASE\b){_OPERAND}(?!\s*OVER\b)"
-_FORMAT_ELEMENT = "YYYY|YY|MONTH|MON|MM|DD|HH24|HH12|HH|MI|SS"
-_DATE_FORMAT = rf"'(?:{_FORMAT_ELEMENT}|[-/:., ])++'"
-_TYPE_SIZE = r"(?:\s*\([\d\s,]+\))?"
-_IS_ORACLE = "source_dialect = 'oracle'"
+type Replacement = str | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Target:
     """How to reach a dialect.
 
-    `literal_rules` have to read a literal and run first. `code_rules` run with literals and comments hidden.
-    `leftovers` are constructs that the dialect does not have, by the flag that each raises if it is still there.
-    `requote` writes a hidden literal or quoted name in the dialect's own way.
+    `rules` rewrite one flat group, in their order; what has parentheses or commas in their output, they seal, unless
+    it is the whole group. `leftovers` are patterns for what the dialect lacks, beyond `SHARED_LEFTOVERS`; they are not
+    looked for in scripts of the `native` dialects. `notes` are patterns for comments that call for a look. `requote`
+    writes a literal, quoted name or comment in the dialect's own way.
     """
 
-    literal_rules: Sequence[Rule]
-    code_rules: Sequence[Rule]
+    rules: Sequence[Rule]
     leftovers: Mapping[str, str]
+    native: Sequence[str]
+    notes: Mapping[str, str]
     requote: Callable[[Column], Column]
 
 
-def _pattern(found: str) -> str:
+def pattern(found: str) -> str:
+    """A pattern for SQL words, in any case."""
     return unicode_pattern(found, ignore_case=True)
 
 
-def _rule(construct: str, found: str, replacement: str | Callable[[Column], Column], only_if: str = "") -> Rule:
+def rule(construct: str, found: str, replacement: Replacement, only_if: str = "") -> Rule:
     """A rule that is named for its `construct`: a piece of text, in any case, without which it cannot apply."""
-    return Rule(construct, _pattern(found), replacement, only_if, clue=f"(?i){literal_pattern(construct)}")
+    return Rule(construct, pattern(found), replacement, only_if, clue=f"(?i){literal_pattern(construct)}")
 
 
-def _with_date_format(function: str, template: str) -> Rule:
-    """Rewrite `function(value, 'format')`, with the format in the letters that Spark and T-SQL both use."""
-    found = call(function, ARGUMENT, _DATE_FORMAT)
+def built_rule(construct: str, found: str, groups: int, build: Callable[..., Column], only_if: str = "") -> Rule:
+    """A rule that seals what `build` makes of the unsealed groups of a match. Where that is null, the match stays."""
 
     def rewritten(match: Column) -> Column:
-        value, date_format = (F.regexp_extract(match, _pattern(found), group) for group in (1, 2))
-        letters = replace_each(F.upper(date_format), _FORMAT_ELEMENT, lambda part: lookup(part, DATE_FORMAT_ELEMENTS))
-        return fill(template, value=value, format=letters)
+        parts = (unseal(F.regexp_extract(match, pattern(found), group + 1)) for group in range(groups))
+        return F.coalesce(seal(build(*parts)), match)
 
-    return _rule(function, found, rewritten)
+    return rule(construct, found, rewritten, only_if)
 
 
-def _to_date_with_style() -> Rule:
-    found = call("TO_DATE", ARGUMENT, f"'({'|'.join(TSQL_DATE_STYLES)})'")
+def expression_rule(construct: str, found: str, build: Callable[[Column], Column], only_if: str = "") -> Rule:
+    """A rule for operators. It takes only a whole expression, so no operand is torn from a neighbouring operator."""
+    whole = f"({patterns.BEFORE_EXPRESSION})({found}){patterns.EXPRESSION_END}"
+    start = pattern(rf"\A{patterns.BEFORE_EXPRESSION}")
 
     def rewritten(match: Column) -> Column:
-        value, date_format = (F.regexp_extract(match, _pattern(found), group) for group in (1, 3))
-        style = lookup(F.upper(date_format), TSQL_DATE_STYLES)
-        return fill("CONVERT(DATE, {value}, {style})", value=value, style=style)
+        built = seal(build(F.regexp_replace(match, start, "")))
+        return F.coalesce(F.concat(F.regexp_extract(match, start, 0), built), match)
+
+    return rule(construct, whole, rewritten, only_if)
+
+
+def note(flag: str) -> str:
+    """A sealed comment that marks the place for which a flag is raised."""
+    return sealed(f"/* review: {flag} */", COMMENT_MARKS)
 
-    return _rule("TO_DATE", found, rewritten)
 
+def other_functions(known: str) -> str:
+    """A pattern for the call of any function that is neither among the `known` nor shared by all dialects."""
+    names = "|".join((known + _SHARED_FUNCTIONS).split())
+    table_with_columns = r"(?<!(?:INTO|TABLE|EXISTS|VIEW|WITH|REFERENCES)\s{1,20})"
+    return rf"(?<![\w.])(?=[\w.]++\s*+\((?!\+\))){table_with_columns}(?!\d|{patterns.KEYWORD}|(?:{names})\s*\()"
 
-def _decode_as_case(match: Column) -> Column:
-    """DECODE with any number of arguments. A search for NULL matches null, as it does in Oracle."""
 
-    def case(arguments: Column) -> Column:
-        def piece(argument: Column, index: Column) -> Column:
-            test = F.when(F.upper(argument) == "NULL", "IS NULL").otherwise(F.concat(F.lit("= "), argument))
-            return (
-                F.when(index == 0, "CASE")
-                .when(index % 2 == 0, F.concat(F.lit("THEN "), argument))
-                .when(index == F.size(arguments) - 1, F.concat(F.lit("ELSE "), argument))
-                .otherwise(F.concat_ws(" ", F.lit("WHEN"), arguments[0], test))
-            )
+def cast_rules(cast: Callable[[Column, Column], Column]) -> tuple[Rule, Rule]:
+    """The rule for chains of `::`, which binds tightest, and the one for a group that is a CAST."""
 
-        return F.concat_ws(" ", F.transform(arguments, piece), F.lit("END"))
+    def chain(match: Column) -> Column:
+        value, types = F.substring_index(match, "::", 1), F.split(F.regexp_replace(match, r"\A.+?::", ""), "::")
+        return seal(F.aggregate(types, value, lambda so_far, declared: cast(so_far, unseal(declared))))
+
+    return (
+        rule("::", rf"(?<![\w.:]){OPERAND}(?:::{TYPE})++(?!{SEALED})", chain),
+        built_rule("CAST", rf"\ACAST\s*+\(\s*+({ARGUMENT})\s*+(?<!\w)AS\s++({TYPE})\s*+\)\z", 2, cast),
+    )
 
-    return evaluated_once(F.transform(find_all(F.regexp_extract(match, r"(?s)\((.*)\)", 1), ARGUMENT), strip), case)
 
+def column_type_rule(types: Mapping[str, str]) -> Rule:
+    """Rename types only where a table's definition has them, since the same words also serve as column names."""
+    definition = pattern(rf"([(,]{GAP}{patterns.PART}\s++)({TYPE})")
 
-def _oracle_concat(template: str) -> Rule:
-    """Oracle's `||` skips nulls, so a chain of them becomes one call of a function that does."""
+    def renamed(column: Column) -> Column:
+        name, declared = (F.regexp_extract(column, definition, group) for group in (1, 2))
+        return F.concat(name, retyped(unseal(declared), types))
 
-    def rewritten(chain: Column) -> Column:
-        return fill(template, parts=F.array_join(find_all(chain, _pattern(_OPERAND)), ", "))
+    return rule("TABLE", r"(?s)\ACREATE\s.*", lambda table: replace_each(table, definition, renamed))
 
-    return _rule("||", rf"{_LEFT}(?:\s*\|\|\s*{_RIGHT})++", rewritten, _IS_ORACLE)
 
+def concat_rules(skipping_nulls: str, keeping_nulls: Callable[[Column], Column]) -> list[Rule]:
+    """Oracle's `||` skips nulls and binds like `+`. That of the others keeps nulls and binds more loosely."""
 
-def _type_rules(column_types: Mapping[str, str], cast_types: Mapping[str, str]) -> list[Rule]:
-    """Rename types only where a type can stand, since the same words also serve as column names."""
+    def parts(chain: Column) -> Column:
+        return F.split(chain, r"\s*\|\|\s*")
 
-    def renamed(text: Column, types: Mapping[str, str]) -> Column:
-        final_name = _pattern(rf"\b(?:{'|'.join(types)})\z")
-        return replace_each(text, final_name, lambda name: lookup(F.upper(name), types, otherwise=name))
+    def as_call(chain: Column) -> Column:
+        return fill(skipping_nulls, parts=F.array_join(parts(chain), ", "))
 
-    gap = rf"(?:\s|{COMMENT_MARK}\d+{COMMENT_MARK})*+"
-    column_and_type = _pattern(rf"[(,]{gap}[\w{VALUE_MARK}]+\s+(?:{'|'.join(column_types)})\b")
+    others = "source_dialect NOT IN ('oracle', 'mysql')"
     return [
-        _rule(
-            "TABLE",
-            rf"\bCREATE\s+(?:\w+\s+){{0,2}}TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?[\w.{VALUE_MARK}]+\s*{PARENTHESES}",
-            lambda table: replace_each(table, column_and_type, lambda column: renamed(column, column_types)),
-        ),
-        _rule(
-            "CAST",
-            rf"\bAS\s+(?:{'|'.join(cast_types)})(?={_TYPE_SIZE}\s*\))",
-            lambda cast: renamed(cast, cast_types),
-        ),
+        expression_rule("||", rf"{SUM}(?:{GAP}\|\|{GAP}{PRODUCT})++", as_call, IS_ORACLE),
+        expression_rule("||", rf"{SUM}(?:{GAP}\|\|{GAP}{SUM})++", lambda chain: keeping_nulls(parts(chain)), others),
     ]
 
 
-def _quoted_for_tsql(piece: Column) -> Column:
-    return F.when(piece.startswith("`"), in_brackets(F.btrim(piece, F.lit("`")))).otherwise(piece)
+def json_field_rule(template: str) -> Rule:
+    """`document ->> 'key'`, for a key that is one word."""
 
+    def build(document: Column, key: Column) -> Column:
+        return fill(template, document=document, key=F.nullif(F.regexp_extract(key, r"\A'(\w+)'\z", 1), F.lit("")))
 
-def _quoted_for_spark(piece: Column) -> Column:
-    """To Spark, unlike to Oracle and PostgreSQL, double quotes make a text and a backslash is an escape."""
-    return (
-        F.when(~F.col("source_dialect").isin("oracle", "postgres"), piece)
-        .when(piece.startswith('"'), in_backticks(F.btrim(piece, F.lit('"'))))
-        .when(piece.startswith("'"), F.replace(piece, F.lit("\\"), F.lit("\\\\")))
-        .otherwise(piece)
-    )
+    return built_rule("->>", rf"(?<![\w.:])({OPERAND})\s*+->>\s*+({SEALED})", 2, build)
 
 
-_JSON_FIELD = rf"({_LEFT}|{TEXT_LITERAL})\s*->>\s*'(\w+)'"
-# A single SELECT up to its own LIMIT. After a set operator, the limit would belong to the whole.
-_LIMITED_SELECT = (
-    r"\bSELECT(?<!(?:UNION|ALL|EXCEPT|INTERSECT)\s{1,200}SELECT)\s++((?:DISTINCT\s++)?+)"
-    rf"((?:{PARENTHESES}|(?!\s*+(?:SELECT|UNION|EXCEPT|INTERSECT|LIMIT)\b)(?:\w++|\s++|[^;()]))*+)"
-    r"\s*LIMIT\s+(\d++)(?!\s*,)"
-)
-_CAST = _rule("::", rf"({_LEFT})::(\w+{_TYPE_SIZE})", "CAST($1 AS $2)")
-_FROM_DUAL = _rule("DUAL", r"\s+FROM\s+DUAL\b", "")
-_SHARED_LEFTOVERS = {
-    "outer_join": r"\(\+\)",
-    "connect_by": r"\bCONNECT\s+BY\b",
-    "merge": r"\bMERGE\s+INTO\b",
-    "pseudo_column": r"\b(?:ROWID|ROWNUM|CURRVAL|NEXTVAL)\b",
-    "procedural_code": r"\b(?:BEGIN|DECLARE|EXCEPTION|FUNCTION|DBMS_\w+)\b",
-    "database_link": r"\w@\w",
-    "materialized_view": r"\bMATERIALIZED\s+VIEW\b",
-    "on_conflict": r"\bON\s+CONFLICT\b",
-    "returning": r"\bRETURNING\b",
-    "generate_series": r"\bGENERATE_SERIES\b",
-    "json_operator": r"->|#>|@>",
-    "xml": r"\bXMLTABLE\b",
-    "extension": r"\b(?:pg_trgm|hstore|ltree|citext|pgcrypto|postgis)\b",
-}
+def date_pattern(date_format: Column) -> Column:
+    """A quoted date format in the letters that Spark and T-SQL both use; null if it has an element they lack."""
+    letters = replace_each(F.upper(date_format), _FORMAT_ELEMENT, lambda part: lookup(part, DATE_FORMAT_ELEMENTS))
+    return F.when(date_format.rlike(rf"(?i)\A'(?:{_FORMAT_ELEMENT}|[-/:., ])++'\z"), letters)
 
-TSQL = Target(
-    literal_rules=[
-        _to_date_with_style(),
-        _with_date_format("TO_CHAR", "FORMAT({value}, {format})"),
-        _rule("DATE_TRUNC", call("DATE_TRUNC", r"'(\w+)'", ARGUMENT), "DATETRUNC($2, $3)"),
-        _rule("->>", _JSON_FIELD, r"JSON_VALUE($1, '\$.$2')"),
-        _rule(
-            "INTERVAL",
-            rf"({_LEFT})\s*(?:\+|(-))\s*INTERVAL\s+'(\d+)\s*(second|minute|hour|day|week|month|year)s?'",
-            "DATEADD($4, $2$3, $1)",
-        ),
-    ],
-    code_rules=[
-        *[_CAST] * _PASSES,
-        *[_oracle_concat("CONCAT({parts})")] * _PASSES,
-        _rule("ILIKE", rf"(?!NOT\s)({_LEFT})\s+(NOT\s+)?ILIKE\s+({_RIGHT})(?!\s*\|)", "LOWER($1) $2LIKE LOWER($3)"),
-        _rule("||", r"\|\|", "+", "source_dialect NOT IN ('oracle', 'mysql')"),
-        *[_rule("DECODE", rf"\bDECODE\s*\({ARGUMENT}(?:,{ARGUMENT}){{2,}}+\)", _decode_as_case)] * _PASSES,
-        *[_rule("NVL2", call("NVL2", *[ARGUMENT] * 3), "IIF($1 IS NOT NULL, $2, $3)")] * _PASSES,
-        _rule("NVL", r"\bNVL\s*\(", "COALESCE("),
-        _rule("IFNULL", r"\bIFNULL\s*\(", "COALESCE("),
-        _rule("SYSDATE", r"\bSYSDATE\b", "GETDATE()"),
-        _rule("NOW", r"\bNOW\s*\(\s*\)", "GETDATE()"),
-        _rule("ADD_MONTHS", call("ADD_MONTHS", ARGUMENT, ARGUMENT), "DATEADD(month, $2, $1)"),
-        _rule("EXTRACT", r"\bEXTRACT\s*\(\s*(YEAR|QUARTER|MONTH|DAY|HOUR|MINUTE|SECOND)\s+FROM\s+", "DATEPART($1, "),
-        _rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS FLOAT)"),
-        _rule("LISTAGG", r"\bLISTAGG\s*\(", "STRING_AGG("),
-        _rule("MINUS", r"\bMINUS\b", "EXCEPT"),
-        _rule("NEXTVAL", r"\b([\w.]+)\.NEXTVAL\b", "NEXT VALUE FOR $1"),
-        _rule("OFFSET", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
-        *[_rule("LIMIT", _LIMITED_SELECT, "SELECT $1TOP $3 $2")] * _PASSES,
-        _rule("LIMIT", r"\bLIMIT\s+(\d++)(?!\s*,)", "OFFSET 0 ROWS FETCH NEXT $1 ROWS ONLY"),
-        _rule("TRUE", r"\b(?<!IS\s|NOT\s)TRUE\b", "1"),
-        _rule("FALSE", r"\b(?<!IS\s|NOT\s)FALSE\b", "0"),
-        _rule("LATERAL", r"(?:,|\sCROSS\s+JOIN)\s*LATERAL\s*\(", " CROSS APPLY ("),
-        _FROM_DUAL,
-        # A column of Oracle's DATE holds a time, while a cast to DATE is meant to drop it.
-        *_type_rules(TSQL_TYPES, {name: kind for name, kind in TSQL_TYPES.items() if name != "DATE"}),
-    ],
-    leftovers={
-        **_SHARED_LEFTOVERS,
-        "untranslated_function": r"\b(?:DECODE|NVL2|TO_DATE|TO_CHAR|TO_NUMBER|ADD_MONTHS|EXTRACT|DATE_TRUNC)\s*\(",
-        "untranslated_operator": r"::|\|\||\b(?:ILIKE|TRUE|FALSE)\b",
-        "interval": r"\bINTERVAL\b",
-        "array": r"\bARRAY\s*\[",
-        "lateral": r"\bLATERAL\b",
-        "pivot": r"\b(?:UN)?PIVOT\b",
-        "paging_needs_order": r"\b(?:LIMIT|FETCH\s+NEXT)\b",
-    },
-    requote=_quoted_for_tsql,
-)
 
-SPARK_SQL = Target(
-    literal_rules=[
-        _with_date_format("TO_DATE", "CAST(to_timestamp({value}, {format}) AS DATE)"),
-        _with_date_format("TO_CHAR", "date_format({value}, {format})"),
-        _rule("->>", _JSON_FIELD, r"get_json_object($1, '\$.$2')"),
-    ],
-    code_rules=[
-        _rule("ARRAY", r"\bARRAY\s*\[([^\[\]]*)\]", "array($1)"),
-        *[_CAST] * _PASSES,
-        *[_oracle_concat("concat_ws('', {parts})")] * _PASSES,
-        _rule("SYSDATE", r"\bSYSDATE\b", "current_timestamp()"),
-        _rule("DOW", rf"\bEXTRACT\s*\(\s*DOW\s+FROM\s+({ARGUMENT})\)", "(dayofweek($1) - 1)"),
-        _rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
-        _rule("CAST", r"\bAS\s+(?:NUMBER|NUMERIC)(?=\s*\))", "AS DECIMAL(38, 10)"),
-        _rule(
-            "ADD_MONTHS",
-            call("ADD_MONTHS", ARGUMENT, ARGUMENT),
-            "if(date($1) = last_day($1), last_day(add_months($1, $2)), add_months($1, $2))",
-            _IS_ORACLE,
-        ),
-        _FROM_DUAL,
-        *_type_rules(SPARK_TYPES, SPARK_TYPES),
-    ],
-    leftovers={
-        **_SHARED_LEFTOVERS,
-        "untranslated_function": r"\b(?:TO_DATE|TO_CHAR|TO_NUMBER)\s*\(",
-        "array": r"\bARRAY\s*\[",
-        "distinct_on": r"\bDISTINCT\s+ON\b",
-        "identity": r"\b(?:BIG)?SERIAL\b",
-        "xml": r"\b(?:XMLTABLE|FOR\s+XML)\b",
-    },
-    requote=_quoted_for_spark,
-)
+def to_char_rule(template: str) -> Rule:
+    """TO_CHAR of a date. The month's name takes the case of its format: MON gives JAN, Mon Jan and mon jan."""
+
+    def build(value: Column, date_format: Column) -> Column:
+        case = F.when(date_format.contains("MO"), "UPPER(%s)").when(date_format.contains("mo"), "LOWER(%s)")
+        text = fill(template, value=value, format=date_pattern(date_format))
+        return F.when(text.isNotNull(), F.printf(case.otherwise("%s"), text))
+
+    return built_rule("TO_CHAR", call("TO_CHAR", ARGUMENT, SEALED), 2, build)
 
-TARGETS = {"tsql": TSQL, "spark": SPARK_SQL}
+
+def null_order_rule(clue: str) -> Rule:
+    """Spell out that null is the greatest value, as it is in Oracle and PostgreSQL, in the groups that match `clue`."""
+    ending = r"\s*+(?:[;)]|(?<![\w.])(?:LIMIT|OFFSET|FETCH|ROWS|RANGE|GROUPS|FOR)\s++(?!ASC|DESC|NULLS)[^,;)])"
+
+    def explicit(key: Column) -> Column:
+        place = F.when(key.rlike(pattern(rf"\bDESC{GAP}\z")), "$1 NULLS FIRST$2").otherwise("$1 NULLS LAST$2")
+        spelled = F.regexp_replace(key, F.lit(rf"(?s)\A(.+?)({GAP})\z"), place)
+        return F.when(key.rlike(pattern(r"\bNULLS\s+(?:FIRST|LAST)\b")), key).otherwise(spelled)
+
+    found = rf"\bORDER\s+BY(?!\w)[^;()]+?(?={ending})"
+    order = rule("ORDER", found, lambda keys: replace_each(keys, "[^,]+", explicit))
+    return replace(order, only_if=ORACLE_OR_POSTGRES, clue=f"(?i){clue}")
+
+
+FROM_DUAL = rule("DUAL", r"\s+FROM\s+DUAL\b", "")
+POSTGRES_LOG = rule("LOG", call("LOG", ARGUMENT), "LOG10($1)", IS_POSTGRES)
+# In Oracle one null makes these null, while both targets skip it.
+ORACLE_EXTREMES = [
+    rule(name, rf"\A{name}\s*+\(", f"$0{note('null_argument')}", IS_ORACLE) for name in ("GREATEST", "LEAST")
+]
+ORDERED_STRING_AGG = rule(
+    "STRING_AGG", r"(?s)\A(STRING_AGG\s*+\(.*?)\s++(ORDER\s+BY\s.*)\)\z", "$1) WITHIN GROUP ($2)"
+)

@@ -1,56 +1,95 @@
 """Translating a column of SQL scripts.
 
-Translation goes by pattern rules, not by parsing, so it also gets through scripts that no parser would accept.
-Known constructs that the rules leave behind are reported; that a script has none does not prove it valid.
+Translation goes by pattern rules, not by parsing, so it also gets through scripts that no parser would accept. It
+works from the inside out: the rules rewrite each innermost group, which is then sealed, until the whole script is.
+So nesting has no limit. What the rules leave behind is reported, and so is every function that is not known to keep
+its meaning. What depends on the types of columns cannot be seen here, so no flag is still no proof.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.dialects.patterns import COMMENT, QUOTED_NAME, TEXT_LITERAL
-from stockpot.dialects.rules import COMMENT_MARK, TARGETS, VALUE_MARK
+from stockpot.dialects.patterns import COMMENT, FLAT_GROUP, QUOTED_NAME, SEALED, TEXT_LITERAL
+from stockpot.dialects.rules import SHARED_LEFTOVERS, Target, pattern
+from stockpot.dialects.sealing import COMMENT_MARKS, RESERVED_CHARACTER, seal, unseal
+from stockpot.dialects.spark_sql import SPARK_SQL
+from stockpot.dialects.tsql import TSQL
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import all_labels
-from stockpot.functions.text import find_all, replace_each, unicode_pattern
-from stockpot.operators.rewriting import rewrite
+from stockpot.functions.columns import all_labels, or_empty
+from stockpot.functions.text import count_matches, fill, find_all, replace_each
 
-_MARK = f"[{VALUE_MARK}{COMMENT_MARK}]"
-# A mark that the code itself holds is hidden too, so it cannot be mistaken for one of ours.
-_TO_HIDE = f"{TEXT_LITERAL}|{QUOTED_NAME}|{COMMENT}|{_MARK}"
+TARGETS = {"tsql": TSQL, "spark": SPARK_SQL}
 
+# A comment takes its line break with it, so that no rule can move code behind it.
+_NOT_CODE = rf"{TEXT_LITERAL}|{QUOTED_NAME}|--[^\n]*+\n|{COMMENT}"
 
-def _hide(piece: Column, index: Column) -> Column:
-    mark = F.when(piece.startswith("--") | piece.startswith("/*"), COMMENT_MARK).otherwise(VALUE_MARK)
-    return F.concat(mark, index.cast("string"), mark)
 
-
-def _reveal(marked_number: Column) -> Column:
-    return F.get("_hidden", F.btrim(marked_number, F.lit(VALUE_MARK + COMMENT_MARK)).cast("int"))
+def check_dialect(target_dialect: str) -> None:
+    """Refuse a name that is not one of the `TARGETS`."""
+    if target_dialect not in TARGETS:
+        raise DefinitionError(f"unknown target dialect {target_dialect!r}; expected one of {', '.join(TARGETS)}")
 
 
 def translate(scripts: DataFrame, name: str, target_dialect: str) -> DataFrame:
     """Translate the column `name` from each row's `source_dialect` into 'tsql' or 'spark', and add its `leftovers`.
 
-    Words in literals, quoted names and comments are not taken for code.
+    Words in literals, quoted names and comments are not taken for code. A script whose parentheses or CASEs do not
+    pair up, or that holds the private characters used for sealing, stays as it is and is flagged 'unreadable'.
     """
-    if target_dialect not in TARGETS:
-        raise DefinitionError(f"unknown target dialect {target_dialect!r}; expected one of {', '.join(TARGETS)}")
+    check_dialect(target_dialect)
     target = TARGETS[target_dialect]
-    code = F.col(name)
-    hidden = rewrite(scripts, name, target.literal_rules).withColumns(
-        {"_hidden": F.transform(find_all(code, _TO_HIDE), target.requote), name: replace_each(code, _TO_HIDE, _hide)}
-    )
-    left = {flag: code.rlike(unicode_pattern(found, ignore_case=True)) for flag, found in target.leftovers.items()}
-    translated = rewrite(hidden, name, target.code_rules).withColumns(
-        {name: replace_each(code, f"{_MARK}[0-9]+{_MARK}", _reveal), "leftovers": all_labels(left)}
-    )
-    return translated.drop("_hidden")
+    script, code = F.col(name), F.col("_code")
+    # A generator is computed once per row, however often the steps after it use its result.
+    worked = scripts.withColumn("_sealed", F.explode(F.array(_inside_out(script, target))))
+    is_whole = F.col("_sealed").rlike(rf"\A{SEALED}\z")
+    unwrapped = F.regexp_replace(unseal(F.col("_sealed")), r"\A\(|\n\)\z", "")
+    translated = worked.withColumn(name, F.when(is_whole, unwrapped).otherwise(script))
+    is_foreign = ~F.col("source_dialect").isin(*target.native)
+    flags = {
+        "unreadable": script.isNotNull() & ~is_whole.eqNullSafe(True),
+        **{flag: code.rlike(pattern(found)) for flag, found in SHARED_LEFTOVERS.items()},
+        **{flag: is_foreign & code.rlike(pattern(found)) for flag, found in target.leftovers.items()},
+        **{flag: script.rlike(found) for flag, found in target.notes.items()},
+    }
+    noted = F.array_distinct(or_empty(find_all(script, r"/\* review: (\w+) \*/", 1)))
+    bare = replace_each(script, _NOT_CODE, lambda piece: F.when(_is_comment(piece), " ").otherwise("''"))
+    finished = {name: replace_each(script, _NOT_CODE, target.requote), "leftovers": F.concat(all_labels(flags), noted)}
+    return translated.withColumn("_code", bare).withColumns(finished).drop("_sealed", "_code")
 
 
 def as_spark_sql(spark: SparkSession, script: str, dialect: str) -> str:
     """One 'oracle' or 'postgres' script in Spark SQL. A script with leftovers is refused."""
     single = spark.range(1, numPartitions=1).withColumns({"script": F.lit(script), "source_dialect": F.lit(dialect)})
-    translated = translate(single, "script", "spark").first()
-    if translated.leftovers:
-        raise DefinitionError(f"the {dialect} script has to be rewritten by hand: {', '.join(translated.leftovers)}")
-    return translated.script
+    translated = translate(single, "script", "spark")
+    unknown = pattern(rf"{SPARK_SQL.leftovers['untranslated_function']}[\w.]+")
+    result = translated.withColumn("calls", find_all(F.regexp_replace("script", _NOT_CODE, " "), unknown)).first()
+    if result.leftovers:
+        constructs = ", ".join(dict.fromkeys([*result.leftovers, *result.calls]))
+        raise DefinitionError(f"the {dialect} script has to be rewritten by hand: {constructs}")
+    return result.script
+
+
+def _is_comment(piece: Column) -> Column:
+    return piece.rlike(r"\A[-/]")
+
+
+def _inside_out(script: Column, target: Target) -> Column:
+    """The script in parentheses, with as many groups rewritten and sealed as pair up; null if it is hopeless."""
+
+    def seal_piece(piece: Column) -> Column:
+        return F.when(_is_comment(piece), seal(piece, COMMENT_MARKS)).otherwise(seal(piece))
+
+    def apply_rule(group: Column, number: Column) -> Column:
+        return F.elt(number, *(rule.apply(group) for rule in target.rules))
+
+    def rewritten(group: Column) -> Column:
+        return seal(F.aggregate(F.sequence(F.lit(1), F.lit(len(target.rules))), group, apply_rule))
+
+    def one_level(text: Column, _level: Column) -> Column:
+        return F.when(text.startswith("("), replace_each(text, pattern(FLAT_GROUP), rewritten)).otherwise(text)
+
+    code = replace_each(fill("({script}\n)", script=script), _NOT_CODE, seal_piece)
+    # There cannot be more levels than groups.
+    levels = F.sequence(F.lit(0), count_matches(script, r"(?i)[(\[]|CASE"))
+    is_readable = (count_matches(code, r"\(") == count_matches(code, r"\)")) & ~script.rlike(RESERVED_CHARACTER)
+    return F.when(is_readable, F.aggregate(levels, code, one_level))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.dialects.rules import TSQL_TYPES
+from stockpot.dialects.types import TSQL_TYPES
 from stockpot.functions.columns import lookup
 from stockpot.functions.text import count_matches, replace_each, unicode_pattern
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets

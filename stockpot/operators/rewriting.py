@@ -33,14 +33,6 @@ class Rule:
         return F.when(F.expr(self.only_if), rewritten).otherwise(text) if self.only_if else rewritten
 
 
-def rewrite(frame: DataFrame, name: str, rules: Sequence[Rule]) -> DataFrame:
-    """Apply the rules in order to the column `name`, each to the result of the one before."""
-    rewritten = {rule: rule.apply(F.col(name)) for rule in set(rules)}
-    for rule in rules:
-        frame = frame.withColumn(name, rewritten[rule])
-    return frame
-
-
 def rewrite_logged(frame: DataFrame, source: str, name: str, rules: Sequence[Rule]) -> DataFrame:
     """Add the column `source`, rewritten, as `name`, and the log of it as `changes`.
 

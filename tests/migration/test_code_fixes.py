@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from stockpot.dialects.rules import TSQL_TYPES
+from stockpot.dialects.types import TSQL_TYPES
 from stockpot.migration.assets import open_outputs, read_assets
 from stockpot.migration.conversion.python_code import python_auto_fix
 from stockpot.migration.conversion.sql_fixes import ddl_type_fix, sql_auto_fix
