@@ -4,6 +4,7 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ type JdbcReader = Callable[[SparkSession, Mapping[str, str]], DataFrame]
 class DatabaseTable:
     """A table to copy. Each copy gets a new folder in `target_path`, under the lake's root.
 
-    `split_column` is an integer, date or timestamp column by whose ranges the table is read in parallel. `link`
+    `split_column` is a numeric, date or timestamp column by whose ranges the table is read in parallel. `link`
     names the Oracle database link through which the table is reached.
     """
 
@@ -93,6 +94,8 @@ def _measure(table: DatabaseTable, ask: Callable[[str], DataFrame]) -> tuple[int
     rows, *extent = ask(f"SELECT COUNT(*) AS total{bounds} FROM {table.sql_name}").first()
     if not extent or None in extent:
         return int(rows), {}
+    # Spark takes only whole numbers as bounds. They merely place the cuts, so no row is lost by rounding.
+    extent = [math.floor(bound) if isinstance(bound, Decimal | float) else bound for bound in extent]
     return int(rows), {
         "partitionColumn": split,
         "lowerBound": str(extent[0]),

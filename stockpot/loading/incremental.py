@@ -25,6 +25,11 @@ def watermark_of(table: StoredTable, watermark_column: str) -> Column:
     return _typed(table, watermark_column, table.current().properties.get("watermark"))
 
 
+def above_watermark(table: StoredTable, watermark_column: str, watermark: str) -> Column:
+    """Whether a row lies strictly above a watermark that is given as text."""
+    return column(watermark_column) > _typed(table, watermark_column, watermark)
+
+
 def append_new_rows(table: StoredTable, source: DataFrame, watermark_column: str) -> DataFrame:
     """Append the source rows that lie strictly above the watermark, and return a one-row report of the run.
 
@@ -34,13 +39,13 @@ def append_new_rows(table: StoredTable, source: DataFrame, watermark_column: str
     base = table.current()
     stored = base.properties.get("watermark")
     if stored is not None:
-        fresh = source.where(column(watermark_column) > _typed(table, watermark_column, stored))
+        fresh = source.where(above_watermark(table, watermark_column, stored))
     elif base.parts:
         fresh = conform(source, table.schema).exceptAll(table.read_parts(base.parts))
     else:
         fresh = source
     parts, appended = table.stage(fresh)
-    reached = _greatest(table.read_parts(parts), watermark_column)
+    reached = greatest_value(table.read_parts(parts), watermark_column)
     table.commit(base, [*base.parts, *parts], watermark=stored if reached is None else reached)
 
     counts_match = F.col("source_rows") == F.col("target_rows")
@@ -65,10 +70,10 @@ def upsert_changed_rows(table: StoredTable, source: DataFrame, keys: Sequence[st
     """
     stored = table.current().properties.get("watermark")
     if stored is None:
-        stored = _greatest(table.read(), watermark_column)
+        stored = greatest_value(table.read(), watermark_column)
     if stored is not None:
         source = source.where(column(watermark_column) >= _typed(table, watermark_column, stored))
-    reached = _greatest(source, watermark_column)
+    reached = greatest_value(source, watermark_column)
     return replace_into(table, source, keys, watermark=stored if reached is None else reached)
 
 
@@ -76,7 +81,7 @@ def _typed(table: StoredTable, watermark_column: str, text: str | None) -> Colum
     return F.lit(text).cast(table.schema[watermark_column].dataType)
 
 
-def _greatest(frame: DataFrame, name: str) -> str | None:
+def greatest_value(frame: DataFrame, name: str) -> str | None:
     """A column's greatest value, as text that means the same in every session."""
     greatest = F.max(column(name))
     if isinstance(type_of(frame, name), TimestampType):

@@ -7,12 +7,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
-from stockpot.functions.columns import columns
+from stockpot.functions.columns import column, columns
 from stockpot.operators.joins import attach
 from stockpot.operators.upsert import ACTION, ACTIONS, ConflictRule, do_update, merge, replace_by_key
-from stockpot.sources.tables import StoredTable
+from stockpot.runtime import materialize_measured, release
+from stockpot.sources.tables import Layout, StoredTable
+from stockpot.sources.types import conform
 
 log = logging.getLogger(__name__)
 
@@ -31,30 +33,63 @@ class Merged:
         return by_action
 
 
+def in_key_ranges(*keys: str) -> Layout:
+    """Sorted files that each hold one range of keys, so that a change of nearby keys touches few of them.
+
+    The rows of one key are spread by the partition they come from, so a hot key fills several files.
+    """
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*columns(keys), "_origin")
+        return ranges.sortWithinPartitions(*columns(keys)).drop("_origin")
+
+    return arrange
+
+
+def grouped_by(*keys: str) -> Layout:
+    """Files that hold all rows of their keys, but for a hot key, which is split. This needs no pass for sampling."""
+    return lambda rows: rows.hint("rebalance", *columns(keys)).sortWithinPartitions(*columns(keys))
+
+
 def merge_into(
     table: StoredTable, source: DataFrame, keys: Sequence[str], on_conflict: ConflictRule = do_update, **properties: Any
 ) -> Merged:
     """Merge `source`, which has one row per key, into the table; see `stockpot.operators.upsert.merge`."""
-    return _rewrite(table, source, keys, lambda stored: merge(stored, source, keys, on_conflict), properties)
+    return _rewrite(table, source, keys, lambda stored, _: merge(stored, source, keys, on_conflict), properties)
 
 
 def replace_into(table: StoredTable, source: DataFrame, keys: Sequence[str], **properties: Any) -> Merged:
     """Let the source's rows replace all of the table's rows with their keys."""
-    return _rewrite(table, source, keys, lambda stored: replace_by_key(stored, source, keys), properties)
+    return _rewrite(table, source, keys, lambda stored, wanted: replace_by_key(stored, source, wanted), properties)
 
 
 def _rewrite(
     table: StoredTable,
     source: DataFrame,
     keys: Sequence[str],
-    change: Callable[[DataFrame], DataFrame],
+    change: Callable[[DataFrame, DataFrame], DataFrame],
     properties: dict[str, Any],
 ) -> Merged:
+    """The source's keys are stored first. If they are few, Spark then knows it and does not shuffle the table."""
     base = table.current()
-    wanted_keys = source.select(*columns(keys)).distinct()
-    touched, untouched = table.split_parts(base.parts, lambda stored: attach(stored, wanted_keys, keys, "left_semi"))
+    wanted = conform(source, StructType([table.schema[key] for key in keys])).distinct()
+    touched, untouched = [], []
+    if base.parts:
+        leading, kind = column(keys[0]), table.schema[keys[0]].dataType
+        extent = {"low": F.min(leading), "high": F.max(leading), "nulls": F.count_if(leading.isNull())}
+        wanted, found = materialize_measured(wanted, **{name: end.cast("string") for name, end in extent.items()})
+        in_range = F.lit(True)
+        if found["nulls"] == "0" and isinstance(kind, IntegralType | DecimalType | StringType | DateType):
+            # Parquet keeps the bounds of each file's keys, and skips the files outside this range.
+            in_range = leading.between(F.lit(found["low"]).cast(kind), F.lit(found["high"]).cast(kind))
+
+        def with_wanted_key(stored: DataFrame) -> DataFrame:
+            return attach(stored.where(in_range).select(*columns(keys), "_file").distinct(), wanted, keys, "left_semi")
+
+        touched, untouched = table.split_parts(base.parts, with_wanted_key)
     with_action = StructType([*table.schema, StructField(ACTION, StringType())])
-    rewritten, _ = table.stage(change(table.read_parts(touched)), with_action)
+    rewritten, _ = table.stage(change(table.read_parts(touched), wanted), with_action)
     table.commit(base, [*untouched, *rewritten], **properties)
+    release(wanted)
     kept = table.read_parts(untouched).withColumn(ACTION, F.lit("unchanged"))
     return Merged(kept.unionByName(table.read_parts(rewritten, with_action)))

@@ -62,7 +62,7 @@ def merge(
     return decided.select(*named(final), ACTION).unionByName(inserted, allowMissingColumns=True)
 
 
-def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete the target rows whose key is in `source`, then insert the source. `ACTION` tells the two kinds apart."""
-    kept = attach(target, source.select(*columns(keys)).distinct(), keys, "left_anti")
+def replace_by_key(target: DataFrame, source: DataFrame, keys: DataFrame) -> DataFrame:
+    """Delete the target rows with one of the source's distinct `keys`, then insert the source. `ACTION` tells which."""
+    kept = attach(target, keys, keys.columns, "left_anti")
     return kept.withColumn(ACTION, F.lit("unchanged")).unionByName(source.withColumn(ACTION, F.lit("insert")))

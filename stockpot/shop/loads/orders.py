@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.loading.incremental import upsert_changed_rows, watermark_of
-from stockpot.loading.merging import merge_into
+from stockpot.loading.merging import in_key_ranges, merge_into
 from stockpot.operators.upsert import ACTION
 from stockpot.shop.sources import open_catalog
 from stockpot.sources.catalog import Catalog
-from stockpot.sources.tables import StoredTable
+from stockpot.sources.tables import Layout, StoredTable
 
 
-def _order_table(catalog: Catalog) -> StoredTable:
+def _order_table(catalog: Catalog, layout: Layout | None = None) -> StoredTable:
     migrated = catalog.read("migrated_orders")
-    return catalog.table("orders", migrated.schema).starting_as(migrated)
+    return catalog.table("orders", migrated.schema, layout).starting_as(migrated)
 
 
 def orders_incremental_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the orders that changed since the copy's watermark; return every row and whether it is one of them."""
     catalog = open_catalog(spark, source_dir, output_dir)
-    table = _order_table(catalog)
+    table = _order_table(catalog, in_key_ranges("order_id"))
     return upsert_changed_rows(table, catalog.read("erp_orders"), ["order_id"], "updated_at").rows.select(
         "order_id",
         "customer_id",

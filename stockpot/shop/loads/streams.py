@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpot.loading.merging import in_key_ranges
 from stockpot.shop.loads.customers import RECORD_VERSION, contact_changes
 from stockpot.shop.sources import schema_of
 from stockpot.sources.catalog import Catalog
@@ -13,8 +14,6 @@ from stockpot.streaming.upsert import upsert_stream
 from stockpot.streaming.windows import count_in_windows
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, device_type string, session_count bigint"
-# The state is one count per device type and open hour, however many sessions arrive.
-STATE_PARTITIONS = 4
 CONTACT_SCHEMA = """
     customer_id bigint, email string, phone string, country_code string, changed_at timestamp_ntz, internal_id bigint
 """
@@ -28,10 +27,13 @@ def ingest_sessions(catalog: Catalog, inbox: str) -> DataFrame:
     return session_log.read(catalog.spark)
 
 
-def count_hourly_sessions(catalog: Catalog, inbox: str) -> DataFrame:
-    """Count arriving sessions per hour of their start and device type, leaving out those over a day late."""
+def count_hourly_sessions(catalog: Catalog, inbox: str, state_partitions: int = 4) -> DataFrame:
+    """Count arriving sessions per hour of their start and device type, leaving out those over a day late.
+
+    The state is one count per device type and open hour, however many sessions arrive, so few partitions hold it.
+    """
     table = catalog.table("hourly_sessions", StructType.fromDDL(HOURLY_SCHEMA))
-    sessions = arriving_files(catalog.spark, inbox, schema_of("web_sessions"), state_partitions=STATE_PARTITIONS)
+    sessions = arriving_files(catalog.spark, inbox, schema_of("web_sessions"), state_partitions=state_partitions)
     progress = catalog.folder("progress/hourly_sessions")
     count_in_windows(sessions, table, progress, "started_at", "loaded_at", ["device_type"], "session_count")
     return table.read()
@@ -39,7 +41,7 @@ def count_hourly_sessions(catalog: Catalog, inbox: str) -> DataFrame:
 
 def upsert_contacts(catalog: Catalog, inbox: str) -> DataFrame:
     """Keep each customer's contact details, which start as those of the CRM, at their newest arriving record."""
-    table = catalog.table("contacts", StructType.fromDDL(CONTACT_SCHEMA))
+    table = catalog.table("contacts", StructType.fromDDL(CONTACT_SCHEMA), in_key_ranges("customer_id"))
     table.starting_as(catalog.read("crm_customers").withColumns({name: F.lit(None) for name in RECORD_VERSION}))
     feed = arriving_files(catalog.spark, inbox, schema_of("raw_customer_import"))
     changes = contact_changes(feed).select(*table.schema.names)

@@ -13,7 +13,7 @@ from stockpot.errors import DefinitionError
 from stockpot.runtime import concurrently
 from stockpot.sources import filesystem
 from stockpot.sources.datasets import Dataset
-from stockpot.sources.tables import StoredTable
+from stockpot.sources.tables import Layout, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ class Catalog:
         """A place under the root for files that are not datasets."""
         return f"{self.root}/folders/{name}"
 
-    def table(self, name: str, schema: StructType) -> StoredTable:
+    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> StoredTable:
         """A table under the root that is changed in place, by appends and merges, rather than rebuilt."""
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", schema, layout)
 
     def exists(self, name: str) -> bool:
         """Whether the name is a source or has been built completely."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ from stockpot.sources import filesystem
 from stockpot.sources.datasets import Dataset
 from stockpot.sources.types import conform, empty_frame
 
+type Layout = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -31,12 +33,13 @@ class Version:
 
 
 class StoredTable:
-    """A table with a declared schema, meant for one writer at a time."""
+    """A table with a declared schema, meant for one writer at a time. `layout` deals new rows to files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._layout = layout
         self._versions = f"{path}/versions"
 
     def current(self) -> Version:
@@ -76,7 +79,8 @@ class StoredTable:
     def stage(self, frame: DataFrame, schema: StructType | None = None) -> tuple[list[str], int]:
         """Write rows where no reader sees them until they are committed. Returns their parts and their number."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows = Dataset(f"{self.path}/{folder}").write(conform(frame, schema or self.schema), "append")
+        frame = conform(frame, schema or self.schema)
+        rows = Dataset(f"{self.path}/{folder}").write(self._layout(frame) if self._layout else frame, "append")
         return [folder] if rows else [], rows
 
     def commit(self, base: Version, parts: Sequence[str], **properties: Any) -> Version:
@@ -93,6 +97,13 @@ class StoredTable:
         parts, _ = self.stage(frame)
         return self.commit(base, parts, **properties)
 
+    def update(self, concerned: Column, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Rewrite the files that hold a `concerned` row. `change` is given all their rows, and returns the new ones."""
+        base = self.current()
+        touched, untouched = self.split_parts(base.parts, lambda rows: rows.where(concerned))
+        parts, _ = self.stage(change(self.read_parts(touched)))
+        return self.commit(base, [*untouched, *parts])
+
     def starting_as(self, frame: DataFrame) -> "StoredTable":
         """This table, filled with `frame` if it has never been written."""
         if not self.current().number:

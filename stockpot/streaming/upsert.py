@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpot.loading.merging import merge_into
 from stockpot.operators.ordering import desc, first_per_group
 from stockpot.operators.upsert import if_newer
-from stockpot.runtime import materialize
+from stockpot.runtime import materialize, release
 from stockpot.sources.tables import StoredTable
 from stockpot.streaming.ingest import for_each_batch
 
@@ -17,6 +17,7 @@ def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], v
     """Upsert each key's newest change, by the `version` columns, unless the table's row is at least as new."""
     newest = materialize(first_per_group(changes, keys, [desc(name) for name in version]))
     merge_into(table, newest, keys, if_newer(*version))
+    release(newest)
 
 
 def upsert_stream(

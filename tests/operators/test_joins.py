@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
 from stockpot.operators.joins import JOIN_TYPES, attach, join, matched, salted_join, with_group_totals
-from stockpot.operators.upsert import merge
+from stockpot.operators.upsert import merge, replace_by_key
 from tests.support import assert_rows, final_plan, frame, settings
 
 # Makes a few thousand rows look to Spark like a partition that is too large, and rules out broadcasts.
@@ -56,8 +56,9 @@ def test_salting_keeps_every_pair():
         lambda hot, keys: with_group_totals(hot, ["key"], rows=F.count("*")),
         lambda hot, keys: matched(hot, keys, [("key", "key")]),
         lambda hot, keys: merge(hot, keys.withColumn("noise", F.lit(0)), ["key"]),
+        lambda hot, keys: replace_by_key(hot, hot.where("key % 2 = 1"), keys.where("key % 2 = 1").distinct()),
     ],
-    ids=["hot key on the optional side", "group totals", "semi join", "merge"],
+    ids=["hot key on the optional side", "group totals", "semi join", "merge", "replace by key"],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, operation):
     numbers = spark.range(0, 30_000, numPartitions=8)

@@ -1,6 +1,7 @@
 """Copies, merges, incremental and typed loads, and surrogate keys."""
 
 import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,11 @@ from stockpot.loading.copying import copy_datasets, reload_partitions
 from stockpot.loading.database import DatabaseTable, copy_tables
 from stockpot.loading.incremental import append_new_rows, upsert_changed_rows
 from stockpot.loading.keys import assign_keys
-from stockpot.loading.merging import merge_into
+from stockpot.loading.merging import in_key_ranges, merge_into
 from stockpot.loading.typed import load_typed
 from stockpot.operators.ordering import asc
 from stockpot.operators.upsert import do_nothing, merge
+from stockpot.runtime import shared_folder
 from stockpot.sources.datasets import Dataset
 from stockpot.sources.types import declared_schema
 from tests.support import assert_rows, frame, settings
@@ -113,6 +115,19 @@ def test_an_incremental_upsert_takes_ties_and_collapses_repeats(table):
     assert table.current().properties == {"watermark": "6"}
 
 
+def test_a_narrow_delta_leaves_a_hot_key_and_most_files_alone(spark, catalog):
+    table = catalog.table("ranged", StructType.fromDDL(ROWS), in_key_ranges("id"))
+    numbers = spark.range(0, 9000, numPartitions=8)
+    table.overwrite(numbers.selectExpr("if(id % 3 = 0, 0, id) AS id", "-pmod(hash(id), 1000000000) AS version"))
+    before = table.read()
+    assert before.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 2000
+    scratch = set(Path(shared_folder(spark)).glob("stockpot/*"))
+    upsert_changed_rows(table, frame(ROWS, [(8999, 2), (9001, 2)]), ["id"], "version")
+    assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().groupBy(F.col("version") > 0).count(), [(False, 8999), (True, 2)])
+    assert set(Path(shared_folder(spark)).glob("stockpot/*")) == scratch
+
+
 def test_rejected_rows_keep_their_raw_values(catalog):
     schema = declared_schema([{"name": "id", "type": "int", "nullable": False}, {"name": "code", "type": "string(2)"}])
     raw = frame("id_text string, code string", [(" 1 ", ""), ("", "abc"), ("x", "ab")])
@@ -137,7 +152,8 @@ def test_a_database_table_is_read_in_ranges_and_its_count_checked(spark, tmp_pat
 
     def answer(_spark, options):
         asked.append(options)
-        return frame("total int, low int, high int", [(2_500_000, 7, 90)]) if "query" in options else spark.range(3)
+        measures = frame("total int, low decimal(9, 2), high int", [(2_500_000, Decimal("7.50"), 90)])
+        return measures if "query" in options else spark.range(3)
 
     table = DatabaseTable(url, 'odd"name', "shop/odd", split_column="ID", link="FAR")
     [copy] = copy_tables(spark, [table], str(tmp_path), {url: {"user": "reader"}}, answer)
