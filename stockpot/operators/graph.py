@@ -19,17 +19,19 @@ from stockpot.operators import small_graphs
 from stockpot.operators.joins import attach, large_groups
 from stockpot.operators.ordering import asc, with_position
 from stockpot.operators.sets import stack
-from stockpot.runtime import materialize, materialize_measured, ship_with_tasks
+from stockpot.runtime import materialize, materialize_measured, release, ship_with_tasks
 
 # At this size, the ancestor bits of one graph take about 100 MB at the very worst.
 TASK_LIMIT = 30_000
+# The session setting that changes that default for all jobs.
+TASK_LIMIT_SETTING = "spark.stockpot.graph.taskLimit"
 
 _MOST_PARTS = 6
 
 ship_with_tasks(small_graphs.__name__)
 
 
-def reachable(edges: DataFrame, seeds: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def reachable(edges: DataFrame, seeds: DataFrame, task_limit: int | None = None) -> DataFrame:
     """Per `graph` and `origin`, each `node` that one or more edges lead to, with its least `distance`.
 
     `seeds` has the columns `graph`, `origin` and `node`: the nodes at which the search named `origin` starts.
@@ -47,7 +49,7 @@ def reachable(edges: DataFrame, seeds: DataFrame, task_limit: int = TASK_LIMIT)
     return _solve(links, task_limit, small_graphs.reachable, by_joins, shape)
 
 
-def ancestor_counts(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def ancestor_counts(edges: DataFrame, task_limit: int | None = None) -> DataFrame:
     """For each `node` with incoming edges: how many nodes have an edge to it (`parents`) or a path (`ancestors`).
 
     Sets of ancestors are kept as bits, so the pairs of node and ancestor are never listed.
@@ -66,7 +68,7 @@ def ancestor_counts(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame
     return _solve(edges, task_limit, small_graphs.ancestor_counts, by_joins, shape)
 
 
-def levels(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def levels(edges: DataFrame, task_limit: int | None = None) -> DataFrame:
     """For each `node` with incoming edges its `level`: one more than the greatest level of its parents.
 
     Nodes without incoming edges have level 1 and are not listed. The level is null on a cycle and behind one.
@@ -76,12 +78,14 @@ def levels(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
 
 def _solve(
     edges: DataFrame,
-    task_limit: int,
+    task_limit: int | None,
     in_task: Callable[..., Iterator[tuple]],
     by_joins: Callable[[DataFrame], DataFrame],
     shape: dict[str, Column],
 ) -> DataFrame:
     """Solve each graph in the way that its size allows. `shape` shows the names and types of the result."""
+    if task_limit is None:
+        task_limit = int(edges.sparkSession.conf.get(TASK_LIMIT_SETTING, str(TASK_LIMIT)))
     edges = materialize(edges)
     large = large_groups(edges, ["graph"], task_limit)
     small = edges if large is None else attach(edges, large, ["graph"], "left_anti")
@@ -93,40 +97,90 @@ def _solve(
     return solved.unionByName(by_joins(materialize(attach(edges, large, ["graph"], "left_semi").distinct())))
 
 
-def _folded(parts: list[DataFrame]) -> list[DataFrame]:
-    """The same rows in few parts, so that plans stay small however deep a graph is."""
-    return parts if len(parts) <= _MOST_PARTS else [materialize(stack(parts))]
-
-
 def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """Breadth-first search from many starts at once: which `bits` of a `lane` first reach a `node` at a `distance`."""
+    """Breadth-first search from many starts at once: which `bits` of a `lane` first reach a `node` at a `distance`.
+
+    A level is stored as its visits together with the arrivals that they lead to, which have no distance yet. Of the
+    earlier visits, only those that an arrival meets are regrouped.
+    """
+    place = ["graph", "lane", "node"]
     onward = edges.select("graph", F.col("source").alias("node"), "target")
-    frontier = start
-    steps = []
+    is_visit = F.col("distance").isNotNull()
+
+    def arrivals_from(visits: DataFrame) -> DataFrame:
+        moved = visits.join(onward, ["graph", "node"]).groupBy("graph", "lane", F.col("target").alias("node"))
+        return moved.agg(F.bit_or("bits").alias("bits"), F.lit(None).cast("int").alias("distance"))
+
+    history = _History(["graph", "lane"], is_visit)
+    arrivals = history.add(arrivals_from(start))
     for distance in count(1):
-        moved = frontier.join(onward, ["graph", "node"]).select("graph", "lane", F.col("target").alias("node"), "bits")
-        visited = [step.withColumns({"seen": F.col("bits"), "bits": F.lit(0)}) for step in steps]
-        visits = stack([moved.withColumn("seen", F.lit(0).cast("bigint")), *visited])
-        first_time = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
-        arrivals = visits.groupBy("graph", "lane", "node").agg(first_time.alias("bits")).where(F.col("bits") != 0)
-        frontier, found = materialize_measured(arrivals.withColumn("distance", F.lit(distance)), rows=F.count("*"))
-        steps = _folded([*steps, frontier])
-        if not found["rows"]:
-            break
-    return stack(steps)
+        if arrivals is None:
+            return history.all_rows()
+        met = history.open_rows().join(arrivals, place, "left_semi")
+        new, seen = (F.bit_or(F.when(side, F.col("bits")).otherwise(0)) for side in (~is_visit, is_visit))
+        first_visits = stack([arrivals, met]).groupBy(place).agg(new.bitwiseAND(F.bitwise_not(seen)).alias("bits"))
+        visits = first_visits.where(F.col("bits") != 0).withColumn("distance", F.lit(distance))
+        arrivals = history.add(stack([visits, arrivals_from(visits)]))
 
 
 def _peel(edges: DataFrame) -> DataFrame:
-    """Levels, found by taking away, again and again, the edges of the nodes that wait for nothing."""
-    remaining = edges
-    released = []
-    for level in count(2):
-        waiting = remaining.select("graph", F.col("target").alias("source")).distinct().withColumn("waits", F.lit(True))
-        is_free = F.col("waits").isNull()
-        marked, found = materialize_measured(attach(remaining, waiting, ["graph", "source"]), free=F.count_if(is_free))
-        released = _folded([*released, marked.where(is_free).select("graph", "target", F.lit(level).alias("level"))])
-        remaining = marked.where(~is_free).drop("waits")
-        if not found["free"]:
-            break
-    arrivals = stack([*released, remaining]).groupBy("graph", F.col("target").alias("node"))
-    return arrivals.agg(F.when(F.count("level") == F.count("*"), F.max("level")).alias("level"))
+    """Levels, found by counting for each node how many of its parents are done. Every edge is followed once."""
+    place = ["graph", "node"]
+    parents = materialize(edges.groupBy("graph", F.col("target").alias("node")).agg(F.count("*").alias("parents")))
+    onward = materialize(attach(edges, parents.withColumnRenamed("node", "target"), ["graph", "target"]))
+
+    def reports(followed: DataFrame, level: int) -> DataFrame:
+        children = followed.groupBy("graph", F.col("target").alias("node"), "parents")
+        return children.agg(F.count("*").alias("done"), F.lit(level).alias("level"))
+
+    def completed(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*place, "parents").agg(F.sum("done").alias("done"), F.max("level").alias("level"))
+        return totals.where(F.col("done") == F.col("parents"))
+
+    def as_sources(nodes: DataFrame) -> DataFrame:
+        return nodes.select("graph", F.col("node").alias("source"))
+
+    history = _History(["graph"])
+    latest = history.add(reports(attach(onward, as_sources(parents), ["graph", "source"], "left_anti"), 2))
+    for level in count(3):
+        if latest is None:
+            release(onward)
+            return parents.join(completed(history.all_rows()), place, "left").select(*place, "level")
+        ready = completed(history.open_rows().join(latest, place, "left_semi"))
+        latest = history.add(reports(attach(onward, as_sources(ready), ["graph", "source"], "left_semi"), level))
+
+
+class _History:
+    """The stored levels of a walk, in few parts so that plans stay small however deep a graph is.
+
+    A level's rows are results if `is_result`, and else lead on to the next level; without it they are both. Whenever
+    the parts are merged, the results of each `search` that has ended are set aside and not read again until the end.
+    """
+
+    def __init__(self, search: list[str], is_result: Column | None = None) -> None:
+        self._search = search
+        self._is_result, self._leads_on = (F.lit(True),) * 2 if is_result is None else (is_result, ~is_result)
+        self._open: list[DataFrame] = []
+        self._ended: list[DataFrame] = []
+
+    def add(self, level: DataFrame) -> DataFrame | None:
+        """Store a level and return its rows that lead on; None if there are none."""
+        stored, found = materialize_measured(level, leading_on=F.count_if(self._leads_on))
+        leading_on = stored.where(self._leads_on)
+        if found["leading_on"] and len(self._open) >= _MOST_PARTS:
+            searches = leading_on.select(self._search).distinct()
+            going, ended = (attach(self.open_rows(), searches, self._search, how) for how in ("left_semi", "left_anti"))
+            ended, measures = materialize_measured(ended, rows=F.count("*"))
+            self._ended += [ended] if measures["rows"] else []
+            merged, self._open = self._open, [materialize(going)]
+            release(*merged)
+        self._open.append(stored)
+        return leading_on if found["leading_on"] else None
+
+    def open_rows(self) -> DataFrame:
+        """The results of the searches that may still go on."""
+        return stack(self._open).where(self._is_result)
+
+    def all_rows(self) -> DataFrame:
+        """The results of all searches."""
+        return stack([*self._ended, self.open_rows()])
