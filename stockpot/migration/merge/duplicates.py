@@ -7,8 +7,7 @@ from stockpot.migration.assets import ASSET_KEY, Projects, read_assets
 from stockpot.migration.merge.overlaps import NAME_THRESHOLD, fingerprint, has_content
 from stockpot.migration.registry.snapshots import SHORT_HASH_DIGITS
 from stockpot.operators.joins import attach
-from stockpot.operators.ordering import asc, desc, first_per_group
-from stockpot.operators.similarity import character_set, similar_sets
+from stockpot.operators.similarity import character_set, nearest_sets
 from stockpot.runtime import materialize
 
 
@@ -40,9 +39,8 @@ def approx_similar_names(
     names = materialize(counted.withColumn("chars", character_set(F.col("name"))))
     spellings = names.groupBy(letters).agg(F.min("name").alias("first"), F.max("name").alias("last"))
 
-    similar = similar_sets(names, ["asset_type"], threshold)
+    nearest = nearest_sets(names, ["asset_type"], threshold)
     partners = spellings.select("asset_type", F.col("chars").alias("other_chars"), F.col("first").alias("nearest"))
-    nearest = first_per_group(similar, letters, [desc("similarity"), asc("other_chars")])
     options = spellings.join(attach(nearest, partners, ["asset_type", "other_chars"]), letters, "left")
     same_letters = F.coalesce(F.nullif("first", "name"), F.nullif("last", "name"))
     suggested = attach(names, options, letters).select(

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
 from stockpot.functions.columns import columns
+from stockpot.operators.joins import salted_join
+from stockpot.operators.ordering import asc, desc, first_per_group
+
+SETS_PER_SHARD = 200
 
 _MOST_DROPS = 2
 # Keeps a bound that is a whole number from being rounded down by floating-point error.
@@ -30,6 +34,26 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
 
     `frame` holds the sets in the column `chars`. Each pair comes in both directions, as `chars` and `other_chars`.
     """
+    return _in_both_directions(_similar_pairs(frame, keys, threshold).distinct(), keys)
+
+
+def nearest_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Of `similar_sets`, each set's most similar partner, the first of them on a tie.
+
+    Every task keeps one partner per set of those it finds, so the pairs themselves are never shuffled.
+    """
+    pairs = _in_both_directions(_similar_pairs(frame, keys, threshold), keys)
+    return first_per_group(pairs, [*keys, "chars"], [desc("similarity"), asc("other_chars")])
+
+
+def _in_both_directions(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    one, other = F.col("chars"), F.col("other_chars")
+    directions = F.array(F.struct(one, other), F.struct(other.alias("chars"), one.alias("other_chars")))
+    return pairs.select(*columns(keys), F.inline(directions), "similarity")
+
+
+def _similar_pairs(frame: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Each similar pair in one direction, once for every core that it shares. A core of many sets is sharded."""
     if not 0 < threshold <= 1:
         raise DefinitionError(f"a similarity threshold lies above 0 and at most at 1, not at {threshold}")
 
@@ -52,10 +76,8 @@ def similar_sets(frame: DataFrame, keys: Sequence[str], threshold: float) -> Dat
     shared = F.size(F.array_intersect(F.split(one, ""), F.split(other, "")))
     similarity = F.try_divide(shared, size + F.length(other) - shared).alias("similarity")
     in_order = (size < F.length(other)) | ((size == F.length(other)) & (one < other))
-    candidates = smaller.join(larger, "_signature").where(in_order)
-    pairs = candidates.select(*columns(keys), one, other, similarity).where(F.col("similarity") >= threshold).distinct()
-    directions = F.array(F.struct(one, other), F.struct(other.alias("chars"), one.alias("other_chars")))
-    return pairs.select(*columns(keys), F.inline(directions), "similarity")
+    candidates = salted_join(smaller, larger, ["_signature"], SETS_PER_SHARD).where(in_order)
+    return candidates.select(*columns(keys), one, other, similarity).where(F.col("similarity") >= threshold)
 
 
 def _cores(sets: DataFrame, own_drops: Column) -> DataFrame:

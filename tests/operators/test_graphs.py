@@ -115,8 +115,9 @@ def test_a_deep_chain_is_followed_from_a_chosen_root():
     assert_rows(result.select("id", "depth", "row_order"), [(number, number + 1, number + 1) for number in range(150)])
 
 
-@pytest.mark.parametrize("threshold", [0.85, 0.6])
-def test_no_similar_pair_is_missed_or_made_up(threshold):
+@pytest.mark.parametrize(("threshold", "sets_per_shard"), [(0.85, 2), (0.6, 200)])
+def test_no_similar_pair_is_missed_or_made_up(threshold, sets_per_shard, monkeypatch):
+    monkeypatch.setattr("stockpot.operators.similarity.SETS_PER_SHARD", sets_per_shard)
     dice, alphabet = random.Random(1), string.ascii_letters + "_é😀"
     names = {"", "a", string.ascii_lowercase[:17], string.ascii_lowercase[:20]}
     for size in range(3, 45, 2):
