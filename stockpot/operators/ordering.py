@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpot.errors import DefinitionError
 from stockpot.functions.columns import column, columns, constant
+from stockpot.operators.joins import with_group_totals
 from stockpot.runtime import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -56,11 +56,11 @@ def top_per_group(
     """The first `count` rows of each group, numbered in `place`: what a lateral subquery with a limit returns.
 
     Each task drops all but its own first rows before the shuffle, so a hot group never arrives anywhere whole.
-    Spark does that only up to a configured count, so a greater one is refused.
+    Spark does that only up to a configured count. For a greater one, all rows are numbered in sorted ranges.
     """
-    limit = int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
-    if count > limit:
-        raise DefinitionError(f"{count} rows per group exceed {_GROUP_LIMIT_SETTING}; filter a row number instead")
+    if count > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        numbered = with_row_number(frame, keys, order, place).where(column(place) <= count)
+        return numbered.withColumn(place, column(place).cast("int"))
     window = Window.partitionBy(*columns(keys)).orderBy(*(key.expression() for key in order))
     return frame.withColumn(place, F.row_number().over(window)).where(column(place) <= count)
 
@@ -107,3 +107,10 @@ def positioned(frame: DataFrame, order: Sequence[SortKey], name: str, start: int
 def with_position(frame: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
     """The rows with their position in sort order, from 1: ROWNUM without a single task seeing everything."""
     return positioned(frame, order, name).rows
+
+
+def with_row_number(frame: DataFrame, keys: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
+    """The rows with their place in their group, from 1: their position among all rows, less that of its first."""
+    rows = with_position(frame, [*map(asc, keys), *order], name)
+    started = with_group_totals(rows, keys, _first=F.min(column(name)))
+    return started.withColumn(name, column(name) - F.col("_first") + 1).drop("_first")

@@ -80,8 +80,13 @@ def test_top_rows_are_cut_before_the_shuffle():
     assert_rows(best.select("id", "place"), [(3, 1), (1, 2), (4, 1)])
     assert "2, Partial" in final_plan(best)
     assert_rows(first_per_group(rows, ["team"], [asc("score")]).select("id"), [(2,), (4,)])
-    with pytest.raises(DefinitionError):
-        top_per_group(rows, ["team"], [desc("score")], 1_000_000)
+
+
+def test_more_top_rows_than_spark_would_cut_early(spark):
+    rows = spark.range(3000).selectExpr("if(id < 2500, 'big', NULL) AS team", "id")
+    expected = [("big", 2500 - place, place) for place in range(1, 1002)]
+    expected += [(None, 3000 - place, place) for place in range(1, 501)]
+    assert_rows(top_per_group(rows, ["team"], [desc("id")], 1001), expected)
 
 
 def test_quantile_buckets_agree_with_pandas():
