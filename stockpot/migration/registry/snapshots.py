@@ -28,7 +28,7 @@ def take_snapshot(assets: DataFrame) -> DataFrame:
         "asset_type",
         "state",
         or_empty(F.transform("source_columns", with_defaults)).alias("columns"),
-        F.substring(content_hash(**metadata), 1, SHORT_HASH_DIGITS).alias("metadata_hash"),
+        content_hash(**metadata).alias("metadata_hash"),
     )
 
 
@@ -41,7 +41,8 @@ def registry_snapshot(
     stamped = snapshot.withColumns({"snapshot_id": F.lit(snapshot_id), "taken_at": now()})
     stored = open_outputs(spark, output_dir).store(f"snapshot_{snapshot_id}", stamped)
     specs = F.transform("columns", lambda entry: F.concat_ws(":", or_blank(entry["name"]), entry.type, entry.nullable))
-    return stored.select(*ASSET_KEY, "asset_type", "state", specs.alias("column_specs"), "metadata_hash")
+    short_hash = F.substring("metadata_hash", 1, SHORT_HASH_DIGITS).alias("metadata_hash")
+    return stored.select(*ASSET_KEY, "asset_type", "state", specs.alias("column_specs"), short_hash)
 
 
 def standing(assets: DataFrame) -> DataFrame:

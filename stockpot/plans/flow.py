@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from graphlib import CycleError, TopologicalSorter
 
-from stockpot.errors import DefinitionError
+from stockpot.errors import ConcurrentWriteError, DefinitionError
 from stockpot.plans.recipes import Recipe, Variables
 from stockpot.runtime import concurrently
 from stockpot.sources import filesystem
@@ -86,7 +86,8 @@ class Flow:
             built = [Built(dataset, wave, run_no, rows) for written in sizes for dataset, rows in written.items()]
             if progress and built:
                 saved = json.dumps([asdict(record) for record in built])
-                filesystem.publish_text(catalog.spark, progress, f"run-{run_no:06}-wave-{wave:06}.json", saved)
+                if not filesystem.publish_text(catalog.spark, progress, f"run-{run_no:06}-wave-{wave:06}.json", saved):
+                    raise ConcurrentWriteError(f"another build is recording its progress in {progress}")
             records |= {record.dataset: record for record in built}
         return list(records.values())
 

@@ -73,6 +73,7 @@ def _source(dataset: Definition, connections: Mapping[str, Connection], source_d
         declared_schema(dataset["schema"]) if "schema" in dataset else None,
         file_format,
         tuple(dataset.get("partitioning", {}).get("columns", [])),
+        multi_line=params.get("multiLine", True),
     )
 
 

@@ -27,7 +27,6 @@ _DELIMITED = {
     **_MICROSECONDS,
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,13 +42,18 @@ FORMATS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a dataset's files lie and how to read them. Without a `schema`, it is taken from the files."""
+    """Where a dataset's files lie and how to read them. Without a `schema`, it is taken from the files.
+
+    A CSV or TSV file whose values may hold line breaks has to be read from its start, by one task. Without
+    `multi_line`, a large file is split among many.
+    """
 
     path: str
     schema: StructType | None = None
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     compression: str | None = None
+    multi_line: bool = True
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -61,7 +65,7 @@ class Dataset:
         reader = spark.read.format(source).options(**options)
         if source == "csv":
             # Spark reads an empty field as this marker, and the marker as null. No real text can equal it.
-            reader = reader.option("nullValue", uuid.uuid4().hex)
+            reader = reader.options(nullValue=uuid.uuid4().hex, multiLine=self.multi_line)
         frame = reader.load(self.path, schema=self.schema)
         if names or (self.partition_by and self.schema):
             return frame.select(*columns(names or self.schema.names))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from stockpot.errors import DefinitionError
+from stockpot.errors import ConcurrentWriteError, DefinitionError
 from stockpot.sources import filesystem
 
 
@@ -24,7 +24,8 @@ class SavedModel:
         """Save a new version, leaving the earlier ones as they are, and return its number."""
         version = 1 + max(map(int, filesystem.list_names(self.spark, f"{self.path}/versions")), default=0)
         model.save(f"{self.path}/versions/{version}")
-        filesystem.publish_text(self.spark, f"{self.path}/published", str(version), "")
+        if not filesystem.publish_text(self.spark, f"{self.path}/published", str(version), ""):
+            raise ConcurrentWriteError(f"version {version} of {self.path} has already been published")
         return version
 
     def load(self, version: int | None = None) -> PipelineModel:

@@ -16,7 +16,7 @@ from stockpot.sources.connections import Connection
 from stockpot.sources.datasets import FORMATS, Dataset, with_row_id
 from stockpot.sources.folders import ManagedFolder
 from stockpot.sources.types import conform, declared_schema, declared_type
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 @pytest.mark.parametrize(
@@ -126,3 +126,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "if(id % 2 = 0, 'a,\"b', NULL) AS text")
+    dataset = Dataset(str(tmp_path / "rows"), rows.schema, "csv", multi_line=False)
+    dataset.write(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        assert dataset.read(spark).selectExpr("spark_partition_id()").distinct().count() > 1
+        assert_rows(dataset.read(spark), rows.collect())
