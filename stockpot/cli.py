@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.dialects.translation import TARGETS
 from stockpot.errors import StockpotError
+from stockpot.migration.acceptance import migrate_validate_qa
 from stockpot.migration.assessment.readiness import readiness_assessment
 from stockpot.migration.assets import Projects, open_outputs, read_assets
 from stockpot.migration.conversion.python_code import python_auto_fix
@@ -18,6 +20,7 @@ from stockpot.migration.conversion.sql_fixes import sql_auto_fix
 from stockpot.migration.lineage.graph import impact, lineage_edges
 from stockpot.migration.merge.workspaces import POLICY_ACTIONS, merge_assessment, merge_projects
 from stockpot.migration.quality.artifacts import artifact_validation
+from stockpot.migration.quality.setup import target_setup_validation
 from stockpot.migration.quality.suite import qa_suite
 from stockpot.migration.quality.validation import migration_validation, validation_report
 from stockpot.migration.registry.discovery import project_discovery
@@ -25,6 +28,7 @@ from stockpot.migration.registry.drift import drift_check
 from stockpot.migration.registry.status import registry_statistics
 from stockpot.migration.runner import project_migration
 from stockpot.migration.stages import STAGES
+from stockpot.migration.transfer import data_transfer
 from stockpot.plans.project import load_project
 from stockpot.runtime import build_session
 from stockpot.shop.project import SCENARIOS, run_named_scenario
@@ -70,9 +74,12 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "discover": project_discovery,
     "assess": readiness_assessment,
     "migrate": project_migration,
+    "migrate-and-check": migrate_validate_qa,
+    "transfer": data_transfer,
     "status": registry_statistics,
     "validate": migration_validation,
     "check-artifacts": artifact_validation,
+    "check-setup": target_setup_validation,
     "report": validation_report,
     "qa": qa_suite,
     "drift": drift_check,
@@ -93,6 +100,8 @@ OPTIONS = {
     "asset_ids": {"help": "ids of the assets to work on", "nargs": "+"},
     "resume": {"help": "go on from the registry in the output folder", "action": "store_true"},
     "rerun": {"help": "stages to run again, with their downstream", "nargs": "+", "choices": list(STAGES)},
+    "workspace": {"help": "the workspace that the projects go to; by default each has its own"},
+    "target_dialect": {"help": "the dialect of all scripts", "choices": list(TARGETS)},
     "baseline_dir": {"help": "folder of the saved baselines"},
     "policy": {"help": "what to do about overlapping assets", "choices": list(POLICY_ACTIONS)},
     "definition": {"help": "the project's JSON file"},

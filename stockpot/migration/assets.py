@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpot.loading.merging import grouped_by, replace_into
 from stockpot.operators.joins import unmatched
 from stockpot.runtime import new_folder
 from stockpot.sources import filesystem
@@ -46,9 +47,14 @@ ASSET_SCHEMA = f"""
     state string, {", ".join(f"{name} {kind}" for name, kind in METADATA_COLUMNS.items())},
     dependencies array<string>, target_type string, target_table string, target_row_count bigint,
     target_columns array<struct<name: string, type: string>>, errors array<string>, review_flags array<string>,
-    updated_at timestamp_ntz, export_id bigint, definition string
+    updated_at timestamp_ntz, export_id bigint, definition string, script_dialect string,
+    watermark_column string, watermark string, rows_copied bigint
 """
 EXPORT_SCHEMA = "export_id bigint, project_key string, item_kind string, definition string, fetched_at timestamp_ntz"
+TRIGGER_SETTINGS_SCHEMA = """
+    setting_id bigint, project_key string, scenario_id string, trigger_no int,
+    frequency string, repeat_every int, start_time timestamp_ntz, dataset_name string
+"""
 
 
 @cache
@@ -64,15 +70,14 @@ def in_projects(projects: Projects) -> Column:
 
 
 def registry_table(outputs: Catalog) -> StoredTable:
-    """The registry that jobs keep in an output folder."""
-    return outputs.table("registry", asset_schema())
+    """The registry that jobs keep in an output folder. A change rewrites only the files that hold its projects."""
+    return outputs.table("registry", asset_schema(), grouped_by("project_key"))
 
 
 def save_projects(outputs: Catalog, assets: DataFrame) -> None:
     """Let `assets` replace their projects in the stored registry, in one step. Other projects stay."""
     registry = registry_table(outputs)
-    other_projects = unmatched(registry.read(), assets, SAME_PROJECT)
-    registry.overwrite(other_projects.union(assets.select(registry.schema.names)))
+    replace_into(registry, assets.select(registry.schema.names), ["project_key"])
 
 
 def read_assets(spark: SparkSession, source_dir: str, projects: Projects = (), snapshot: str = "current") -> DataFrame:
@@ -94,6 +99,12 @@ def read_exports(spark: SparkSession, source_dir: str, projects: Projects = ())
     return exports.where(in_projects(projects))
 
 
+def read_trigger_settings(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """Every save of the settings of scenario triggers, if the folder has them."""
+    path = f"{source_dir}/trigger_settings.parquet"
+    return spark.read.schema(TRIGGER_SETTINGS_SCHEMA).parquet(path) if filesystem.exists(spark, path) else None
+
+
 def open_outputs(spark: SparkSession, output_dir: str | None = None) -> Catalog:
     """The catalog that a job writes to."""
     return Catalog(spark, output_dir or new_folder(spark, "migration"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, lookup
+from stockpot.functions.columns import all_labels, lookup, record
 from stockpot.functions.text import fill
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
 
@@ -34,6 +34,43 @@ PLACEHOLDERS = {
     "account": "<STORAGE_ACCOUNT>",
     "container": "<CONTAINER>",
 }
+# The route by which the target reaches each type, with what has to be done by hand to open it.
+ROUTES = {
+    **dict.fromkeys(["oracle", "postgresql", "mysql"], "OnPremisesDataGateway"),
+    "sqlserver": "DirectConnection",
+    "s3": "Shortcut_S3",
+    **dict.fromkeys(["azure_blob", "azure_datalake"], "Shortcut_ADLS"),
+    "hdfs": "FileCopy",
+    **dict.fromkeys(["bigquery", "snowflake", "ftp"], "CopyActivity"),
+    "filesystem": "Lakehouse_Files",
+}
+MANUAL_STEPS = {
+    "OnPremisesDataGateway": ("install a gateway", "install the database client", "enter the login", "test it"),
+    "DirectConnection": ("open the firewall", "enter the login"),
+    "Shortcut_S3": ("grant read access", "enter the keys", "create the shortcut"),
+    "Shortcut_ADLS": ("give the workspace an identity", "grant it read access", "create the shortcut"),
+    "FileCopy": ("export the files", "upload them", "compare their sizes"),
+    "CopyActivity": ("create the connection", "enter the login", "define the copy", "schedule it"),
+    "Lakehouse_Files": ("upload the files", "point the recipes at them"),
+}
+# The secrets of the types that need others than a login.
+LOGIN = ("username", "password")
+OTHER_SECRETS = {
+    "s3": ("aws_access_key_id", "aws_secret_access_key"),
+    "azure_blob": (),
+    "azure_datalake": (),
+    "bigquery": ("service_account_json",),
+    "snowflake": (*LOGIN, "account"),
+}
+SETUP_SCHEMA = "route string, manual_steps array<string>, required_secrets array<string>"
+
+
+def connection_setup() -> Column:
+    """What it takes to set up a connection, as a struct of `SETUP_SCHEMA`; all null for an unsupported type."""
+    kind = F.lower("source_type")
+    route = lookup(kind, ROUTES)
+    secrets = lookup(kind, dict.fromkeys(ROUTES, LOGIN) | OTHER_SECRETS)
+    return record(route=route, manual_steps=lookup(route, MANUAL_STEPS), required_secrets=secrets)
 
 
 def parameter(name: str) -> Column:
@@ -42,7 +79,10 @@ def parameter(name: str) -> Column:
 
 
 def convert_connections(connections: DataFrame) -> DataFrame:
-    """The converter for connections. The artifact is the JSON of the added `category`, `address` and `sub_path`."""
+    """The converter for connections. It adds `category`, `address` and `sub_path`.
+
+    The artifact is the JSON of those and of the `connection_setup`.
+    """
     kind = F.lower("source_type")
     unsupported = F.col("category").isNull()
     values = {name: F.coalesce(parameter(name), F.lit(placeholder)) for name, placeholder in PLACEHOLDERS.items()}
@@ -52,9 +92,9 @@ def convert_connections(connections: DataFrame) -> DataFrame:
         "sub_path": F.when(kind.isin(*CATEGORIES["cloud_storage"]), F.coalesce(parameter("path"), F.lit("/"))),
     }
     incomplete = F.col("address").rlike("|".join(PLACEHOLDERS.values()))
-    return connections.withColumns(mapping).withColumns(
+    return connections.withColumns(mapping | {"setup": connection_setup()}).withColumns(
         {
-            "artifact": F.when(~unsupported, F.to_json(F.struct(*mapping))),
+            "artifact": F.when(~unsupported, F.to_json(F.struct(*mapping, "setup.*"))),
             "flags": all_labels({"unsupported_connection": unsupported, "incomplete_address": incomplete}),
             "failure": F.when(unsupported, "unsupported_type"),
         }

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import all_labels, constant, first_label, length_of, lookup, or_empty, record
-from stockpot.functions.text import fill, in_backticks, in_brackets, strip
+from stockpot.functions.text import fill, find_all, in_backticks, in_brackets, strip
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_assets
 
 # Source types that are databases, that go to the warehouse, and that are files; and the size of a large dataset.
@@ -64,14 +64,29 @@ def with_placement(datasets: DataFrame) -> DataFrame:
     )
 
 
-def _dataset_flags() -> Column:
-    return all_labels({"no_columns": length_of("source_columns") == 0})
+def is_sound_definition(statement: Column) -> Column:
+    """Whether a text is a CREATE TABLE statement as `convert_datasets` writes them, in which no column comes twice."""
+    column_name = r"(?:\(|,)\n  (`(?:[^`]|``)*+`|\[(?:[^\]]|\]\])*+\])"
+    names = find_all(F.lower(statement), column_name, 1)
+    return (statement.startswith("CREATE TABLE ") & (F.size(names) > 0) & ~_has_repeats(names)).eqNullSafe(True)
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
 
 
 def convert_datasets(datasets: DataFrame) -> DataFrame:
-    """The converter for datasets. The artifact is a CREATE TABLE statement, in Spark SQL or T-SQL by storage."""
+    """The converter for datasets. The artifact is a CREATE TABLE statement, in Spark SQL or T-SQL by storage.
+
+    It also sets `target_table` and `target_columns`. No table can be made without columns or with a name twice,
+    whatever its case, so such datasets are flagged.
+    """
     in_lake = F.col("storage") == "lakehouse"
 
+    def target_column(mapped: Column) -> Column:
+        kind = F.when(in_lake, mapped["lakehouse_type"]).otherwise(mapped["warehouse_type"])
+        return record(name=mapped["column_name"], type=kind)
+
     def definition(mapped: Column) -> Column:
         name = F.coalesce(mapped["column_name"], F.lit("unknown"))
         lake_column = F.concat_ws(" ", in_backticks(name), mapped["lakehouse_type"])
@@ -80,7 +95,9 @@ def convert_datasets(datasets: DataFrame) -> DataFrame:
         return F.concat_ws(" ", F.when(in_lake, lake_column).otherwise(warehouse_column), nullability)
 
     name = F.col("asset_name")
-    columns = F.array_join(F.transform(F.transform("source_columns", mapped_column), definition), ",\n  ")
+    mapped_columns = F.transform("source_columns", mapped_column)
+    names = F.transform("source_columns.name", lambda column: F.lower(F.coalesce(column, F.lit("unknown"))))
+    columns = F.array_join(F.transform(mapped_columns, definition), ",\n  ")
     partition_names = F.nullif(F.array_join(F.transform("partition_by", in_backticks), ", "), F.lit(""))
     statement = F.concat_ws(
         "\n",
@@ -90,10 +107,13 @@ def convert_datasets(datasets: DataFrame) -> DataFrame:
         F.when(in_lake, "USING DELTA"),
         fill("PARTITIONED BY ({names})", names=partition_names),
     )
+    doubts = {"no_columns": length_of("source_columns") == 0, "repeated_column": _has_repeats(names)}
     return with_placement(datasets).withColumns(
         {
             "artifact": F.when(length_of("source_columns") > 0, statement),
-            "flags": _dataset_flags(),
+            "target_table": F.col("target_path"),
+            "target_columns": or_empty(F.transform(mapped_columns, target_column)),
+            "flags": all_labels(doubts),
             "failure": F.lit(None).cast("string"),
         }
     )
@@ -122,7 +142,7 @@ def dataset_type_mapping(
 ) -> DataFrame:
     """Every declared column with its target types. Datasets without columns are stored in `dataset_review_flags`."""
     datasets = read_assets(spark, source_dir, projects).where(has_type("dataset"))
-    flagged = datasets.select(*ASSET_KEY, F.explode(_dataset_flags()).alias("flag"))
+    flagged = datasets.where(length_of("source_columns") == 0).select(*ASSET_KEY, F.lit("no_columns").alias("flag"))
     open_outputs(spark, output_dir).write("dataset_review_flags", flagged)
     entries = datasets.select(*ASSET_KEY, F.posexplode("source_columns").alias("place", "entry"))
     mapped = entries.withColumn("mapped", mapped_column(F.col("entry")))

@@ -20,10 +20,10 @@ from stockpot.sources.catalog import Catalog
 from stockpot.sources.connections import DEFAULT_PORTS, JDBC_URLS
 
 # The types of column by whose ranges a table can be read in parallel.
-SPLIT_TYPES = ("int", "integer", "bigint", "serial", "bigserial", "date", "timestamp")
+SPLIT_TYPES = "smallint int integer bigint serial bigserial number numeric decimal date timestamp".split()
 TABLES_PER_BATCH = 100
 
-_COPY_LOG = "target_path string, counted_rows bigint, loaded_rows bigint, location string"
+_COPY_LOG = "target_path string, source_rows bigint, target_rows bigint, location string"
 _LINKED_TABLE = unicode_pattern(r"\b(?:(\w+)\.)?(\w+)@(\w+)")
 
 
@@ -38,8 +38,12 @@ def _folder_name(name: Column | str) -> Column:
     return F.replace(F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")), F.lit("*"), F.lit("%2A"))
 
 
+def _can_split(entry: Column) -> Column:
+    return F.lower(F.trim(F.substring_index(entry["type"], "(", 1))).isin(SPLIT_TYPES)
+
+
 def plan_ingest(assets: DataFrame) -> DataFrame:
-    """One row per table behind a database connection, with the fields of a `DatabaseTable` and the registry's counts.
+    """One row per table behind a database connection, with the fields of a `DatabaseTable` and its `expected_rows`.
 
     The tables are the datasets on such a connection, and those that SQL on Oracle names as `table@link`.
     """
@@ -50,14 +54,13 @@ def plan_ingest(assets: DataFrame) -> DataFrame:
         _jdbc_url().alias("jdbc_url"),
     )
     on_database = assets.join(databases, ["project_key", "connection_name"])
-    splittable = F.filter("source_columns", lambda entry: F.lower(F.trim(entry["type"])).isin(*SPLIT_TYPES))
+    splittable = F.filter("source_columns", _can_split)
     datasets = on_database.where(has_type("dataset")).select(
         *databases.columns,
         F.col("asset_name").alias("table_name"),
         F.get(F.array_compact(splittable["name"]), 0).alias("split_column"),
         F.concat_ws("/", _folder_name("project_key"), _folder_name("asset_id")).alias("target_path"),
-        F.col("row_count").alias("source_rows"),
-        F.col("target_row_count").alias("target_rows"),
+        F.col("row_count").alias("expected_rows"),
     )
     # Oracle keeps unquoted names in capitals.
     code = F.upper(F.regexp_replace("payload", f"{TEXT_LITERAL}|{COMMENT}", " "))
@@ -88,17 +91,16 @@ def ingest_tables(
 ) -> DataFrame:
     """Copy the plan's unverified tables from the databases that `credentials` has a login for.
 
-    Returns the plan with each table's latest counts, the `location` of its latest copy, and its `status`. Those
-    are saved after every batch of tables, so a run that stops goes on with the tables that are left.
+    Returns the plan with the counts and the `location` of each table's latest copy, and its `status`. Only a copy
+    whose rows were counted on both sides is 'verified'. Copies are logged after every batch of tables, so a run
+    that stops goes on with the tables that are left.
     """
     spark = outputs.spark
     copy_log = outputs.table("database_copies", StructType.fromDDL(_COPY_LOG))
 
     def standing() -> DataFrame:
-        counts = {"source_rows": F.coalesce("counted_rows", "source_rows")}
-        counts |= {"target_rows": F.coalesce("loaded_rows", "target_rows")}
-        logged = plan.join(copy_log.read(), "target_path", "left").withColumns(counts)
-        return logged.select(*plan.columns, "location", _status().alias("status"))
+        logged = plan.join(copy_log.read(), "target_path", "left")
+        return logged.select(*plan.columns, "source_rows", "target_rows", "location", _status().alias("status"))
 
     if credentials:
         due = standing().where((F.col("status") != "verified") & F.col("jdbc_url").isin(*credentials))
@@ -123,7 +125,7 @@ def database_table_ingest(
 ) -> DataFrame:
     """List every database table that the projects read, with its address and status, copying those it can.
 
-    Without `credentials` no database is contacted, and the status rests on the registry's row counts.
+    Without `credentials` no database is contacted, and what has not been copied before stays 'pending'.
     """
     plan = plan_ingest(read_assets(spark, source_dir, projects))
     return ingest_tables(plan, open_outputs(spark, output_dir), credentials or {})

@@ -52,6 +52,13 @@ PANDAS_CALLS = {
     "pandas_drop_duplicates": (r"\.drop_duplicates\(\)", ".dropDuplicates()"),
     "pandas_rename": (r"\.rename\(\s*columns\s*=\s*(\{[^}]*\})\s*\)", ".withColumnsRenamed($1)"),
 }
+# What only pandas objects can do: assigning to a column, and these attributes.
+_PANDAS_ATTRIBUTES = """
+    apply assign astype at copy dt empty groupby iat iloc isna isnull iterrows itertuples loc map melt merge notna
+    notnull nunique pivot_table query rank rename reset_index rolling set_index shape sort_values str to_dict unique
+    value_counts
+"""
+_PANDAS_USE = rf"(?m)^[^#\n]*?(?:\bpd\.|\]\s*[-+*/]?=(?!=)|\.(?:{'|'.join(_PANDAS_ATTRIBUTES.split())})\b)"
 
 _RULES = [Rule(name, unicode_pattern(found), new) for name, (found, new) in (PLATFORM_CALLS | PANDAS_CALLS).items()]
 _SETUP = f"""import json
@@ -92,7 +99,7 @@ def convert_python_recipes(recipes: DataFrame) -> DataFrame:
     """The converter for Python recipes. The artifact is a notebook; the number of `replacements` is added too.
 
     Flags name the pandas calls that were replaced, since Spark's differ in detail, the libraries and platform calls
-    that need work by hand, and recipes that are written in R.
+    that need work by hand, pandas code that is left although the reads now give Spark DataFrames, and recipes in R.
     """
     source = F.col("_source")
     code = F.col("_code")
@@ -100,6 +107,7 @@ def convert_python_recipes(recipes: DataFrame) -> DataFrame:
     rewritten = rewrite_logged(with_source, "_source", "_code", _RULES)
     doubts = {f"uses_{marker}": source.contains(marker) for marker in python_code.MARKERS["review"]}
     doubts["platform_call_left"] = code.rlike(unicode_pattern(r"(?m)^[^#\n]*(?:\bsdk\b)"))
+    doubts["pandas_code_left"] = code.rlike(r"spark\.read\b|\.sql\(") & code.rlike(unicode_pattern(_PANDAS_USE))
     doubts["written_in_r"] = source.isNotNull() & (F.lower("source_type") == "r")
     replaced_pandas = F.array_intersect("changes.rule", constant(list(PANDAS_CALLS)))
     flagged = rewritten.withColumn("flags", F.concat(or_empty(replaced_pandas), all_labels(doubts)))

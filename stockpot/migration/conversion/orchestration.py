@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import first_label, lookup, named, or_empty, record
 from stockpot.functions.text import fill, or_blank
-from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_exports
-from stockpot.migration.conversion.visual_scripts import SCRIPT_WRITERS
+from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_exports, read_trigger_settings
+from stockpot.migration.conversion.visual_scripts import SCRIPTED_KINDS
 from stockpot.migration.lineage.flows import FlowGraphs, read_flow_graphs
 from stockpot.migration.registry.discovery import PYTHON_KINDS, latest_definitions
+from stockpot.operators.ordering import desc, first_per_group
 from stockpot.operators.sets import stack
 from stockpot.plans.recipes import SQL_KINDS
 
 # The activity that runs each type of recipe. Any other type gets a 'Placeholder'.
-ACTIVITY_TYPES = {**dict.fromkeys(PYTHON_KINDS, "Notebook"), **dict.fromkeys((*SQL_KINDS, *SCRIPT_WRITERS), "Script")}
+ACTIVITY_TYPES = {**dict.fromkeys(PYTHON_KINDS, "Notebook"), **dict.fromkeys((*SQL_KINDS, *SCRIPTED_KINDS), "Script")}
 TIMEOUTS = {"Notebook": "01:00:00", "Script": "00:30:00", "Placeholder": "00:30:00"}
 RETRY_INTERVAL_SECONDS = 30
 # Nodes of these types hold data; all others are recipes.
@@ -108,11 +109,31 @@ def _entries(scenarios: DataFrame, field: str) -> DataFrame:
     return scenarios.select(*ASSET_KEY, listed).withColumn("number", (F.col("place") + 1).cast("string"))
 
 
-def scenario_triggers(scenarios: DataFrame) -> DataFrame:
-    """One trigger per trigger of each scenario. One that the target cannot fire by itself becomes manual."""
+def _with_saved_settings(triggers: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add what the latest save of each trigger holds, under the names that a definition uses."""
+    latest = first_per_group(settings, ["project_key", "scenario_id", "trigger_no"], [desc("setting_id")])
+    saved = {
+        "asset_id": F.concat(F.lit("scenario_"), "scenario_id"),
+        "place": F.col("trigger_no") - 1,
+        "frequency": F.nullif(F.trim("frequency"), F.lit("")),
+        "interval": F.when(F.col("repeat_every") > 0, F.col("repeat_every")),
+        "startTime": F.replace(F.col("start_time").cast("string"), F.lit(" "), F.lit("T")),
+        "dataset": F.nullif("dataset_name", F.lit("")),
+    }
+    return triggers.join(latest.select("project_key", *named(saved)), [*ASSET_KEY, "place"], "left")
+
+
+def scenario_triggers(scenarios: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """One trigger per trigger of each scenario. One that the target cannot fire by itself becomes manual.
+
+    A trigger's latest save among the `settings` goes before what its definition says.
+    """
+    triggers = _entries(scenarios, "triggers")
+    if settings is not None:
+        triggers = _with_saved_settings(triggers, settings)
 
     def setting(name: str) -> Column:
-        return F.coalesce(f"entry.{name}", f"entry.params.{name}")
+        return F.coalesce(*({name} & set(triggers.columns)), f"entry.{name}", f"entry.params.{name}")
 
     kind = F.lower(F.coalesce("entry.type", F.lit("unknown")))
     target_type = lookup(kind, TRIGGER_TYPES)
@@ -127,16 +148,17 @@ def scenario_triggers(scenarios: DataFrame) -> DataFrame:
         "unsupported_trigger": target_type.isNull(),
         "query_check_needed": kind == "sql_query",
         "assumed_frequency": (kind == "temporal") & frequency.isNull(),
+        "unknown_frequency": (kind == "temporal") & ~F.lower(frequency).isin(*FREQUENCIES),
         "no_dataset_to_watch": (kind == "dataset_change") & setting("dataset").isNull(),
     }
-    return _entries(scenarios, "triggers").select(
+    return triggers.select(
         _element(
             "trigger",
             fill("trigger_{number}_{kind}", number=F.col("number"), kind=kind),
             F.coalesce(target_type, F.lit("Manual")),
             first_label(doubts),
             recurrence=F.when(target_type == "ScheduleTrigger", record(**recurrence)),
-            dataset=setting("dataset"),
+            dataset=F.when(kind == "dataset_change", setting("dataset")),
             query=setting("query"),
         )
     )
@@ -163,16 +185,16 @@ def scenario_steps(scenarios: DataFrame) -> DataFrame:
     )
 
 
-def orchestration_elements(assets: DataFrame) -> DataFrame:
+def orchestration_elements(assets: DataFrame, trigger_settings: DataFrame | None = None) -> DataFrame:
     """All activities, triggers and steps of the flows and scenarios among `assets`, which need their `definition`."""
     flows = assets.where(has_type("flow"))
     scenarios = assets.where(has_type("scenario"))
-    return stack([flow_activities(flows), scenario_triggers(scenarios), scenario_steps(scenarios)])
+    return stack([flow_activities(flows), scenario_triggers(scenarios, trigger_settings), scenario_steps(scenarios)])
 
 
-def convert_flows_and_scenarios(assets: DataFrame) -> DataFrame:
+def convert_flows_and_scenarios(assets: DataFrame, trigger_settings: DataFrame | None = None) -> DataFrame:
     """The converter for flows and scenarios. The artifact is a JSON array of their elements' definitions."""
-    documents = orchestration_elements(assets).groupBy(ASSET_KEY).agg(
+    documents = orchestration_elements(assets, trigger_settings).groupBy(ASSET_KEY).agg(
         F.array_join(F.sort_array(F.collect_list("definition")), ",\n").alias("artifact"),
         F.sort_array(F.collect_set("review_flag")).alias("flags"),
     )
@@ -190,4 +212,5 @@ def flow_scenario_conversion(
 ) -> DataFrame:
     """Store the definition of every activity, trigger and step that the flows and scenarios become."""
     exports = read_exports(spark, source_dir, projects).where(F.col("item_kind").isin("flow", "scenario"))
-    return open_outputs(spark, output_dir).store("orchestration", orchestration_elements(latest_definitions(exports)))
+    elements = orchestration_elements(latest_definitions(exports), read_trigger_settings(spark, source_dir))
+    return open_outputs(spark, output_dir).store("orchestration", elements)

@@ -1,259 +1,444 @@
-"""Writing the parameters of visual recipes out as Spark SQL, for platforms that take scripts.
+"""Writing the parameters of visual recipes out as Spark SQL or T-SQL, for platforms that take scripts.
 
-Names and values are quoted, and keywords must be known ones, so parameters cannot smuggle in a statement; only a
-formula is code, and is flagged. Every piece is null if something that it needs is missing or unknown, which makes
-the whole script null.
+A script returns what `stockpot.plans.visual` returns for the same parameters. Names and values are quoted, and
+keywords and numbers are checked, so parameters cannot smuggle in a statement; only a formula is code, and is flagged.
+
+A set of parameters is a map from their names to their values as text; lists and objects stay JSON until needed.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import all_labels, length_of, or_empty
-from stockpot.functions.text import fill, in_backticks
+from stockpot.dialects.translation import check_dialect
+from stockpot.functions.columns import all_labels, length_of, lookup, or_empty, record
 from stockpot.migration.assets import ASSET_KEY, Projects, has_type, open_outputs, read_exports
-from stockpot.migration.registry.discovery import latest_definitions
-from stockpot.operators.filters import COMPARISONS
-from stockpot.operators.windows import RANKINGS
-
-_PARAMS = """params struct<
-    input: string, input1: string, input2: string, leftInput: string, rightInput: string, joinType: string,
-    conditions: array<struct<column: string, operator: string, value: string, leftColumn: string, rightColumn: string>>,
-    selectedColumns: struct<left: array<string>, right: array<string>>,
-    groupColumns: array<string>, aggregations: array<struct<function: string, column: string, alias: string>>,
-    function: string, partitionColumns: array<string>, orderColumns: array<string>, outputColumn: string,
-    orders: array<struct<column: string, direction: string>>, n: string, orderColumn: string, direction: string,
-    pivotColumn: string, valueColumn: string, aggregation: string, pivotValues: array<string>,
-    steps: array<struct<
-        type: string, column: string, newName: string, operator: string, value: string, expression: string,
-        outputColumn: string, find: string, replace: string, newType: string, delimiter: string
-    >>
->"""
-_AGGREGATIONS = ("count", "sum", "avg", "min", "max", "stddev", "variance", "median")
-
-
-def _name(name: Column, default: str | None = None) -> Column:
-    return in_backticks(F.coalesce(name, F.lit(default)))
-
-
-def _text(value: Column, default: str = "") -> Column:
-    return fill("'{text}'", text=F.regexp_replace(F.coalesce(value, F.lit(default)), r"['\\{]", r"\\$0"))
-
-
-def _keyword(word: Column, allowed: Collection[str], default: str) -> Column:
-    chosen = F.upper(F.coalesce(word, F.lit(default)))
-    return F.when(chosen.isin(*map(str.upper, allowed)), chosen)
-
-
-def _each(items: Column, render: Callable[[Column], Column], separator: str = ", ", empty: str | None = None) -> Column:
-    pieces = F.transform(items, lambda item: render(item))
-    complete = F.when(F.forall(pieces, lambda piece: piece.isNotNull()), F.array_join(pieces, separator))
-    return F.when(length_of(items) == 0, empty).otherwise(complete)
-
-
-def _clause(keyword: str, names: Column) -> Column:
-    return F.when(length_of(names) == 0, "").otherwise(fill(f"{keyword}{{names}}", names=_each(names, _name)))
+from stockpot.migration.conversion.script_dialects import INCOMPLETE, INEXPRESSIBLE, SCRIPT_DIALECTS, ScriptDialect
+from stockpot.migration.registry.discovery import discover
+from stockpot.runtime import materialize
+
+# The kinds of recipe that have a script, with their parameters. Neither a sample nor a split is one repeatable query.
+SCRIPTED_KINDS = {
+    "filter": "conditions column operator value",
+    "prepare": "steps skipUnknownSteps type column newName operator value invert find replace newType delimiter "
+    "expression outputColumn",
+    "join": "leftInput rightInput joinType selectedColumns conditions leftColumn rightColumn",
+    "group": "groupColumns aggregations function column alias orderColumns fraction separator",
+    "window": "partitionColumns orderColumns functions function column outputColumn offset buckets preceding following "
+    "direction nulls",
+    "pivot": "groupColumns pivotColumn valueColumn aggregation pivotValues maxValues",
+    "sort": "orders column direction nulls",
+    "topn": "n offset orderColumn orders column direction nulls",
+    "distinct": "",
+    "vstack": "input1 input2 inputs byName",
+}
 
+_SPEC = "map<string, string>"
+_PIECE = re.compile(r"\{(\w+)\}")
 
-def _test(test: Column) -> Column:
-    operator = _keyword(test["operator"], [*COMPARISONS, "like", "ilike"], "=")
-    return fill("{name} {operator} {value}", name=_name(test["column"]), operator=operator, value=_text(test["value"]))
 
+def _render(template: str | Mapping[str, str], key: Column | None = None, /, **pieces: Column) -> Column:
+    """Fill in a template, or the one that a table has for `key`. What is null or unknown becomes `INCOMPLETE`."""
 
-def _order(name: Column, direction: Column, default: str) -> Column:
-    return fill("{name} {direction}", name=name, direction=_keyword(direction, ["asc", "desc"], default))
+    def numbered(text: str) -> str:
+        return _PIECE.sub(lambda piece: f"%{list(pieces).index(piece[1]) + 1}$s", text)
 
+    if isinstance(template, str):
+        chosen = F.lit(numbered(template))
+    else:
+        chosen = lookup(F.lower(key), {word: numbered(text) for word, text in template.items()}, INCOMPLETE)
+    missing = F.lit(INCOMPLETE)
+    return F.printf(chosen, *(F.coalesce(piece, missing) for piece in pieces.values()))
 
-def _from_input(params: Column, template: str, **pieces: Column) -> Column:
-    return fill(template, input=_name(params["input"]), **pieces)
 
+def _get(spec: Column, name: str, default: str | Column) -> Column:
+    return F.coalesce(spec[name], F.lit(default))
 
-def _filter(params: Column) -> Column:
-    tests = _each(params["conditions"], _test, " AND ", empty="TRUE")
-    return _from_input(params, "SELECT *\nFROM {input}\nWHERE {tests}", tests=tests)
 
+def _number(value: Column, kind: str = "int") -> Column:
+    return F.when(value.try_cast(kind) >= 0, value.try_cast(kind).cast("string"))
 
-def _join(params: Column) -> Column:
-    def same_key(pair: Column) -> Column:
-        return fill("l.{left} = r.{right}", left=_name(pair["leftColumn"]), right=_name(pair["rightColumn"]))
 
-    def selected(side: str) -> Column:
-        prefix = f"{side[0]}."
-        names = params["selectedColumns"][side]
-        return _each(names, lambda name: F.concat(F.lit(prefix), _name(name)), empty=f"{prefix}*")
+def _texts(listed: Column) -> Column:
+    return F.from_json(listed, "array<string>")
 
-    return fill(
-        "SELECT {left_columns}, {right_columns}\nFROM {left} AS l\n{how} JOIN {right} AS r ON {keys}",
-        left_columns=selected("left"),
-        right_columns=selected("right"),
-        left=_name(params["leftInput"]),
-        right=_name(params["rightInput"]),
-        how=_keyword(params["joinType"], ["inner", "left", "right", "full"], "inner"),
-        keys=_each(params["conditions"], same_key, " AND "),
-    )
 
+def _specs(listed: Column) -> Column:
+    return F.from_json(listed, f"array<{_SPEC}>")
 
-def _group(params: Column) -> Column:
-    def aggregation(spec: Column) -> Column:
-        function = _keyword(spec["function"], _AGGREGATIONS, "count")
-        value = F.coalesce(spec["column"], F.lit("*"))
-        alias = _name(F.coalesce(spec["alias"], F.concat_ws("_", function, value)))
-        argument = F.when(value == "*", value).otherwise(_name(value))
-        return fill("{function}({argument}) AS {alias}", function=function, argument=argument, alias=alias)
-
-    keys = or_empty(params["groupColumns"])
-    aggregations = or_empty(params["aggregations"])
-    selected = F.concat(F.transform(keys, in_backticks), F.transform(aggregations, aggregation))
-    pieces = {"results": _each(selected, lambda result: result), "grouping": _clause("\nGROUP BY ", keys)}
-    return _from_input(params, "SELECT {results}\nFROM {input}{grouping}", **pieces)
-
-
-def _window(params: Column) -> Column:
-    return _from_input(
-        params,
-        "SELECT *, {function}() OVER ({keys} ORDER BY {order}) AS {name}\nFROM {input}",
-        function=_keyword(params["function"], ["row_number", *RANKINGS], "row_number"),
-        keys=_clause("PARTITION BY ", params["partitionColumns"]),
-        order=_each(params["orderColumns"], _name),
-        name=_name(params["outputColumn"], "window_result"),
-    )
 
+def _each(items: Column, render: Callable[[Column], Column], separator: str = ", ") -> Column:
+    """The rendered items in one text; null if there are none."""
+    joined = F.array_join(F.transform(items, lambda item: render(item)), separator, INCOMPLETE)
+    return F.when(length_of(items) > 0, joined)
 
-def _sort(params: Column) -> Column:
-    order = _each(params["orders"], lambda key: _order(_name(key["column"]), key["direction"], "asc"), empty="1")
-    return _from_input(params, "SELECT *\nFROM {input}\nORDER BY {order}", order=order)
 
+def _clause(keyword: str, content: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(keyword), content), F.lit(""))
 
-def _top_n(params: Column) -> Column:
-    order = _order(_name(params["orderColumn"], "id"), params["direction"], "desc")
-    count = F.coalesce(params["n"], F.lit("10")).try_cast("int").cast("string")
-    return _from_input(params, "SELECT *\nFROM {input}\nORDER BY {order}\nLIMIT {count}", order=order, count=count)
 
+def _has(names: Column, name: Column) -> Column:
+    return F.exists(names, lambda other: F.lower(other) == F.lower(name))
 
-def _pivot(params: Column) -> Column:
-    keys = params["groupColumns"]
-    values = params["pivotValues"]
-    pieces = {
-        "function": _keyword(params["aggregation"], _AGGREGATIONS, "sum"),
-        "value": _name(params["valueColumn"], "amount"),
-        "pivot": _name(params["pivotColumn"], "category"),
-        "keys": _each(keys, _name),
-        "names": _each(values, _name),
-        "values": _each(values, lambda value: fill("{text} AS {name}", text=_text(value), name=_name(value))),
-    }
-    spread = "\nPIVOT ({function}({value}) FOR {pivot} IN ({values}))"
-    by_keys = _from_input(params, "SELECT *\nFROM (SELECT {keys}, {pivot}, {value} FROM {input})" + spread, **pieces)
-    by_all_others = _from_input(params, "SELECT {names}\nFROM {input}" + spread, **pieces)
-    return F.when(length_of(keys) > 0, by_keys).otherwise(by_all_others)
-
-
-# Each kind of prepare step, under all its names, as an operator of SQL's pipe syntax.
-_STEPS = {
-    ("rename",): "EXTEND {column} AS {new_name}\n|> DROP {column}",
-    ("delete_column", "remove_column"): "DROP {column}",
-    ("filter", "filter_rows", "remove_rows"): "WHERE {test}",
-    ("fill_empty", "fill_na"): "SET {column} = coalesce({column}, {value})",
-    ("uppercase",): "SET {column} = upper({column})",
-    ("lowercase",): "SET {column} = lower({column})",
-    ("find_replace",): "SET {column} = replace({column}, {find}, {replacement})",
-    ("type_change",): "SET {column} = {retyped}",
-    ("split_column",): "EXTEND split({column}, {delimiter}) AS {parts}",
-    ("formula",): "{formula}",
-}
 
+def _declared_columns(dataset: Column) -> Column:
+    """The column names that the project declares for one of the recipe's inputs; null if it does not."""
+    return F.try_element_at("_declared", dataset)
 
-def _retyped(step: Column) -> Column:
-    name = _name(step["column"])
-    new_type = F.upper(F.coalesce(step["newType"], F.lit("STRING")))
-    as_text = fill("CAST({name} AS STRING)", name=name)
-    length = F.nullif(F.regexp_extract(new_type, r"\((\d+)\)", 1), F.lit(""))
-    cut_to_length = F.coalesce(fill("left({text}, {length})", text=as_text, length=length), as_text)
-    is_type_name = new_type.rlike(r"\A\w+(\([\d, ]+\))?\z")
-    as_other = F.when(is_type_name, fill("TRY_CAST({name} AS {kind})", name=name, kind=new_type))
-    return F.when(new_type.rlike("CHAR|STRING|TEXT"), cut_to_length).otherwise(as_other)
-
-
-def _formula(step: Column) -> Column:
-    output = F.coalesce(step["outputColumn"], step["column"], F.lit("computed"))
-    expression = F.regexp_replace(step["expression"], r"(?<![\w\])])\[([^\]`]+)\]", "`$1`")
-    in_place = fill("SET {name} = ({expression})", name=_name(output), expression=expression)
-    as_new = fill("EXTEND ({expression}) AS {name}", name=_name(output), expression=expression)
-    return F.when(output == step["column"], in_place).otherwise(as_new)
-
-
-def _prepare_step(step: Column) -> Column:
-    pieces = {
-        "column": _name(step["column"]),
-        "new_name": _name(step["newName"]),
-        "test": _test(step),
-        "value": _text(step["value"]),
-        "find": _text(step["find"]),
-        "replacement": _text(step["replace"]),
-        "retyped": _retyped(step),
-        "delimiter": _text(F.regexp_replace(F.coalesce(step["delimiter"], F.lit(",")), r"\p{Punct}", r"\\$0")),
-        "parts": _name(F.coalesce(step["outputColumn"], F.concat(step["column"], F.lit("_parts")))),
-        "formula": _formula(step),
-    }
-    kind = F.lower(step["type"])
-    return F.coalesce(*(F.when(kind.isin(*names), fill(f"\n|> {text}", **pieces)) for names, text in _STEPS.items()))
 
+def _stacked(params: Column) -> Column:
+    listed = _texts(params["inputs"])
+    return F.when(length_of(listed) > 0, listed).otherwise(F.array(params["input1"], params["input2"]))
 
-def _prepare(params: Column) -> Column:
-    return _from_input(params, "FROM {input}{steps}", steps=_each(params["steps"], _prepare_step, "", empty=""))
 
+class _Writer:
+    """Writes scripts in one dialect. It has a method for each of the `SCRIPTED_KINDS`."""
 
-def _distinct(params: Column) -> Column:
-    return _from_input(params, "SELECT DISTINCT *\nFROM {input}")
+    def __init__(self, dialect: ScriptDialect, params: Column) -> None:
+        self._dialect, self._params = dialect, params
+        self._name, self._text = dialect.name, dialect.text
+        self._input = self._name(params["input"])
 
+    def filter(self) -> Column:
+        tests = _clause("\nWHERE ", _each(_specs(self._params["conditions"]), self._test, " AND "))
+        return _render("SELECT *\nFROM {input}{tests}", input=self._input, tests=tests)
 
-def _stack(params: Column) -> Column:
-    template = "SELECT * FROM {upper}\nUNION ALL\nSELECT * FROM {lower}"
-    return fill(template, upper=_name(params["input1"]), lower=_name(params["input2"]))
+    def distinct(self) -> Column:
+        return _render("SELECT DISTINCT *\nFROM {input}", input=self._input)
 
+    def sort(self) -> Column:
+        order = F.coalesce(self._order(self._params["orders"]), F.lit("1"))
+        return _render("SELECT *\nFROM {input}\nORDER BY {order}", input=self._input, order=order)
 
-# Sample and split recipes are missing here: neither is one repeatable query.
-SCRIPT_WRITERS: Mapping[str, Callable[[Column], Column]] = {
-    "filter": _filter,
-    "prepare": _prepare,
-    "join": _join,
-    "group": _group,
-    "window": _window,
-    "pivot": _pivot,
-    "sort": _sort,
-    "topn": _top_n,
-    "distinct": _distinct,
-    "vstack": _stack,
-}
-
-
-def convert_visual_recipes(recipes: DataFrame) -> DataFrame:
-    """The converter for visual recipes, which need their `definition`. The artifact is a Spark SQL query."""
-    kind = F.col("source_type")
+    def topn(self) -> Column:
+        params = self._params
+        single = record(column=_get(params, "orderColumn", "id"), direction=_get(params, "direction", "desc"))
+        return _render(
+            "SELECT *\nFROM {input}\nORDER BY {order}\n" + self._dialect.page,
+            input=self._input,
+            order=self._order(_get(params, "orders", F.to_json(F.array(single)))),
+            count=_number(_get(params, "n", "10")),
+            skip=_number(_get(params, "offset", "0")),
+        )
+
+    def vstack(self) -> Column:
+        def include(names: Column, name: Column) -> Column:
+            return F.when(_has(names, name), names).otherwise(F.array_append(names, name))
+
+        def select(dataset: Column) -> Column:
+            def column(name: Column) -> Column:
+                return F.concat_ws("", F.when(~_has(_declared_columns(dataset), name), "NULL AS "), self._name(name))
+
+            by_name = F.coalesce(_each(all_names, column), F.lit(INEXPRESSIBLE))
+            columns = F.when(self._params["byName"] == "true", by_name).otherwise("*")
+            return _render("SELECT {columns} FROM {input}", columns=columns, input=self._name(dataset))
+
+        inputs = _stacked(self._params)
+        declared = F.flatten(F.transform(inputs, lambda dataset: _declared_columns(dataset)))
+        all_names = F.aggregate(declared, F.array().cast("array<string>"), include)
+        return _each(inputs, select, "\nUNION ALL\n")
+
+    def join(self) -> Column:
+        params = self._params
+
+        def kept(side: str) -> Column:
+            chosen = _texts(F.get_json_object(params["selectedColumns"], f"$.{side}"))
+            return F.coalesce(chosen, _declared_columns(params[f"{side}Input"]))
+
+        def right_column(name: Column) -> Column:
+            alias = F.when(_has(kept("left"), name), self._name(F.concat(name, F.lit("_right"))))
+            return _render("r.{name}{alias}", name=self._name(name), alias=_clause(" AS ", alias))
+
+        def same_key(pair: Column) -> Column:
+            one, other = self._name(pair["leftColumn"]), self._name(pair["rightColumn"])
+            return _render("l.{one} = r.{other}", one=one, other=other)
+
+        lookups = {"semi": "EXISTS", "anti": "NOT EXISTS"}
+        templates = {
+            how: f"SELECT {{own}}\nFROM {{left}} AS l\nWHERE {test} (SELECT 1 FROM {{right}} AS r WHERE {{keys}})"
+            for how, test in lookups.items()
+        }
+        for how in ("inner", "left", "right", "full"):
+            templates[how] = f"SELECT {{both}}\nFROM {{left}} AS l\n{how.upper()} JOIN {{right}} AS r ON {{keys}}"
+        own = _each(kept("left"), lambda name: F.concat(F.lit("l."), self._name(name)))
+        own = F.when(kept("left").isNull(), "l.*").otherwise(own)
+        others = F.when(kept("right").isNull(), "r.*").otherwise(_each(kept("right"), right_column))
+        return _render(
+            templates,
+            F.regexp_replace(_get(params, "joinType", "inner"), r"(?i) outer\z", ""),
+            own=own,
+            both=F.concat_ws(", ", own, others),
+            left=self._name(params["leftInput"]),
+            right=self._name(params["rightInput"]),
+            keys=_each(_specs(params["conditions"]), same_key, " AND "),
+        )
+
+    def group(self) -> Column:
+        def aggregation(spec: Column) -> Column:
+            function, value = _get(spec, "function", "count"), _get(spec, "column", "*")
+            ranks = {"asc first": "{name}", "asc last": "{name} IS NULL, {name}"}
+            call = _render(
+                self._dialect.aggregations,
+                function,
+                value=self._argument(function, value),
+                fraction=_number(_get(spec, "fraction", "0.5"), "double"),
+                separator=self._text(_get(spec, "separator", ", ")),
+                order=F.coalesce(self._order(spec["orderColumns"]), self._name(value)),
+                rank=self._order(spec["orderColumns"], ranks),
+            )
+            alias = _get(spec, "alias", F.concat_ws("_", F.upper(function), value))
+            return F.concat(call, F.lit(" AS "), self._name(alias))
+
+        keys = _each(_texts(self._params["groupColumns"]), self._name)
+        results = F.concat_ws(", ", keys, _each(_specs(self._params["aggregations"]), aggregation))
+        pieces = {"results": F.regexp_replace(results, r"\A\z", INCOMPLETE), "grouping": _clause("\nGROUP BY ", keys)}
+        return _render("SELECT {results}\nFROM {input}{grouping}", input=self._input, **pieces)
+
+    def window(self) -> Column:
+        params = self._params
+
+        def added(spec: Column) -> Column:
+            def edge(rows: Column) -> Column:
+                return F.when(rows.isNull(), "UNBOUNDED").otherwise(_number(rows))
+
+            function = _get(spec, "function", "row_number")
+            following = F.when(F.map_contains_key(spec, "following"), spec["following"]).otherwise("0")
+            edges = {"before": edge(spec["preceding"]), "after": edge(following)}
+            call = _render(
+                self._dialect.window_functions,
+                function,
+                value=self._argument(function, _get(spec, "column", "*")),
+                offset=_number(_get(spec, "offset", "1")),
+                buckets=_number(_get(spec, "buckets", "4")),
+                window=window,
+                frame=_render("ROWS BETWEEN {before} PRECEDING AND {after} FOLLOWING", **edges),
+            )
+            return F.concat(call, F.lit(" AS "), self._name(_get(spec, "outputColumn", "window_result")))
+
+        keys = _clause("PARTITION BY ", _each(_texts(params["partitionColumns"]), self._name))
+        window = F.ltrim(_render("{keys} ORDER BY {order}", keys=keys, order=self._order(params["orderColumns"])))
+        columns = _each(F.coalesce(_specs(params["functions"]), F.array(params)), added)
+        return _render("SELECT *{columns}\nFROM {input}", input=self._input, columns=_clause(", ", columns))
+
+    def pivot(self) -> Column:
+        params = self._params
+        function, values = _get(params, "aggregation", "sum"), _texts(params["pivotValues"])
+        pivot = self._name(_get(params, "pivotColumn", "category"))
+        value = self._name(_get(params, "valueColumn", "amount"))
+
+        def cell(wanted: Column) -> Column:
+            text = self._text(wanted)
+            chosen = _render("CASE WHEN {pivot} = {text} THEN {value} END", pivot=pivot, text=text, value=value)
+            calls = {name: self._dialect.aggregations[name] + " AS {name}" for name in self._dialect.implicit_pivots}
+            return _render(calls, function, value=chosen, name=self._name(wanted))
+
+        def shown(wanted: Column) -> Column:
+            templates = {"true": "COALESCE({name}, 0) AS {name}", "false": "{name}"}
+            return _render(templates, F.lower(function).contains("count").cast("string"), name=self._name(wanted))
+
+        keys = _each(_texts(params["groupColumns"]), self._name)
+        named_values = _each(values, lambda wanted: F.concat(self._text(wanted), F.lit(" AS "), self._name(wanted)))
+        pieces = {"pivot": pivot, "value": value, "names": _each(values, self._name), "named_values": named_values}
+        templates = {
+            "true": "SELECT {keys}, {cells}\nFROM {input}\nGROUP BY {keys}",
+            "false": "SELECT {shown}\nFROM {input}\n{spread}",
+        }
+        return _render(
+            templates,
+            keys.isNotNull().cast("string"),
+            input=self._input,
+            keys=keys,
+            cells=_each(values, cell),
+            shown=_each(values, shown),
+            spread=_render(self._dialect.implicit_pivots, function, **pieces),
+        )
+
+    def prepare(self) -> Column:
+        """Spark's pipe syntax can change single columns. T-SQL has to list them all, and so needs them declared."""
+        changes = F.transform(or_empty(_specs(self._params["steps"])), lambda step: self._change(step))
+        if self._dialect.has_pipes:
+            return F.concat_ws("", _render("FROM {input}", input=self._input), F.transform(changes, self._piped))
+        start = record(names=_declared_columns(self._params["input"]), query=_render("{input}", input=self._input))
+        return _render("SELECT *\nFROM {rows}", rows=F.aggregate(changes, start, self._nested)["query"])
+
+    def _change(self, step: Column) -> Column:
+        """A step as its `action`, the `old` and the `new` name of its column, and its `expression`."""
+        kind, old = F.lower(step["type"]), step["column"]
+        steps = {
+            ("rename",): ("rename", "{name}"),
+            ("delete_column", "remove_column"): ("drop", "{name}"),
+            ("filter", "filter_rows", "remove_rows"): ("where", "{test}"),
+            ("fill_empty", "fill_na"): ("put", "COALESCE({name}, {value})"),
+            ("uppercase",): ("put", "UPPER({name})"),
+            ("lowercase",): ("put", "LOWER({name})"),
+            ("find_replace",): ("put", "REPLACE({name}, {find}, {replacement})"),
+            ("type_change",): ("put", "{retyped}"),
+            ("split_column",): ("put", self._dialect.split),
+            ("formula",): ("put", "({formula})"),
+        }
+        actions = {name: action for names, (action, _) in steps.items() for name in names}
+        expressions = {name: template for names, (_, template) in steps.items() for name in names}
+        tests = {"true": "CASE WHEN {test} THEN 1 ELSE 0 END = 0", "false": "{test}"}
+        formula = step["expression"]
+        if self._dialect.has_pipes:
+            formula = F.regexp_replace(formula, r"(?<![\w\])])\[([^\]`]+)\]", "`$1`")
+        expression = _render(
+            expressions,
+            kind,
+            name=self._name(old),
+            test=_render(tests, _get(step, "invert", "false"), test=self._test(step)),
+            value=self._text(_get(step, "value", "")),
+            find=self._text(_get(step, "find", "")),
+            replacement=self._text(_get(step, "replace", "")),
+            retyped=self._retyped(step),
+            delimiter=self._text(F.regexp_replace(_get(step, "delimiter", ","), r"\p{Punct}", r"\\$0")),
+            formula=formula,
+        )
+        new = (
+            F.when(kind == "rename", step["newName"])
+            .when(kind == "split_column", _get(step, "outputColumn", F.concat(old, F.lit("_parts"))))
+            .when(kind == "formula", _get(step, "outputColumn", _get(step, "column", "computed")))
+            .otherwise(old)
+        )
+        action = lookup(kind, actions, F.when(self._params["skipUnknownSteps"] == "true", "skip"))
+        return record(action=action, old=old, new=new, expression=expression)
+
+    def _piped(self, change: Column) -> Column:
+        operators = {
+            "rename": "\n|> EXTEND {old} AS {new}\n|> DROP {old}",
+            "drop": "\n|> DROP {old}",
+            "where": "\n|> WHERE {expression}",
+            "put": "\n|> EXTEND {expression} AS {new}",
+            "set": "\n|> SET {new} = {expression}",
+            "skip": "",
+        }
+        exists = (change["old"] == change["new"]) | _has(_declared_columns(self._params["input"]), change["new"])
+        action = F.when((change["action"] == "put") & exists, "set").otherwise(change["action"])
+        names = {side: self._name(change[side]) for side in ("old", "new")}
+        return _render(operators, action, expression=change["expression"], **names)
+
+    def _nested(self, before: Column, change: Column) -> Column:
+        action, old, new, names = change["action"], change["old"], change["new"], before["names"]
+        replaced = F.transform(names, lambda name: F.when(F.lower(name) == F.lower(old), new).otherwise(name))
+        after = (
+            F.when(action == "rename", replaced)
+            .when(action == "drop", F.filter(names, lambda name: F.lower(name) != F.lower(old)))
+            .when((action == "put") & ~_has(names, new), F.array_append(names, new))
+            .otherwise(names)
+        )
+
+        def column(name: Column) -> Column:
+            return F.concat_ws(" AS ", F.when(F.lower(name) == F.lower(new), change["expression"]), self._name(name))
+
+        queries = dict.fromkeys(["rename", "drop", "put"], "(SELECT {columns}\nFROM {rows}) AS step")
+        queries |= {"where": "(SELECT *\nFROM {rows}\nWHERE {expression}) AS step", "skip": "{rows}"}
+        columns = F.when(new.isNotNull(), F.coalesce(_each(after, column), F.lit(INEXPRESSIBLE)))
+        query = _render(queries, action, columns=columns, rows=before["query"], expression=change["expression"])
+        return record(names=after, query=query)
+
+    def _retyped(self, step: Column) -> Column:
+        declared = _get(step, "newType", "")
+        base = F.lower(F.trim(F.substring_index(declared, "(", 1)))
+        kind = lookup(base, self._dialect.types, self._dialect.types[""])
+        size = F.nullif(F.regexp_extract(declared, r"\(\s*(\d+(\s*,\s*\d+)?)", 1), F.lit(""))
+        casts = {
+            "cut": "LEFT(CAST({name} AS {kind}), {size})",
+            "sized": "TRY_CAST({name} AS DECIMAL({size}))",
+            "plain": "TRY_CAST({name} AS {kind})",
+        }
+        sized = F.when(kind == self._dialect.types[""], "cut").when(kind.startswith("DECIMAL"), "sized")
+        form = F.coalesce(F.when(size.isNotNull(), sized), F.lit("plain"))
+        return _render(casts, form, name=self._name(step["column"]), kind=kind, size=size)
+
+    def _test(self, test: Column) -> Column:
+        value = F.when(F.map_contains_key(test, "value"), test["value"]).otherwise("")
+
+        def literal(text: Column) -> Column:
+            return F.coalesce(self._text(text), F.lit("NULL"))
+
+        return _render(
+            self._dialect.tests,
+            F.trim(F.regexp_replace(_get(test, "operator", "="), r"\s+", " ")),
+            name=self._name(test["column"]),
+            value=literal(value),
+            values=_each(F.coalesce(_texts(value), F.array(value)), literal),
+            pattern=self._text(F.replace(value, *map(F.lit, self._dialect.like_escape))),
+        )
+
+    def _order(self, listed: Column, templates: Mapping[str, str] | None = None) -> Column:
+        def key(entry: Column) -> Column:
+            spec = F.coalesce(F.from_json(entry, _SPEC), F.create_map(F.lit("column"), entry))
+            direction = _get(spec, "direction", "asc")
+            nulls = _get(spec, "nulls", F.when(F.lower(direction) == "desc", "last").otherwise("first"))
+            chosen = F.concat_ws(" ", direction, nulls)
+            return _render(templates or self._dialect.orders, chosen, name=self._name(spec["column"]))
+
+        return _each(_texts(listed), key)
+
+    def _argument(self, function: Column, value: Column) -> Column:
+        return F.when(value != "*", self._name(value)).when(F.lower(function) == "count", "*")
+
+
+def _with_declared_columns(recipes: DataFrame, assets: DataFrame) -> DataFrame:
+    """Add `_declared`: for each dataset that the `_params` name and the project declares, its column names."""
     params = F.col("_params")
-    supported = F.col("source_type").isin(*SCRIPT_WRITERS)
-    script = F.coalesce(*(F.when(kind == name, write(params)) for name, write in SCRIPT_WRITERS.items()))
+    named = F.array_union(_stacked(params), F.array(params["input"], params["leftInput"], params["rightInput"]))
+    datasets = assets.where(has_type("dataset") & (length_of("source_columns") > 0))
+    schemas = datasets.select("project_key", "asset_name", F.col("source_columns.name").alias("names"))
+    mentions = recipes.select(*ASSET_KEY, F.explode(named).alias("asset_name"))
+    inputs = mentions.join(schemas, ["project_key", "asset_name"])
+    declared = F.map_from_entries(F.collect_list(F.struct("asset_name", "names")))
+    return recipes.join(inputs.groupBy(ASSET_KEY).agg(declared.alias("_declared")), ASSET_KEY, "left")
+
+
+def convert_visual_recipes(recipes: DataFrame, assets: DataFrame, target_dialect: str = "tsql") -> DataFrame:
+    """The converter for visual recipes, which need their `definition`. The artifact is a query in `target_dialect`.
+
+    The datasets among `assets` tell the columns of the inputs, where a script has to list them.
+    """
+    check_dialect(target_dialect)
+    kind, params, script = F.col("source_type"), F.col("_params"), F.col("_script")
+    writer = _Writer(SCRIPT_DIALECTS[target_dialect], params)
+    written = F.coalesce(*(F.when(kind == name, getattr(writer, name)()) for name in SCRIPTED_KINDS))
+    nested = F.flatten(F.transform(F.map_values(params), lambda value: or_empty(_specs(value))))
+    given = F.flatten(F.transform(F.array_append(nested, params), lambda spec: or_empty(F.map_keys(spec))))
+    known = lookup(kind, {name: ["input", *names.split()] for name, names in SCRIPTED_KINDS.items()})
+    is_unsupported = ~kind.isin(*SCRIPTED_KINDS)
     doubts = {
-        "unsupported_visual_type": ~supported,
-        "incomplete_parameters": supported & F.col("artifact").isNull(),
-        "formula": F.exists(params["steps"], lambda step: F.lower(step["type"]) == "formula"),
+        "unsupported_visual_type": is_unsupported,
+        "incomplete_parameters": script.contains(INCOMPLETE),
+        "not_expressible": script.contains(INEXPRESSIBLE),
+        "unknown_parameter": F.size(F.array_except(given, known)) > 0,
+        "columns_may_clash": script.rlike(r"(?s)\ASELECT[^\n]* [lr]\.\*.* JOIN ") & ~script.contains(INCOMPLETE),
+        "formula": F.exists(_specs(params["steps"]), lambda step: F.lower(step["type"]) == "formula"),
     }
-    return (
-        recipes.withColumn("_params", F.from_json("definition", _PARAMS)["params"])
-        .withColumn("artifact", script)
-        .withColumns({"flags": all_labels(doubts), "failure": F.when(~supported, "unsupported_type")})
-        .drop("_params")
-    )
+    parsed = recipes.withColumn("_params", F.from_json("definition", f"params {_SPEC}")["params"])
+    outcome = {
+        "artifact": F.when(~script.rlike(f"[{INCOMPLETE}{INEXPRESSIBLE}]"), script),
+        "flags": all_labels(doubts),
+        "failure": F.when(is_unsupported, "unsupported_type"),
+    }
+    scripted = _with_declared_columns(parsed, assets).withColumn("_script", written)
+    return scripted.withColumns(outcome).drop("_params", "_declared", "_script")
 
 
 def visual_recipe_translation(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    projects: Projects = (),
+    target_dialect: str = "tsql",
 ) -> DataFrame:
     """Store every visual recipe's `script` with its review flags, or the failure of a kind that has none."""
-    exports = read_exports(spark, source_dir, projects).where(F.col("item_kind") == "recipe")
-    scripts = convert_visual_recipes(latest_definitions(exports).where(has_type("recipe.visual"))).select(
+    exports = read_exports(spark, source_dir, projects).where(F.col("item_kind").isin("recipe", "dataset"))
+    needed = [*ASSET_KEY, "asset_type", "asset_name", "source_type", "source_columns", "definition"]
+    assets = materialize(discover(exports).where(has_type("recipe.visual", "dataset")).select(needed))
+    scripts = convert_visual_recipes(assets.where(has_type("recipe.visual")), assets, target_dialect).select(
         *ASSET_KEY,
         F.col("source_type").alias("recipe_type"),
+        F.lit(target_dialect).alias("target_dialect"),
         F.col("artifact").alias("script"),
         F.col("flags").alias("review_flags"),
         "failure",

@@ -1,4 +1,4 @@
-"""Checking the structure of the scripts, notebooks and activity graphs that a migration has made."""
+"""Checking the structure of every kind of artifact that a migration has made."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,17 @@ from stockpot.dialects.patterns import COMMENT, QUOTED_NAME, TEXT_LITERAL
 from stockpot.functions.columns import all_labels, length_of
 from stockpot.functions.json import json_entries, with_json_fields
 from stockpot.functions.text import count_matches, or_blank
-from stockpot.migration.assets import ASSET_KEY, Projects, in_projects, open_outputs, read_exports
-from stockpot.migration.runner import artifact_table, migrate
+from stockpot.migration.assets import ASSET_KEY, Projects, in_projects, open_outputs
+from stockpot.migration.conversion.connections import PLACEHOLDERS
+from stockpot.migration.conversion.datasets import is_sound_definition
+from stockpot.migration.conversion.orchestration import FREQUENCIES
+from stockpot.migration.runner import artifact_table, project_migration
 from stockpot.operators.graph import levels
 from stockpot.operators.sets import stack
 from stockpot.runtime import materialize
 
 # Findings that do not keep an artifact from being deployed. All others are errors.
-WARNINGS = ("no_cells", "no_kernel", "no_activities", "placeholder_activity")
+WARNINGS = ("no_cells", "no_kernel", "no_activities", "placeholder_activity", "placeholder_step")
 
 
 def _findings(checked: DataFrame, tests: dict[str, Column], subject: Column | None = None) -> DataFrame:
@@ -68,9 +71,41 @@ def _activity_findings(graphs: DataFrame) -> DataFrame:
     )
 
 
+def _table_findings(tables: DataFrame) -> DataFrame:
+    return _findings(tables, {"invalid_definition": ~is_sound_definition(F.col("artifact"))})
+
+
+def _connection_findings(connections: DataFrame) -> DataFrame:
+    mapping = F.from_json("artifact", "route string, address string")
+    has_placeholder = mapping["address"].rlike("|".join(PLACEHOLDERS.values()))
+    return _findings(connections, {"no_route": mapping["route"].isNull(), "incomplete_address": has_placeholder})
+
+
+def _trigger_findings(scenarios: DataFrame) -> DataFrame:
+    fields = "name string, type string, dataset string, recurrence struct<frequency: string, interval: int>"
+    elements = scenarios.select(*ASSET_KEY, F.inline(json_entries("artifact", fields)))
+    kind = F.col("type")
+    recurs = F.col("recurrence.frequency").isin(*FREQUENCIES.values()) & (F.col("recurrence.interval") > 0)
+    tests = {
+        "incomplete_element": F.col("name").isNull() | kind.isNull(),
+        "invalid_schedule": (kind == "ScheduleTrigger") & ~recurs.eqNullSafe(True),
+        "nothing_to_watch": (kind == "TumblingWindowTrigger") & F.col("dataset").isNull(),
+        "placeholder_step": kind == "Placeholder",
+    }
+    unreadable = _findings(scenarios, {"unreadable_triggers": F.json_array_length("artifact").isNull()})
+    return stack([unreadable, _findings(elements, tests, F.col("name"))])
+
+
 def check_artifacts(artifacts: DataFrame) -> DataFrame:
-    """One row per fault in an artifact: the `finding`, its `severity` and, as `subject`, the activity concerned."""
-    checks = {"sql_script": _script_findings, "notebook": _notebook_findings, "activity_graph": _activity_findings}
+    """One row per fault in an artifact: the `finding`, its `severity` and, as `subject`, the element concerned."""
+    checks = {
+        "sql_script": _script_findings,
+        "notebook": _notebook_findings,
+        "activity_graph": _activity_findings,
+        "table": _table_findings,
+        "connection_mapping": _connection_findings,
+        "trigger": _trigger_findings,
+    }
     findings = stack(check(artifacts.where(F.col("target_type") == kind)) for kind, check in checks.items())
     return findings.withColumn("severity", F.when(F.col("finding").isin(*WARNINGS), "warning").otherwise("error"))
 
@@ -80,6 +115,6 @@ def artifact_validation(
 ) -> DataFrame:
     """Run or finish the migration in the output folder, and store the faults of the artifacts that it has made."""
     outputs = open_outputs(spark, output_dir)
-    migrate(read_exports(spark, source_dir), outputs, projects, resume=True)
+    project_migration(spark, source_dir, outputs.root, projects, resume=True)
     artifacts = artifact_table(outputs).read().where(in_projects(projects))
     return outputs.store("artifact_findings", check_artifacts(artifacts))

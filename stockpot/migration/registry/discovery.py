@@ -97,8 +97,11 @@ def latest_definitions(exports: DataFrame) -> DataFrame:
     return first_per_group(usable, ASSET_KEY, [desc("export_id")])
 
 
-def discover(exports: DataFrame) -> DataFrame:
-    """The assets that the exports define, with all registry columns and the definition that each comes from."""
+def discover(exports: DataFrame, workspace: str | None = None) -> DataFrame:
+    """The assets that the exports define, with all registry columns and the definition that each comes from.
+
+    They are bound for `workspace`, where they can be merged. Without one, each project has a workspace to itself.
+    """
     fields = dict.fromkeys([*_TEXT_FIELDS, *_NESTED_FIELDS], "string")
     texts = with_json_fields(latest_definitions(exports), F.col("definition"), fields)
     parsed = texts.withColumns({name: F.from_json(name, schema) for name, schema in _NESTED_FIELDS.items()})
@@ -106,11 +109,11 @@ def discover(exports: DataFrame) -> DataFrame:
     is_bare_list = F.col("schema").startswith("[")
     under_columns = F.from_json("schema", f"columns {_COLUMN_LIST}")["columns"]
     input_names = F.when(has_type(*RECIPE_TYPES), F.transform("inputs", or_blank))
-    unknown_so_far = dict.fromkeys(["target_type", "target_table", "target_row_count", "target_columns"], F.lit(None))
+    unknown_so_far = "target_type target_table target_row_count target_columns script_dialect watermark rows_copied"
     assets = parsed.withColumns(refs).withColumns(
         {
             "snapshot_id": F.lit("current"),
-            "workspace": F.col("project_key"),
+            "workspace": F.lit(workspace) if workspace else F.col("project_key"),
             "state": F.lit("discovered"),
             "connection_name": F.try_element_at("params", F.lit("connection")),
             "storage_hint": F.col("storage"),
@@ -124,7 +127,8 @@ def discover(exports: DataFrame) -> DataFrame:
             "errors": F.array(),
             "review_flags": F.array(),
             "updated_at": F.col("fetched_at"),
-            **unknown_so_far,
+            "watermark_column": F.try_element_at("params", F.lit("watermarkColumn")),
+            **dict.fromkeys(unknown_so_far.split(), F.lit(None)),
         }
     )
     return conform(assets, asset_schema())
@@ -136,12 +140,12 @@ def _one_step_per_item(step: Column) -> Column:
     return F.transform(at_least_one, lambda item: F.struct(step["type"], step["params"]["jobType"], item))
 
 
-def register_exports(exports: DataFrame, catalog: Catalog) -> DataFrame:
+def register_exports(exports: DataFrame, catalog: Catalog, workspace: str | None = None) -> DataFrame:
     """Replace the exported projects in the stored registry by their discovered assets, and return the registry.
 
     Also stores `skipped_exports`, with the reason for each, and the `dangling_dependencies` that name no asset.
     """
-    save_projects(catalog, discover(exports))
+    save_projects(catalog, discover(exports, workspace))
     assets = registry_table(catalog).read()
     reason = F.coalesce("skip_reason", F.lit("superseded")).alias("reason")
     unused = classify(exports.join(assets, "export_id", "left_anti"))
@@ -154,9 +158,13 @@ def register_exports(exports: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def project_discovery(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, projects: Projects = ()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    projects: Projects = (),
+    workspace: str | None = None,
 ) -> DataFrame:
     """Build the registry from raw definitions, and list its assets with their dependencies."""
-    registry = register_exports(read_exports(spark, source_dir, projects), open_outputs(spark, output_dir))
+    registry = register_exports(read_exports(spark, source_dir, projects), open_outputs(spark, output_dir), workspace)
     assets = registry.where(in_projects(projects))
     return assets.select(*ASSET_KEY, "asset_type", "asset_name", "state", "dependencies", "export_id")

@@ -7,22 +7,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockpot.functions.columns import all_of, lookup, named
-from stockpot.loading.merging import replace_into
+from stockpot.dialects.translation import check_dialect
+from stockpot.functions.columns import all_of, lookup, named, record
+from stockpot.loading.merging import grouped_by, replace_into
 from stockpot.migration.assets import (
     ASSET_KEY,
+    SAME_PROJECT,
     Projects,
     in_projects,
     in_state,
     now,
     open_outputs,
     read_exports,
+    read_trigger_settings,
     registry_table,
 )
 from stockpot.migration.registry.discovery import register_exports
-from stockpot.migration.stages import STAGES, owned_by, reset, with_downstream
+from stockpot.migration.stages import STAGES, Setting, owned_by, reset, with_downstream
+from stockpot.operators.joins import unmatched
 from stockpot.operators.sets import stack
-from stockpot.runtime import concurrently, materialize
+from stockpot.runtime import concurrently, materialize, release
 from stockpot.sources.catalog import Catalog
 from stockpot.sources.tables import StoredTable
 
@@ -38,7 +42,7 @@ ARTIFACT_SCHEMA = "project_key string, asset_id string, target_type string, arti
 
 def artifact_table(outputs: Catalog) -> StoredTable:
     """The scripts, notebooks and definitions that a migration has made, one row per processed asset."""
-    return outputs.table("artifacts", StructType.fromDDL(ARTIFACT_SCHEMA))
+    return outputs.table("artifacts", StructType.fromDDL(ARTIFACT_SCHEMA), grouped_by("project_key"))
 
 
 def migrate(
@@ -49,21 +53,30 @@ def migrate(
     resume: bool = False,
     rerun: Collection[str] = (),
     stop_after_wave: int = max(WAVES),
+    workspace: str | None = None,
+    target_dialect: str = "tsql",
+    trigger_settings: DataFrame | None = None,
 ) -> DataFrame:
-    """Migrate the exported projects and return the registry as it then stands.
+    """Migrate the exported projects into `workspace` and return the registry as it then stands.
 
-    Only the named `projects` and `asset_ids` are converted, if any are named. With `resume`, the stored registry is
-    kept instead of discovered anew, and a stage without pending assets is skipped. The `rerun` stages and their
-    downstream convert their assets again. An asset that cannot be converted is marked failed and stops nothing.
+    Only the named `projects` and `asset_ids` are converted, if any are named. All scripts are written in
+    `target_dialect`, 'tsql' or 'spark'. With `resume`, only the projects that the stored registry lacks are
+    discovered, and a stage without pending assets is skipped. The `rerun` stages and their downstream convert their
+    assets again. An asset that cannot be converted is marked failed and stops nothing.
     Stores the registry, the artifacts, and a `migration_report` with each project's counts.
     """
+    check_dialect(target_dialect)
     registry = registry_table(outputs)
     forced = with_downstream(rerun)
     in_scope = all_of([in_projects(projects), *([F.col("asset_id").isin(*asset_ids)] if asset_ids else [])])
-    if not (resume and registry.current().number):
-        register_exports(exports.where(in_projects(projects)), outputs)
-    elif forced:
-        registry.overwrite(reset(registry.read(), in_scope & owned_by(forced)))
+    wanted = exports.where(in_projects(projects))
+    if resume and registry.current().number:
+        if forced:
+            registry.update(in_scope & owned_by(forced), lambda assets: reset(assets, in_scope & owned_by(forced)))
+        if not (unknown := unmatched(wanted, registry.read(), SAME_PROJECT)).isEmpty():
+            register_exports(unknown, outputs, workspace)
+    else:
+        register_exports(wanted, outputs, workspace)
 
     is_due = in_scope & in_state("discovered")
     pending = registry.read().agg(*named({name: F.count_if(is_due & owned_by([name])) for name in STAGES})).first()
@@ -71,7 +84,7 @@ def migrate(
         unfinished = [name for name in names if pending[name]]
         if unfinished and wave <= stop_after_wave:
             log.info("wave %d converts %s", wave, {name: pending[name] for name in unfinished})
-            _run_wave(outputs, unfinished, is_due)
+            _run_wave(outputs, unfinished, is_due, Setting(registry.read(), target_dialect, trigger_settings))
 
     outcomes = {"converted": "converted", "failed": "failed", "unprocessed": "discovered"}
     counts = named({name: F.count_if(in_state(state)) for name, state in outcomes.items()})
@@ -79,28 +92,37 @@ def migrate(
     return registry.read()
 
 
-def _run_wave(outputs: Catalog, names: Sequence[str], is_due: Column) -> None:
+def _run_wave(outputs: Catalog, names: Sequence[str], is_due: Column, setting: Setting) -> None:
     """Run stages side by side. The registry is committed last, so a wave that stops is simply run again."""
-    registry = registry_table(outputs)
-    assets = registry.read()
     converted = F.col("failure").isNull()
 
     def run_stage(name: str) -> DataFrame:
         stage = STAGES[name]
-        outcome = {
-            "state": F.when(converted, "converted").otherwise("failed"),
-            "target_type": F.when(converted, lookup(F.col("asset_type"), stage.targets)),
-            "errors": F.array_compact(F.array_append("errors", F.col("failure"))),
-            "review_flags": F.array_union("review_flags", "flags"),
-            "updated_at": now(),
-        }
-        results = stage.convert(assets.where(is_due & owned_by([name])))
-        return materialize(results.withColumns(outcome).select(*assets.columns, "artifact"))
-
-    processed = stack(concurrently(outputs.spark, run_stage, names))
-    artifacts = artifact_table(outputs)
-    replace_into(artifacts, processed.select(artifacts.schema.names), ASSET_KEY)
-    registry.overwrite(stack([assets.where(~(is_due & owned_by(names))), processed]))
+        target_type = F.when(converted, lookup(F.col("asset_type"), stage.targets))
+        outcome = record(
+            state=F.when(converted, "converted").otherwise("failed"),
+            target_type=target_type,
+            target_table=F.col("target_table"),
+            target_columns=F.col("target_columns"),
+            script_dialect=F.when(target_type == "sql_script", setting.dialect),
+            errors=F.array_compact(F.array_append("errors", F.col("failure"))),
+            review_flags=F.col("flags"),
+            updated_at=now(),
+        )
+        results = stage.convert(setting.assets.where(is_due & owned_by([name])), setting)
+        return materialize(results.select(*ASSET_KEY, outcome.alias("outcome"), "artifact"))
+
+    def recorded(assets: DataFrame) -> DataFrame:
+        outcome = F.col("outcome")
+        changed = processed.select("outcome.*").columns
+        changes = {name: F.when(outcome.isNull(), F.col(name)).otherwise(outcome[name]) for name in changed}
+        return assets.join(processed.drop("artifact"), ASSET_KEY, "left").withColumns(changes)
+
+    by_stage = concurrently(outputs.spark, run_stage, names)
+    processed = stack(by_stage)
+    replace_into(artifact_table(outputs), processed.select(*ASSET_KEY, "outcome.target_type", "artifact"), ASSET_KEY)
+    registry_table(outputs).update(is_due & owned_by(names), recorded)
+    release(*by_stage)
 
 
 def project_migration(
@@ -111,10 +133,14 @@ def project_migration(
     asset_ids: Sequence[str] = (),
     resume: bool = False,
     rerun: Collection[str] = (),
+    workspace: str | None = None,
+    target_dialect: str = "tsql",
 ) -> DataFrame:
     """Migrate from raw definitions, and list what became of every asset; see `migrate`."""
     exports = read_exports(spark, source_dir)
     outputs = open_outputs(spark, output_dir)
-    registry = migrate(exports, outputs, projects, asset_ids, resume, rerun)
+    target = {"workspace": workspace, "target_dialect": target_dialect}
+    settings = read_trigger_settings(spark, source_dir)
+    registry = migrate(exports, outputs, projects, asset_ids, resume, rerun, trigger_settings=settings, **target)
     outcome = {"target_kind": F.col("target_type"), "failure": F.get("errors", 0)}
     return registry.select(*ASSET_KEY, "asset_type", "state", *named(outcome))

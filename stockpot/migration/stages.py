@@ -17,25 +17,37 @@ from stockpot.migration.conversion.sql_translation import convert_sql_recipes
 from stockpot.migration.conversion.visual_scripts import convert_visual_recipes
 
 
+@dataclass(frozen=True)
+class Setting:
+    """What a converter may need beside its own assets: all `assets`, the dialect of scripts, saved trigger settings."""
+
+    assets: DataFrame
+    dialect: str
+    trigger_settings: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Stage:
     """`targets` maps the asset types that a stage owns to what `convert` makes of them, `after` the named stages."""
 
     targets: dict[str, str]
-    convert: Callable[[DataFrame], DataFrame]
+    convert: Callable[[DataFrame, Setting], DataFrame]
     after: tuple[str, ...] = ()
 
 
 # Every stage comes after those that it waits for.
 STAGES = {
-    "connections": Stage({"connection": "connection_mapping"}, convert_connections),
-    "datasets": Stage({"dataset": "table"}, convert_datasets),
-    "sql": Stage({"recipe.sql": "sql_script"}, convert_sql_recipes),
-    "python": Stage({"recipe.python": "notebook"}, convert_python_recipes),
-    "visual": Stage({"recipe.visual": "sql_script"}, convert_visual_recipes),
+    "connections": Stage({"connection": "connection_mapping"}, lambda own, _: convert_connections(own)),
+    "datasets": Stage({"dataset": "table"}, lambda own, _: convert_datasets(own)),
+    "sql": Stage({"recipe.sql": "sql_script"}, lambda own, setting: convert_sql_recipes(own, setting.dialect)),
+    "python": Stage({"recipe.python": "notebook"}, lambda own, _: convert_python_recipes(own)),
+    "visual": Stage(
+        {"recipe.visual": "sql_script"},
+        lambda own, setting: convert_visual_recipes(own, setting.assets, setting.dialect),
+    ),
     "flows": Stage(
         {"flow": "activity_graph", "scenario": "trigger"},
-        convert_flows_and_scenarios,
+        lambda own, setting: convert_flows_and_scenarios(own, setting.trigger_settings),
         after=("sql", "python", "visual"),
     ),
 }

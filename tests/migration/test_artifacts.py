@@ -2,9 +2,11 @@
 
 import json
 
+from stockpot.migration.assets import ASSET_SCHEMA
 from stockpot.migration.quality.artifacts import artifact_validation, check_artifacts
+from stockpot.migration.quality.setup import check_setup
 from stockpot.migration.runner import ARTIFACT_SCHEMA
-from tests.migration.samples import exports
+from tests.migration.samples import asset, exports
 from tests.support import assert_rows, frame
 
 
@@ -18,6 +20,16 @@ def test_broken_artifacts_are_found():
         ("notebook", '{"nbformat": 4'): ["unreadable_notebook"],
         ("notebook", '{"nbformat": 3}'): ["wrong_notebook_format", "no_cells", "no_kernel"],
         ("notebook", '{"nbformat": 4, "cells": [{"source": []}], "metadata": {"kernelspec": {}}}'): ["incomplete_cell"],
+        ("table", "CREATE TABLE [t] (\n  [a] DECIMAL(9,2),\n  [b] INT\n)"): [],
+        ("table", "CREATE TABLE [t] (\n  [a] INT,\n  [A] INT\n)"): ["invalid_definition"],
+        ("table", None): ["invalid_definition"],
+        ("connection_mapping", '{"address": "<HOST>"}'): ["no_route", "incomplete_address"],
+        ("trigger", "[{"): ["unreadable_triggers"],
+        ("trigger", '[{"name": "t", "type": "ScheduleTrigger"}, {"type": "TumblingWindowTrigger"}]'): [
+            "invalid_schedule",
+            "incomplete_element",
+            "nothing_to_watch",
+        ],
         ("activity_graph", "[]"): ["no_activities"],
         ("activity_graph", json.dumps(activities)): [
             "placeholder_activity",
@@ -40,3 +52,10 @@ def test_a_migration_makes_sound_artifacts_but_keeps_a_flows_cycle(spark, tmp_pa
     ]
     expected = [("P", "flow_P", "never_starts", activity, "error") for activity in ("run_a", "run_b")]
     assert_rows(artifact_validation(spark, exports(tmp_path, items)), expected)
+
+
+def test_a_missing_or_unreadable_setup_is_an_error():
+    converted = {"target_type": "any", "source_type": "s3", "source_columns": [{"name": "a"}]}
+    assets = frame(ASSET_SCHEMA, [asset("connection", "c", **converted), asset("dataset", "d", **converted)])
+    checked = check_setup(assets, frame(ARTIFACT_SCHEMA, [("P", "connection_c", None, '{"route": ')]))
+    assert_rows(checked.select("findings", "severity"), [(["no_route"], "error"), (["invalid_definition"], "error")])

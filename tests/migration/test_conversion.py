@@ -4,85 +4,18 @@ import ast
 import datetime
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
-from stockpot.migration.assets import read_assets
+from stockpot.migration.assets import TRIGGER_SETTINGS_SCHEMA, read_assets
 from stockpot.migration.conversion.datasets import target_table_definitions
 from stockpot.migration.conversion.ingest import database_table_ingest, ingest_tables, plan_ingest
 from stockpot.migration.conversion.notebooks import python_notebook_conversion
 from stockpot.migration.conversion.orchestration import flow_scenario_conversion
-from stockpot.migration.conversion.sql_translation import sql_recipe_translation
 from stockpot.migration.conversion.visual_scripts import visual_recipe_translation
 from stockpot.plans.sql import run_sql
 from stockpot.plans.visual import run_visual
 from tests.migration.samples import asset, exports, recipes, registry
-from tests.support import assert_rows, frame
-
-ORACLE_TO_TSQL = {
-    "SELECT nvl (a, 0), SYSDATE FROM dual": "SELECT COALESCE(a, 0), GETDATE()",
-    "DECODE(f(a, b), 1, 'x,)', NULL, DECODE(c, 2, 3), 0)": (
-        "CASE WHEN f(a, b) = 1 THEN 'x,)' WHEN f(a, b) IS NULL THEN CASE WHEN c = 2 THEN 3 END ELSE 0 END"
-    ),
-    "NVL2(a, NVL2(b, 1, 2), 3)": "IIF(a IS NOT NULL, IIF(b IS NOT NULL, 1, 2), 3)",
-    "c.a || 'it''s' || UPPER(b || d)": "CONCAT(c.a, 'it''s', UPPER(CONCAT(b, d)))",
-    "TO_CHAR(TO_DATE(a, 'dd-mon-yyyy'), 'YYYY-MM HH24:MI')": "FORMAT(CONVERT(DATE, a, 106), 'yyyy-MM HH:mm')",
-    "ADD_MONTHS(SYSDATE, -3), ids.NEXTVAL": "DATEADD(month, -3, GETDATE()), NEXT VALUE FOR ids",
-    "CREATE TABLE t (date DATE, -- note\n raw LONG RAW)": (
-        "CREATE TABLE t (date DATETIME2, -- note\n raw VARBINARY(MAX))"
-    ),
-    "'SYSDATE' /* NVL(a) */ \"MINUS\" 0 -- it's ROWNUM": None,
-}
-POSTGRES_TO_TSQL = {
-    "(a + b)::NUMERIC(5,2)::text, t.day::date": (
-        "CAST(CAST((a + b) AS NUMERIC(5,2)) AS NVARCHAR(MAX)), CAST(t.day AS date)"
-    ),
-    "a NOT ILIKE '%x y%' AND b = TRUE": "LOWER(a) NOT LIKE LOWER('%x y%') AND b = 1",
-    "NOW() - INTERVAL '90 days', a || b": "DATEADD(day, -90, GETDATE()), a + b",
-    "doc ->> 'kind', EXTRACT(YEAR FROM f(a))": "JSON_VALUE(doc, '$.kind'), DATEPART(YEAR, f(a))",
-    "SELECT DISTINCT a FROM (SELECT no_limit LIMIT 2) t ORDER BY a LIMIT 1": (
-        "SELECT DISTINCT TOP 1 a FROM (SELECT TOP 2 no_limit) t ORDER BY a"
-    ),
-    "FROM t, LATERAL (SELECT text) m": "FROM t CROSS APPLY (SELECT text) m",
-}
-
-
-@pytest.mark.parametrize(("dialect", "cases"), [("oracle", ORACLE_TO_TSQL), ("postgresql", POSTGRES_TO_TSQL)])
-def test_sql_is_translated_outside_its_literals_and_comments(spark, tmp_path, dialect, cases):
-    scripts = sql_recipe_translation(spark, recipes(tmp_path, "recipe.sql", cases, dialect=dialect))
-    expected = [(f"recipe_{place}", after or before, []) for place, (before, after) in enumerate(cases.items())]
-    assert_rows(scripts.select("asset_id", "script", "review_flags"), expected)
-
-
-def test_what_cannot_be_translated_is_flagged(spark, tmp_path):
-    outcomes = {
-        "TO_DATE(a, 'IW') CONNECT BY ROWNUM": (["connect_by", "pseudo_column", "untranslated_function"], None),
-        "CASE WHEN a THEN b END || c": (["untranslated_operator"], None),
-        "SELECT '" + "x''" * 50_000 + "', DECODE(" + "(" * 5_000: (["untranslated_function"], None),
-        " \n": ([], "no_code"),
-        None: ([], "no_code"),
-    }
-    scripts = sql_recipe_translation(spark, recipes(tmp_path, "recipe.sql", outcomes, dialect="oracle"))
-    expected = [(None if failure else code, flags, failure) for code, (flags, failure) in outcomes.items()]
-    assert_rows(scripts.select("script", "review_flags", "failure"), expected)
-
-
-def test_a_limit_after_a_union_still_limits_the_whole(spark, tmp_path):
-    sources = recipes(tmp_path, "recipe.sql", ["SELECT a UNION ALL\n SELECT b ORDER BY 1 LIMIT 3"], dialect="mysql")
-    expected = "SELECT a UNION ALL\n SELECT b ORDER BY 1 OFFSET 0 ROWS FETCH NEXT 3 ROWS ONLY"
-    assert sql_recipe_translation(spark, sources).first().script == expected
-
-
-def test_sql_translated_for_spark_runs(spark, tmp_path):
-    query = """
-        SELECT 'a' || NULL || 'b', TO_CHAR(TO_DATE('29-FEB-2024', 'DD-MON-YYYY'), 'MM/DD'), TO_NUMBER('1.5'),
-               DECODE(NULL, NULL, 'none', 'some'), CAST(7 AS VARCHAR2(3))
-        FROM DUAL
-    """
-    sources = recipes(tmp_path, "recipe.sql", [query], dialect="oracle")
-    translated = sql_recipe_translation(spark, sources, target_dialect="spark").first()
-    assert translated.review_flags == []
-    assert_rows(spark.sql(translated.script), [("ab", "02/29", 1.5, "none", "7")])
+from tests.support import assert_rows, frame, write_table
 
 
 def test_notebooks_hold_valid_python_and_flag_what_is_left(spark, tmp_path):
@@ -106,6 +39,14 @@ print(PROJECT_KEY, sdk.api_client())"""
     assert empty[2:] == (None, 0, [], "no_code")
 
 
+def test_pandas_code_that_would_get_a_spark_dataframe_is_flagged(spark, tmp_path):
+    read = 'df = sdk.Dataset("a").get_dataframe()\n'
+    uses = ['df["y"] = 1', "df.x.str.lower()", "df.sort_values('x')", "df.merge(df)"]
+    codes = [*(read + use for use in uses), read + 'df.where(df["y"] == 1)  # df.loc', uses[0]]
+    notebooks = python_notebook_conversion(spark, recipes(tmp_path, "recipe.python", codes))
+    assert [row.review_flags for row in sorted(notebooks.collect())] == [["pandas_code_left"]] * 4 + [[]] * 2
+
+
 def test_the_sample_recipes_are_still_python_after_conversion(spark, tables):
     notebooks = python_notebook_conversion(spark, tables).dropna(subset="notebook").collect()
     assert notebooks
@@ -113,6 +54,8 @@ def test_the_sample_recipes_are_still_python_after_conversion(spark, tables):
         ast.parse(json.loads(row.notebook)["cells"][-1]["source"])
 
 
+NULLS_LAST = {"column": "k`", "nulls": "last"}
+SAME_ID = {"leftColumn": "id", "rightColumn": "id"}
 # The filter's last value is a made-up attempt at injection.
 VISUAL_RECIPES = [
     (
@@ -123,6 +66,43 @@ VISUAL_RECIPES = [
     ("window", {"function": "rank", "partitionColumns": ["k`"], "orderColumns": ["id"]}),
     ("sort", {"orders": [{"column": "day", "direction": "desc"}]}),
     ("topn", {"n": 2}),
+    ("topn", {"n": 2, "offset": 1, "orders": [NULLS_LAST, "id"]}),
+    ("vstack", {"inputs": ["my rows", "more"], "byName": True}),
+    *(
+        ("filter", {"conditions": [{"column": column, "operator": operator, "value": value}]})
+        for column, operator, value in [
+            ("id", "IN", [1, "30"]), ("id", "not  in", 2), ("k`", "ILIKE", "\\' or%"), ("day", "is not null", None)
+        ]
+    ),
+    ("prepare", {"steps": [{"type": "filter", "column": "k`", "value": "a.b", "invert": True}]}),
+    ("prepare", {"steps": [{"type": "geocode"}], "skipUnknownSteps": True}),
+    ("prepare", {"steps": [{"type": "type_change", "column": "id", "newType": "number(3,1)"}]}),
+    ("pivot", {"pivotColumn": "k`", "valueColumn": "id", "pivotValues": ["a.b"], "aggregation": "count"}),
+    *(
+        ("join", {"joinType": how, "leftInput": "my rows", "rightInput": "more", "conditions": [SAME_ID]})
+        for how in ("FULL OUTER", "semi", "anti")
+    ),
+    (
+        "group",
+        {
+            "aggregations": [
+                {"function": function, "column": "id", "orderColumns": [NULLS_LAST], "fraction": 0.25}
+                for function in "count_distinct avg median percentile first last listagg listagg_distinct".split()
+            ]
+        },
+    ),
+    (
+        "window",
+        {
+            "orderColumns": [{"column": "id", "direction": "desc"}],
+            "functions": [
+                {"function": "lag", "column": "id", "offset": 2, "outputColumn": "earlier"},
+                {"function": "ntile", "buckets": 2, "outputColumn": "half"},
+                {"function": "sum", "column": "id", "preceding": 1, "following": None, "outputColumn": "rest"},
+                {"function": "count"},
+            ],
+        },
+    ),
     ("distinct", {}),
     ("vstack", {"input1": "my rows", "input2": "my rows"}),
     ("pivot", {"pivotColumn": "k`", "valueColumn": "id", "pivotValues": ["a.b", "z"], "groupColumns": ["day"]}),
@@ -161,7 +141,9 @@ def visual_exports(folder, definitions):
         ("recipe", {"name": f"{place:02}", "type": kind, "params": {"input": "my rows", **params}})
         for place, (kind, params) in enumerate(definitions)
     ]
-    return exports(folder, items)
+    declared = {"my rows": ["id", "k`", "day"], "more": ["note", "id"]}
+    datasets = [{"name": name, "schema": [{"name": column} for column in names]} for name, names in declared.items()]
+    return exports(folder, [*items, *(("dataset", dataset) for dataset in datasets)])
 
 
 def test_scripts_return_what_their_visual_recipes_return(spark, tmp_path):
@@ -169,14 +151,43 @@ def test_scripts_return_what_their_visual_recipes_return(spark, tmp_path):
     rows = frame(
         "id int, `k``` string, day date", [(1, "a.b", day), (1, "a.b", day), (2, "\\' OR '1", None), (30, None, day)]
     )
-    scripts = sorted(visual_recipe_translation(spark, visual_exports(tmp_path, VISUAL_RECIPES)).collect())
+    inputs = {"my rows": rows, "more": frame("note string, id int", [("n", 2), (None, 7)])}
+    sources = visual_exports(tmp_path, VISUAL_RECIPES)
+    scripts = sorted(visual_recipe_translation(spark, sources, target_dialect="spark").collect())
     for (kind, params), translated in zip(VISUAL_RECIPES, scripts, strict=True):
-        expected = run_visual(kind, {"input": "my rows", **params}, lambda _name: rows)
-        result = run_sql(spark, translated.script, {"my rows": rows})
+        expected = run_visual(kind, {"input": "my rows", **params}, inputs.get)
+        assert set(translated.review_flags) <= {"formula"}, params
+        result = run_sql(spark, translated.script, inputs)
         assert result.columns == expected.columns, translated.script
         assert_rows(result, expected.collect())
 
 
+def test_scripts_in_tsql_list_declared_columns_or_are_flagged(spark, tmp_path):
+    steps = [
+        {"type": "rename", "column": "note", "newName": "n]"},
+        {"type": "fill_empty", "column": "n]", "value": "it's"},
+    ]
+    definitions = [
+        ("prepare", {"input": "more", "steps": steps}),
+        ("topn", {"n": 2, "orders": [{"column": "day", "nulls": "last"}]}),
+        ("distinct", {"keepCounts": True}),
+        ("join", {"leftInput": "a", "rightInput": "b", "conditions": [SAME_ID]}),
+        ("prepare", {"input": "undeclared", "steps": steps}),
+        ("group", {"aggregations": [{"function": "median", "column": "id"}]}),
+    ]
+    renamed = "(SELECT [note] AS [n]]], [id]\nFROM [more]) AS step"
+    order = "IIF([day] IS NULL, 1, 0), [day] ASC"
+    expected = [
+        (f"SELECT *\nFROM (SELECT COALESCE([n]]], N'it''s') AS [n]]], [id]\nFROM {renamed}) AS step", []),
+        (f"SELECT *\nFROM [my rows]\nORDER BY {order}\nOFFSET 0 ROWS FETCH NEXT 2 ROWS ONLY", []),
+        ("SELECT DISTINCT *\nFROM [my rows]", ["unknown_parameter"]),
+        ("SELECT l.*, r.*\nFROM [a] AS l\nINNER JOIN [b] AS r ON l.[id] = r.[id]", ["columns_may_clash"]),
+        *[(None, ["not_expressible"])] * 2,
+    ]
+    scripts = visual_recipe_translation(spark, visual_exports(tmp_path, definitions))
+    assert_rows(scripts.select("script", "review_flags"), expected)
+
+
 def test_visual_recipes_without_a_script_are_flagged(spark, tmp_path):
     faulty = [
         ("sample", {}),
@@ -218,17 +229,35 @@ def test_flows_and_scenarios_become_activities_triggers_and_steps(spark, tmp_pat
     assert (definitions["step_1"]["datasets"], definitions["step_1"]["recursive"]) == (["data"], True)
 
 
+def test_a_triggers_latest_save_goes_before_its_definition(spark, tmp_path):
+    triggers = [{"type": "temporal", "frequency": "Weekly"}, {"type": "dataset_change"}]
+    sources = exports(tmp_path, [("scenario", {"id": "s", "triggers": triggers})])
+    saves = [
+        (1, "P", "s", 1, "Daily", 5, None, None),
+        (2, "P", "s", 1, " hourly", 0, None, "x"),
+        (3, "P", "s", 2, None, None, None, "d"),
+    ]
+    write_table(tmp_path / "sources", "trigger_settings", TRIGGER_SETTINGS_SCHEMA, saves)
+    schedule, watch = (json.loads(row.definition) for row in sorted(flow_scenario_conversion(spark, sources).collect()))
+    assert schedule["recurrence"] == {"frequency": "Hour", "interval": 1}
+    assert (schedule.get("dataset"), watch["dataset"]) == (None, "d")
+
+
 def test_tables_are_defined_in_the_dialect_of_their_storage(spark, tmp_path):
     columns = [{"name": "a]`", "type": " Decimal (9,2)", "nullable": False}, {"name": "day", "max_length": 8}]
     shape = {"source_columns": columns, "partition_columns": ["day"]}
     assets = [
-        asset("dataset", "l", **shape), asset("dataset", "w", source_type="Oracle", **shape), asset("dataset", "x")
+        asset("dataset", "l", **shape),
+        asset("dataset", "w", source_type="Oracle", **shape),
+        asset("dataset", "x"),
+        asset("dataset", "y", source_type="Oracle", source_columns=[{"name": name, "type": "int"} for name in "aA"]),
     ]
     lake = "CREATE TABLE IF NOT EXISTS `l` (\n  `a]``` DECIMAL(9,2) NOT NULL,\n  `day` STRING\n)\nUSING DELTA"
     expected = [
         (f"{lake}\nPARTITIONED BY (`day`)", []),
         ("CREATE TABLE [w] (\n  [a]]`] DECIMAL(9,2) NOT NULL,\n  [day] NVARCHAR(8) NULL\n)", []),
         (None, ["no_columns"]),
+        ("CREATE TABLE [y] (\n  [a] INT NULL,\n  [A] INT NULL\n)", ["repeated_column"]),
     ]
     assert_rows(target_table_definitions(spark, registry(tmp_path, assets)).select("ddl", "review_flags"), expected)
 
@@ -241,23 +270,27 @@ def test_database_tables_are_found_copied_once_and_verified(spark, tmp_path, cat
         read_tables.extend([options["dbtable"]] if "dbtable" in options else [])
         return spark.range(4).agg(F.count("*")) if "query" in options else spark.range(4)
 
+    key = {"name": "id", "type": "NUMBER(12)"}
     sources = registry(
         tmp_path,
         [
             asset("connection", "erp", source_type="Oracle", params={"host": "db.example", "database": "erp"}),
             asset("connection", "hostless", source_type="mysql"),
             asset("dataset", "../new", connection_name="erp"),
-            asset("dataset", "done", connection_name="erp", row_count=2, target_row_count=2),
+            asset("dataset", "done", connection_name="erp", row_count=2, target_row_count=2, source_columns=[key]),
             asset("dataset", "unreachable", connection_name="hostless"),
             asset("dataset", "on_disk"),
             asset("recipe.sql", "r", connection_name="erp", payload="SELECT 'a@b' FROM hr.staff@far, HR.STAFF@FAR"),
         ],
     )
-    statuses = {"../new": "pending", "STAFF": "pending", "done": "verified", "unreachable": "incomplete_connection"}
+    reachable = ["../new", "STAFF", "done"]
+    statuses = dict.fromkeys(reachable, "pending") | {"unreachable": "incomplete_connection"}
     assert_rows(database_table_ingest(spark, sources).select("table_name", "status"), statuses.items())
     for _ in range(2):
         outcome = ingest_tables(plan_ingest(read_assets(spark, sources)), catalog, {url: {}}, answer)
         assert_rows(
-            outcome.select("table_name", "status"), (statuses | {"../new": "verified", "STAFF": "verified"}).items()
+            outcome.select("table_name", "status"), (statuses | dict.fromkeys(reachable, "verified")).items()
         )
-    assert sorted(read_tables) == ['"../new"', '"HR"."STAFF"@"FAR"']
+    assert sorted(read_tables) == ['"../new"', '"HR"."STAFF"@"FAR"', '"done"']
+    assert outcome.where("status = 'verified' AND location IS NULL").isEmpty()
+    assert_rows(outcome.select("split_column").dropna(), [("id",)])

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockpot.migration.acceptance import migrate_validate_qa
 from stockpot.migration.assets import read_exports
+from stockpot.migration.merge.overlaps import merge_overlaps
 from stockpot.migration.registry.discovery import register_exports
 from stockpot.migration.runner import artifact_table, migrate
 from tests.migration.samples import exports
@@ -81,3 +83,29 @@ def test_migrating_one_project_keeps_the_others(two_projects, catalog):
     migrate(two_projects, catalog, ["P"], stop_after_wave=2)
     registry = migrate(two_projects, catalog, ["Q"], stop_after_wave=1)
     assert (states(registry, "P")["good"], states(registry, "Q")["good"]) == ("converted", "discovered")
+
+
+def test_resuming_discovers_a_new_project_and_rewrites_no_file_of_the_old(spark, two_projects, catalog):
+    files = migrate(two_projects, catalog, ["P"], stop_after_wave=2, workspace="W").inputFiles()
+    registry = migrate(two_projects, catalog, ["Q"], resume=True, stop_after_wave=2, workspace="W")
+    assert states(registry, "P")["good"] == states(registry, "Q")["good"] == "converted"
+    assert set(files) < set(registry.inputFiles())
+    assert not merge_overlaps(spark, catalog.root).isEmpty()
+
+
+def test_a_migration_passes_its_own_checks(spark, tmp_path):
+    items = [
+        ("dataset", {"name": "lake", "schema": COLUMNS}),
+        ("dataset", {"name": "house", "type": "Oracle", "schema": COLUMNS}),
+        ("dataset", {"name": "bare"}),
+        ("recipe", {"name": "v", "type": "distinct", "inputs": {"main": {"items": [{"ref": "lost"}]}}}),
+        ("folder", {"name": "files"}),
+    ]
+    expected = [
+        ("dataset_lake", "validated", None, "Tables/lake", [("id", "STRING")], ["schema_matches"], "equivalent", 0),
+        ("dataset_house", "validated", None, "house", [("id", "NVARCHAR(9)")], ["type_mismatch"], "different", 0),
+        ("dataset_bare", "validated", None, "Tables/bare", [], [], "untestable", 0),
+        ("recipe_v", "validated", "tsql", None, None, None, None, 1),
+        ("folder_files", "discovered", None, None, None, None, None, 0),
+    ]
+    assert_rows(migrate_validate_qa(spark, exports(tmp_path, items)).drop("project_key"), expected)

@@ -1,4 +1,4 @@
-"""Every job that has a DuckDB statement beside it returns what that statement returns."""
+"""Every shop and migration job that has a DuckDB statement beside it returns what that statement returns."""
 
 import importlib
 from collections.abc import Callable, Iterator
@@ -7,15 +7,17 @@ from pathlib import Path
 import pytest
 
 import stockpot
-from stockpot.expectations import expected_sql, statement_files
+from stockpot.expectations import expected_sql
 from tests.support import assert_matches_sql
 
+PACKAGE = Path(stockpot.__file__).parent
+STATEMENTS = {path.stem: path for part in ("migration", "shop") for path in (PACKAGE / part).rglob("*.sql")}
+
 
 def jobs_with_statements() -> Iterator[Callable]:
-    root = Path(stockpot.__file__).parents[1]
-    for name, statement in sorted(statement_files().items()):
+    for name, statement in sorted(STATEMENTS.items()):
         for source in statement.parent.glob("[!_]*.py"):
-            module = importlib.import_module(".".join(source.relative_to(root).with_suffix("").parts))
+            module = importlib.import_module(".".join(source.relative_to(PACKAGE.parent).with_suffix("").parts))
             job = vars(module).get(name)
             if job and job.__module__ == module.__name__ and "source_dir" in job.__annotations__:
                 yield job
@@ -26,7 +28,7 @@ JOBS = list(jobs_with_statements())
 
 def test_every_statement_belongs_to_a_job_or_is_used_by_one():
     used = "".join(expected_sql(job.__name__) for job in JOBS)
-    others = statement_files().keys() - {job.__name__ for job in JOBS}
+    others = STATEMENTS.keys() - {job.__name__ for job in JOBS}
     assert [name for name in others if f"{name} AS (" not in used] == []
 
 
