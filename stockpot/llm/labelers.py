@@ -65,7 +65,9 @@ _CUES = {
         "name": "author contact dear dr frau herr madame monsieur mr mrs ms name patient señor señora signed",
     }.items()
 }
-_TECHNICAL_CUES = frozenset("build invoice isbn item model order part release serial sku ticket tracking version".split())
+_TECHNICAL_CUES = frozenset(
+    "build invoice isbn item model order part release serial sku ticket tracking version".split()
+)
 
 _CUSTOMARY_LAYOUT = regex.compile(
     r"(\+\d{1,3} )?(\(\d{3}\) |\d{3}-)\d{3}-\d{4}|\d{4}([ -]\d{4}){3}|\d{3}-\d\d-\d{4}|[a-z]+[._][a-z0-9]+@.+"

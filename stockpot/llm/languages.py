@@ -136,7 +136,9 @@ def _choose_languages(likelihoods: np.ndarray, bounds: np.ndarray, charge_per_wo
     return chosen, free
 
 
-def _maximise(likelihoods: np.ndarray, bounds: np.ndarray, texts: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+def _maximise(
+    likelihoods: np.ndarray, bounds: np.ndarray, texts: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for some texts, each until it settles: their shares and log-likelihoods."""
     shares = start / start.sum(axis=0)
     sizes = np.diff(bounds)[texts]

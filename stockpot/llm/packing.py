@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockpot.errors import DefinitionError
-from stockpot.functions.columns import columns
+from stockpot.functions.columns import columns, named
 from stockpot.llm.arrays import as_binaries, owners, ranges
 from stockpot.llm.batches import chunks, map_texts
 from stockpot.llm.corpus import text_or_empty
@@ -40,7 +40,9 @@ class Limits:
             raise DefinitionError("every limit of a sequence must be at least 1")
 
 
-def cut_documents(documents: DataFrame, tokenizer: SharedTokenizer, end_id: int, limits: Limits = Limits()) -> DataFrame:
+def cut_documents(
+    documents: DataFrame, tokenizer: SharedTokenizer, end_id: int, limits: Limits = Limits()
+) -> DataFrame:
     """Encode each text, append `end_id`, and cut it only where it is too long for a sequence. All tokens bear loss.
 
     Returns one row per piece, with `doc_id`, `start` (the document's ids before it) and `doc_tokens`. A text that is
@@ -75,7 +77,7 @@ def cut_instructions(
     def encode(prompts: pa.Array, responses: pa.Array) -> list[pa.Array]:
         return [as_binaries(*_ended_ids(texts, tokenizer, end_id)) for texts in (prompts, responses)]
 
-    parts = examples.select("example_id", text_or_empty("prompt").alias("text"), text_or_empty("response").alias("reply"))
+    parts = examples.select("example_id", *named({"text": text_or_empty("prompt"), "reply": text_or_empty("response")}))
     schema = "prompt binary, response binary"
     encoded = map_texts(parts, encode, schema, ["example_id"], ["reply"], ENCODING_CHUNK_BYTES)
     asked, answered = ((F.length(part) / TOKEN_ID.itemsize).cast("long") for part in ("prompt", "response"))

@@ -30,7 +30,7 @@ _ACCURACY_RANGE, _SHARE_RANGE = (0.55, 0.95), (0.05, 0.95)
 _ITERATIONS = 300
 _WEIGHT_DECAY = 0.1
 
-_SHAPE_RULES = [(regex.compile(pattern), shape) for pattern, shape in [(r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d", "0")]]
+_SHAPE_RULES = [(regex.compile(r"\p{Lu}+"), "A"), (regex.compile(r"\p{Ll}+"), "a"), (regex.compile(r"\d"), "0")]
 
 
 @dataclass(frozen=True)

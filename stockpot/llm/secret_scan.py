@@ -22,7 +22,8 @@ FORMAT_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
 # The look-ahead only spares most characters a comparison with each name.
-_ASSIGNMENT = r"""(?i)(?=[psta][aeop])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_SECRET_NAME = "(?=[psta][aeop])(password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = rf"""(?i){_SECRET_NAME}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_ASSIGNED_LENGTH = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_DIGITS = "[0-9a-f]{32,}"

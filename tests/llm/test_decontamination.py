@@ -25,7 +25,8 @@ def brute_force(text: str | None, items: list[tuple], containment: float) -> tup
         windows = [own[start : start + length] for start in range(len(own) - length + 1)]
         for window in windows if set(own) & set(words) else []:
             for start in range(len(words) - length + 1):
-                same = [window[at : at + size] == words[start + at : start + at + size] for at in range(length - size + 1)]
+                there = words[start : start + length]
+                same = [window[at : at + size] == there[at : at + size] for at in range(length - size + 1)]
                 if sum(same) >= math.ceil(containment * len(same)):
                     hit.update(range(start, start + length))
                     found.add(item_id)

@@ -41,7 +41,8 @@ def test_stored_trees_locate_an_inserted_and_a_replaced_sentence():
 
 
 def test_likeness_is_the_share_of_matching_characters():
-    rows = [("a\nb\n", "a\nc\n", 0.5), ("a\na\na\n", "a\n", 0.5), ("a\nb\n", "b\na\n", 1.0), (None, "", 1.0), ("a", None, 0.0)]
+    rows = [("a\nb\n", "a\nc\n", 0.5), ("a\na\na\n", "a\n", 0.5), ("a\nb\n", "b\na\n", 1.0)]
+    rows += [(None, "", 1.0), ("a", None, 0.0)]
     versions = frame("text string, draft string, likeness double", rows)
     compared = compare_versions(versions, ["draft"], keep=["likeness"])
     assert_rows(compared.select("likeness", "draft.likeness"), [(row[2], row[2]) for row in rows])

@@ -34,7 +34,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(encode):
     for doc_id, text in enumerate(texts):
         ids = np.array(encode(text), "<u4")
         parts = {start: ids[start : start + 2048] for start in range(0, len(ids), 2048)}
-        assert sorted(by_document[doc_id]) == [(at, len(part), zlib.crc32(part), len(ids)) for at, part in parts.items()]
+        expected = [(start, len(part), zlib.crc32(part), len(ids)) for start, part in parts.items()]
+        assert sorted(by_document[doc_id]) == expected
     for pieces in by_sequence.values():
         offsets, lengths = zip(*sorted(pieces))
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= 2048

@@ -14,7 +14,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, tables):
-    judged = quality_scores(spark, tables).where("held_out").join(read_table(spark, tables, "labels"), "doc_id").collect()
+    labels = read_table(spark, tables, "labels")
+    judged = quality_scores(spark, tables).where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in judged if row.quality == label]) >= 0.9
 
@@ -22,7 +23,8 @@ def test_held_out_documents_are_judged_as_labelled(spark, tables):
 def test_scores_are_the_weighted_votes_of_the_exact_neighbours():
     # Every third text is deliberately corrupted.
     texts = [prose(seed, 30 + seed) if seed % 3 else prose(seed, 30 + seed).upper() for seed in range(60)]
-    model = fit_quality_model(documents(texts), frame(LABELS, [(n, int(n % 3 > 0)) for n in range(50)]), max_examples=40)
+    labels = frame(LABELS, [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(50)])
+    model = fit_quality_model(documents(texts), labels, max_examples=40)
     assert len(model.labels) == 40
     found = dict(score_quality(documents(texts), model, neighbours=20).collect())
     for doc_id, point in enumerate(quality._term_weights(pa.array(texts)) @ model.projection):

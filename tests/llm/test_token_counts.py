@@ -15,7 +15,9 @@ from tests.support import assert_rows, frame
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 EDITS = "doc_id long, edit_no long, start long, deleted long, inserted string"
-FRAGMENTS = [*"  \n\t.,!'s1  　\u0085\x1ćéΣİ東😀", "the", "Word", "'ll", " ", "<|endoftext|>"]
+# White space beyond ASCII, a separator that only some libraries take for it, and a combining accent.
+INVISIBLE = [chr(code) for code in (0x85, 0xA0, 0x2003, 0x3000, 0x1C, 0x301)]
+FRAGMENTS = [*"   \n\t.,!'s1éΣİ東😀", *INVISIBLE, "the", "Word", "'ll", "<|endoftext|>"]
 
 
 def jumble(draw: random.Random, size: int) -> str:
