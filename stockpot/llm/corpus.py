@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import columns
 
+# The table of `may_be_among`: how many bits it has for each id, and how many words of 64 bits at most.
+_BITS_PER_ID = 32
+_MAX_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table of the corpus: `documents`, `labels`, `benchmark` or `conversations`."""
@@ -46,6 +50,24 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")))
 
 
+def may_be_among(value: Column, ids: DataFrame) -> Column:
+    """A test that holds for every id in a stored, one-column frame, and for few others.
+
+    It keeps texts out of the shuffle of a join with those ids. It is a table of hashed bits of at most 8 MB, so with
+    tens of millions of ids it lets more and more others through.
+    """
+    words = min(1 + ids.count() * _BITS_PER_ID // 64, _MAX_WORDS)
+
+    def word_and_bit(identifier: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(identifier.cast("long")), F.lit(64 * words)).cast("int")
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+
+    marks = ids.select(*word_and_bit(ids[0])).union(ids.sparkSession.range(words).select("id", F.lit(0)))
+    table = marks.toDF("word", "bits").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    word, bit = word_and_bit(value)
+    return table.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()[word].bitwiseAND(bit) != 0
+
+
 def sample_texts(documents: DataFrame, eligible: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows of `eligible`, drawn by a hash, each with the `text` of its `doc_id`.
 

@@ -30,7 +30,7 @@ from stockpot.errors import DefinitionError
 from stockpot.llm.arrays import as_binaries, bounds_of, group_sums, owners, ranges, raw_bytes, run_bounds, scramble
 from stockpot.llm.batches import map_texts
 from stockpot.llm.components import connected_components, local_components
-from stockpot.llm.corpus import identified_texts
+from stockpot.llm.corpus import identified_texts, may_be_among
 from stockpot.llm.words import split_words, window_hashes
 from stockpot.runtime import materialize, materialize_measured, prompt_shuffle_cleanup, release
 
@@ -65,8 +65,8 @@ class ChosenPaths:
 
     def agreements(self) -> np.ndarray:
         """For 0 to 128 tokens, the probability that a pair at the threshold agrees in so many."""
-        chance = self.threshold
-        return np.array([math.comb(_TOKENS, n) * chance**n * (1.0 - chance) ** (_TOKENS - n) for n in range(_TOKENS + 1)])
+        hit, miss = self.threshold, 1.0 - self.threshold
+        return np.array([math.comb(_TOKENS, n) * hit**n * miss ** (_TOKENS - n) for n in range(_TOKENS + 1)])
 
     def min_agreement(self) -> int:
         """In how many tokens a candidate pair must agree. This uses up a hundredth of the allowed losses."""
@@ -208,9 +208,10 @@ def _checked_links(members: DataFrame, texts: DataFrame, paths: ChosenPaths) ->
     """For each tile and each linked set in it: its `links` to documents there, and the `root` they connect it to."""
     needed = F.greatest(F.count("*") / paths.tile_sets, F.sum("shingles") / paths.tile_shingles)
     sizes = members.groupBy("component").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    wanted = texts.where(may_be_among(F.col("doc_id"), members.select("node")))
     tiled = (
         members.join(sizes, "component")
-        .join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .join(wanted.withColumnRenamed("doc_id", "node"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
