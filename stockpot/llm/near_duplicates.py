@@ -5,8 +5,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 1. Each shingle set is embedded as 128 MinHash tokens, and copies are reduced to one set.
 2. A bucket of sets is split by sampling tokens and giving each value of them a bucket of its own, again and again.
    Similar sets tend to stay together on some path. The runs of this are repeated until the wanted recall is certain.
-3. A bucket that has become small is searched by brute force on the tokens. One that stays large is a crowd of sets
-   that are much alike, and all of it is passed on.
+3. A bucket that has become small is searched by brute force on the tokens. A large one whose sets are alike on
+   average would not shrink; it is a crowd, and all of it is passed on. So is one that is still large at the end.
 4. The candidates form clusters, whose similarities are computed from the texts. So a pair that many runs find is
    checked once, and a text is shipped once for its cluster instead of once for each partner.
 
@@ -38,6 +38,9 @@ _TOKENS = 128
 _PERMUTATIONS = scramble(np.arange(1, _TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 # Buckets are counted only after this many splits, since counting takes a shuffle and splitting does not.
 _SPLITS_PER_PASS = 3
+# A bucket's mean similarity is estimated from one bit of each of so many tokens. From this share of the threshold
+# on, it is a crowd.
+_PROBE_BITS, _CROWD_SHARE = 32, 0.75
 # The shingles that one matrix product covers.
 _SLAB = 2048
 
@@ -99,9 +102,9 @@ def similarity_classes(documents: DataFrame, paths: ChosenPaths = ChosenPaths())
     texts = identified_texts(documents)
     with prompt_shuffle_cleanup(texts.sparkSession):
         sketched = materialize(_sketched(texts, paths.shingle_words))
-        copies = sketched.groupBy("digest", "shingles", "sketch")
+        copies = sketched.groupBy("digest", "shingles", "sketch", "probe")
         sets = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        candidates = _candidate_edges(sets.select("node", "sketch"), paths)
+        candidates = _candidate_edges(sets.select("node", "sketch", "probe"), paths)
         clusters = connected_components(candidates)
         members = materialize(sets.select("node", "copies", "shingles").join(clusters, "node"))
         checked = materialize(_checked_links(members, texts, paths))
@@ -136,51 +139,58 @@ def _shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray,
 
 
 def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's tokens as a `sketch` of 16 bits each, with the number and the `digest` of its shingles."""
+    """Each document's tokens as a `sketch` of 16 bits each and as a `probe`, and its shingles' number and `digest`."""
 
     def sketch(chunk: pa.Array) -> list:
         shingles, bounds = _shingles(chunk, shingle_words)
         short = shingles.astype(np.uint32)
         minima = np.column_stack([np.minimum.reduceat(short * factor, bounds[:-1]) for factor in _PERMUTATIONS])
         tokens = as_binaries(minima.astype("<u2").ravel(), _TOKENS * np.arange(len(bounds)))
-        return [group_sums(shingles, bounds).view(np.int64), np.diff(bounds), tokens]
+        probe = np.packbits((minima[:, :_PROBE_BITS] >> 8) & 1).view("<i4")
+        return [group_sums(shingles, bounds).view(np.int64), np.diff(bounds), tokens, probe]
 
-    return map_texts(texts, sketch, "digest long, shingles long, sketch binary")
+    return map_texts(texts, sketch, "digest long, shingles long, sketch binary, probe int")
 
 
 def _candidate_edges(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Stored edges that connect the two sets of every candidate pair, directly or through others."""
     is_large = F.col("size") > paths.bucket_size
     travelling = sets.withColumn("paths", F.sequence(F.lit(1).cast("long"), F.lit(paths.runs())))
-    placements = []
-    for _ in range(paths.passes):
+    agreement = sum((1 - 2 * F.avg(F.getbit("probe", F.lit(bit)))) ** 2 for bit in range(_PROBE_BITS)) / _PROBE_BITS
+    stored, small, edges = [], [], []
+    for passes_left in reversed(range(paths.passes)):
         arrivals = _split(travelling, paths.threshold)
         buckets = arrivals.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         placed, measures = materialize_measured(arrivals.join(buckets, "path"), large=F.count_if(is_large))
-        placements.append(placed)
+        stored.append(placed)
+        small.append(placed.where(~is_large))
         if not measures["large"]:
             break
-        travelling = placed.where(is_large).groupBy("node").agg(F.collect_list("path").alias("paths")).join(sets, "node")
-    crowds = placements[-1].where(is_large)
-    stars = crowds.join(crowds.groupBy("path").agg(F.min("node").alias("root")), "path").select("node", "root")
-    small = reduce(DataFrame.union, placements).where(~is_large)
-    edges = materialize(_brute_force(small, sets, paths.min_agreement()).union(stars).distinct())
-    release(*placements)
-    return edges
+        is_crowd = agreement >= (_CROWD_SHARE * paths.threshold if passes_left else 0)
+        roots = materialize(placed.where(is_large).groupBy("path").agg(F.when(is_crowd, F.min("node")).alias("root")))
+        stored.append(roots)
+        large = placed.where(is_large).join(roots, "path")
+        edges.append(large.select("node", "root").dropna())
+        going_on = large.where(F.col("root").isNull()).groupBy("node").agg(F.collect_list("path").alias("paths"))
+        travelling = going_on.join(sets, "node")
+    edges.append(_brute_force(reduce(DataFrame.union, small), sets, paths.min_agreement()))
+    result = materialize(reduce(DataFrame.union, edges).distinct())
+    release(*stored)
+    return result
 
 
 def _split(travelling: DataFrame, threshold: float) -> DataFrame:
-    """Follow each set from the buckets in its `paths` down some levels. Returns `node` and the `path` of each arrival.
+    """Follow each set from the buckets in its `paths` down some levels. Returns a row for each `path` it reaches.
 
     A bucket samples `1 / threshold` tokens on average, so a pair at the threshold expects to share one child.
     """
-    rows = travelling.select("node", "sketch", F.explode("paths").alias("path"))
+    rows = travelling.select("node", "sketch", "probe", F.explode("paths").alias("path"))
     branches = F.floor(1 / threshold + F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20))
     place = F.pmod(F.xxhash64("path", "branch"), F.lit(_TOKENS)).cast("int")
     child = F.xxhash64("path", "branch", F.substring("sketch", 2 * place + 1, 2))
     for _ in range(_SPLITS_PER_PASS):
         rows = rows.withColumn("branch", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
-        rows = rows.where(F.col("branch") < branches).select("node", "sketch", child.alias("path"))
+        rows = rows.where(F.col("branch") < branches).select("node", "sketch", "probe", child.alias("path"))
     return rows.drop("sketch")
 
 
