@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import columns
 
-# The table of `may_be_among`: how many bits it has for each id, and how many words of 64 bits at most.
+# The table of `_may_be_among`: how many bits it has for each id, and how many words of 64 bits at most.
 _BITS_PER_ID = 32
 _MAX_WORDS = 1 << 20
 
@@ -50,22 +50,15 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")))
 
 
-def may_be_among(value: Column, ids: DataFrame) -> Column:
-    """A test that holds for every id in a stored, one-column frame, and for few others.
+def with_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents joined with a stored frame on `doc_id`. Few of the texts without a partner are shuffled."""
+    return documents.where(_may_be_among(chosen)).join(chosen, "doc_id")
 
-    It keeps texts out of the shuffle of a join with those ids. It is a table of hashed bits of at most 8 MB, so with
-    tens of millions of ids it lets more and more others through.
-    """
-    words = min(1 + ids.count() * _BITS_PER_ID // 64, _MAX_WORDS)
 
-    def word_and_bit(identifier: Column) -> tuple[Column, Column]:
-        place = F.pmod(F.xxhash64(identifier.cast("long")), F.lit(64 * words)).cast("int")
-        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-
-    marks = ids.select(*word_and_bit(ids[0])).union(ids.sparkSession.range(words).select("id", F.lit(0)))
-    table = marks.toDF("word", "bits").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    word, bit = word_and_bit(value)
-    return table.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()[word].bitwiseAND(bit) != 0
+def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in a stored frame. Few of the texts that stay are shuffled."""
+    is_suspect = _may_be_among(rejected)
+    return documents.where(~is_suspect).unionByName(documents.where(is_suspect).join(rejected, "doc_id", "left_anti"))
 
 
 def sample_texts(documents: DataFrame, eligible: DataFrame, size: int) -> DataFrame:
@@ -77,3 +70,17 @@ def sample_texts(documents: DataFrame, eligible: DataFrame, size: int) -> DataFr
     drawn = eligible.where(F.col("doc_id").isNotNull()).distinct().orderBy(F.xxhash64(*keys), *keys).limit(size)
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     return texts.join(F.broadcast(drawn), "doc_id").groupBy(*keys).agg(F.max("text").alias("text"))
+
+
+def _may_be_among(ids: DataFrame) -> Column:
+    """A test that holds for every `doc_id` in a stored frame, and for few others.
+
+    It keeps texts out of the shuffle of a join with those ids. It is a table of hashed bits of at most 8 MB, so with
+    tens of millions of ids it lets more and more others through.
+    """
+    words = min(1 + ids.count() * _BITS_PER_ID // 64, _MAX_WORDS)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * words)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    marks = ids.select(word, bit).union(ids.sparkSession.range(words).select("id", F.lit(0)))
+    table = marks.toDF("word", "bits").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return table.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()[word].bitwiseAND(bit) != 0

@@ -10,8 +10,9 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 4. The candidates form clusters, whose similarities are computed from the texts. So a pair that many runs find is
    checked once, and a text is shipped once for its cluster instead of once for each partner.
 
-No step lists pairs: tasks return link counts and one edge per set. Counting the links of a cluster takes work in
-the square of its size, so a large one is cut into tiles of bounded size that are spread over all tasks.
+No step lists pairs: tasks return link counts and one edge per set. In a large cluster, the sets close to its centre
+are proven to be linked without being compared, so a crowd of near copies costs work in proportion to its size. Only
+the sets on its rim are compared with all others, in tiles of bounded size that are spread over all tasks.
 """
 
 import math
@@ -23,15 +24,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
 from stockpot.llm.arrays import as_binaries, bounds_of, group_sums, owners, ranges, raw_bytes, run_bounds, scramble
 from stockpot.llm.batches import map_texts
 from stockpot.llm.components import connected_components, local_components
-from stockpot.llm.corpus import identified_texts, may_be_among
+from stockpot.llm.corpus import identified_texts, with_ids
 from stockpot.llm.words import split_words, window_hashes
+from stockpot.operators.joins import with_group_totals
 from stockpot.runtime import materialize, materialize_measured, prompt_shuffle_cleanup, release
 
 _TOKENS = 128
@@ -107,8 +109,10 @@ def similarity_classes(documents: DataFrame, paths: ChosenPaths = ChosenPaths())
         candidates = _candidate_edges(sets.select("node", "sketch", "probe"), paths)
         clusters = connected_components(candidates)
         members = materialize(sets.select("node", "copies", "shingles").join(clusters, "node"))
-        checked = materialize(_checked_links(members, texts, paths))
-        release(candidates, members)
+        filled = materialize(with_ids(texts, members.withColumnRenamed("node", "doc_id")))
+        marked = materialize(_with_cores(filled.withColumnRenamed("doc_id", "node"), paths))
+        checked = materialize(_checked_links(marked, paths))
+        release(candidates, members, filled, marked)
         classes = connected_components(checked.select("node", "root"))
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
     content = ["digest", "shingles", F.xxhash64("sketch").alias("sketch")]
@@ -214,17 +218,66 @@ def _brute_force(placed: DataFrame, sets: DataFrame, min_agreement: int) -> Data
     return gathered.toDF("path", "members").mapInArrow(search, "node long, root long")
 
 
-def _checked_links(members: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """For each tile and each linked set in it: its `links` to documents there, and the `root` they connect it to."""
-    needed = F.greatest(F.count("*") / paths.tile_sets, F.sum("shingles") / paths.tile_shingles)
-    sizes = members.groupBy("component").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    wanted = texts.where(may_be_among(F.col("doc_id"), members.select("node")))
+def _blocks_for(chosen: Column, paths: ChosenPaths) -> Column:
+    """Into how many sides of tiles the chosen sets of a cluster are dealt."""
+    sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("shingles")))
+    return F.least(F.ceil(F.greatest(sets / paths.tile_sets, shingles / paths.tile_shingles)), sets)
+
+
+def _with_cores(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Add `is_core`: whether a set is so close to the centre of a large cluster that all such sets are linked.
+
+    The centre has the `c` shingles that most sets of one block have; any centre would keep the result exact. Two sets
+    that lack `m` of them in all and have `e` others have a similarity of at least `(c - m) / (c + e)`. That reaches
+    the threshold `t` if for each of them `m + t * e` is at most `(1 - t) * c / 2`.
+    """
+    shingle_words, threshold = paths.shingle_words, paths.threshold
+
+    def sets_of(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        shingles, bounds = _shingles(texts, shingle_words)
+        return [pd.unique(shingles[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        shingles, holders = np.unique(np.concatenate(sets_of(block["text"])), return_counts=True)
+        return pa.table({"component": block["component"][:1], "centre": [shingles[2 * holders > len(block)].tobytes()]})
+
+    def mark(texts: pa.Array, centres: pa.Array) -> list[np.ndarray]:
+        is_core, rows = np.zeros(len(texts), bool), np.flatnonzero(centres.is_valid())
+        for row, own in zip(rows, sets_of(texts.take(rows))):
+            centre = np.frombuffer(centres[row].as_py(), np.uint64)
+            shared = len(np.intersect1d(own, centre, assume_unique=True))
+            distance = len(centre) - shared + threshold * (len(own) - shared)
+            is_core[row] = distance < (1 - threshold) * len(centre) / 2 - 1e-6
+        return [is_core]
+
+    sizes = members.groupBy("component").agg(_blocks_for(F.lit(True), paths).alias("blocks"))
+    large, measures = materialize_measured(sizes.where(F.col("blocks") > 1), clusters=F.count("*"))
+    if not measures["clusters"]:
+        return members.withColumn("is_core", F.lit(False))
+    first_blocks = members.join(large, "component").where(F.pmod(F.xxhash64("node"), "blocks") == 0)
+    centres = materialize(first_blocks.groupBy("component").applyInArrow(centre_of, "component long, centre binary"))
+    return map_texts(members.join(centres, "component", "left"), mark, "is_core boolean", members.columns, ["centre"])
+
+
+def _checked_links(members: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """For each linked set in a core or tile: its `links` to documents there, and the `root` they connect it to."""
+    is_core, rim, core = F.col("is_core"), F.col("rim_blocks"), F.col("core_blocks")
+    sized = with_group_totals(
+        members,
+        ["component"],
+        rim_blocks=_blocks_for(~is_core, paths),
+        core_blocks=_blocks_for(is_core, paths),
+        core_root=F.min(F.when(is_core, F.col("node"))),
+        core_copies=F.sum(F.when(is_core, F.col("copies"))),
+    )
+    in_cores = sized.where(is_core).select("node", "core_root", F.col("core_copies") - F.col("copies"))
+    draw = F.xxhash64("node")
     tiled = (
-        members.join(sizes, "component")
-        .join(wanted.withColumnRenamed("doc_id", "node"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sized.where(rim > 0)
+        .withColumn("block", F.when(is_core, rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .select("component", "low", "high", "block", "facing", "node", "copies", "text")
     )
     shingle_words, threshold = paths.shingle_words, paths.threshold
 
@@ -238,7 +291,8 @@ def _checked_links(members: DataFrame, texts: DataFrame, paths: ChosenPaths) ->
         links = linked @ copies
         return pa.table({"node": nodes, "root": nodes[local_components(linked)], "links": links}).filter(links > 0)
 
-    return tiled.groupBy("component", "low", "high").applyInArrow(check, "node long, root long, links long")
+    in_tiles = tiled.groupBy("component", "low", "high").applyInArrow(check, "node long, root long, links long")
+    return in_tiles.union(in_cores)
 
 
 def _intersections(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
