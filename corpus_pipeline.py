@@ -7,8 +7,7 @@ All but the last return the columns they were given, whatever their names, and n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import columns
-from stockpot.llm.corpus import is_held_out, one_row_per_id, read_table, spare_name
+from stockpot.llm.corpus import is_held_out, one_row_per_id, read_table, spare_name, without_ids
 from stockpot.llm.decontamination import find_contamination
 from stockpot.llm.near_duplicates import similarity_classes
 from stockpot.llm.quality import ACCEPT_FROM, fit_quality_model, score_quality
@@ -69,4 +68,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti").select(*columns(docs.columns))
+    return without_ids(one_row_per_id(docs), materialize(rejected.select("doc_id")))
