@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import column, columns, constant
-from stockpot.operators.joins import with_group_totals
+from stockpot.operators.joins import attach
 from stockpot.runtime import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -112,5 +112,6 @@ def with_position(frame: DataFrame, order: Sequence[SortKey], name: str) -> Data
 def with_row_number(frame: DataFrame, keys: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
     """The rows with their place in their group, from 1: their position among all rows, less that of its first."""
     rows = with_position(frame, [*map(asc, keys), *order], name)
-    started = with_group_totals(rows, keys, _first=F.min(column(name)))
-    return started.withColumn(name, column(name) - F.col("_first") + 1).drop("_first")
+    # Stored, so that Spark can tell when the groups are few enough to be joined without shuffling the rows.
+    firsts = materialize(rows.groupBy(*columns(keys)).agg(F.min(column(name)).alias("_first")))
+    return attach(rows, firsts, keys).withColumn(name, column(name) - F.col("_first") + 1).drop("_first")

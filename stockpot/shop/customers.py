@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import or_zero
 from stockpot.functions.dialect import add_months_oracle, concat_oracle, decode, to_char
-from stockpot.operators.ordering import asc, desc, sort
-from stockpot.operators.windows import WindowColumn, with_window_columns
+from stockpot.operators.ordering import asc, desc, sort, with_row_number
 from stockpot.plans.recipes import Context, Recipe, visual_recipe
 from stockpot.runtime import materialize
 from stockpot.shop.sources import AS_OF, open_catalog
@@ -50,7 +49,7 @@ def _overview(context: Context) -> DataFrame:
     overview = activity.join(visits, "customer_id", "left").withColumns(or_zero("web_sessions"))
     overview = overview.select(*overview.drop("product_categories").columns, "product_categories")
     by_revenue = [desc("lifetime_revenue"), asc("customer_id")]
-    ranked = with_window_columns(overview, ["region"], by_revenue, [WindowColumn("region_rank", "row_number")])
+    ranked = with_row_number(overview, ["region"], by_revenue, "region_rank")
     return sort(ranked, by_revenue)
 
 
