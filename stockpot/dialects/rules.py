@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockpot.dialects import patterns
 from stockpot.dialects.patterns import ARGUMENT, GAP, OPERAND, PRODUCT, SEALED, SUM, TYPE, call
-from stockpot.dialects.sealing import COMMENT_MARKS, seal, sealed, unseal
+from stockpot.dialects.sealing import note, seal, unseal
 from stockpot.dialects.types import ORACLE_OR_POSTGRES, retyped
 from stockpot.functions.columns import lookup
 from stockpot.functions.dialect import DATE_FORMAT_ELEMENTS
@@ -95,11 +95,6 @@ def expression_rule(construct: str, found: str, build: Callable[[Column], Column
     return rule(construct, whole, rewritten, only_if)
 
 
-def note(flag: str) -> str:
-    """A sealed comment that marks the place for which a flag is raised."""
-    return sealed(f"/* review: {flag} */", COMMENT_MARKS)
-
-
 def other_functions(known: str) -> str:
     """A pattern for the call of any function that is neither among the `known` nor shared by all dialects."""
     names = "|".join((known + _SHARED_FUNCTIONS).split())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.dialects import rules
 from stockpot.dialects.patterns import ARGUMENT, FACTOR, GAP, OPERAND, PART, SEALED, call
 from stockpot.dialects.rules import IS_ORACLE, IS_POSTGRES, Target, built_rule, rule
-from stockpot.dialects.sealing import seal, sealed, unseal
+from stockpot.dialects.sealing import note, seal, sealed, unseal
 from stockpot.dialects.types import ORACLE_OR_POSTGRES, SPARK_COLUMN_TYPES, spark_cast
 from stockpot.functions.columns import first_label, record
 from stockpot.functions.text import fill, find_all, in_backticks
@@ -46,7 +46,7 @@ def _with_integer_division(product: Column) -> Column:
             size=F.when(kind == _INT, "INT").when(kind == _BIGINT, "BIGINT"),
         )
         divides = step.startswith("/")
-        doubt = F.when(divides & (kind == _UNKNOWN), f" {rules.note('integer_division')}")
+        doubt = F.when(divides & (kind == _UNKNOWN), f" {note('integer_division')}")
         return record(text=F.coalesce(F.when(divides, whole), F.concat_ws("", so_far["text"], step, doubt)), kind=kind)
 
     return seal(F.aggregate(find_all(product, "[*/%]?[^*/%]+"), record(text="", kind=_INT), extend)["text"])
@@ -74,12 +74,12 @@ def _requoted(piece: Column) -> Column:
 
 
 _OPERATOR_RULES = [
-    rule("SYSDATE", r"\bSYSDATE\b", sealed("current_timestamp()")),
+    rule("SYS", r"\b(?:SYSDATE|SYSTIMESTAMP)\b", sealed("current_timestamp()")),
     built_rule("OVER", rf"({SEALED}\s*+OVER\s*+{PART})", 1, _widened_rank, IS_POSTGRES),
     _CAST_CHAIN,
     rules.json_field_rule("get_json_object({document}, '$.{key}')"),
     rule("/", rf"(?<![\w.:]){OPERAND}(?:{GAP}[*/%]{GAP}{FACTOR})++", _with_integer_division, IS_POSTGRES),
-    rule("/", "/", f"/ {rules.note('integer_division')}", IS_POSTGRES),
+    rule("/", "/", f"/ {note('integer_division')}", IS_POSTGRES),
     *rules.concat_rules("concat_ws('', {parts})", lambda parts: fill("concat({all})", all=F.array_join(parts, ", "))),
     rules.null_order_rule("ORDER"),
     rules.FROM_DUAL,
@@ -95,6 +95,8 @@ _GROUP_RULES = [
     rule("TRIM", call("LTRIM", ARGUMENT), "trim(LEADING ' ' FROM $1)"),
     rule("TRIM", call("RTRIM", ARGUMENT), "trim(TRAILING ' ' FROM $1)"),
     *rules.ORACLE_EXTREMES,
+    # PostgreSQL counts places before the first character, where Spark counts from the end.
+    rule("SUBSTR", r"\ASUBSTR(?:ING)?\s*\([^,]*?(?:,|\sFROM\s)\s*+(?=[-0])", f"$0{note('text_position')}", IS_POSTGRES),
     rule("DOW", call("EXTRACT", rf"DOW\s+FROM\s+({ARGUMENT})"), "(dayofweek($2) - 1)"),
     rule("TO_NUMBER", call("TO_NUMBER", ARGUMENT), "CAST($1 AS DOUBLE)"),
     built_rule("TO_DATE", call("TO_DATE", ARGUMENT, SEALED), 2, _to_date, "source_dialect <> 'hive'"),
@@ -117,7 +119,7 @@ SPARK_SQL = Target(
         "aggregate_clause": r"\)\s*KEEP\s*\(",
         "array": r"\[",
         "identity": r"\b(?:BIG)?SERIAL\b",
-        "paging": r"\bFETCH\s+(?:NEXT|FIRST)\b",
+        "paging": r"\b(?:FETCH\s+(?:NEXT|FIRST)|TOP\s+\d+)\b",
         "for_xml": r"\bFOR\s+XML\b",
     },
     native=["hive"],

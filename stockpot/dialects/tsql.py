@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockpot.dialects import rules
 from stockpot.dialects.patterns import ARGUMENT, PART, PRODUCT, SEALED, SUM, call
 from stockpot.dialects.rules import Target, built_rule, expression_rule, pattern, rule
-from stockpot.dialects.sealing import sealed, unseal
+from stockpot.dialects.sealing import note, sealed, unseal
 from stockpot.dialects.types import TSQL_COLUMN_TYPES, tsql_cast
 from stockpot.functions.columns import lookup
 from stockpot.functions.text import fill, in_brackets
@@ -139,7 +139,7 @@ _CLAUSE_RULES = [
         ),
         clue=f"(?i){_WINDOW}",
     ),
-    rule("NULLS", r"\bNULLS\s+(?:FIRST|LAST)\b", rules.note("null_order")),
+    rule("NULLS", r"\bNULLS\s+(?:FIRST|LAST)\b", note("null_order")),
     rule("MINUS", r"\bMINUS\b", "EXCEPT"),
     rule("OFFSET", r"\bLIMIT\s+(\d+)\s+OFFSET\s+(\d+)", "OFFSET $2 ROWS FETCH NEXT $1 ROWS ONLY"),
     rule("LIMIT", _LIMITED_SELECT, "SELECT $1TOP $3 $2"),
@@ -189,7 +189,9 @@ TSQL = Target(
         "array": r"\[",
         "lateral": r"\bLATERAL\b",
         "pivot": r"\b(?:UN)?PIVOT\b",
-        "paging_needs_order": r"\b(?:LIMIT|FETCH\s+(?:NEXT|FIRST))\b",
+        "paging_needs_order": r"\b(?:LIMIT|OFFSET\s+\d+|FETCH\s+(?:NEXT|FIRST))\b",
+        "clock_value": r"\b(?:SYSTIMESTAMP|LOCALTIMESTAMP|CURRENT_DATE)\b",
+        "conditional_create": r"\bCREATE\s+(?:OR\s+REPLACE|\w+\s+IF\s+NOT)\b",
         "join_by_name": r"\b(?:USING\s*\(|NATURAL\s)",
         "table_from_query": r"\bCREATE\s+(?:\w+\s+){0,2}TABLE\s+[^;(]*?\sAS\b",
         "temporary_table": r"\bTEMP(?:ORARY)?\s+(?:TABLE|VIEW)\b",

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockpot.dialects.sealing import note
 from stockpot.functions.columns import evaluated_once, lookup
 from stockpot.functions.text import fill
 
@@ -62,6 +63,7 @@ SPARK_COLUMN_TYPES = {
     "BOOL": "BOOLEAN",
 }
 
+_SHARED_TYPES = "TINYINT SMALLINT INT INTEGER BIGINT CHAR DATE".split()
 _SIZE = r"\s*\([^()]*\)"
 
 
@@ -76,7 +78,7 @@ def retyped(declared: Column, types: Mapping[str, str]) -> Column:
 def tsql_cast(value: Column, declared: Column) -> Column:
     """The text of a cast in T-SQL. A column of Oracle's DATE holds a time, while a cast to DATE is meant to drop it."""
     types = {name: kind for name, kind in TSQL_COLUMN_TYPES.items() if name != "DATE"}
-    return evaluated_once(retyped(declared, types), lambda kind: _cast(value, kind))
+    return evaluated_once(retyped(declared, types), lambda kind: _cast(value, kind, types))
 
 
 def spark_cast(value: Column, declared: Column) -> Column:
@@ -86,14 +88,16 @@ def spark_cast(value: Column, declared: Column) -> Column:
         length = F.nullif(F.regexp_extract(kind, r"\d+", 0), F.lit(""))
         text = fill("CAST({value} AS STRING)", value=value)
         cut = F.coalesce(fill("left({text}, {length})", text=text, length=length), text)
-        return F.when(kind.rlike(r"(?i)\AVARCHAR"), cut).otherwise(_cast(value, kind))
+        return F.when(kind.rlike(r"(?i)\AVARCHAR"), cut).otherwise(_cast(value, kind, SPARK_COLUMN_TYPES))
 
     return evaluated_once(retyped(declared, SPARK_COLUMN_TYPES), cast)
 
 
-def _cast(value: Column, kind: Column) -> Column:
+def _cast(value: Column, kind: Column, types: Mapping[str, str]) -> Column:
     """Oracle and PostgreSQL round to an integer, where both targets would cut off the fraction."""
     is_whole = value.rlike(r"\A[-+]?\d+\z")
     rounds = F.expr(ORACLE_OR_POSTGRES) & kind.rlike(r"(?i)\A(SMALLINT|INT|INTEGER|BIGINT)\z") & ~is_whole
     rounded = F.when(rounds, fill("CAST({value} AS DECIMAL(38, 0))", value=value)).otherwise(value)
-    return fill("CAST({value} AS {kind})", value=rounded, kind=kind)
+    known = sorted({*_SHARED_TYPES, *(name.partition("(")[0] for name in types.values())})
+    doubt = F.when(kind.rlike(rf"(?i)\A(?:{'|'.join(known)})(?:{_SIZE})?\z"), "").otherwise(note("unknown_type"))
+    return fill("CAST({value} AS {kind}{doubt})", value=rounded, kind=kind, doubt=doubt)

@@ -90,12 +90,13 @@ def test_what_cannot_be_translated_is_flagged(spark, tmp_path):
 
 
 def test_what_is_translated_with_a_difference_is_flagged(spark, tmp_path):
-    scripts = ["SELECT a ORDER BY a LIMIT 1", "SELECT a ORDER BY a NULLS LAST", "s.CURRVAL"]
+    scripts = ["SELECT a ORDER BY a LIMIT 1", "SELECT a ORDER BY a NULLS LAST", "s.CURRVAL", "CAST(a AS XMLTYPE)"]
     sources = recipes(tmp_path, "recipe.sql", scripts, dialect="oracle")
     current = "(SELECT CAST(current_value AS BIGINT) FROM sys.sequences WHERE object_id = OBJECT_ID('s'))"
     expected = [
         ("SELECT TOP 1 a ORDER BY a /* review: null_order */", ["null_order"]),
         ("SELECT a ORDER BY a /* review: null_order */", ["null_order"]),
+        ("CAST(a AS XMLTYPE/* review: unknown_type */)", ["unknown_type"]),
         (current, ["sequence_shared_by_sessions"]),
     ]
     assert_rows(sql_recipe_translation(spark, sources).select("script", "review_flags"), expected)
@@ -162,5 +163,6 @@ def test_sql_translated_for_spark_keeps_its_meaning(spark, tmp_path):
 
 
 def test_a_recipe_whose_meaning_is_not_sure_is_refused_by_name(spark):
-    with pytest.raises(DefinitionError, match="distinct_on, untranslated_function, integer_division, age"):
-        as_spark_sql(spark, "SELECT DISTINCT ON (a) a / b, age(c) FROM t", "postgres")
+    constructs = "distinct_on, untranslated_function, integer_division, text_position, age"
+    with pytest.raises(DefinitionError, match=constructs):
+        as_spark_sql(spark, "SELECT DISTINCT ON (a) a / b, age(c), substr(d, -1) FROM t", "postgres")
