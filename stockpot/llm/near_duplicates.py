@@ -17,7 +17,7 @@ the sets on its rim are compared with all others, in tiles of bounded size that
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -68,6 +68,11 @@ class ChosenPaths:
         if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise DefinitionError("the threshold must be from 0.3 to 1, and the recall between 0 and 1")
 
+    def deep_enough_for(self, sets: int) -> "ChosenPaths":
+        """With more `passes` if that many splits would not make a bucket small that halves with each."""
+        splits = math.log2(max(sets / self.bucket_size, 1))
+        return replace(self, passes=max(self.passes, math.ceil(splits / _SPLITS_PER_PASS)))
+
     def agreements(self) -> np.ndarray:
         """For 0 to 128 tokens, the probability that a pair at the threshold agrees in so many."""
         hit, miss = self.threshold, 1.0 - self.threshold
@@ -105,8 +110,9 @@ def similarity_classes(documents: DataFrame, paths: ChosenPaths = ChosenPaths())
     with prompt_shuffle_cleanup(texts.sparkSession):
         sketched = materialize(_sketched(texts, paths.shingle_words))
         copies = sketched.groupBy("digest", "shingles", "sketch", "probe")
-        sets = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        candidates = _candidate_edges(sets.select("node", "sketch", "probe"), paths)
+        sets = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        sets, measures = materialize_measured(sets, sets=F.count("*"))
+        candidates = _candidate_edges(sets.select("node", "sketch", "probe"), paths.deep_enough_for(measures["sets"]))
         clusters = connected_components(candidates)
         members = materialize(sets.select("node", "copies", "shingles").join(clusters, "node"))
         filled = materialize(with_ids(texts, members.withColumnRenamed("node", "doc_id")))

@@ -32,8 +32,10 @@ def test_classes_and_link_counts_are_those_of_all_pairs(paths):
     assert_rows(similarity_classes(documents(texts, repeated=True), paths), brute_force(texts))
 
 
-def test_more_recall_takes_more_runs():
+def test_more_recall_or_more_sets_take_more_runs():
     assert 1 < ChosenPaths(recall=0.9).runs() < ChosenPaths().runs() < 40
+    assert ChosenPaths().deep_enough_for(0) == ChosenPaths()
+    assert ChosenPaths().deep_enough_for(10**10).runs() > ChosenPaths().runs()
     assert ChosenPaths(threshold=1).runs() == 1
 
 
