@@ -18,6 +18,10 @@ from stockpot.llm.corpus import text_or_empty
 CHUNK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a chunk of tiny texts does not hold too many.
 _ROW_BYTES = 256
+# Spark's own batches hold up to 64 MB, several times over on the two sides of every task.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
+type Batches = Iterator[pa.RecordBatch]
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -25,6 +29,24 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts, sparing the executors' memory.
+
+    Unless the session sets the size of Arrow batches, it is set to a few megabytes. Python workers outlive their
+    tasks, so each hands back at its end what the allocators would keep.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return frame.mapInArrow(run, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in chunks of about `chunk_bytes` of `text`. No text is cut, so a longer one makes its chunk larger."""
     for batch in batches:
@@ -61,7 +83,7 @@ def map_texts(
             computed = [_as_array(value, kind) for value, kind in zip(values, types, strict=True)]
             yield pa.record_batch([*(chunk[sent[name]] for name in kept), *computed], names)
 
-    return documents.select(*(column(name).alias(alias) for name, alias in sent.items())).mapInArrow(run, result)
+    return map_batches(documents.select(*(column(name).alias(alias) for name, alias in sent.items())), run, result)
 
 
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
@@ -85,7 +107,7 @@ def count_in_texts(
         yield pa.record_batch({"event": seen, "times": counts[seen]})
 
     source = documents.select(text_or_empty().alias("text"), *columns(arguments))
-    partial = source.mapInArrow(count, "event long, times long")
+    partial = map_batches(source, count, "event long, times long")
     sums = partial.groupBy("event").agg(F.sum("times").alias("times")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[sums["event"].to_numpy()] = sums["times"].to_numpy()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from stockpot.errors import DefinitionError
 from stockpot.functions.columns import columns, named
 from stockpot.llm.arrays import as_binaries, owners, ranges
-from stockpot.llm.batches import chunks, map_texts
+from stockpot.llm.batches import chunks, map_batches, map_texts
 from stockpot.llm.corpus import text_or_empty
 from stockpot.llm.tokenization import ENCODING_CHUNK_BYTES, TOKEN_ID, SharedTokenizer
 from stockpot.operators.ordering import SortKey, positioned
@@ -61,7 +61,7 @@ def cut_documents(
             yield pa.record_batch(values, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
     return pieces.withColumns({"loss_tokens": F.col("length"), "loss_mask": _mask(F.lit(True), F.col("length"))})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm.arrays import as_binaries, owners, run_bounds
-from stockpot.llm.batches import arrow_schema, chunks, map_texts
+from stockpot.llm.batches import arrow_schema, chunks, map_batches, map_texts
 from stockpot.llm.corpus import identified_texts, text_or_empty
 from stockpot.llm.tokenization import ENCODING_CHUNK_BYTES, SharedTokenizer
 
@@ -70,7 +70,7 @@ def apply_edits(
             results = [document.recount(measured) for document in documents]
             yield pa.record_batch(list(map(list, zip(*results))), schema)
 
-    return rows.repartition("doc_id").sortWithinPartitions(*order).mapInArrow(edit, _EDITED)
+    return map_batches(rows.repartition("doc_id").sortWithinPartitions(*order), edit, _EDITED)
 
 
 def _segments(texts: pa.Array, tokenizer: SharedTokenizer, size: int) -> Iterator[tuple[list[int], list[int]]]:

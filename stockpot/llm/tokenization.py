@@ -1,7 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the `tokenizers` library.
 
-Texts are cut at places that no pre-token crosses, and each distinct piece is encoded once and remembered. The ids
-are those of encoding every text whole, at a fraction of the cost.
+Texts are cut at places that no pre-token crosses, and each distinct piece is encoded once and remembered under its
+64-bit hash. The ids are those of encoding every text whole, at a fraction of the cost.
 """
 
 import os
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -16,14 +17,14 @@ from tokenizers import Tokenizer
 
 from stockpot.errors import DefinitionError
 from stockpot.llm.arrays import as_binaries, bounds_of, raw_bytes
-from stockpot.llm.words import byte_class, in_class
+from stockpot.llm.words import Words, byte_class, in_class
 
 # How ids are stored in binary columns.
 TOKEN_ID = np.dtype("<u4")
-# The remembered pieces are indexed anew for every chunk, which pays only for large chunks.
-ENCODING_CHUNK_BYTES = 12 << 20
+# New pieces are merged into the remembered ones once per chunk, so chunks are larger than elsewhere.
+ENCODING_CHUNK_BYTES = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 32 << 20
+_MAX_REMEMBERED_BYTES = 40 << 20
 _PIECES_PER_CALL = 256
 _LETTER = byte_class(rb"[A-Za-z]")
 _PUNCTUATION = byte_class(rb"[!#$%&)*,.:;?]")
@@ -80,22 +81,29 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = pa.array([], pa.binary())
+        # The sorted hashes of the pieces, and for each its row in the ids, which are in the order of first sight.
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Cut the texts into pieces and encode those. Null is empty."""
         data, text_bounds = raw_bytes(texts)
         cuts = safe_cuts(data, text_bounds)
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, as_binaries(data, cuts)]).dictionary_encode()
-        pieces = numbered.dictionary
-        new = (pieces[start : start + _PIECES_PER_CALL] for start in range(known, len(pieces), _PIECES_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_pieces, new)])
-        # The pieces that were met first are the common ones, so it is the later half that is forgotten.
-        remembered = len(pieces) if pieces.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES else known // 2
-        self._pieces, self._ids = pieces[:remembered], ids[:remembered]
-        return Encoded(data, cuts, ids.take(numbered.indices[known:]), np.searchsorted(cuts, text_bounds))
+        pieces = Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, text_bounds))
+        kind, hashes = pd.factorize(pieces.hashes(), sort=True)
+        example = np.empty(len(hashes), np.int64)
+        example[kind] = np.arange(len(kind))
+        if self._hashes.nbytes + self._rows.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget_later_half()
+        place = np.searchsorted(self._hashes, hashes)
+        is_new = place == np.searchsorted(self._hashes, hashes, side="right")
+        new = pieces.strings(example[is_new]).view(pa.binary())
+        self._hashes = np.insert(self._hashes, place[is_new], hashes[is_new])
+        self._rows = np.insert(self._rows, place[is_new], len(self._ids) + np.arange(len(new)))
+        calls = (new[start : start + _PIECES_PER_CALL] for start in range(0, len(new), _PIECES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_pieces, calls)])
+        rows = self._rows[place + bounds_of(is_new)[:-1]]
+        return Encoded(data, cuts, self._ids.take(rows[kind]), pieces.bounds)
 
     def respects_cuts(self) -> bool:
         """Whether a varied text, with all added tokens, gets the same ids in pieces as it does whole."""
@@ -103,6 +111,12 @@ class Encoder:
         in_pieces, _ = self.encode(pa.array([probe])).by_text()
         return in_pieces.tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
 
+    def _forget_later_half(self) -> None:
+        """The pieces that were met first are the common ones."""
+        self._ids = self._ids[: len(self._ids) // 2]
+        stays = self._rows < len(self._ids)
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
