@@ -1,6 +1,6 @@
 """Quality scores from the votes of the nearest labelled documents in a latent semantic space."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import quoted
-from stockpot.llm.arrays import as_binaries, owners, raw_bytes, scramble
-from stockpot.llm.batches import map_texts
+from stockpot.llm.arrays import owners, scramble
+from stockpot.llm.batches import chunks, map_batches, map_texts
 from stockpot.llm.corpus import sample_texts
 from stockpot.llm.words import Words, split_words
 
@@ -51,24 +51,27 @@ def fit_quality_model(
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. A label that is null or has no document is left
     out, a repeated one counts once, and a document labelled both ways votes both ways. The space is spanned by the
-    first right singular vectors of the examples' TF-IDF matrix. The model takes `4 * dimensions` bytes per example.
+    first right singular vectors of the examples' TF-IDF matrix. One task fits it, in 4 kB per example, and only the
+    model of `4 * dimensions` bytes per example is collected.
     """
     usable = labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("is_good")).dropna()
 
-    def pack_terms(texts: pa.Array) -> list[pa.Array]:
-        return [as_binaries(_term_weights(texts).ravel(), _TERMS * np.arange(len(texts) + 1))]
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, is_good = [np.empty((0, _TERMS), np.float32)], []
+        for chunk in chunks(batches):
+            terms.append(_term_weights(chunk["text"]))
+            is_good += chunk["is_good"].to_pylist()
+        projection, vectors = _latent_space(np.concatenate(terms), dimensions)
+        parts = {"projection": projection, "vectors": vectors, "labels": np.array(is_good, np.float32)}
+        yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
-    sample = sample_texts(documents, usable, max_examples)
-    examples = map_texts(sample, pack_terms, "terms binary", keep=usable.columns).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("is_good", "ascending")])
-    terms = raw_bytes(examples["terms"])[0].view(np.float32).reshape(-1, _TERMS)
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
-    weighted = _unit_rows(terms * rarity)
-    strengths, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    # With few examples, the weakest axes are arbitrary.
-    axes = axes[:, -dimensions:] * (strengths[-dimensions:] > 1e-4)
-    projection = (rarity[:, None] * axes).astype(np.float32)
-    return QualityModel(projection, _unit_rows(terms @ projection), examples["is_good"].to_numpy().astype(np.float64))
+    sample = sample_texts(documents, usable, max_examples).repartition(1).sortWithinPartitions(*usable.columns)
+    fitted = map_batches(sample, fit, "projection binary, vectors binary, labels binary").collect()
+    if not fitted:
+        return QualityModel(np.zeros((_TERMS, dimensions)), np.empty((0, dimensions)), np.empty(0))
+    projection, vectors, is_good = (np.frombuffer(part, np.float32) for part in fitted[0])
+    projection = projection.reshape(_TERMS, -1)
+    return QualityModel(projection, vectors.reshape(-1, projection.shape[1]), is_good.astype(np.float64))
 
 
 def score_quality(
@@ -97,6 +100,17 @@ def score_quality(
     return map_texts(documents, score, f"{quoted(name)} double", keep)
 
 
+def _latent_space(terms: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The projection onto the strongest axes of the examples, and the examples as unit vectors there."""
+    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
+    weighted = _unit_rows(terms * rarity)
+    strengths, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    # With few examples, the weakest axes are arbitrary.
+    axes = axes[:, -dimensions:] * (strengths[-dimensions:] > 1e-4)
+    projection = (rarity[:, None] * axes).astype(np.float32)
+    return projection, _unit_rows(terms @ projection)
+
+
 def _vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
     place = -min(neighbours, len(labels))
     last = np.partition(cosines, place, axis=1)[:, place, None]

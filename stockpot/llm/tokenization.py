@@ -75,7 +75,10 @@ class Encoded:
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of the pieces it has encoded. It adds no special tokens."""
+    """A tokenizer with a bounded memory of the pieces it has encoded. It adds no special tokens.
+
+    One whose tokens cross `safe_cuts` is refused.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -84,6 +87,8 @@ class Encoder:
         # The sorted hashes of the pieces, and for each its row in the ids, which are in the order of first sight.
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._ids = pa.array([], pa.binary())
+        if not self._respects_cuts():
+            raise ValueError("the tokenizer does not split at spaces and punctuation")
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Cut the texts into pieces and encode those. Null is empty."""
@@ -105,7 +110,7 @@ class Encoder:
         rows = self._rows[place + bounds_of(is_new)[:-1]]
         return Encoded(data, cuts, self._ids.take(rows[kind]), pieces.bounds)
 
-    def respects_cuts(self) -> bool:
+    def _respects_cuts(self) -> bool:
         """Whether a varied text, with all added tokens, gets the same ids in pieces as it does whole."""
         probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         in_pieces, _ = self.encode(pa.array([probe])).by_text()
@@ -143,8 +148,5 @@ class SharedTokenizer:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
-    """Read a local tokenizer file and broadcast it. One whose tokens cross `safe_cuts` is refused."""
-    definition = Path(path).read_text(encoding="utf-8")
-    if not Encoder(definition).respects_cuts():
-        raise DefinitionError(f"the tokenizer in {path} does not split at spaces and punctuation")
-    return SharedTokenizer(spark.sparkContext.broadcast({"definition": definition}))
+    """Read a local tokenizer file and broadcast it. It is first loaded, and checked, by the tasks that use it."""
+    return SharedTokenizer(spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")}))

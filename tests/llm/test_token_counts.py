@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from stockpot.llm import tokenization
 from stockpot.llm.token_counts import apply_edits, index_tokens
@@ -36,6 +36,11 @@ def test_pieces_give_the_ids_of_whole_texts_even_after_forgetting(name, monkeypa
         assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_tokenizer_that_does_not_split_into_words_is_refused():
+    with pytest.raises(ValueError, match="does not split"):
+        Encoder(Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).to_str())
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_stay_exact_through_two_series_of_edits(spark, name):
     draw, whole = random.Random(8), Tokenizer.from_file(tokenizer_file(name))
