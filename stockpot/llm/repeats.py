@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import or_empty, or_zero
+from stockpot.functions.columns import or_empty, or_zero, record
+from stockpot.functions.text import count_matches
 from stockpot.llm.arrays import as_binaries, as_lists, covered, hash_pairs, raw_bytes, run_bounds, scramble
-from stockpot.llm.batches import chunks, map_texts
-from stockpot.llm.corpus import identified_texts
+from stockpot.llm.batches import chunks, map_batches, map_texts
+from stockpot.llm.corpus import identified_texts, with_ids, without_ids
 from stockpot.llm.words import split_words, window_hashes
+from stockpot.operators.joins import with_group_totals
 from stockpot.runtime import materialize, materialize_measured, prompt_shuffle_cleanup, release
 
 # What is known of a window; it can only rise. An echo has an equal in its own document and shares that one's fate.
@@ -38,9 +40,7 @@ _PASSAGES = "array<struct<start: int, end: int>>"
 _BYTES_PER_WORD = 6
 
 
-def find_repeats(
-    documents: DataFrame, window: int = 13, sweeps: int = 2, bucket_windows: int = 1 << 20
-) -> DataFrame:
+def find_repeats(documents: DataFrame, window: int = 13, sweeps: int = 2, bucket_windows: int = 1 << 19) -> DataFrame:
     """The documents that have `window` consecutive words in common with a document of smaller id.
 
     Returns `doc_id`; `passages`, the spans of word numbers that such windows cover; and `longest_repeat`, the
@@ -53,9 +53,7 @@ def find_repeats(
     return _find_repeats(identified_texts(documents), window, sweeps, bucket_windows)
 
 
-def remove_repeats(
-    documents: DataFrame, window: int = 13, sweeps: int = 2, bucket_windows: int = 1 << 20
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 13, sweeps: int = 2, bucket_windows: int = 1 << 19) -> DataFrame:
     """Every document without the passages of `find_repeats`. The first document to have a passage keeps it.
 
     Returns `doc_id`, `passages`, `longest_repeat` (0 without any), `n_words`, `n_removed`, and as `text` the kept
@@ -70,17 +68,32 @@ def remove_repeats(
 
 
 def _find_repeats(texts: DataFrame, window: int, sweeps: int, bucket_windows: int) -> DataFrame:
+    """A later copy of a whole text is one passage and tells nothing about other texts, so it skips the levels."""
+    digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("bytes"))
+    digests, measures = materialize_measured(digests, bytes=F.sum("bytes"))
+    firsts = with_group_totals(digests, ["digest"], first=F.min("doc_id"))
+    copies = materialize(firsts.where(F.col("doc_id") > F.col("first")).select("doc_id"))
+    release(digests)
+    length = F.col("length")
+    sized = with_ids(texts, copies).select("doc_id", count_matches(F.col("text"), r"[^\x20\x09-\x0D]+").alias("length"))
+    doublings = F.length(F.bin(F.floor(length / window))) - 1
+    longest = F.call_function("shiftleft", F.lit(window), doublings)
+    whole = materialize(sized).where(length >= window).select("doc_id", F.array(record(start=0, end=length)), longest)
+    words = (measures["bytes"] or 0) // _BYTES_PER_WORD
+    return _double_windows(without_ids(texts, copies), words, window, sweeps, bucket_windows).union(whole)
+
+
+def _double_windows(texts: DataFrame, words: int, window: int, sweeps: int, bucket_windows: int) -> DataFrame:
     spark = texts.sparkSession
 
     def buckets_for(windows: int) -> int:
         return max(2 * spark.sparkContext.defaultParallelism, 1 + windows // bucket_windows)
 
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     passages = texts.limit(0).select("doc_id", F.lit(None).cast(_PASSAGES).alias("passages"))
     reached = [texts.limit(0).select("doc_id", F.lit(0).alias("length"))]
     with prompt_shuffle_cleanup(spark):
         length = (window + 1) // 2
-        chunk_bytes = bucket_windows * _BYTES_PER_WORD
+        chunk_bytes = sweeps * bucket_windows * _BYTES_PER_WORD
         name_buckets = buckets_for(words // sweeps)
         first = (_first_windows(texts, length, sweep, sweeps, name_buckets, chunk_bytes) for sweep in range(sweeps))
         level, counts = zip(*(_store_repeated(windows, buckets_for(words)) for windows in first))
@@ -106,18 +119,21 @@ def _find_repeats(texts: DataFrame, window: int, sweeps: int, bucket_windows: in
 def _first_windows(texts: DataFrame, length: int, sweep: int, sweeps: int, buckets: int, chunk_bytes: int) -> DataFrame:
     """The windows of all texts whose names belong to one sweep, packed by name."""
 
+    def windows_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = split_words(chunk["text"])
+        firsts = words.window_starts(length)
+        names = window_hashes(words.hashes(), length)[firsts]
+        chosen = np.flatnonzero((names >> np.uint64(40)) % np.uint64(sweeps) == sweep)
+        text = words.text_of(firsts[chosen])
+        starts = (firsts[chosen] - words.bounds[text]).astype(np.int32)
+        return names[chosen], chunk["doc_id"].to_numpy()[text], starts, np.full(len(chosen), _ALONE)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
-            words = split_words(chunk["text"])
-            firsts = words.window_starts(length)
-            names = window_hashes(words.hashes(), length)[firsts]
-            chosen = np.flatnonzero((names >> np.uint64(40)) % np.uint64(sweeps) == sweep)
-            text = words.text_of(firsts[chosen])
-            starts = firsts[chosen] - words.bounds[text]
-            windows = _Windows(names[chosen], chunk["doc_id"].to_numpy()[text], starts, np.full(len(chosen), _ALONE))
-            yield from windows.packed_by_name(buckets).to_batches()
-
-    return texts.mapInArrow(cut, _PACKED)
+            fields = zip(*map(windows_of, chunks([chunk])))
+            yield from _Windows(*map(np.concatenate, fields)).packed_by_name(buckets).to_batches()
+
+    return map_batches(texts, cut, _PACKED)
 
 
 def _store_repeated(by_name: DataFrame, buckets: int) -> tuple[DataFrame, int]:

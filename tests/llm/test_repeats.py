@@ -26,6 +26,7 @@ def test_what_an_earlier_document_has_is_removed(window, bucket_windows):
     noise = [" ".join(draw.choices("ab", k=draw.randint(5, 60))) for _ in range(60)]
     texts = ["echo " * 40, *ODD_TEXTS, "la\t" * 14, passage.upper()]
     texts += [f"{text}\n{passage}" if number % 3 == 0 else text for number, text in enumerate(noise)]
+    texts += texts[-9:]
     words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     levels = {window << step: copied_starts(words, window << step) for step in range(5)}
     expected = []
