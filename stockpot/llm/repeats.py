@@ -103,8 +103,8 @@ def _double_windows(texts: DataFrame, words: int, window: int, sweeps: int, buck
             if length == window:
                 passages = materialize(_copied_passages(repeated, window))
             if length >= window:
-                copiers = repeated.select(F.explode("copiers").alias("doc_id"), F.lit(length))
-                reached.append(materialize(copiers.distinct()))
+                copiers = repeated.groupBy("bucket").agg(F.flatten(F.collect_list("copiers")).alias("ids"))
+                reached.append(materialize(copiers.select(F.explode(F.array_distinct("ids")), F.lit(length))))
             # The two halves overlap by a word where that is needed to arrive at an odd `window`.
             step = min(length, window - length) if length < window else length
             buckets = buckets_for(survivors)
