@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockpot.llm.arrays import owners
 from stockpot.llm.batches import map_texts
 from stockpot.llm.labelers import KINDS, LABELERS, Candidate, find_candidates
-from stockpot.operators.ordering import SortKey, top_per_group
+from stockpot.operators.joins import with_group_totals
 from stockpot.runtime import materialize, release
 
 _FEATURES = 1 << 16
@@ -54,9 +54,9 @@ def fit_personal_data_model(documents: DataFrame, max_examples: int = 20_000) ->
     schema = "candidates array<struct<kind: int, votes: array<tinyint>, features: array<int>>>"
     candidates = materialize(map_texts(documents, describe, schema, keep=()).select(F.inline("candidates")))
     patterns = sorted(candidates.groupBy("kind", "votes").count().collect())
-    drawn = candidates.distinct().withColumn("draw", F.xxhash64("features"))
-    drawn = top_per_group(drawn, ["kind", "votes"], [SortKey("draw")], _EXAMPLES_PER_PATTERN)
-    examples = drawn.orderBy("place", "draw").limit(max_examples).collect()
+    distinct = with_group_totals(candidates.distinct(), ["kind", "votes"], peers=F.count("*"))
+    place = F.col("peers") * (F.pmod(F.xxhash64("features"), F.lit(1 << 52)) / (1 << 52))
+    examples = distinct.where(place < _EXAMPLES_PER_PATTERN).orderBy(place).limit(max_examples).collect()
     release(candidates)
 
     def as_arrays(rows: Sequence) -> tuple[np.ndarray, np.ndarray]:
