@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import columns
+from stockpot.operators.joins import large_groups
+from stockpot.runtime import materialize
 
 # The table of `_may_be_among`: how many bits it has for each id, and how many words of 64 bits at most.
 _BITS_PER_ID = 32
@@ -36,13 +38,17 @@ def spare_name(frame: DataFrame, name: str) -> str:
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`; of several with the same, the one whose text sorts last.
 
-    Only the ids are read to learn whether any repeats, so the texts of a sound table are not shuffled.
+    A hash of the whole row decides between equal texts, so every run keeps the same row. Only the ids are read to
+    learn which of them repeat, and few texts but theirs are shuffled.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
-    if not identified.groupBy("doc_id").count().where(F.col("count") > 1).count():
+    repeated = large_groups(identified, ["doc_id"], 1)
+    if repeated is None:
         return identified
-    chosen = F.max_by(F.struct(*columns(documents.columns)), text_or_empty())
-    return identified.groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
+    ids, row = repeated.select("doc_id"), F.struct(*columns(documents.columns))
+    chosen = F.max_by(row, F.struct(text_or_empty(), F.xxhash64(F.to_json(row))))
+    settled = with_ids(identified, ids).groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
+    return without_ids(identified, ids).unionByName(materialize(settled))
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

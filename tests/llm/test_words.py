@@ -43,3 +43,11 @@ def test_components_follow_chains_and_ignore_loops_and_nulls():
 def test_of_rows_with_one_id_that_with_the_last_text_counts():
     rows = [(1, "a", "x"), (1, "b", "y"), (1, None, "z"), (2, None, "n"), (2, None, "n"), (None, "c", "m")]
     assert_rows(one_row_per_id(frame("doc_id long, text string, chosen string", rows)), [rows[1], rows[3]])
+
+
+def test_rows_that_tie_on_their_text_give_the_same_row_in_any_order():
+    rows = [("web", 1, "a"), ("book", 1, "a"), (None, 1, "a"), ("web", 2, "b")]
+    schema = "source string, doc_id long, text string"
+    kept = one_row_per_id(frame(schema, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 2]
+    assert_rows(one_row_per_id(frame(schema, reversed(rows))), kept)
