@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.errors import DefinitionError
-from stockpot.llm.arrays import as_lists, bounds_of, covered, owners, portions, ranges
+from stockpot.llm.arrays import as_lists, bounds_of, covered, hash_pairs, owners, portions, ranges
 from stockpot.llm.batches import count_in_texts, map_texts
 from stockpot.llm.corpus import identified_texts, text_or_empty
+from stockpot.llm.sieve import build_sieve, may_hold
 from stockpot.llm.words import Words, byte_class, split_words, window_hashes
+from stockpot.runtime import materialize, release
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SHINGLE_WORDS = 3
+_BYTES_PER_WORD = 6
 # The candidates that are verified at once.
 _CANDIDATES = 100_000
 
@@ -61,26 +64,67 @@ def find_contamination(
     Document ids are treated as in `corpus.one_row_per_id`.
 
     The benchmark is indexed and broadcast in blocks that are checked to hold at most `block_bytes`, or one item.
-    Each block costs two scans of the documents, to count and to join. Texts are never shuffled.
+    A block costs two scans, to count and to join. If there are several, one scan of the corpus first sets aside the
+    documents that cannot hold any window, and the blocks read only the others. Texts are never shuffled.
     """
     if not 0 < containment <= 1:
         raise DefinitionError("the containment must be above 0 and at most 1")
     texts = identified_texts(documents)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_or_empty().alias("text")).distinct()
-    found = [_join_block(texts, block, window, containment) for block in _blocks(items, block_bytes)]
-    if len(found) == 1:
-        return found[0]
+    count, size = _count_and_size(items)
+    if count <= 1 or size <= block_bytes:
+        return _join_block(texts, items.toArrow(), window, containment)
+
+    items = materialize(items)
+    screened = materialize(_screened(texts, items, size // _BYTES_PER_WORD, window, containment))
+    suspects = materialize(screened.where(F.col("text").isNotNull()))
+    found = [_join_block(suspects, block, window, containment) for block in _blocks(items, block_bytes)]
+    release(items)
 
     def merged(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
-    return reduce(DataFrame.union, found).groupBy("doc_id", "n_words").agg(merged("hit_words"), merged("item_ids"))
+    hits = reduce(DataFrame.union, found).groupBy("doc_id", "n_words").agg(merged("hit_words"), merged("item_ids"))
+    return hits.union(screened.where(F.col("text").isNull()).select("doc_id", "n_words", F.array(), F.array()))
+
+
+def _count_and_size(items: DataFrame) -> tuple[int, int | None]:
+    return items.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+
+
+def _screened(texts: DataFrame, items: DataFrame, item_words: int, window: int, containment: float) -> DataFrame:
+    """Each document's `n_words`, and its `text` only if a stretch of it has enough of the shingles of all items.
+
+    A shingle is looked up together with the length of its window, so that short items do not make all texts suspect.
+    The filter also holds the lengths that occur.
+    """
+
+    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
+        windows, shingle_at = _cut_windows(pa.table(chunk), window, containment)
+        counts, own_lengths = _shingle_counts(windows.length), windows.length.astype(np.uint64)
+        shingles = hash_pairs(shingle_at[ranges(windows.start, counts)], np.repeat(own_lengths, counts))
+        return pd.unique(np.concatenate([shingles, own_lengths]))
+
+    cells = build_sieve(items, keys_of, item_words)
+    lengths = 1 + np.flatnonzero(may_hold(cells, np.arange(1, window + 1, dtype=np.uint64)))
+    sieve = texts.sparkSession.sparkContext.broadcast(cells)
+
+    def screen(chunk: pa.Array) -> list:
+        words = _split(chunk)
+        hashes, is_suspect = words.hashes(), np.zeros(len(chunk), bool)
+        for length, count, needed in zip(lengths, _shingle_counts(lengths), _needed_shingles(lengths, containment)):
+            shingles = hash_pairs(window_hashes(hashes, min(length, _SHINGLE_WORDS)), np.uint64(length))
+            known_before, start = bounds_of(may_hold(sieve.value, shingles)), words.window_starts(length)
+            is_suspect[words.text_of(start[known_before[start + count] - known_before[start] >= needed])] = True
+        return [words.counts, pc.if_else(is_suspect, chunk, pa.scalar(None, pa.string()))]
+
+    return map_texts(texts, screen, "n_words long, text string")
 
 
 def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[pa.Table]:
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    count, size = _count_and_size(items)
     if count <= 1 or size <= limit:
-        if count or not depth:
+        if count:
             yield items.toArrow()
         return
     side = F.pmod(F.xxhash64(F.lit(depth), F.to_json(F.struct("item_id", "text"))), F.lit(2))
@@ -117,6 +161,10 @@ def _shingle_counts(lengths: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - _SHINGLE_WORDS, 0) + 1
 
 
+def _needed_shingles(lengths: np.ndarray, containment: float) -> np.ndarray:
+    return np.ceil(np.round(containment * _shingle_counts(lengths), 9)).clip(1).astype(np.int64)
+
+
 def _cut_windows(items: pa.Table, window: int, containment: float) -> tuple[_Windows, np.ndarray]:
     """The windows of the items, and the hash of the shingle that starts at each of their words."""
     items = items.sort_by("item_id")
@@ -133,7 +181,7 @@ def _cut_windows(items: pa.Table, window: int, containment: float) -> tuple[_Win
     item = ids.indices.to_numpy()[row]
     first = ~pd.DataFrame({"item": item, "words": window_at[start]}).duplicated().to_numpy()
     length = lengths[row[first]]
-    needed = np.ceil(np.round(containment * _shingle_counts(length), 9)).clip(1).astype(np.int64)
+    needed = _needed_shingles(length, containment)
     strings = words.strings(np.arange(len(hashes)))
     return _Windows(strings, ids.dictionary, start[first], length, item[first], needed), shingle_at
 

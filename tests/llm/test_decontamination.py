@@ -33,7 +33,7 @@ def brute_force(text: str | None, items: list[tuple], containment: float) -> tup
     return len(words), sorted(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 1 << 20), (1.0, 200), (0.6, 1 << 20)])
+@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 1 << 20), (1.0, 200), (0.6, 1 << 20), (0.6, 200)])
 def test_hits_are_those_of_brute_force(containment, block_bytes):
     draw = random.Random(4)
 
@@ -48,6 +48,12 @@ def test_hits_are_those_of_brute_force(containment, block_bytes):
     assert_rows(found, [(doc_id, *brute_force(text, items, containment)) for doc_id, text in enumerate(texts)])
 
 
+def test_several_blocks_and_no_document_that_resembles_them():
+    benchmark = frame(ITEMS, [(1, "one two three four"), (2, "five six")])
+    found = find_contamination(documents(["one two three five", None]), benchmark, block_bytes=20)
+    assert_rows(found, [(0, 4, [], []), (1, 0, [], [])])
+
+
 def test_without_items_or_documents():
     assert_rows(find_contamination(documents(["a b"]), frame(ITEMS, [])), [(0, 2, [], [])])
     assert_rows(find_contamination(documents([]), frame(ITEMS, [(1, "a b")])), [])
