@@ -1,8 +1,11 @@
 """The corpus pipeline, on planted cases. The credential and the junk are made up for the test."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from stockpot.runtime import materialize
-from tests.llm.samples import documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, write_table
 
 QUESTION = "which of these twelve made up words is the one that you are looking for"
@@ -35,6 +38,29 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         assert_rows(docs.select("doc_id"), [(doc_id,) for doc_id in [*range(30), *expected[name]]])
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", [None, 0, *range(8)]),
+        ("near_duplicates", [0, 3, 4, 5, 6, 7]),
+        ("decontamination", [0, 1, 2, 4, 5, 6, 7]),
+        ("secrets", [None, 0, *range(8)]),
+        ("packing", [None, 0, *range(8)]),
+    ],
+)
+def test_each_stage_takes_null_empty_long_and_repeated_rows(spark, tmp_path, name, kept):
+    source = write_corpus(tmp_path, [(None, 0), (1, None), (3, 1), (3, 1)], [(None, "X"), (1, None), (2, "")])
+    docs = documents(ODD_TEXTS, repeated=True).withColumn("n_chars", F.lit(None).cast("long"))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, source))
+    if name == "packing":
+        assert_rows(result.where(F.col("start") == 0).select("doc_id"), [(doc_id,) for doc_id in kept])
+    else:
+        # The long run of the letter a reads as hexadecimal digits.
+        texts = [*ODD_TEXTS[:6], "[REDACTED]", ODD_TEXTS[7]] if name == "secrets" else ODD_TEXTS
+        assert result.columns == docs.columns
+        assert_rows(result.select("doc_id", "text"), [(doc_id, texts[doc_id or 0]) for doc_id in kept])
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     write_table(tmp_path, "documents", "doc_id long, text string, n_chars long", [])
     assert_rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])), [])
