@@ -116,7 +116,7 @@ def _screened(texts: DataFrame, items: DataFrame, item_words: int, window: int,
             shingles = hash_pairs(window_hashes(hashes, min(length, _SHINGLE_WORDS)), np.uint64(length))
             known_before, start = bounds_of(may_hold(sieve.value, shingles)), words.window_starts(length)
             is_suspect[words.text_of(start[known_before[start + count] - known_before[start] >= needed])] = True
-        return [words.counts, pc.if_else(is_suspect, chunk, pa.scalar(None, pa.string()))]
+        return [words.counts, chunk.take(pa.array(np.arange(len(chunk)), mask=~is_suspect))]
 
     return map_texts(texts, screen, "n_words long, text string")
 

@@ -1,6 +1,6 @@
 """A Bloom filter of 64-bit keys that Spark builds and tasks can ask. Its size is bounded, so it can be broadcast."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm.arrays import hash_pairs
-from stockpot.llm.batches import Batches, chunks, map_batches
+from stockpot.llm.batches import chunks, map_batches
 
 _PROBES = 8
 # A cell has 64 bits, so this is 32 MB.
@@ -22,7 +22,7 @@ def build_sieve(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray
     """
     size = min(1 + expected_keys, _MAX_CELLS)
 
-    def mark(batches: Batches) -> Batches:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(size, np.int64)
         for keys in map(keys_of, chunks(batches)):
             for probe in range(_PROBES):

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from stockpot.llm.batches import CHUNK_BYTES
 from stockpot.llm.decontamination import find_contamination
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.support import assert_rows, frame
@@ -54,6 +55,13 @@ def test_several_blocks_and_no_document_that_resembles_them():
     assert_rows(found, [(0, 4, [], []), (1, 0, [], [])])
 
 
+def test_several_blocks_and_a_hit_after_the_first_chunk():
+    benchmark = frame(ITEMS, [(1, "one two three four"), (2, "five six")])
+    texts = documents(["a" * CHUNK_BYTES, "four five six", "six"]).coalesce(1)
+    found = find_contamination(texts, benchmark, block_bytes=20)
+    assert_rows(found, [(0, 1, [], []), (1, 3, [1, 2], ["2"]), (2, 1, [], [])])
+
+
 def test_without_items_or_documents():
     assert_rows(find_contamination(documents(["a b"]), frame(ITEMS, [])), [(0, 2, [], [])])
     assert_rows(find_contamination(documents([]), frame(ITEMS, [(1, "a b")])), [])
